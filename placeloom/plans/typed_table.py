@@ -1,0 +1,17 @@
+"""Storing all brands' records as one typed table, for readers who need structs and numbers."""
+
+from pyspark.sql import DataFrame
+
+from placeloom.operators import schema_inference
+from placeloom.runtime.workspace import checkpoint, store_table
+from placeloom.sources.records import records
+
+
+def build_typed_table(lines: DataFrame, folder: str) -> DataFrame:
+    """Write `file_schemas.parquet` and `typed_places.parquet` to a new folder; return the latter."""
+    parsed = records(lines, with_kinds=True)
+    seen = checkpoint(schema_inference.sightings(parsed))
+    record_type = schema_inference.widened_type(seen)
+    store_table(schema_inference.file_schemas(seen), f"{folder}/file_schemas.parquet")
+    typed = schema_inference.typed_records(records(lines), record_type)
+    return store_table(typed, f"{folder}/typed_places.parquet")
