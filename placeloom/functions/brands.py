@@ -1,7 +1,8 @@
 """Brand codes in file names and in the selections that callers make."""
 
-import re
+import operator
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,10 +15,15 @@ _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _QUOTES = "'\""
 
 
+def is_brand_file(file_name: Column, brands: Sequence[str] = BRANDS) -> Column:
+    """Whether a file is named exactly `<brand>-*.json`, in a form that Parquet scans can test."""
+    starts = (file_name.startswith(f"{brand}-") for brand in brands)
+    return reduce(operator.or_, starts) & file_name.endswith(".json")
+
+
 def file_brand(file_name: Column, brands: Sequence[str] = BRANDS) -> Column:
-    """The brand of a file named exactly `<brand>-*.json`, else null."""
-    choices = "|".join(re.escape(brand) for brand in sorted(brands, key=len, reverse=True))
-    return F.nullif(F.regexp_extract(file_name, rf"(?s)^({choices})-.*\.json\z", 1), F.lit(""))
+    """The brand of a file so named, else null. Brand codes hold no hyphen."""
+    return F.when(is_brand_file(file_name, brands), F.substring_index(file_name, "-", 1))
 
 
 def select_brands(selection: str | Iterable[str], known: Sequence[str] = BRANDS) -> list[str]:

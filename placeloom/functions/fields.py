@@ -1,16 +1,19 @@
 """Finding columns and nested fields by what their names suggest."""
 
-import re
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType, StructType
 
-from placeloom.functions import json_values
 from placeloom.functions.text import decimal_number
-from placeloom.settings import FIELD_PATTERNS
+from placeloom.settings import ROLE_WORDS
+
+# For each role, the words of which a field's name must contain one, ignoring case.
+RoleWords = Mapping[str, Sequence[str]]
 
 
 def exact_column(name: str) -> Column:
@@ -26,9 +29,19 @@ def find_column(rows: DataFrame, name: str) -> str | None:
     return next((found for found in rows.columns if found.replace("_", "").lower() == wanted), None)
 
 
-def has_role(key: Column, *roles: str, patterns: Mapping[str, str] = FIELD_PATTERNS) -> Column:
+def _words_of(roles: Sequence[str], words: RoleWords) -> list[str]:
+    return [word.lower() for role in roles for word in words[role]]
+
+
+def names_with_role(names: Iterable[str], *roles: str, words: RoleWords = ROLE_WORDS) -> list[str]:
+    """Those of `names` that suggest any of `roles`, in code-point order."""
+    wanted = _words_of(roles, words)
+    return sorted(name for name in names if any(word in name.lower() for word in wanted))
+
+
+def has_role(key: Column, *roles: str, words: RoleWords = ROLE_WORDS) -> Column:
     """Whether a key's name suggests any of `roles`."""
-    return key.rlike("(?iu)" + "|".join(patterns[role] for role in roles))
+    return reduce(operator.or_, map(F.lower(key).contains, _words_of(roles, words)), F.lit(False))
 
 
 @dataclass(frozen=True)
@@ -36,26 +49,24 @@ class MapFields:
     """Nested fields held in a map of texts. Every row has its own keys."""
 
     column: Column
-    patterns: Mapping[str, str]
+    words: RoleWords
+
+    def all_keys(self) -> Column:
+        return F.map_keys(self.column)
 
     def keys(self, *roles: str) -> Column:
         """The keys that have any of `roles`."""
-        return F.filter(
-            json_values.keys(self.column), lambda key: has_role(key, *roles, patterns=self.patterns)
-        )
+        return F.filter(self.all_keys(), lambda key: has_role(key, *roles, words=self.words))
 
     def first_key(self, role: str) -> Column:
         """The role's first key in code-point order, even if its value is null."""
         return F.array_min(self.keys(role))
 
-    def get(self, key: str) -> Column:
+    def get(self, key: str | Column) -> Column:
         return self.column[key].cast("string")
 
     def text(self, role: str) -> Column:
-        return self.column[self.first_key(role)].cast("string")
-
-    def number(self, role: str) -> Column:
-        return decimal_number(self.text(role))
+        return self.get(self.first_key(role))
 
 
 @dataclass(frozen=True)
@@ -63,21 +74,14 @@ class StructFields:
     """The same for a struct. The schema decides, so scans read only the fields chosen."""
 
     column: Column
-    patterns: Mapping[str, str]
+    words: RoleWords
     schema: StructType
 
-    def _names(self, *roles: str) -> list[str]:
-        pattern = re.compile("|".join(self.patterns[role] for role in roles), re.IGNORECASE)
-        return sorted(filter(pattern.search, self.schema.names))
+    def all_keys(self) -> Column:
+        return F.lit(self.schema.names).cast("array<string>")
 
     def first_name(self, role: str) -> str | None:
-        return min(self._names(role), default=None)
-
-    def keys(self, *roles: str) -> Column:
-        return F.lit(self._names(*roles)).cast("array<string>")
-
-    def first_key(self, role: str) -> Column:
-        return F.lit(self.first_name(role)).cast("string")
+        return min(names_with_role(self.schema.names, role, words=self.words), default=None)
 
     def get(self, key: str | None) -> Column:
         return (self.column[key] if key in self.schema.names else F.lit(None)).cast("string")
@@ -93,13 +97,13 @@ class StructFields:
 
 
 def nested_fields(
-    rows: DataFrame, name: str, patterns: Mapping[str, str] = FIELD_PATTERNS
+    rows: DataFrame, name: str, words: RoleWords = ROLE_WORDS
 ) -> MapFields | StructFields:
     """The fields inside column `name`. A missing column, or one of another type, has none."""
     found = find_column(rows, name)
     data_type = rows.schema[found].dataType if found else None
     if isinstance(data_type, MapType):
-        return MapFields(exact_column(found), patterns)
+        return MapFields(exact_column(found), words)
     if isinstance(data_type, StructType):
-        return StructFields(exact_column(found), patterns, data_type)
-    return StructFields(F.lit(None), patterns, StructType())
+        return StructFields(exact_column(found), words, data_type)
+    return StructFields(F.lit(None), words, StructType())

@@ -1,145 +1,153 @@
-"""Lossless, schema-free JSON access on top of `from_json`.
+"""JSON values of any shape, held as Spark variants.
 
-Deliveries disagree on keys and types, so objects are read as maps from key to *value*: a string
-that holds a scalar's text or a container's JSON, or SQL null for JSON null. `members` and
-`elements` open a container, and `text` gives a value as it should be shown or stored.
+Deliveries disagree on keys and types, so each text is parsed once without a schema, and values
+are picked from the result. On its own, `try_parse_json` would blur two things that matter here:
 
-On its own, `from_json` would blur three things:
-
-* it ignores whatever follows the first value, so `{"a":1} junk` would pass for an object;
-* it prints numbers anew, so `1e3` would come back as `1000.0`;
-* it drops quotes, so the string `"[1]"` would pass for an array and `[7]` for `["7"]`.
-
-Against the first, the text is parsed inside a frame whose end must be reached. Against the other
-two, numbers, booleans and strings that look like containers get a leading tag character before
-parsing. Tagging costs more than parsing, so it is done only to the few texts that need it.
+* It ignores whatever follows the first value, so `{"a":1} junk` would pass for an object. The
+  text is therefore parsed inside a frame whose end has to be reached.
+* It keeps a number's value but not its spelling, so the faulty postal code `1000.0` would pass
+  for `1000`. In the few texts with such numbers, they are parsed as marked strings instead.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# The tag is U+0001. JSON can hold it only as an escape, and a string that starts so is tagged too.
-_TAG = 1
-
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING = f'"{_STRING_BODY}"'
-_LOOKALIKE = r'"(?:[{\[]|\\u00(?:01|[57][bB]))'
-_LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false"
-_VALUE_END = r"\s*+[,}\]]"
-
-# Literals that come back from the parser exactly as they were written.
-_STABLE_LITERAL = r"-?[1-9][0-9]{0,6}+\.(?:0|[0-9]{0,7}[1-9])|0|-?[1-9][0-9]{0,17}+|true|false"
-
-# A lookalike string, a literal inside an array, or a literal that isn't stable.
-_NEEDS_TAGS = (
-    rf'[:,\[](?!"\w)(?=\s*+(?:{_LOOKALIKE}|[-0-9tf][-+.\w]*+{_VALUE_END}))'
-    rf"(?!(?<=:)\s*+(?:{_STABLE_LITERAL}){_VALUE_END})"
-)
-
-# Walks the text token by token up to the next value to tag, so keys and strings stay untouched.
-_NEXT_TO_TAG = (
-    rf'\G((?:[^"0-9tf-]++|(?!{_LOOKALIKE}){_STRING}|{_STRING}\s*+:)*+)'
-    rf'(?:({_LITERAL})(?={_VALUE_END})|"({_STRING_BODY})")'
-)
-_TAGGED_VALUE = rf'(?<=[:,\[])(?:"\\u0001([-0-9tf][^"]*+)"|(")\\u0001({_STRING_BODY}"))(?!:)'
-
+# Two of the code points that Unicode sets aside for use inside programs.
+_MARK = chr(0xFDD0) + chr(0xFDD1)
 
-def _framed(source: Column, with_kinds: bool) -> tuple[Column, Column]:
-    """`[source, {"end": seal}]`, tagged as needed, and the seal, which no text can foresee."""
-    seal = F.xxhash64(source).cast("string")
-    frame = F.concat(F.lit("["), source, F.lit(',{"end":"'), seal, F.lit('"}]'))
-    tagged = F.regexp_replace(frame, _NEXT_TO_TAG, r'$1"\\u0001$2$3"')
-    return F.when(F.lit(with_kinds) | frame.rlike(_NEEDS_TAGS), tagged).otherwise(frame), seal
+# A quick look for exponents, trailing zeros, very many digits and minus zero.
+_MAY_BE_RESPELT = r"[0-9](?:[eE]|\.[0-9]++(?<=0)[\s,}\]]|[0-9]{18}|(?<=-0)[\s,}\]])"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
-def parse_object(source: Column, with_kinds: bool = False) -> Column:
-    """The members of `source` if it is exactly one JSON object, else null.
+# Skips whole strings up to the next number, so that digits inside strings are left alone.
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
 
-    The result is a one-row generator, to be used directly in `select` or `withColumn`. That keeps
-    the optimizer from copying the parse into every filter on it. `kind` needs `with_kinds`.
-    """
-    frame, seal = _framed(source, with_kinds)
-    parsed = F.from_json(frame, "array<map<string,string>>", _STRICT)
-    return F.explode(
-        F.transform(
-            F.array(parsed), lambda pair: F.when(F.get(pair, 1)["end"] == seal, F.get(pair, 0))
-        )
-    )
 
+@dataclass(frozen=True)
+class JsonValue:
+    """The value at `path` within a variant column.
 
-def parse_document(source: Column) -> Column:
-    """A struct of `is_valid`, true if `source` is exactly one JSON value, and that `value`.
-
-    Like `parse_object`, this is a one-row generator.
+    Taking a nested variant out of another copies it, so values are addressed by path instead.
+    Every accessor gives null, or false, where the value is missing or has another shape.
     """
-    frame, seal = _framed(source, with_kinds=False)
 
-    def unframe(pair: Column) -> Column:
-        is_valid = members(F.get(pair, 1))["end"].eqNullSafe(seal)
-        return F.struct(is_valid.alias("is_valid"), F.when(is_valid, pair[0]).alias("value"))
+    variant: Column | str
+    path: str = "$"
+
+    @classmethod
+    def parsed(cls, column: Column | str) -> JsonValue:
+        """The value in a column made by `with_parsed`."""
+        return cls(column, "$[0]")
+
+    def __getitem__(self, key: str) -> JsonValue:
+        """What an object holds under `key`, whose case matters."""
+        if key.isidentifier():
+            return JsonValue(self.variant, f"{self.path}.{key}")
+        return JsonValue(self.members()[key])
+
+    def cast(self, sql_type: str) -> Column:
+        if (self.path, sql_type) == ("$", "variant"):
+            return F.col(self.variant) if isinstance(self.variant, str) else self.variant
+        return F.try_variant_get(self.variant, self.path, sql_type)
+
+    def exists(self) -> Column:
+        return self.cast("variant").isNotNull()
+
+    def is_null(self) -> Column:
+        """Whether the value is JSON's null, as opposed to missing."""
+        return F.is_variant_null(self.cast("variant"))
+
+    def is_object(self) -> Column:
+        return self.cast("struct<>").isNotNull()
+
+    def is_array(self) -> Column:
+        return self.cast("array<struct<>>").isNotNull()
+
+    def is_string(self) -> Column:
+        return self._has_type("STRING") & ~self.cast("string").startswith(_MARK)
+
+    def kind(self, number_as: Column | str = "number") -> Column:
+        """'object', 'array', 'string', 'null', 'boolean' or, for a number, `number_as`."""
+        return (
+            F.when(self.is_object(), "object")
+            .when(self.is_array(), "array")
+            .when(self.is_string(), "string")
+            .when(self.is_null(), "null")
+            .when(self._has_type("BOOLEAN"), "boolean")
+            .when(self.exists(), number_as)
+        )
 
-    return F.explode(F.transform(F.array(F.from_json(frame, "array<string>", _STRICT)), unframe))
+    def members(self) -> Column:
+        """An object's map from key to variant."""
+        return self.cast("map<string,variant>")
 
+    def elements(self) -> Column:
+        """An array's elements as variants."""
+        return self.cast("array<variant>")
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed a single time however often `use` refers to it."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
+    def text(self) -> Column:
+        """Strings unquoted, numbers as written, containers as compact JSON with sorted keys."""
+        return _unmarked(self.cast("string"))
 
+    def member_texts(self) -> Column:
+        texts = self.cast("map<string,string>")
+        return F.transform_values(texts, lambda _, raw: _unmarked_item(raw))
 
-def is_object(value: Column) -> Column:
-    return value.startswith("{")
+    def element_texts(self) -> Column:
+        return F.transform(self.cast("array<string>"), _unmarked_item)
 
+    def strings(self) -> Column:
+        """Those elements of an array that are strings."""
 
-def is_array(value: Column) -> Column:
-    return value.startswith("[")
+        def if_string(element: Column) -> Column:
+            return F.when(F.schema_of_variant(element) == "STRING", element.cast("string"))
 
+        return F.filter(F.transform(self.elements(), if_string), lambda raw: ~raw.startswith(_MARK))
 
-def is_string(value: Column) -> Column:
-    """Whether an array's element, or any value parsed `with_kinds`, is a string."""
-    return ~value.rlike(r"^(?:[{\[]|\x01[-0-9tf])")
+    def _has_type(self, name: str) -> Column:
+        return F.schema_of_variant(self.cast("variant")).eqNullSafe(name)
 
 
-def members(value: Column) -> Column:
-    """An object's map from key to value, else null. Of a repeated key, lookups find the first."""
-    return F.from_json(F.when(is_object(value), value), "map<string,string>")
+def with_parsed(
+    rows: DataFrame,
+    name: str,
+    source: Column,
+    accept: Callable[[JsonValue], Column] = JsonValue.exists,
+) -> DataFrame:
+    """Add the column `name`, which is null unless `source` is exactly one accepted JSON value.
 
+    This tells the session to allow objects that repeat a key, of which the last value counts.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.regexp_replace(source, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    content = F.when(source.rlike(_MAY_BE_RESPELT), marked).otherwise(source)
 
-def elements(value: Column) -> Column:
-    """An array's values, else null."""
-    return F.from_json(F.when(is_array(value), value), "array<string>")
+    # The frame ends in the hash of the text, which the text can't hold to close the frame early.
+    seal = F.xxhash64(source)
+    frame = F.concat(F.lit("["), content, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_whole = JsonValue(name, "$[1]").cast("bigint") == seal
+    checked = F.when(is_whole & accept(JsonValue.parsed(name)), F.col(name))
+    return rows.withColumn(name, _once(F.try_parse_json(frame))).withColumn(name, _once(checked))
 
 
-def keys(object_members: Column) -> Column:
-    """An object's keys, each once."""
-    return F.array_distinct(F.map_keys(object_members))
+def _once(costly: Column) -> Column:
+    """A one-row generator, which the optimizer doesn't copy into the filters on its result."""
+    return F.explode(F.array(costly))
 
 
-def text(value: Column) -> Column:
-    """A value as text: strings unquoted, numbers as written, containers as compact JSON."""
-    first = F.ascii(value)
-    return (
-        F.when(first == _TAG, F.substr(value, F.lit(2)))
-        .when(first.isin(ord("{"), ord("[")), F.regexp_replace(value, _TAGGED_VALUE, "$1$2$3"))
-        .otherwise(value)
+def _unmarked(raw: Column) -> Column:
+    return F.replace(
+        F.replace(F.replace(raw, F.lit(f'"{_MARK}')), F.lit(f'{_MARK}"')), F.lit(_MARK)
     )
 
 
-def member_texts(value: Column) -> Column:
-    """An object's map from key to text, else null."""
-    return F.transform_values(members(value), lambda _, member: text(member))
-
-
-def kind(value: Column) -> Column:
-    """'null', 'object', 'array', 'string', 'boolean' or 'number', if parsed `with_kinds`."""
-    return (
-        F.when(value.isNull(), "null")
-        .when(is_object(value), "object")
-        .when(is_array(value), "array")
-        .when(is_string(value), "string")
-        .when(F.substring(value, 2, 1).isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+def _unmarked_item(raw: Column) -> Column:
+    """The same for a lambda's argument, which is cheap to look at first."""
+    return F.when(raw.contains(_MARK), _unmarked(raw)).otherwise(raw)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placeloom.functions import json_values as js
+from placeloom.functions.json_values import JsonValue
 
 SERVICES_KEY = "handoverServices"
 PARTNERS_KEY = "sellingPartners"
@@ -25,44 +25,30 @@ def offers(names: Column, service: str) -> Column:
     return F.coalesce(F.exists(names, lambda name: F.lower(name) == service.lower()), F.lit(False))
 
 
-def json_services(fields: Column) -> Column:
-    """The strings in a record's service array; null if it has no such array."""
-    return F.transform(F.filter(js.elements(fields[SERVICES_KEY]), js.is_string), js.text)
-
-
-def list_shape(fields: Column, key: str) -> Column:
-    """What a record holds where a list belongs: 'absent', 'null', 'array' or 'single'."""
+def list_shape(value: JsonValue) -> Column:
+    """What was delivered where a list belongs: 'array', 'null', 'single' or 'absent'."""
     return (
-        F.when(js.is_array(fields[key]), "array")
-        .when(fields[key].isNotNull(), "single")
-        .when(F.map_contains_key(fields, key), "null")
-        .when(fields.isNotNull(), "absent")
-    )
-
-
-def json_partners(fields: Column) -> Column:
-    """A record's partners as texts. A lone value becomes one element, an absent key none."""
-    value = fields[PARTNERS_KEY]
-    values = (
-        F.when(js.is_array(value), js.elements(value))
-        .when(value.isNotNull(), F.array(value))
-        .when(~F.map_contains_key(fields, PARTNERS_KEY), F.array())
+        F.when(value.is_array(), "array")
+        .when(value.is_null(), "null")
+        .when(value.exists(), "single")
+        .otherwise("absent")
     )
-    return F.transform(values, js.text)
 
 
-def json_closure(element: Column) -> Column:
-    """One closure as `struct<from, till>`. A bare string is a start without an end."""
-    start_only = F.create_map(F.lit("from"), element)
-    ends = F.when(js.is_string(element), start_only).otherwise(js.members(element))
+def partner_list(value: JsonValue) -> Column:
+    """Delivered partners as texts. A lone value becomes one element, an absent one none."""
+    lone = F.when(~value.exists(), F.array()).when(~value.is_null(), F.array(value.text()))
+    return F.coalesce(value.element_texts(), lone)
 
-    def as_struct(members: Column) -> Column:
-        return F.struct(*(js.text(members[end]).alias(end) for end in ("from", "till")))
 
-    return js.once(ends, as_struct)
+def closure_entry(element: Column) -> Column:
+    """One delivered closure as `struct<from, till>`. A bare string is a start without an end."""
+    closure = JsonValue(element)
+    start = F.coalesce(closure["from"].text(), F.when(closure.is_string(), closure.cast("string")))
+    return F.struct(start.alias("from"), closure["till"].text().alias("till"))
 
 
-def json_closures(fields: Column) -> Column:
-    """A record's closures. Null stays null; an absent key or a value that is no array is empty."""
-    closures = F.transform(js.elements(fields[CLOSURES_KEY]), json_closure)
-    return F.when(list_shape(fields, CLOSURES_KEY) != "null", F.coalesce(closures, F.array()))
+def closure_list(value: JsonValue) -> Column:
+    """Delivered closures. Null stays null; a value that is absent or no array has none."""
+    closures = F.transform(value.elements(), closure_entry)
+    return F.coalesce(closures, F.when(~value.is_null(), F.array()))

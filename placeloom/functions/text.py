@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placeloom.settings import MASK
 
-_DECIMAL = r"^ *+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?) *+\z"
+_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def postal_number(text: Column) -> Column:
@@ -20,12 +20,12 @@ def is_integer(text: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """Text as a double, else null. Stricter than a cast, which also takes `NaN` and `5d`."""
-    return F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def is_blank(text: Column) -> Column:
     """Whether text holds nothing but spaces, tabs and line ends."""
-    return F.ltrim(text, F.lit(" \t\r\n")) == ""
+    return text.rlike(r"^[ \t\r\n]*+\z")
 
 
 def tidy(text: Column) -> Column:

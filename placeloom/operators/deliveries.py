@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.brands import file_brand, selection_items
 from placeloom.functions.lists import PARTNERS_KEY, list_shape
-from placeloom.operators.extract import extract
+from placeloom.operators.extract import ADDRESS_KEY, with_object
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.skew import lookup_join
 from placeloom.operators.transform import with_postal_code
@@ -54,9 +54,9 @@ def strict_verdicts(lines: DataFrame, brands: Sequence[str] = BRANDS) -> DataFra
     """For each brand file, whether its partners can be typed as a list from that file alone."""
 
     def has_shape(shape: str) -> Column:
-        return F.count_if(list_shape(F.col("fields"), PARTNERS_KEY) == shape) > 0
+        return F.count_if(list_shape(records.RECORD[PARTNERS_KEY]) == shape) > 0
 
-    record_count = F.count("fields")
+    record_count = F.count("record")
     verdict = (
         F.when(record_count == 0, "no_records")
         .when(has_shape("single"), "partners_not_list")
@@ -75,7 +75,7 @@ def graded_lines(lines: DataFrame) -> DataFrame:
     return (
         records.parse_lines(lines)
         .withColumns({"is_record": records.is_record(), "is_bad": records.is_bad_line()})
-        .transform(extract)
+        .transform(with_object, ADDRESS_KEY)
         .transform(with_postal_code)
     )
 

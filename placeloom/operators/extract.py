@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.functions import json_values as js
 from placeloom.functions import lists
+from placeloom.functions.json_values import JsonValue
 from placeloom.functions.lists import CLOSURES_KEY, PARTNERS_KEY, SERVICES_KEY
+from placeloom.sources.records import RECORD
 
 ADDRESS_KEY = "address"
 COORDINATES_KEY = "geoCoordinates"
@@ -17,6 +18,7 @@ OPENING_HOURS_KEY = "placeSearchOpeningHours"
 # Where an address or position goes that was delivered as something other than an object.
 ADDRESS_TEXT = "address_text"
 COORDINATES_TEXT = "coordinates_text"
+_STRAY_TEXTS = {ADDRESS_KEY: ADDRESS_TEXT, COORDINATES_KEY: COORDINATES_TEXT}
 
 # A map from key to text of the fields that have no column of their own.
 OTHER_FIELDS = "other_fields"
@@ -24,36 +26,38 @@ OTHER_FIELDS = "other_fields"
 _TYPED_KEYS = (ADDRESS_KEY, COORDINATES_KEY, SERVICES_KEY, PARTNERS_KEY, CLOSURES_KEY)
 
 
-def field_texts(fields: Column, without: Iterable[str] = ()) -> Column:
+def field_texts(without: Iterable[str] = ()) -> Column:
     """A record's map from key to text."""
-    wanted = F.map_filter(fields, lambda key, _: ~key.isin(list(without)))
-    return F.transform_values(wanted, lambda _, value: js.text(value))
+    wanted = F.map_filter(RECORD.members(), lambda key, _: ~key.isin(list(without)))
+    return F.transform_values(wanted, lambda _, value: JsonValue(value).text())
+
+
+def with_object(records: DataFrame, key: str) -> DataFrame:
+    """Add the address or the coordinates as a map of texts, and as text where it is no object."""
+    value = RECORD[key]
+    stray_text = F.when(~value.is_object(), value.text())
+    return records.withColumns({key: value.member_texts(), _STRAY_TEXTS[key]: stray_text})
 
 
 def extract(records: DataFrame, unwanted: Iterable[str] = ()) -> DataFrame:
-    """Replace `fields` by typed columns for the known keys and a map of all others.
+    """Replace `record` by typed columns for the known keys and a map of all others.
 
     Address and coordinates become maps of texts, as their keys differ from file to file. Reading
     everything as text and casting late means that a field which is a number in one file and a
     word in the next loses no value. Only `unwanted` keys are left out.
     """
-    fields = F.col("fields")
-
-    def text_unless_object(key: str) -> Column:
-        return F.when(~js.is_object(fields[key]), js.text(fields[key]))
-
-    return records.withColumns(
-        {
-            ADDRESS_KEY: js.member_texts(fields[ADDRESS_KEY]),
-            ADDRESS_TEXT: text_unless_object(ADDRESS_KEY),
-            COORDINATES_KEY: js.member_texts(fields[COORDINATES_KEY]),
-            COORDINATES_TEXT: text_unless_object(COORDINATES_KEY),
-            SERVICES_KEY: lists.json_services(fields),
-            PARTNERS_KEY: lists.json_partners(fields),
-            CLOSURES_KEY: lists.json_closures(fields),
-            OTHER_FIELDS: field_texts(fields, without=[*_TYPED_KEYS, *unwanted]),
-        }
-    ).drop("fields")
+    columns = {
+        SERVICES_KEY: RECORD[SERVICES_KEY].strings(),
+        PARTNERS_KEY: lists.partner_list(RECORD[PARTNERS_KEY]),
+        CLOSURES_KEY: lists.closure_list(RECORD[CLOSURES_KEY]),
+        OTHER_FIELDS: field_texts(without=[*_TYPED_KEYS, *unwanted]),
+    }
+    return (
+        records.transform(with_object, ADDRESS_KEY)
+        .transform(with_object, COORDINATES_KEY)
+        .withColumns(columns)
+        .drop("record")
+    )
 
 
 def combine(tables: Iterable[DataFrame]) -> DataFrame:
@@ -66,12 +70,12 @@ def partner_rows(records: DataFrame) -> DataFrame:
 
     A record without partners keeps one row, numbered 0, so that its shape can still be counted.
     """
-    fields = F.col("fields")
+    partners = RECORD[PARTNERS_KEY]
     return records.select(
         "line_id",
         "brand",
-        lists.list_shape(fields, PARTNERS_KEY).alias("source_shape"),
-        F.posexplode_outer(lists.json_partners(fields)).alias("position", "partner"),
+        lists.list_shape(partners).alias("source_shape"),
+        F.posexplode_outer(lists.partner_list(partners)).alias("position", "partner"),
     ).select(
         "line_id",
         F.coalesce(F.col("position") + 1, F.lit(0)).alias("element_no"),
@@ -83,18 +87,19 @@ def partner_rows(records: DataFrame) -> DataFrame:
 
 def closure_rows(records: DataFrame) -> DataFrame:
     """One row per record and closure, plus a row numbered 0 for each value that is no list."""
-    value, element, position = F.col("fields")[CLOSURES_KEY], F.col("element"), F.col("position")
+    closures, element, position = RECORD[CLOSURES_KEY], F.col("element"), F.col("position")
+    is_discarded = lists.list_shape(closures) == "single"
     shape = (
         F.when(position.isNull(), "discarded")
-        .when(js.is_object(element), "object")
-        .when(js.is_string(element), "string")
+        .when(JsonValue(element).is_object(), "object")
+        .when(JsonValue(element).is_string(), "string")
         .otherwise("other")
     )
-    elements = F.posexplode_outer(js.elements(value)).alias("position", "element")
+    elements = F.posexplode_outer(closures.elements()).alias("position", "element")
     return (
-        records.where(value != "[]")
-        .select("line_id", "brand", elements)
-        .withColumn("closure", lists.json_closure(element))
+        records.select("line_id", "brand", is_discarded.alias("is_discarded"), elements)
+        .where(position.isNotNull() | F.col("is_discarded"))
+        .withColumn("closure", lists.closure_entry(element))
         .select(
             "line_id",
             F.coalesce(position + 1, F.lit(0)).alias("element_no"),

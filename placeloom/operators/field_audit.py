@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.functions import json_values as js
 from placeloom.functions.fields import has_role, nested_fields
 from placeloom.functions.text import is_integer, mask
 from placeloom.operators.extract import ADDRESS_KEY, COORDINATES_KEY, COORDINATES_TEXT
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.transform import with_coordinates, with_postal_code
+from placeloom.settings import MASKED_ROLES
 
 ROLES_BY_PARENT = {
     ADDRESS_KEY: ("postal", "house", "street"),
@@ -16,9 +16,6 @@ ROLES_BY_PARENT = {
 }
 NO_ROLE = "none"
 
-# Every key of these roles is masked. Of the other roles, only a record's first key is used.
-_MASKED_ROLES = ("house", "street")
-
 
 def postal_resolution(extracted: DataFrame, provinces: Provinces) -> DataFrame:
     """Each record's postal key, code and province, and the step at which finding them failed."""
@@ -60,7 +57,7 @@ def coordinate_resolution(extracted: DataFrame) -> DataFrame:
 def masked_address_fields(extracted: DataFrame) -> DataFrame:
     """One row per record and house or street key, with what the public dataset shows for it."""
     address, key = nested_fields(extracted, ADDRESS_KEY), F.col("field_key")
-    return extracted.withColumn("field_key", F.explode(address.keys(*_MASKED_ROLES))).select(
+    return extracted.withColumn("field_key", F.explode(address.keys(*MASKED_ROLES))).select(
         "line_id",
         key,
         "brand",
@@ -88,11 +85,11 @@ def role_usage(extracted: DataFrame) -> DataFrame:
     """
     parent, key, role = F.col("parent_key"), F.col("field_key"), F.col("field_role")
     objects = [
-        F.struct(F.lit(name).alias("parent_key"), F.sort_array(js.keys(F.col(name))).alias("keys"))
+        F.struct(F.lit(name).alias("parent_key"), F.sort_array(F.map_keys(name)).alias("keys"))
         for name in ROLES_BY_PARENT
     ]
     rivals = F.filter("keys", lambda other: F.array_contains(roles_of_key(parent, other), role))
-    is_chosen = role.isin(*_MASKED_ROLES) | (F.array_min(rivals) == key)
+    is_chosen = role.isin(*MASKED_ROLES) | (F.array_min(rivals) == key)
     return (
         extracted.select("brand", F.inline(F.array(*objects)))
         .groupBy("brand", "parent_key", "keys")

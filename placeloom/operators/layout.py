@@ -8,23 +8,22 @@ readers find it again even if a clash of names forced a suffix on it.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.errors import TooManyColumnsError
-from placeloom.functions import json_values as js
-from placeloom.functions.fields import exact_column, nested_fields
+from placeloom.functions.fields import RoleWords, exact_column, names_with_role, nested_fields
 from placeloom.functions.text import mask
 from placeloom.operators.census import Counts, top_counts
 from placeloom.operators.extract import ADDRESS_KEY, OTHER_FIELDS
 from placeloom.operators.provinces import Provinces
-from placeloom.operators.transform import KEYS_TO_MASK, SERVICES, derive
-from placeloom.settings import BRAND_FOLDER, FIELD_PATTERNS, RUN_FOLDER, RUN_NO
+from placeloom.operators.transform import SERVICES, derive
+from placeloom.settings import BRAND_FOLDER, MASKED_ROLES, ROLE_WORDS, RUN_FOLDER, RUN_NO
 
-# The three kinds of column, used as metric names and as metadata keys.
+# The three kinds of column, as they are named in the metadata.
 SERVICE, MASKED_KEY, FIELD = "service", "masked_key", "field"
 
 ANY_SERVICE = "has_handoverServices"
@@ -58,12 +57,12 @@ class ColumnNamer:
 
 def layout_metrics(rows: DataFrame) -> dict[str, Column]:
     """The metrics from which the layout of `rows` follows."""
-    metrics = {
-        SERVICES: (SERVICE, F.col(SERVICES)),
-        KEYS_TO_MASK: (MASKED_KEY, F.col(KEYS_TO_MASK)),
-        OTHER_FIELDS: (FIELD, js.keys(F.col(OTHER_FIELDS))),
-    }
-    return dict(metric for source, metric in metrics.items() if source in rows.columns)
+    metrics = {ADDRESS_KEY: nested_fields(rows, ADDRESS_KEY).all_keys()}
+    if SERVICES in rows.columns:
+        metrics[SERVICE] = F.col(SERVICES)
+    if OTHER_FIELDS in rows.columns:
+        metrics[FIELD] = F.map_keys(OTHER_FIELDS)
+    return metrics
 
 
 @dataclass(frozen=True)
@@ -80,15 +79,25 @@ class Layout:
     complete: bool = False
 
     @classmethod
-    def from_counts(cls, counts: Counts, most: int = MAX_COLUMNS) -> Layout:
+    def from_counts(cls, counts: Counts, most: int, words: RoleWords) -> Layout:
         """The layout for the commonest items, given the top `most + 1` of `layout_metrics`."""
-        found = [list(counts.get(kind, ())) for kind in (SERVICE, MASKED_KEY, FIELD)]
-        complete = all(len(items) <= most for items in found)
-        return cls(*(sorted(items[:most]) for items in found), complete=complete)
+        services, keys, fields = (
+            list(counts.get(metric, ())) for metric in (SERVICE, ADDRESS_KEY, FIELD)
+        )
+        return cls(
+            services=sorted(services[:most]),
+            masked_keys=names_with_role(keys, *MASKED_ROLES, words=words),
+            fields=sorted(fields[:most]),
+            complete=max(len(services), len(fields)) <= most,
+        )
 
     @classmethod
-    def discover(cls, rows: DataFrame, most: int = MAX_COLUMNS) -> Layout:
-        return cls.from_counts(top_counts(rows, layout_metrics(rows), most + 1), most)
+    def discover(
+        cls, rows: DataFrame, most: int = MAX_COLUMNS, words: RoleWords = ROLE_WORDS
+    ) -> Layout:
+        """Find the layout in one pass over `rows`."""
+        counts = top_counts(rows, layout_metrics(rows), max(most, MAX_COLUMNS) + 1)
+        return cls.from_counts(counts, most, words)
 
     def require_complete(self) -> Layout:
         if not self.complete:
@@ -108,8 +117,7 @@ class Layout:
         kept = [
             name
             for name in rows.columns
-            if name not in (SERVICES, KEYS_TO_MASK, OTHER_FIELDS, ANY_SERVICE)
-            and fold_name(name) not in hidden
+            if name not in (SERVICES, OTHER_FIELDS, ANY_SERVICE) and fold_name(name) not in hidden
         ]
         reserved = [ANY_SERVICE, OTHER_SERVICES, OTHER_FIELDS, BRAND_FOLDER, RUN_FOLDER, RUN_NO]
         name_for = ColumnNamer([*kept, *reserved])
@@ -146,11 +154,11 @@ def transform(
     provinces: Provinces | None = None,
     *,
     layout: Layout | None = None,
-    patterns: Mapping[str, str] = FIELD_PATTERNS,
+    words: RoleWords = ROLE_WORDS,
 ) -> DataFrame:
     """The whole transform. Without a `layout`, one pass over `places` finds it."""
-    derived = derive(places, provinces or Provinces(), patterns)
-    return (layout or Layout.discover(derived)).apply(derived)
+    derived = derive(places, provinces or Provinces(), words)
+    return (layout or Layout.discover(derived, words=words)).apply(derived)
 
 
 def columns_of_kind(table: DataFrame, kind: str) -> dict[str, str]:

@@ -1,8 +1,7 @@
 """Typed, nested schemas for each file and for all files together, from one pass over them.
 
 Spark's own inference takes a job per file or, over all files, turns a field into text as soon as
-one value disagrees, and it can't store keys that differ only in case. The input here is records
-parsed `with_kinds`.
+one value disagrees, and it can't store keys that differ only in case.
 """
 
 import pandas as pd
@@ -10,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.errors import TooManyColumnsError
-from placeloom.functions import json_values as js
+from placeloom.functions.json_values import JsonValue
 from placeloom.operators.layout import ColumnNamer
 from placeloom.operators.type_widening import WideType, widen
+from placeloom.sources.records import RECORD
 
 # Containers at this depth are kept as JSON text.
 MAX_DEPTH = 4
+_DEPTHS = range(1, MAX_DEPTH + 1)
 
 # In a struct, the field for a value that was no object.
 STRAY_TEXT = "_text"
@@ -24,39 +25,64 @@ _MAX_SIGHTINGS = 10_000
 
 
 def sightings(records: DataFrame) -> DataFrame:
-    """How many values of each `kind` each file has at each `path`."""
-    value, path = F.col("value"), F.col("path")
-    found = records.select("brand", "file_name", F.explode("fields")).select(
-        "brand", "file_name", F.array("key").alias("path"), value
+    """How many values of each `kind` each file has at each `path`.
+
+    Records are opened level by level into one row per innermost value. A container is counted
+    in the first of its rows, and the levels are only taken apart once the rows are counted.
+    """
+    rows = records.select("brand", "file_name", F.explode(RECORD.members()).alias("step_1", "value"))
+    value = JsonValue("value")
+    for depth in _DEPTHS:
+        rows = rows.withColumn(f"kind_{depth}", _fine_kind(value, is_deepest=depth == MAX_DEPTH))
+        if depth < MAX_DEPTH:
+            rows = _open(rows, depth + 1)
+
+    def count(depth: int) -> Column:
+        below = (F.col(f"nth_{deeper}") for deeper in _DEPTHS if deeper > depth)
+        return F.count_if(sum(below, F.lit(0)) == 0).alias(f"count_{depth}")
+
+    def level(depth: int) -> Column:
+        path = F.array(*(f"step_{above}" for above in _DEPTHS if above <= depth))
+        found = (F.col(f"{name}_{depth}").alias(name) for name in ("kind", "count"))
+        return F.struct(path.alias("path"), *found)
+
+    trail = [f"{name}_{depth}" for depth in _DEPTHS for name in ("step", "kind")]
+    return (
+        rows.groupBy("brand", "file_name", *trail)
+        .agg(*map(count, _DEPTHS))
+        .select("brand", "file_name", F.inline(F.array(*map(level, _DEPTHS))))
+        .dropna(subset="kind")
+        .groupBy("brand", "file_name", "path", "kind")
+        .agg(F.sum("count").alias("count"))
     )
 
-    def child(step: Column, inner: Column) -> Column:
-        return F.struct(F.concat(path, F.array(step)).alias("path"), inner.alias("value"))
 
-    itself = F.array(F.struct(path, value))
-    children = F.coalesce(
-        F.transform(F.map_entries(js.members(value)), lambda one: child(one["key"], one["value"])),
-        F.transform(js.elements(value), lambda one: child(F.lit(None).cast("string"), one)),
+def _open(rows: DataFrame, depth: int) -> DataFrame:
+    """Replace `value` by each of its members or elements, or by null if it has none."""
+    value, nth = JsonValue("value"), f"nth_{depth}"
+    inner = F.posexplode_outer(F.coalesce(F.map_values("members"), value.elements()))
+    return (
+        rows.withColumn("members", value.members())
+        .select("*", inner.alias(nth, "inner"))
+        .withColumn(f"step_{depth}", F.get(F.map_keys("members"), F.col(nth)))
+        .withColumns({"value": F.col("inner"), nth: F.coalesce(nth, F.lit(0))})
+        .drop("members", "inner")
     )
-    for depth in range(1, MAX_DEPTH):
-        opened = F.when(F.size(path) == depth, F.concat(itself, children))
-        found = found.select("brand", "file_name", F.inline(F.coalesce(opened, itself)))
-    is_too_deep = (F.size(path) == MAX_DEPTH) & (js.is_object(value) | js.is_array(value))
-    kind = F.when(is_too_deep, "string").otherwise(_fine_kind(value))
-    return found.groupBy("brand", "file_name", "path", kind.alias("kind")).count()
 
 
-def _fine_kind(value: Column) -> Column:
+def _fine_kind(value: JsonValue, is_deepest: bool) -> Column:
     """The JSON kind, with numbers told apart by which types hold them without loss."""
-    digits = F.length(F.regexp_extract(js.text(value), r"^-?([0-9]++)\z", 1))
-    number = js.once(
-        digits,
-        lambda count: F.when(count == 0, "decimal")
-        .when(count <= 15, "integer")
-        .when(count <= 18, "long_integer")
-        .otherwise("string"),
+    number = value.text()
+    fitting = (
+        F.when(number.rlike(r"^-?[0-9]{1,15}\z"), "integer")
+        .when(number.rlike("[.eE]"), "decimal")
+        .when(number.rlike(r"^-?[0-9]{1,18}\z"), "long_integer")
+        .otherwise("string")
     )
-    return js.once(js.kind(value), lambda kind: F.when(kind == "number", number).otherwise(kind))
+    kind = value.kind(number_as=fitting)
+    if is_deepest:
+        return F.when(value.is_object() | value.is_array(), "string").otherwise(kind)
+    return kind
 
 
 def widened_type(seen: DataFrame) -> WideType:
@@ -84,27 +110,23 @@ def file_schemas(seen: DataFrame) -> DataFrame:
 
 
 def typed_records(records: DataFrame, record_type: WideType) -> DataFrame:
-    """`records` with a typed column per top-level key in place of `fields`."""
-    kept = [name for name in records.columns if name != "fields"]
-    return records.select(*kept, *_typed_members(F.col("fields"), record_type, ColumnNamer(kept)))
+    """`records` with a typed column per top-level key in place of `record`."""
+    kept = [name for name in records.columns if name != "record"]
+    return records.select(*kept, *_typed_members(RECORD, record_type, ColumnNamer(kept)))
 
 
-def _typed_members(members: Column, struct: WideType, name_for: ColumnNamer) -> list[Column]:
-    return [
-        _typed(members[key], inner).alias(name_for(key)) for key, inner in struct.members.items()
-    ]
+def _typed_members(value: JsonValue, struct: WideType, name_for: ColumnNamer) -> list[Column]:
+    return [_typed(value[key], inner).alias(name_for(key)) for key, inner in struct.members.items()]
 
 
-def _typed(value: Column, wanted: WideType) -> Column:
+def _typed(value: JsonValue, wanted: WideType) -> Column:
+    if wanted.kind not in ("array", "struct"):
+        return value.text().cast(wanted.kind)
+    is_filled = value.exists() & ~value.is_null()
     if wanted.kind == "array":
-        elements = F.when(value.isNotNull(), F.coalesce(js.elements(value), F.array(value)))
-        return F.transform(elements, lambda element: _typed(element, wanted.element))
-    if wanted.kind != "struct":
-        return js.text(value).cast(wanted.kind)
-    stray = F.when(~js.is_object(value), js.text(value)).alias(STRAY_TEXT)
-
-    def as_struct(members: Column) -> Column:
-        fields = _typed_members(members, wanted, ColumnNamer([STRAY_TEXT]))
-        return F.struct(*fields, *([stray] if wanted.has_strays else []))
-
-    return F.when(value.isNotNull(), js.once(js.members(value), as_struct))
+        elements = F.coalesce(value.elements(), F.when(is_filled, F.array(value.cast("variant"))))
+        return F.transform(elements, lambda element: _typed(JsonValue(element), wanted.element))
+    fields = _typed_members(value, wanted, ColumnNamer([STRAY_TEXT]))
+    if wanted.has_strays:
+        fields.append(F.when(~value.is_object(), value.text()).alias(STRAY_TEXT))
+    return F.when(value.is_object() | is_filled, F.struct(*fields))

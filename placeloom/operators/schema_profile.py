@@ -1,39 +1,38 @@
 """Which fields the files have, with which JSON kinds, and how that changes from file to file.
 
-The input is records parsed `with_kinds`. A field is a top-level key, whose `parent_key` is empty,
-or a key directly inside a top-level object.
+A field is a top-level key, whose `parent_key` is empty, or a key directly inside a top-level
+object.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeloom.functions import json_values as js
+from placeloom.functions.json_values import JsonValue
 from placeloom.operators.sequences import Sequences
 from placeloom.operators.skew import lookup_join
 from placeloom.runtime.workspace import checkpoint
+from placeloom.sources.records import RECORD
 
 _FIELD = ["parent_key", "field_key"]
 
 
-def _described(parent: Column, members: Column) -> Column:
-    return F.transform(
-        F.map_entries(members),
-        lambda member: F.struct(
-            parent.alias("parent_key"),
-            member["key"].alias("field_key"),
-            js.kind(member["value"]).alias("json_kind"),
-        ),
-    )
-
-
 def kinds_by_file(records: DataFrame) -> DataFrame:
     """Records and first delivery per file, field and kind. Empty records have a null field."""
-    fields = F.col("fields")
-    objects = F.filter(F.map_entries(fields), lambda member: js.is_object(member["value"]))
-    nested = F.transform(objects, lambda top: _described(top["key"], js.members(top["value"])))
-    every_field = F.array_distinct(F.concat(_described(F.lit(""), fields), F.flatten(nested)))
+
+    def field(parent: Column, key: str, value: str) -> Column:
+        kind = JsonValue(value).kind().alias("json_kind")
+        return F.struct(parent.alias("parent_key"), F.col(key).alias("field_key"), kind)
+
+    # An object comes in one row for each of its keys, and is itself noted in the first of those.
+    outer = field(F.lit(""), "key", "value")
+    inner = field(F.col("key"), "inner_key", "inner_value")
+    noted = F.when(F.isnull("nth"), F.array(outer)).when(F.col("nth") == 0, F.array(outer, inner))
+    inner_members = F.posexplode_outer(JsonValue("value").members())
+    origin = ["brand", "file_name", "delivered_at"]
     return (
-        records.select("brand", "file_name", "delivered_at", F.inline_outer(every_field))
+        records.select(*origin, F.explode_outer(RECORD.members()))
+        .select("*", inner_members.alias("nth", "inner_key", "inner_value"))
+        .select(*origin, F.inline(noted.otherwise(F.array(inner))))
         .groupBy("brand", "file_name", *_FIELD, "json_kind")
         .agg(F.count("*").alias("record_count"), F.min("delivered_at").alias("first_delivered"))
     )

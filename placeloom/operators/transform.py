@@ -4,53 +4,60 @@ The input is extracted records or any typed table of places. Source columns are
 of case and underscores, and a missing one gives nulls instead of a failure.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from placeloom.functions.fields import StructFields, exact_column, find_column, nested_fields
+from placeloom.functions.fields import (
+    RoleWords,
+    StructFields,
+    exact_column,
+    find_column,
+    nested_fields,
+)
 from placeloom.functions.lists import SERVICES_KEY, service_set
+from placeloom.functions.text import decimal_number
 from placeloom.operators.extract import ADDRESS_KEY, COORDINATES_KEY, OPENING_HOURS_KEY
 from placeloom.operators.provinces import Provinces
-from placeloom.settings import FIELD_PATTERNS
+from placeloom.settings import ROLE_WORDS
 
-# Working columns that `Layout.apply` replaces by service flags and masks.
+# A working column that `Layout.apply` replaces by service flags.
 SERVICES = "_services"
-KEYS_TO_MASK = "_keys_to_mask"
 
 
 def drop_opening_hours(places: DataFrame) -> DataFrame:
     return places.drop(find_column(places, OPENING_HOURS_KEY) or OPENING_HOURS_KEY)
 
 
-def with_postal_code(places: DataFrame, patterns: Mapping[str, str] = FIELD_PATTERNS) -> DataFrame:
+def with_postal_code(places: DataFrame, words: RoleWords = ROLE_WORDS) -> DataFrame:
     """Add `postal_code`: the address's first postal field as text, uncleaned."""
-    address = nested_fields(places, ADDRESS_KEY, patterns)
+    address = nested_fields(places, ADDRESS_KEY, words)
     return places.withColumn("postal_code", address.text("postal"))
 
 
-def with_coordinates(places: DataFrame, patterns: Mapping[str, str] = FIELD_PATTERNS) -> DataFrame:
+def with_coordinates(places: DataFrame, words: RoleWords = ROLE_WORDS) -> DataFrame:
     """Add numeric `lat` and `lon`, and keep the original only where its names aren't recognised.
 
     Half a position is no position: if either name is lacking, both numbers are null.
     """
     source = find_column(places, COORDINATES_KEY)
-    position = nested_fields(places, COORDINATES_KEY, patterns)
+    position = nested_fields(places, COORDINATES_KEY, words)
     axes = {"lat": "latitude", "lon": "longitude"}
     if isinstance(position, StructFields):
         if not all(position.first_name(role) for role in axes.values()):
             return places.withColumns({name: F.lit(None).cast("double") for name in axes})
         numbers = {name: position.number(role) for name, role in axes.items()}
         return places.withColumns(numbers).drop(source)
-    lat_key, lon_key = (position.first_key(role) for role in axes.values())
-    resolved = F.col("_resolved")
-    numbers = {name: F.when(resolved, position.number(role)) for name, role in axes.items()}
+    keys = {f"_{name}_key": position.first_key(role) for name, role in axes.items()}
+    is_resolved = F.isnotnull("_lat_key") & F.isnotnull("_lon_key")
+    numbers = {
+        name: F.when(is_resolved, decimal_number(position.get(F.col(key))))
+        for name, key in zip(axes, keys, strict=True)
+    }
     return (
-        places.withColumn("_resolved", lat_key.isNotNull() & lon_key.isNotNull())
-        .withColumns({**numbers, source: F.when(~resolved, exact_column(source))})
-        .drop("_resolved")
+        places.withColumns(keys)
+        .withColumns({**numbers, source: F.when(~is_resolved, exact_column(source))})
+        .drop(*keys)
     )
 
 
@@ -62,20 +69,12 @@ def with_services(places: DataFrame) -> DataFrame:
     return places.withColumn(SERVICES, service_set(names)).drop(source or SERVICES_KEY)
 
 
-def with_keys_to_mask(places: DataFrame, patterns: Mapping[str, str] = FIELD_PATTERNS) -> DataFrame:
-    address = nested_fields(places, ADDRESS_KEY, patterns)
-    return places.withColumn(KEYS_TO_MASK, address.keys("house", "street"))
-
-
-def derive(
-    places: DataFrame, provinces: Provinces, patterns: Mapping[str, str] = FIELD_PATTERNS
-) -> DataFrame:
+def derive(places: DataFrame, provinces: Provinces, words: RoleWords = ROLE_WORDS) -> DataFrame:
     """All the steps of this module. No row is dropped."""
     return (
         places.transform(drop_opening_hours)
-        .transform(with_postal_code, patterns)
+        .transform(with_postal_code, words)
         .transform(provinces.attach, "postal_code")
-        .transform(with_coordinates, patterns)
+        .transform(with_coordinates, words)
         .transform(with_services)
-        .transform(with_keys_to_mask, patterns)
     )

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from placeloom.errors import NothingLoadedError
 from placeloom.functions.brands import select_brands
+from placeloom.functions.fields import RoleWords
 from placeloom.operators.census import WHOLE_RUN, Counts, report_metrics, top_counts
 from placeloom.operators.extract import OPENING_HOURS_KEY, extract
 from placeloom.operators.layout import MAX_COLUMNS, Layout, layout_metrics
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.transform import derive
 from placeloom.runtime.workspace import cached
-from placeloom.settings import BRANDS, FIELD_PATTERNS
+from placeloom.settings import BRANDS, ROLE_WORDS
 from placeloom.sinks.store import PlaceStore
 from placeloom.sources import records
 from placeloom.sources.folder import read_lines
@@ -39,7 +40,7 @@ class EtlOptions:
     """
 
     known_brands: Sequence[str] = BRANDS
-    patterns: Mapping[str, str] = field(default_factory=FIELD_PATTERNS.copy)
+    role_words: RoleWords = field(default_factory=ROLE_WORDS.copy)
     provinces: Provinces = field(default_factory=Provinces)
     layout: Layout | None = None
     max_columns: int = MAX_COLUMNS
@@ -92,14 +93,15 @@ def prepare(lines: DataFrame, brands: Sequence[str], options: EtlOptions) -> Ite
         .where(records.is_record() | records.is_bad_line())
         .withColumn("line_text", F.when(~records.is_record(), F.col("line_text")))
         .transform(extract, unwanted=[OPENING_HOURS_KEY])
-        .transform(derive, options.provinces, options.patterns)
+        .transform(derive, options.provinces, options.role_words)
     )
     with cached(parsed):
         of_records = report_metrics() | layout_metrics(parsed)
         metrics = {name: F.when(~is_bad, items) for name, items in of_records.items()}
         metrics["bad_line"] = F.when(is_bad, F.array("brand"))
         counts = top_counts(parsed, metrics, max(options.max_columns, MAX_COLUMNS, len(brands)) + 1)
-        layout = options.layout or Layout.from_counts(counts, options.max_columns)
+        found = Layout.from_counts(counts, options.max_columns, options.role_words)
+        layout = options.layout or found
         report = RunReport.from_counts(counts)
         logger.info("%s", report)
         reason = records.rejection_reason(F.col("line_text")).alias("reason")

@@ -9,9 +9,9 @@ from placeloom.sources.records import records
 
 def build_typed_table(lines: DataFrame, folder: str) -> DataFrame:
     """Write `file_schemas.parquet` and `typed_places.parquet` to a new folder; return the latter."""
-    parsed = records(lines, with_kinds=True)
+    parsed = records(lines)
     seen = checkpoint(schema_inference.sightings(parsed))
     record_type = schema_inference.widened_type(seen)
     store_table(schema_inference.file_schemas(seen), f"{folder}/file_schemas.parquet")
-    typed = schema_inference.typed_records(records(lines), record_type)
+    typed = schema_inference.typed_records(parsed, record_type)
     return store_table(typed, f"{folder}/typed_places.parquet")

@@ -1,9 +1,8 @@
 """The fields of the raw records: their shapes, types and roles, and how each is evened out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from placeloom.functions import json_values as js
+from placeloom.functions.json_values import JsonValue, with_parsed
 from placeloom.learning import field_roles
 from placeloom.operators import extract, field_audit, schema_inference, schema_profile
 from placeloom.operators.layout import FIELD, Layout, text_column
@@ -13,8 +12,8 @@ from placeloom.sources.records import records
 from placeloom.sources.tables import Tables
 
 
-def _records(spark: SparkSession, data_dir: str, with_kinds: bool = False) -> DataFrame:
-    return records(Tables(spark, data_dir).lines(), with_kinds=with_kinds)
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records(Tables(spark, data_dir).lines())
 
 
 def _extracted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def closures_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all records with a column for every key found, and show some that only some have."""
-    texts = extract.field_texts(F.col("fields")).alias(extract.OTHER_FIELDS)
+    texts = extract.field_texts().alias(extract.OTHER_FIELDS)
     narrow = _records(spark, data_dir).select("line_id", "brand", texts)
     wide = store_table(Layout.discover(narrow).apply(narrow), new_folder(spark, "combined"))
     shown = {
@@ -43,22 +42,22 @@ def union_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         "info_url": "infoUrl",
         "charge_points": "chargePoints",
     }
-    return wide.select(
+    return with_parsed(wide, "_operator", text_column(wide, FIELD, "operator")).select(
         "line_id",
         "brand",
         *(text_column(wide, FIELD, key).alias(name) for name, key in shown.items()),
-        js.parse_object(text_column(wide, FIELD, "operator")).alias("operator_code"),
-    ).withColumn("operator_code", js.text(F.col("operator_code")["code"]))
+        JsonValue.parsed("_operator")["code"].text().alias("operator_code"),
+    )
 
 
 def merged_schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue every field with the JSON kinds that it takes, to show where files conflict."""
-    return schema_profile.field_catalog(_records(spark, data_dir, with_kinds=True))
+    return schema_profile.field_catalog(_records(spark, data_dir))
 
 
 def schema_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each file adds, drops or retypes against its brand's previous file."""
-    return schema_profile.schema_drift(_records(spark, data_dir, with_kinds=True))
+    return schema_profile.schema_drift(_records(spark, data_dir))
 
 
 def typed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def typed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, nested schema that each file has on its own."""
-    seen = schema_inference.sightings(_records(spark, data_dir, with_kinds=True))
+    seen = schema_inference.sightings(_records(spark, data_dir))
     return schema_inference.file_schemas(seen)
 
 

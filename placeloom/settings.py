@@ -3,15 +3,18 @@
 # Brand codes. A brand's input files are named <code>-*.json.
 BRANDS = ("clp", "okay", "spar", "dats", "cogo")
 
-# A nested field plays a role if the role's pattern occurs in its name, ignoring case.
-FIELD_PATTERNS = {
-    "latitude": "lat",
-    "longitude": "lon|lng",
-    "postal": "postal|zip|postcode",
-    "house": "house|number",
-    "street": "street|road|avenue|lane",
+# A nested field plays a role if its name contains one of the role's words, ignoring case.
+ROLE_WORDS = {
+    "latitude": ("lat",),
+    "longitude": ("lon", "lng"),
+    "postal": ("postal", "zip", "postcode"),
+    "house": ("house", "number"),
+    "street": ("street", "road", "avenue", "lane"),
 }
 
+# Every address field of these roles is masked. Of each other role, only the first field is used.
+MASKED_ROLES = ("house", "street")
+
 # Belgian postal code ranges, both ends included, with their province.
 PROVINCE_RANGES = (
     (1000, 1299, "Brussel"),

@@ -10,34 +10,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.functions import json_values as js
-from placeloom.functions.brands import file_brand
+from placeloom.functions.brands import file_brand, is_brand_file
+from placeloom.functions.json_values import JsonValue, with_parsed
 from placeloom.functions.text import is_blank
 from placeloom.settings import BRANDS
 
+# The object that a parsed line holds.
+RECORD = JsonValue.parsed("record")
+
 
 def brand_lines(lines: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
     """The rows that come from files of `brands`, tagged with `brand`. Others are never parsed."""
-    return lines.withColumn("brand", file_brand(F.col("file_name"), brands)).dropna(subset="brand")
+    name = F.col("file_name")
+    return lines.where(is_brand_file(name, brands)).withColumn("brand", file_brand(name, brands))
 
 
-def parse_lines(
-    lines: DataFrame, brands: Sequence[str] = BRANDS, with_kinds: bool = False
-) -> DataFrame:
-    """The brands' lines with `fields`, a record's members, which is null on any other line."""
-    return brand_lines(lines, brands).withColumn(
-        "fields", js.parse_object(F.col("line_text"), with_kinds)
-    )
+def parse_lines(lines: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
+    """The brands' lines with `record`, the parsed object, which is null on any other line."""
+    tagged = brand_lines(lines, brands)
+    return with_parsed(tagged, "record", F.col("line_text"), accept=JsonValue.is_object)
 
 
 def is_record() -> Column:
     """On parsed lines: whether the line is a record."""
-    return F.col("fields").isNotNull()
+    return F.isnotnull("record")
 
 
 def is_bad_line() -> Column:
     """On parsed lines: whether the line is neither a record nor blank."""
-    return F.col("fields").isNull() & ~is_blank(F.col("line_text"))
+    return F.isnull("record") & ~is_blank(F.col("line_text"))
 
 
 def rejection_reason(line_text: Column) -> Column:
@@ -46,11 +47,9 @@ def rejection_reason(line_text: Column) -> Column:
     return F.when(starts_as_object, "broken_object").otherwise("not_an_object")
 
 
-def records(
-    lines: DataFrame, brands: Sequence[str] = BRANDS, with_kinds: bool = False
-) -> DataFrame:
-    """The brands' records, with `brand` and `fields` in place of `line_text`."""
-    return parse_lines(lines, brands, with_kinds).where(is_record()).drop("line_text")
+def records(lines: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
+    """The brands' records, with `brand` and `record` in place of `line_text`."""
+    return parse_lines(lines, brands).where(is_record()).drop("line_text")
 
 
 def document_lines(documents: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
@@ -60,13 +59,16 @@ def document_lines(documents: DataFrame, brands: Sequence[str] = BRANDS) -> Data
     JSON is passed on whole, so that it is quarantined like any bad line; none of it is loaded,
     because a cut-off delivery would otherwise pass for a complete one.
     """
-    value = F.col("document.value")
-    objects = F.filter(F.coalesce(js.elements(value), F.array(value)), js.is_object)
-    texts = F.when(F.col("document.is_valid"), F.transform(objects, js.text))
+    document = JsonValue.parsed("document")
+    values = F.coalesce(document.elements(), F.array(document.cast("variant")))
+    objects = F.filter(values, lambda value: JsonValue(value).is_object())
+    texts = F.when(F.isnull("document"), F.array("file_text")).otherwise(
+        F.transform(objects, lambda value: JsonValue(value).text())
+    )
+    of_brands = documents.where(is_brand_file(F.col("file_name"), brands))
     return (
-        brand_lines(documents, brands)
-        .withColumn("document", js.parse_document(F.col("file_text")))
-        .select("*", F.posexplode(texts.otherwise(F.array("file_text"))).alias("pos", "line_text"))
-        .withColumn("record_no", F.col("pos") + 1)
-        .drop("brand", "file_text", "document", "pos")
+        with_parsed(of_brands, "document", F.col("file_text"))
+        .select("*", F.posexplode(texts).alias("position", "line_text"))
+        .withColumn("record_no", F.col("position") + 1)
+        .drop("file_text", "document", "position")
     )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.functions.dates import utc_day
-from placeloom.functions.lists import json_services, service_set
+from placeloom.functions.lists import SERVICES_KEY, service_set
 from placeloom.operators.deliveries import graded_lines
 from placeloom.operators.layout import Layout
 from placeloom.plans.etl import DEFAULT_OPTIONS, EtlOptions, prepare
 from placeloom.sinks.store import PlaceStore
-from placeloom.sources.records import records
+from placeloom.sources.records import RECORD, records
 from placeloom.streaming.job import StreamJob, SummaryJob
 
 # A stream's readers need columns that don't change from batch to batch.
@@ -61,7 +61,7 @@ class NewServices(SummaryJob):
         )
         return (
             records(stream)
-            .withColumn("service", F.explode(service_set(json_services(F.col("fields")))))
+            .withColumn("service", F.explode(service_set(RECORD[SERVICES_KEY].strings())))
             .groupBy("brand", "service")
             .agg(F.min(origin).alias("origin"), F.count("*").alias("record_count"))
             .select("brand", "service", "origin.*", "record_count")
