@@ -1,21 +1,29 @@
 """Failures that a caller may want to tell apart."""
 
 
-class BrandSelectionError(ValueError):
+class PlaceloomError(Exception):
+    """A job can't go on, for a reason that lies in its arguments or its data."""
+
+
+class BrandSelectionError(PlaceloomError, ValueError):
     """A brand selection is empty, of the wrong type, or names an unknown brand."""
 
 
-class NothingLoadedError(RuntimeError):
+class NothingLoadedError(PlaceloomError):
     """The selected brands' files hold no usable record."""
 
 
-class TooManyColumnsError(RuntimeError):
+class TooManyColumnsError(PlaceloomError):
     """The data asks for more columns than a table can reasonably have."""
 
 
-class DatasetsOutOfStepError(RuntimeError):
+class DatasetsOutOfStepError(PlaceloomError):
     """The public and the sensitive dataset disagree on a brand's number of rows."""
 
 
-class UnfinishedRewriteError(RuntimeError):
-    """A dataset is read while a rewrite of it has stopped midway."""
+class UnfinishedRewriteError(PlaceloomError):
+    """A write to a dataset stopped midway and has yet to be finished or cleaned up."""
+
+
+class MixedLayoutError(PlaceloomError):
+    """A dataset that grows run by run is replaced whole, or the other way about."""

@@ -11,10 +11,13 @@ from placeloom.operators.provinces import Provinces
 from placeloom.operators.transform import with_services
 
 
-def one_hot(places: DataFrame) -> DataFrame:
-    """`places` with a 0/1 column for every service in place of the service list."""
+def one_hot(places: DataFrame, max_columns: int = 5_000) -> DataFrame:
+    """`places` with a 0/1 column for every service in place of the service list.
+
+    Fails if there are more than `max_columns` services, rather than leave any out.
+    """
     listed = with_services(places)
-    return Layout.discover(listed).require_complete().apply(listed)
+    return Layout.discover(listed, max_columns).require_complete().apply(listed)
 
 
 def flags_as_rows(wide: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placeloom.errors import UnfinishedRewriteError
 from placeloom.operators.skew import lookup_join
 from placeloom.sinks.batch_log import BATCH_ID, BatchLog
 from placeloom.sinks.store import PlaceStore
@@ -20,7 +21,9 @@ def erase(store: PlaceStore, requests: DataFrame, schema: StructType | None = No
     covers all of `requests`, so a job that stopped in between is finished by running it again.
 
     Only brands that hold a requested place are rewritten, and the public dataset is only read.
-    `schema` is that of the sensitive dataset, if it is known.
+    If a stopped job has left a copy of the rows behind, the erasure is carried out but fails at
+    the end, as it isn't complete until an operator has removed that copy. `schema` is that of the
+    sensitive dataset, if it is known.
     """
     store.sensitive.recover()
     log = BatchLog(store.root / "erasure_outcomes.parquet", _OUTCOME_SCHEMA)
@@ -35,6 +38,8 @@ def erase(store: PlaceStore, requests: DataFrame, schema: StructType | None = No
     if brands:
         remaining = store.sensitive.read(brands, stored.schema).join(targets, "place_id", "anti")
         store.sensitive.rewrite(remaining, brands)
+    if copies := store.sensitive.leftovers():
+        raise UnfinishedRewriteError(f"Erased rows may remain in {copies} of {store.sensitive.path}")
     return log.read().drop(BATCH_ID)
 
 

@@ -1,18 +1,33 @@
-"""Loading only the files that are new since the last run, each exactly once."""
+"""Loading only the files that are new since the last run, each exactly once.
+
+Files are told apart by name and must be complete when they first appear. A run writes its rows to
+subfolders of its own and notes its files last. If it stops before that, the next run takes the
+same number and overwrites those subfolders, so no row is ever stored twice.
+"""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from placeloom.functions.brands import is_brand_file
 from placeloom.operators.skew import lookup_join
 from placeloom.plans.etl import DEFAULT_OPTIONS, EtlOptions, RunReport, prepare
-from placeloom.runtime.workspace import checkpoint
+from placeloom.runtime.workspace import checkpoint_counted
 from placeloom.sinks.batch_log import BatchLog
 from placeloom.sinks.store import PlaceStore
-from placeloom.sources.records import brand_lines
+from placeloom.sources.folder import list_files, read_lines
 
 logger = logging.getLogger(__name__)
 
+# Up to this many new files are named in the scan, which then opens no others.
+_MAX_NAMED_FILES = 50_000
+
+# Gives the lines of some files, from a table of their names and its number of rows.
+_Reader = Callable[[DataFrame, int], DataFrame]
+
 
 def loaded_files(store: PlaceStore) -> BatchLog:
     """The stored list of the files loaded so far, with one batch per run."""
@@ -20,27 +35,56 @@ def loaded_files(store: PlaceStore) -> BatchLog:
 
 
 def load_new_files(
-    lines: DataFrame, store: PlaceStore, options: EtlOptions = DEFAULT_OPTIONS
+    lines: DataFrame,
+    store: PlaceStore,
+    options: EtlOptions = DEFAULT_OPTIONS,
+    arrived: DataFrame | None = None,
 ) -> RunReport | None:
-    """Append the brand files that `store` hasn't loaded. Returns None if there are none.
+    """Append the new brand files in a table of lines. Returns None if there are none.
 
-    Files are told apart by name and must be complete when they first appear. A run writes its
-    rows to subfolders of its own and notes its files last. If it stops before that, the next run
-    takes the same number and overwrites those subfolders, so no row is ever stored twice.
+    A list of the files that have `arrived`, by `file_name`, saves a pass over `lines`.
     """
+    names = (lines if arrived is None else arrived).select("file_name").distinct()
+    return _load_new(names, partial(_lines_of, lines), store, options)
+
+
+def load_new_from_folder(
+    folder: str,
+    store: PlaceStore,
+    options: EtlOptions = DEFAULT_OPTIONS,
+    *,
+    multi_line: bool = False,
+) -> RunReport | None:
+    """Append the new brand files in an input folder. Returns None if there are none."""
+    spark, brands = store.root.spark, options.known_brands
+    scan = partial(read_lines, spark, folder, brands, multi_line=multi_line)
+
+    def read(files: DataFrame, file_count: int) -> DataFrame:
+        if file_count > _MAX_NAMED_FILES:
+            return _lines_of(scan(), files, file_count)
+        return scan(only=[row.file_name for row in files.collect()])
+
+    return _load_new(list_files(spark, folder, brands), read, store, options)
+
+
+def _lines_of(lines: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
+    return lookup_join(
+        lines, files, ["file_name"], spread_by="line_text", how="semi", lookup_rows=file_count
+    )
+
+
+def _load_new(
+    names: DataFrame, read: _Reader, store: PlaceStore, options: EtlOptions
+) -> RunReport | None:
     ledger = loaded_files(store)
-    delivered = brand_lines(lines, options.known_brands).select("file_name").distinct()
-    new_files = checkpoint(delivered.join(ledger.read(), "file_name", "anti"))
-    file_count = new_files.count()
+    delivered = names.where(is_brand_file(F.col("file_name"), options.known_brands))
+    new_files, file_count = checkpoint_counted(delivered.join(ledger.read(), "file_name", "anti"))
     if not file_count:
         logger.info("There are no new files")
         return None
     run_no = max(ledger.batch_ids(), default=0) + 1
     logger.info("Run %d loads %d new files", run_no, file_count)
-    new_lines = lookup_join(
-        lines, new_files, ["file_name"], spread_by="line_text", how="semi", lookup_rows=file_count
-    )
-    with prepare(new_lines, options.known_brands, options) as batch:
+    with prepare(read(new_files, file_count), options.known_brands, options) as batch:
         store.put_run(batch.places, batch.rejected, run_no)
     ledger.write(new_files, run_no)
     return batch.report

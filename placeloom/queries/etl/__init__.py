@@ -13,10 +13,9 @@ from placeloom.operators import census, layout
 from placeloom.operators.extract import OPENING_HOURS_KEY, OTHER_FIELDS, extract
 from placeloom.operators.layout import FIELD, MASKED_KEY, Layout, text_column
 from placeloom.operators.privacy import public_view
-from placeloom.operators.skew import lookup_join
 from placeloom.operators.transform import derive, with_postal_code
 from placeloom.plans import compaction, etl, incremental, screening
-from placeloom.runtime.workspace import checkpoint_counted, new_folder
+from placeloom.runtime.workspace import checkpoint, new_folder
 from placeloom.settings import BRAND_FOLDER, BRANDS, RUN_NO
 from placeloom.sinks.store import PlaceStore
 from placeloom.sources.records import document_lines, records
@@ -236,17 +235,10 @@ def incremental_file_load(
 ) -> DataFrame:
     """Load new files as of some earlier moments and then twice now; show which run took which."""
     lines, store, options = _setup(spark, data_dir)
-    arrivals, file_count = checkpoint_counted(
-        lines.groupBy("file_name").agg(F.min("delivered_at").alias("arrived"))
-    )
-    for moment in earlier_runs:
-        arrived = arrivals.where(F.col("arrived") < F.lit(moment))
-        visible = lookup_join(
-            lines, arrived, ["file_name"], spread_by="line_id", how="semi", lookup_rows=file_count
-        )
-        incremental.load_new_files(visible, store, options)
-    incremental.load_new_files(lines, store, options)
-    incremental.load_new_files(lines, store, options)
+    files = checkpoint(lines.groupBy("file_name").agg(F.min("delivered_at").alias("arrived_at")))
+    earlier = [files.where(F.col("arrived_at") < F.lit(moment)) for moment in earlier_runs]
+    for arrived in [*earlier, files, files]:
+        incremental.load_new_files(lines, store, options, arrived)
     return (
         store.public.read()
         .groupBy("file_name", "brand", RUN_NO)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from placeloom.errors import UnfinishedRewriteError
+from placeloom.errors import MixedLayoutError, UnfinishedRewriteError
 from placeloom.runtime import tuning
 from placeloom.runtime.filesystem import Location
 from placeloom.settings import BRAND_FOLDER, RUN_FOLDER, RUN_NO
@@ -81,17 +81,17 @@ class BrandDataset:
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the brands' folders. Repeating this doubles rows; `put_run` doesn't."""
-        self.recover()
+        self._prepare(by_run=False)
         _writer(self._arrange(rows)).parquet(self.path, mode="append")
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the folders of the brands in `rows`, and no others, in one write."""
-        self.recover()
+        self._prepare(by_run=False)
         _writer(self._arrange(rows)).parquet(self.path, mode="overwrite")
 
     def put_run(self, rows: DataFrame, run_no: int) -> None:
         """Add `rows` as the subfolders of one run, replacing any earlier attempt at that run."""
-        self.recover()
+        self._prepare(by_run=True)
         for brand in self.brands():
             self._empty(self._folder(brand) / f"{RUN_FOLDER}={run_no}", rows)
         numbered = rows.withColumns({RUN_NO: F.lit(run_no), RUN_FOLDER: F.lit(run_no)})
@@ -143,6 +143,16 @@ class BrandDataset:
     def _folder(self, brand: str) -> Location:
         return self._root / f"{_BRAND_PREFIX}{brand}"
 
+    def _prepare(self, by_run: bool) -> None:
+        """Refuse to mix files with run subfolders, which Spark couldn't read back as one table."""
+        self.recover()
+        for brand in self.brands()[:1]:
+            entries = self._folder(brand).names()
+            has_runs = any(name.startswith(f"{RUN_FOLDER}=") for name in entries)
+            has_files = any(name.endswith(".parquet") for name in entries)
+            if has_files if by_run else has_runs:
+                raise MixedLayoutError(f"{self.path} is filled in another way; use a new folder")
+
     def _empty(self, folder: Location, like: DataFrame) -> None:
         if folder.exists():
             no_rows = self.spark.read.schema(like.drop(BRAND_FOLDER).schema).parquet()

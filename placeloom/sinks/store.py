@@ -61,7 +61,7 @@ class PlaceStore:
         self.sensitive = BrandDataset(spark, (self.root / SENSITIVE_DATASET).path)
         self.quarantine = BrandDataset(spark, (self.root / "quarantine.parquet").path, in_few_files)
         self.journal = RunJournal(self.root / "_runs")
-        self._datasets = {"public": self.public, "sensitive": self.sensitive}
+        self.datasets = {"public": self.public, "sensitive": self.sensitive}
         self._drop_all_masks = drop_all_masks
 
     def views(self, places: DataFrame) -> dict[str, DataFrame]:
@@ -83,15 +83,15 @@ class PlaceStore:
         """
         with self.journal.run(brands):
             for name, rows in self.views(places).items():
-                self._datasets[name].replace(rows)
-                logger.info("Wrote the %s dataset at %s", name, self._datasets[name].path)
+                self.datasets[name].replace(rows)
+                logger.info("Wrote the %s dataset at %s", name, self.datasets[name].path)
                 if on_written:
                     on_written(name)
 
     def put_run(self, places: DataFrame, rejected: DataFrame, run_no: int) -> None:
         """Append one run's rows. Repeating the call replaces them and doubles nothing."""
         for name, rows in self.views(places).items():
-            self._datasets[name].put_run(rows, run_no)
+            self.datasets[name].put_run(rows, run_no)
         self.quarantine.put_run(rejected, run_no)
 
     def read_both(self, like: DataFrame | None = None) -> DataFrame:
@@ -103,14 +103,14 @@ class PlaceStore:
         schemas = {name: rows.schema for name, rows in views.items()}
         return combine(
             dataset.read(schema=schemas.get(name)).withColumn("dataset", F.lit(name))
-            for name, dataset in self._datasets.items()
+            for name, dataset in self.datasets.items()
         )
 
     def check_in_step(self, brands: Sequence[str] | None = None) -> dict[str, int]:
         """The number of rows per brand, after checking that both datasets agree on it."""
         public, sensitive = (
             dict(dataset.read(brands, StructType()).groupBy(BRAND_FOLDER).count().collect())
-            for dataset in self._datasets.values()
+            for dataset in self.datasets.values()
         )
         if public != sensitive:
             raise DatasetsOutOfStepError(f"Public rows {public}, sensitive rows {sensitive}")

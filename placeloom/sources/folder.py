@@ -1,8 +1,8 @@
 """The input folder, in which brands deliver files named `<brand>-*.json`."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.settings import BRANDS
@@ -13,25 +13,35 @@ def _file_pattern(brands: Sequence[str]) -> str:
     return "{" + ",".join(brands) + "}-*.json"
 
 
-def _with_origin(scan: DataFrame, text_name: str) -> DataFrame:
+def _file_name() -> Column:
     # Spark reports names as they stand in a URI, where a plus is a plus and not a space.
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def _with_origin(scan: DataFrame, text_name: str) -> DataFrame:
     return scan.select(
-        F.url_decode(encoded_name).alias("file_name"),
+        _file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
         F.col("value").alias(text_name),
     )
 
 
+def list_files(spark: SparkSession, folder: str, brands: Sequence[str] = BRANDS) -> DataFrame:
+    """The `file_name` of each of the brands' files that isn't empty. None is opened."""
+    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=_file_pattern(brands))
+    return listing.select(_file_name().alias("file_name"))
+
+
 def read_lines(
     spark: SparkSession,
     folder: str,
     brands: Sequence[str] = BRANDS,
     *,
+    only: Collection[str] | None = None,
     multi_line: bool = False,
     skip_unreadable: bool = False,
 ) -> DataFrame:
-    """The lines of the brands' files, in one scan. Other files are listed but never opened.
+    """The lines of the brands' files, or of `only` those named, in one scan. Others aren't opened.
 
     With `multi_line`, each file is one JSON document and is read by one task; JSON Lines files of
     any size are split among tasks. With `skip_unreadable`, a file that vanishes or raises an I/O
@@ -41,6 +51,8 @@ def read_lines(
     scan = spark.read.options(
         ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable
     ).text(folder, wholetext=multi_line, pathGlobFilter=_file_pattern(brands))
+    if only is not None:
+        scan = scan.where(_file_name().isin(list(only)))
     if not multi_line:
         return _with_origin(scan, "line_text")
     without_byte_order_mark = F.regexp_replace("file_text", r"^\x{FEFF}", "")
