@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 _MARK = chr(0xFDD0) + chr(0xFDD1)
 
 # A quick look for exponents, trailing zeros, very many digits and minus zero.
-_MAY_BE_RESPELT = r"[0-9](?:[eE]|\.[0-9]++(?<=0)[\s,}\]]|[0-9]{18}|(?<=-0)[\s,}\]])"
+_MAY_BE_RESPELT = (
+    r"[:,\[]\s*+-?[0-9]++"
+    r"(?:[eE]|(?<=[0-9]{19})|\.[0-9]++(?:[eE]|(?<=0|[0-9]{19}))|(?<=-0)(?!\.))"
+)
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"

@@ -30,7 +30,9 @@ def is_blank(text: Column) -> Column:
 
 def tidy(text: Column) -> Column:
     """Lower-cased, with spaces trimmed and runs of them collapsed; null if nothing is left."""
-    return F.nullif(F.lower(F.regexp_replace(F.trim(text), "  ++", " ")), F.lit(""))
+    trimmed = F.trim(text)
+    collapsed = F.when(trimmed.contains("  "), F.regexp_replace(trimmed, "  ++", " "))
+    return F.lower(collapsed.when(trimmed != "", trimmed))
 
 
 def mask(text: Column) -> Column:

@@ -50,7 +50,7 @@ def _assign(points: DataFrame, hubs: np.ndarray) -> DataFrame:
     none = F.lit(None).cast("struct<cost:double,hub_no:int,y:double,x:double>")
     options = [
         F.struct(
-            ((F.col("y") - y) ** 2 + (F.col("x") - x) ** 2).alias("cost"),
+            sum(gap * gap for gap in (F.col("y") - y, F.col("x") - x)).alias("cost"),
             F.lit(number).alias("hub_no"),
             F.lit(y).alias("y"),
             F.lit(x).alias("x"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.operators.extract import combine
-from placeloom.operators.sequences import Sequences
+from placeloom.operators.sequences import Sequences, in_order
 from placeloom.operators.skew import latest
 
 VERSION = ("changed_at", "update_id")
@@ -57,7 +57,10 @@ def place_history(places: DataFrame, updates: DataFrame) -> DataFrame:
     """Versions of each place's removal, brand, name and postal code, with validity periods."""
     tracked = F.struct("is_removed", "brand", "place_name", "address.postal").alias("tracked")
     images = _all_images(places, updates).select("place_id", *VERSION, tracked)
-    timeline = Sequences.plan(images, "place_id", ["changed_at"])
+    return in_order(images, "place_id", ["changed_at"], _versions)
+
+
+def _versions(images: DataFrame, timeline: Sequences) -> DataFrame:
     states = latest(images, ["place_id", "changed_at"], ["update_id"]).drop("update_id")
     changes = (
         timeline.scan(states, previous={"before": "tracked"})

@@ -1,12 +1,14 @@
 """Shops that are listed twice, and streets that are spelt in two ways."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.functions.lists import service_set
 from placeloom.functions.text import tidy
 from placeloom.operators.skew import lookup_join
-from placeloom.runtime.workspace import checkpoint
+from placeloom.runtime.workspace import checkpoint, checkpoint_counted
 
 
 def duplicate_listings(places: DataFrame) -> DataFrame:
@@ -14,31 +16,32 @@ def duplicate_listings(places: DataFrame) -> DataFrame:
 
     The oldest listing with coordinates is kept, and it inherits the services of the whole group.
     """
-    cleaned = {
-        field: tidy(F.col("address")[field]) for field in ("postal", "street_name", "house_number")
-    }
-    key = ["brand", *cleaned]
-    keyed = places.withColumns(cleaned)
-    has_position = F.isnotnull("geo_coordinates.latitude") & F.isnotnull("geo_coordinates.longitude")
+    parts = (tidy(F.col("address")[field]) for field in ("postal", "street_name", "house_number"))
+    keyed = places.withColumn("shop", F.array("brand", *parts))
+    position = F.col("geo_coordinates")
+    has_position = position["latitude"].isNotNull() & position["longitude"].isNotNull()
     kept = F.coalesce(F.min(F.when(has_position, F.col("place_id"))), F.min("place_id"))
-    services = F.posexplode_outer(service_set(F.col("handover_services"))).alias("nth", "service")
-    groups = (
-        keyed.select("*", services)
-        .groupBy(*key)
-        .agg(
-            kept.alias("kept_place_id"),
-            F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("group_size"),
-            F.sort_array(F.collect_set("service")).alias("group_services"),
-        )
-        .where(F.col("group_size") > 1)
+    is_whole_address = F.forall("shop", lambda part: part.isNotNull())
+    groups, group_count = checkpoint_counted(
+        keyed.groupBy("shop")
+        .agg(kept.alias("kept_place_id"), F.count("*").alias("group_size"))
+        .where(F.when(F.col("group_size") > 1, is_whole_address))
+    )
+    join = partial(lookup_join, spread_by="place_id", lookup_rows=group_count)
+    listings = keyed.select("shop", "place_id", "brand", "handover_services")
+    members = checkpoint(join(listings, groups, ["shop"]).drop("shop"))
+    services = (
+        members.withColumn("service", F.explode(service_set(F.col("handover_services"))))
+        .groupBy("kept_place_id")
+        .agg(F.sort_array(F.collect_set("service")).alias("services"))
     )
-    return lookup_join(keyed.select("place_id", *key), groups, key, spread_by="place_id").select(
+    return join(members, services, ["kept_place_id"], how="left").select(
         "place_id",
         "brand",
         "kept_place_id",
         (F.col("place_id") == F.col("kept_place_id")).alias("is_kept"),
         "group_size",
-        "group_services",
+        F.coalesce("services", F.array()).alias("group_services"),
     )
 
 
@@ -49,7 +52,7 @@ def with_street(places: DataFrame) -> DataFrame:
 
 
 def street_variants(places: DataFrame) -> DataFrame:
-    """For each street, the commonest spelling one edit away under the same postal code, if commoner.
+    """Each street's commonest spelling one edit away under the same postal code, if commoner.
 
     No two streets are ever compared. A street's *stems* are itself and itself without each one of
     its characters. Two streets are one edit apart exactly if one is a stem of the other, or if they

@@ -8,6 +8,10 @@ Every rule is an equality on normalised values, with or without nearness. All ma
 found by grouping, without scoring pairs and without a limit on candidates.
 """
 
+import operator
+from functools import reduce
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +36,8 @@ _NEARBY = (
     ("name", "place_type", "floor_m2"),
 )
 
+_DIGEST = ("digest_high", "digest_low")
+
 _ACCENTED, _PLAIN = "àâäáçèéêëìíîïñòóôöùúûüÿ", "aaaaceeeeiiiinoooouuuuy"
 
 
@@ -80,23 +86,28 @@ def _evidence(places: DataFrame) -> DataFrame:
 def _matches(evidence: DataFrame) -> DataFrame:
     """Links (`a`, `b`) that connect all matching listings."""
 
-    def claim(fields: tuple[str, ...], must_be_near: bool) -> Column:
-        values = F.array(*(F.col(name).cast("string") for name in ("brand", *fields)))
-        applies = F.size(F.array_compact(values)) == F.size(values)
-        if must_be_near:
+    def claim(rule_no: int, fields: tuple[str, ...]) -> Column:
+        applies = reduce(operator.and_, map(F.isnotnull, fields))
+        if fields != _ANYWHERE:
             applies &= is_located(F.col("lat"), F.col("lon"))
-        scope = F.when(applies, F.md5(F.concat(F.lit(",".join(fields)), F.to_json(values))))
-        return F.struct(scope.alias("scope"), F.lit(must_be_near).alias("must_be_near"))
+        # 128 bits stand for the compared values, which so needn't be shuffled.
+        digest = (F.xxhash64(F.lit(half), "brand", *fields).alias(half) for half in _DIGEST)
+        return F.when(applies, F.struct(F.lit(rule_no).alias("rule_no"), *digest))
 
-    rules = [claim(_ANYWHERE, False), *(claim(fields, True) for fields in _NEARBY)]
-    claims = evidence.select("id", "lat", "lon", F.inline(F.array(*rules))).dropna(subset="scope")
+    rules = F.array(*starmap(claim, enumerate([_ANYWHERE, *_NEARBY])))
+    claims = evidence.select("id", "lat", "lon", F.inline(rules)).dropna(subset="rule_no")
+    key = ["rule_no", *_DIGEST]
     contested, contested_count = checkpoint_counted(
-        claims.groupBy("scope")
+        claims.groupBy(*key)
         .agg(F.min("id").alias("oldest"), F.count("*").alias("listings"))
         .where(F.col("listings") > 1)
     )
     rivals = checkpoint(
-        lookup_join(claims, contested, ["scope"], spread_by="id", lookup_rows=contested_count)
+        lookup_join(claims, contested, key, spread_by="id", lookup_rows=contested_count).select(
+            *("id", "lat", "lon", "oldest"),
+            F.concat_ws(":", "rule_no", "oldest").alias("scope"),
+            (F.col("rule_no") > 0).alias("must_be_near"),
+        )
     )
     points = proximity.with_cell(rivals.where("must_be_near"), SAME_SHOP_METRES)
     cells = proximity.summarise_cells(points)

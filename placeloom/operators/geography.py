@@ -119,7 +119,10 @@ def _as_points(places: DataFrame) -> DataFrame:
 
 
 def nearest_other_brand(places: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
-    """Each located place's nearest place of another of `brands`."""
+    """Each located place's nearest place of another of `brands`.
+
+    A brand's pool holds the places of all the others, so every place is searched for only once.
+    """
     points = _as_points(places)
     rivals = F.array_remove(F.lit(list(brands)), F.col("brand"))
     found = nearest(
@@ -134,46 +137,49 @@ def fallback_places(places: DataFrame, day: date) -> DataFrame:
     Closed places of one brand with the same services share a pool. An open place joins the pool
     of every such set of services that it covers.
     """
-    points = _as_points(places).select(
-        "id",
-        "tag",
-        "lat",
-        "lon",
-        F.sort_array(service_set(F.col("handover_services"))).alias("services"),
-        is_closed_on(F.col("temporary_closures"), F.lit(day)).alias("is_closed"),
+    points = checkpoint(
+        _as_points(places).select(
+            "id",
+            "tag",
+            "lat",
+            "lon",
+            F.sort_array(service_set(F.col("handover_services"))).alias("services"),
+            is_closed_on(F.col("temporary_closures"), F.lit(day)).alias("is_closed"),
+        )
+    )
+    kind = ["tag", "services"]
+    sets, set_count = checkpoint_counted(
+        points.groupBy(*kind, "is_closed").agg(F.min("id").alias("pool"))
+    )
+    needs, on_offer = sets.where("is_closed"), sets.where(~F.col("is_closed")).select(*kind)
+    covered, covered_count = checkpoint_counted(_covered_needs(needs, on_offer))
+    seekers = lookup_join(
+        points.where("is_closed"), needs, kind, spread_by="id", lookup_rows=set_count
     )
-    pools, pool_rows = checkpoint_counted(_covered_needs(points))
     targets = lookup_join(
-        points.where(~F.col("is_closed")),
-        pools,
-        ["tag", "services"],
-        spread_by="id",
-        lookup_rows=pool_rows,
+        points.where(~F.col("is_closed")), covered, kind, spread_by="id", lookup_rows=covered_count
     )
-    pool = F.to_json(F.array_prepend("needs", F.col("tag")))
-    seekers = points.where("is_closed").withColumnRenamed("services", "needs")
-    found = nearest(seekers.withColumn("pool", pool), targets.withColumn("pool", pool))
+    found = nearest(seekers, targets)
     return found.drop("nearest_tag").toDF("place_id", "brand", "fallback_place_id", "metres")
 
 
-def _covered_needs(points: DataFrame) -> DataFrame:
-    """The distinct sets of `services` on offer, with each set of `needs` that they cover.
+def _covered_needs(needs: DataFrame, on_offer: DataFrame) -> DataFrame:
+    """Each set of `services` on offer, with the `pool` of every set of needs that it covers.
 
     A set of needs is only compared with the offers that have its rarest service. The empty name,
     which no service has, is added to all sets so that an empty set has a rarest member too.
     """
-    sets = checkpoint(points.select("tag", "services", "is_closed").distinct())
-    members = sets.withColumn("service", F.explode(F.array_append("services", "")))
+    member = F.explode(F.array_append("services", ""))
     key = ["tag", "service"]
-    offered = members.where(~F.col("is_closed")).select(*key, "services")
-    needed = members.where("is_closed").select(*key, F.col("services").alias("needs"))
-    rarest = (
-        lookup_join(needed, offered.groupBy(*key).count(), key, spread_by="needs", how="left")
-        .groupBy("tag", "needs")
+    offered = on_offer.withColumn("service", member)
+    needed = needs.withColumn("service", member).withColumnRenamed("services", "needs")
+    rarest, need_count = checkpoint_counted(
+        lookup_join(needed, offered.groupBy(*key).count(), key, spread_by="pool", how="left")
+        .groupBy("tag", "pool", "needs")
         .agg(F.min_by("service", F.struct("count", "service")).alias("service"))
     )
     return (
-        lookup_join(offered, rarest, key, spread_by="services")
+        lookup_join(offered, rarest, key, spread_by="services", lookup_rows=need_count)
         .where(F.size(F.array_except("needs", "services")) == 0)
-        .select("tag", "services", "needs")
+        .select("tag", "services", "pool")
     )

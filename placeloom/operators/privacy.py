@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.functions.fields import find_column
-from placeloom.functions.text import contains_ignoring_case, mask_occurrences
+from placeloom.functions.fields import exact_column, find_column, nested_fields
+from placeloom.functions.text import contains_ignoring_case, mask, mask_occurrences
 from placeloom.operators.extract import ADDRESS_KEY, ADDRESS_TEXT, OTHER_FIELDS
 from placeloom.operators.layout import CLASH_SEPARATOR, MASKED_KEY, columns_of_kind
 from placeloom.settings import REDUNDANT_MASKS
@@ -39,6 +39,17 @@ def sensitive_view(places: DataFrame, drop_all_masks: bool = False) -> DataFrame
     return places.drop(*filter(None, masks))
 
 
+def with_masks_again(sensitive: DataFrame, like: DataFrame) -> DataFrame:
+    """Undo `sensitive_view`: the columns of `like`, with the masks made anew from the address."""
+    address = nested_fields(sensitive, ADDRESS_KEY)
+    dropped = {
+        name: mask(address.get(key)).alias(name, metadata={MASKED_KEY: key})
+        for key, name in columns_of_kind(like, MASKED_KEY).items()
+        if name not in sensitive.columns
+    }
+    return sensitive.select(*(dropped.get(name, exact_column(name)) for name in like.columns))
+
+
 def address_leaks(places: DataFrame) -> DataFrame:
     """The free texts that repeat their place's street or phone number, with those masked."""
 

@@ -19,8 +19,11 @@ from placeloom.settings import EARTH_RADIUS_METRES, LATITUDE_SPAN
 
 CELL = ["scope", "cell_y", "cell_x"]
 
-# Linked positions lie at most two cells apart. Half of those neighbours cover every pair once.
-_NEIGHBOURS = [(dy, dx) for dy in range(3) for dx in range(-2, 3) if (dy, dx) > (0, 0)]
+# Linked positions lie at most this many cells apart.
+_REACH = 2
+
+# Cells meet their neighbours in square blocks of this many cells a side.
+_BLOCK = 4
 
 
 def with_cell(points: DataFrame, metres: float) -> DataFrame:
@@ -73,19 +76,26 @@ def _pairs_in_reach(cells: DataFrame, metres: float) -> DataFrame:
             "outposts_b", lambda q: metres_between(p["lat"], p["lon"], q["lat"], q["lon"]) <= metres
         )
 
-    steps = [F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in _NEIGHBOURS]
-    visitors = cells.select("*", F.inline(F.array(*steps))).select(
-        "scope",
-        (F.col("cell_y") + F.col("dy")).alias("cell_y"),
-        (F.col("cell_x") + F.col("dx")).alias("cell_x"),
-        "dy",
-        "dx",
-        F.col("node").alias("a"),
-        F.col("outposts").alias("outposts_a"),
+    def block(cell: Column) -> Column:
+        return F.floor(cell / _BLOCK)
+
+    # A cell looks only north and, in its own row, east. That covers every pair once.
+    y, x, dy, dx = map(F.col, ("cell_y", "cell_x", "dy", "dx"))
+    is_ahead = F.when(dy == 0, dx > 0).otherwise(dy.between(1, _REACH)) & (F.abs(dx) <= _REACH)
+    visitors = (
+        cells.withColumn("block_y", F.explode(F.sequence(block(y), block(y + _REACH))))
+        .withColumn("block_x", F.explode(F.sequence(block(x - _REACH), block(x + _REACH))))
+        .withColumnsRenamed(
+            {"cell_y": "from_y", "cell_x": "from_x", "node": "a", "outposts": "outposts_a"}
+        )
+    )
+    hosts = cells.withColumns({"block_y": block(y), "block_x": block(x)}).withColumnsRenamed(
+        {"node": "b", "outposts": "outposts_b"}
     )
-    hosts = cells.select(*CELL, F.col("node").alias("b"), F.col("outposts").alias("outposts_b"))
     return (
-        visitors.join(hosts, CELL)
+        visitors.join(hosts, ["scope", "block_y", "block_x"])
+        .withColumns({"dy": y - F.col("from_y"), "dx": x - F.col("from_x")})
+        .where(is_ahead)
         .where(least_metres_between(box("outposts_a"), box("outposts_b")) <= metres * (1 + 1e-9))
         .select(*CELL, "dy", "dx", "a", "b", F.exists("outposts_a", is_near_b).alias("is_proven"))
     )

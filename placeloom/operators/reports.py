@@ -17,15 +17,15 @@ from placeloom.settings import TOTAL_LABEL
 
 def province_distribution(places: DataFrame, provinces: Provinces) -> DataFrame:
     """Places per brand and province, with totals, gaps in the data, and each brand's share."""
-    lacks_position = F.isnull("geo_coordinates.latitude") | F.isnull("geo_coordinates.longitude")
-    counts = {
-        "place_count": F.count("*"),
-        "missing_postal": F.count_if(F.isnull("address.postal")),
-        "missing_coordinates": F.count_if(lacks_position),
+    position = F.col("geo_coordinates")
+    gaps = {
+        "missing_postal": F.isnull("address.postal"),
+        "missing_coordinates": position["latitude"].isNull() | position["longitude"].isNull(),
     }
+    counts = {"place_count": F.count("*"), **{name: F.count_if(name) for name in gaps}}
     all_brands = F.max("place_count").over(Window.partitionBy("province"))
     return (
-        provinces.label(places)
+        provinces.label(places.withColumns(gaps))
         .groupBy("brand", "province")
         .agg(*(count.alias(name) for name, count in counts.items()))
         .cube("brand", "province")

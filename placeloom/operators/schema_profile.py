@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.functions.json_values import JsonValue
-from placeloom.operators.sequences import Sequences
+from placeloom.operators.sequences import Sequences, in_order
 from placeloom.operators.skew import lookup_join
 from placeloom.runtime.workspace import checkpoint
 from placeloom.sources.records import RECORD
@@ -63,9 +63,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
     """
     kinds = checkpoint(kinds_by_file(records))
     files = kinds.groupBy("brand", "file_name").agg(F.min("first_delivered").alias("arrived"))
-    neighbours = Sequences.plan(files, "brand", ["arrived", "file_name"]).scan(
-        files, previous={"before": "file_name"}, following={"after": "file_name"}
-    )
+    neighbours = in_order(files, "brand", ["arrived", "file_name"], _with_adjacent_files)
 
     def comparison(older: str, newer: str, side: str) -> Column:
         return F.struct(
@@ -91,3 +89,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
         .where(~old.eqNullSafe(new))
         .withColumn("drift", drift)
     )
+
+
+def _with_adjacent_files(files: DataFrame, deliveries: Sequences) -> DataFrame:
+    return deliveries.scan(files, previous={"before": "file_name"}, following={"after": "file_name"})

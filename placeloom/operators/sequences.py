@@ -5,9 +5,7 @@ slices at sampled points of its order, and the window runs per slice. What a sli
 neighbours' edge rows and sizes, comes from a summary with one row per slice.
 """
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from placeloom.operators.skew import HotKeys
 from placeloom.runtime import tuning
+from placeloom.runtime.workspace import checkpoint
 
 # Together with the number of hot keys, this bounds the summary that is broadcast.
 _MAX_CUTS = 10_000
@@ -25,6 +24,9 @@ _CUTS_PER_TASK = 8
 
 _SEED = 1
 
+# The names of new columns, each with the column whose value it takes from a neighbouring row.
+_Sources = Mapping[str, str]
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -32,63 +34,45 @@ class Sequences:
 
     key: str
     order: Sequence[str]
-    slice_no: Column | None
-
-    @classmethod
-    def plan(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Sequences:
-        """Choose where to cut hot keys. The plan is right for any rows, and even for these."""
-        hot = HotKeys.of(rows, [key])
-        if not hot:
-            return cls(key, order, None)
-        fraction = min(
-            1.0,
-            _CUTS_PER_TASK / tuning.HOT_KEY_ROWS.of(rows.sparkSession),
-            _MAX_CUTS / 2 / sum(hot.rows_by_hash.values()),
-        )
-        point = F.struct(key, *order)
-        sample = rows.where(hot.is_hot()).select(key, *order).sample(fraction, seed=_SEED)
-        cuts_json = sample.limit(_MAX_CUTS).agg(F.to_json(F.collect_list(point))).first()[0]
-        cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(sample.schema)))
-        return cls(key, order, F.when(hot.is_hot(), _count_up_to(cuts, point)))
 
     def scan(
         self,
         rows: DataFrame,
         *,
-        previous: Mapping[str, str] | None = None,
-        following: Mapping[str, str] | None = None,
+        previous: _Sources | None = None,
+        following: _Sources | None = None,
         number: str | None = None,
     ) -> DataFrame:
-        """Add neighbours' values, as `{new name: column}`, and a `number` counting from 1."""
+        """Add values from the `previous` and the `following` row, and a `number` from 1."""
         previous, following = previous or {}, following or {}
-        if self.slice_no is None:
-            window = Window.partitionBy(self.key).orderBy(*self.order)
-            added = {name: F.lag(source).over(window) for name, source in previous.items()}
-            added |= {name: F.lead(source).over(window) for name, source in following.items()}
-            added |= {number: F.row_number().over(window).cast("bigint")} if number else {}
-            return rows.withColumns(added)
-
         carried = dict.fromkeys([*self.order, *previous.values(), *following.values()])
-        sliced = rows.withColumns({"_slice": self.slice_no, "_row": F.struct(*carried)})
-        window = Window.partitionBy(self.key, "_slice").orderBy(*self.order)
-        before = F.coalesce(F.lag("_row").over(window), "_row_before")
-        after = F.coalesce(F.lead("_row").over(window), "_row_after")
-        position = F.row_number().over(window) + F.coalesce("_rows_before", F.lit(0))
-        added = {name: before[source] for name, source in previous.items()}
-        added |= {name: after[source] for name, source in following.items()}
-        added |= {number: position} if number else {}
-        return (
-            sliced.join(F.broadcast(self._slice_context(sliced)), [self.key, "_slice"], "left")
-            .withColumns(added)
-            .select(*rows.columns, *added)
+        added = {name: F.col("_before")[source] for name, source in previous.items()}
+        added |= {name: F.col("_after")[source] for name, source in following.items()}
+        added |= {number: F.col("_number").cast("bigint")} if number else {}
+        placed = self._with_neighbours(rows, F.struct(*carried))
+        return placed.withColumns(added).select(*rows.columns, *added)
+
+    def _with_neighbours(self, rows: DataFrame, row: Column) -> DataFrame:
+        window = Window.partitionBy(self.key).orderBy(*self.order)
+        return rows.withColumns(
+            {
+                "_before": F.lag(row).over(window),
+                "_after": F.lead(row).over(window),
+                "_number": F.row_number().over(window),
+            }
         )
 
-    def _slice_context(self, sliced: DataFrame) -> DataFrame:
+
+@dataclass(frozen=True)
+class _SlicedSequences(Sequences):
+    slice_no: Column
+
+    def _with_neighbours(self, rows: DataFrame, row: Column) -> DataFrame:
+        sliced = checkpoint(rows.withColumn("_slice", self.slice_no))
         across = Window.partitionBy(self.key).orderBy("_slice")
-        return (
-            sliced.dropna(subset="_slice")
-            .groupBy(self.key, "_slice")
-            .agg(F.min("_row").alias("head"), F.max("_row").alias("tail"), F.count("*").alias("n"))
+        summary = (
+            sliced.groupBy(self.key, "_slice")
+            .agg(F.min(row).alias("head"), F.max(row).alias("tail"), F.count("*").alias("n"))
             .select(
                 self.key,
                 "_slice",
@@ -97,13 +81,49 @@ class Sequences:
                 (F.sum("n").over(across) - F.col("n")).alias("_rows_before"),
             )
         )
+        within = Window.partitionBy(self.key, "_slice").orderBy(*self.order)
+        return sliced.join(F.broadcast(summary), [self.key, "_slice"]).withColumns(
+            {
+                "_before": F.coalesce(F.lag(row).over(within), "_row_before"),
+                "_after": F.coalesce(F.lead(row).over(within), "_row_after"),
+                "_number": F.row_number().over(within) + F.col("_rows_before"),
+            }
+        )
 
 
-def _count_up_to(cuts: Column, point: Column) -> Column:
-    """How many of the sorted `cuts` are at most `point`, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(_MAX_CUTS.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
+def in_order(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    work: Callable[[DataFrame, Sequences], DataFrame],
+) -> DataFrame:
+    """Apply `work`, which treats every key on its own, to ordinary and to hot keys separately.
+
+    The rows of ordinary keys are shuffled once, however often `work` scans or groups them.
+    """
+    hot = HotKeys.of(rows, [key])
+    if not hot:
+        return work(rows.repartition(key), Sequences(key, order))
+    ordinary = work(rows.where(~hot.is_hot()).repartition(key), Sequences(key, order))
+    hot_rows = rows.where(hot.is_hot())
+    slice_no = _slice_number(hot_rows.select(key, *order), sum(hot.rows_by_hash.values()))
+    return ordinary.unionByName(work(hot_rows, _SlicedSequences(key, order, slice_no)))
+
+
+def _slice_number(points: DataFrame, row_estimate: float) -> Column:
+    """How many cuts, drawn from `points`, come at or before a row. Any draw gives right results."""
+    fraction = min(
+        1.0,
+        _CUTS_PER_TASK / tuning.HOT_KEY_ROWS.of(points.sparkSession),
+        _MAX_CUTS / 2 / row_estimate,
+    )
+    point = F.struct(*points.columns)
+    drawn = points.sample(fraction, seed=_SEED).limit(_MAX_CUTS)
+    cuts_json, cut_count = drawn.agg(F.to_json(F.collect_list(point)), F.count("*")).first()
+    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(points.schema)))
+
+    def bisect(count: Column, step: Column) -> Column:
         return F.when(F.get(cuts, count + step - 1) <= point, count + step).otherwise(count)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    steps = [1 << bit for bit in range(cut_count.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), bisect)

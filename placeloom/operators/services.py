@@ -9,6 +9,7 @@ from placeloom.functions.lists import partner_set, service_set
 from placeloom.operators.layout import SERVICE, Layout, columns_of_kind
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.transform import with_services
+from placeloom.runtime.workspace import checkpoint_counted
 
 
 def one_hot(places: DataFrame, max_columns: int = 5_000) -> DataFrame:
@@ -83,10 +84,8 @@ def bundles(places: DataFrame, min_percent: float) -> DataFrame:
 
     FP-growth never lists a place's subsets, so a place with very many services does no harm.
     """
-    baskets = places.select(service_set(F.col("handover_services")).alias("items")).where(
-        F.size("items") > 0
-    )
-    total = baskets.count()
+    offered = places.select(service_set(F.col("handover_services")).alias("items"))
+    baskets, total = checkpoint_counted(offered.where(F.size("items") > 0))
     # The miner gets some slack so that the exact comparison below decides, not its floating point.
     miner = FPGrowth(minSupport=min_percent / 100 * (1 - 1e-9))
     frequent = miner.fit(baskets).freqItemsets.where(F.col("freq") * 100 >= min_percent * total)

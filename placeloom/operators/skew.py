@@ -47,6 +47,12 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(list(self.rows_by_hash))
 
 
+def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
+    """`lookup`, marked for broadcasting if its known `row_count` allows that."""
+    is_small = row_count <= tuning.BROADCAST_ROWS.of(lookup.sparkSession)
+    return F.broadcast(lookup) if is_small else lookup
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placeloom.errors import UnfinishedRewriteError
-from placeloom.operators.skew import lookup_join
+from placeloom.operators.skew import broadcast_if_small, lookup_join
+from placeloom.runtime.workspace import checkpoint_counted
 from placeloom.sinks.batch_log import BATCH_ID, BatchLog
 from placeloom.sinks.store import PlaceStore
 
@@ -32,14 +33,14 @@ def erase(store: PlaceStore, requests: DataFrame, schema: StructType | None = No
     new_requests = requests.join(log.read(), "erasure_id", "anti")
     log.write(_outcomes(new_requests, stored, listed), max(log.batch_ids(), default=0) + 1)
 
-    targets = requests.select("place_id").distinct()
+    targets = broadcast_if_small(*checkpoint_counted(requests.select("place_id").distinct()))
     holders = stored.join(targets, "place_id", "semi").select("brand").distinct()
     brands = [row.brand for row in holders.collect()]
     if brands:
         remaining = store.sensitive.read(brands, stored.schema).join(targets, "place_id", "anti")
         store.sensitive.rewrite(remaining, brands)
     if copies := store.sensitive.leftovers():
-        raise UnfinishedRewriteError(f"Erased rows may remain in {copies} of {store.sensitive.path}")
+        raise UnfinishedRewriteError(f"Erased rows may remain in {store.sensitive.path}: {copies}")
     return log.read().drop(BATCH_ID)
 
 

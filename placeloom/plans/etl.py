@@ -9,7 +9,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from placeloom.operators.extract import OPENING_HOURS_KEY, extract
 from placeloom.operators.layout import MAX_COLUMNS, Layout, layout_metrics
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.transform import derive
+from placeloom.runtime.session import write_together
 from placeloom.runtime.workspace import cached
 from placeloom.settings import BRANDS, ROLE_WORDS
 from placeloom.sinks.store import PlaceStore
@@ -133,22 +135,34 @@ def run_lines(
     brands: str | Iterable[str],
     store: PlaceStore,
     options: EtlOptions = DEFAULT_OPTIONS,
-    on_written: Callable[[str], None] | None = None,
+    before_write: Callable[[str], None] | None = None,
 ) -> Batch:
     """Replace the selected brands in `store` by the records among `lines`.
 
     Other brands keep their rows, and so does a selected brand without records. The returned
-    DataFrames are lazy and read the input again if used.
+    DataFrames read what was stored. For `before_write`, see `PlaceStore.replace`.
     """
     selected = select_brands(brands, options.known_brands)
     with prepare(lines, selected, options) as batch:
-        loaded, with_bad_lines = batch.report.by_brand, batch.report.bad_lines_by_brand
-        if with_bad_lines:
-            store.quarantine.replace(batch.rejected)
-        store.quarantine.clear(loaded.keys() - with_bad_lines.keys(), like=batch.rejected)
-        check_loaded(selected, loaded)
-        store.replace(batch.places, loaded, on_written)
-    return batch
+        loaded = batch.report.by_brand
+        write_together(
+            lines.sparkSession,
+            partial(store.replace, batch.places, loaded, before_write),
+            partial(_replace_quarantine, store, batch),
+        )
+    check_loaded(selected, loaded)
+    return replace(
+        batch,
+        places=store.read_back(batch.places, loaded),
+        rejected=store.quarantine.read(batch.report.bad_lines_by_brand, batch.rejected.schema),
+    )
+
+
+def _replace_quarantine(store: PlaceStore, batch: Batch) -> None:
+    loaded, with_bad_lines = batch.report.by_brand, batch.report.bad_lines_by_brand
+    if with_bad_lines:
+        store.quarantine.replace(batch.rejected)
+    store.quarantine.clear(loaded.keys() - with_bad_lines.keys(), like=batch.rejected)
 
 
 def run_etl(

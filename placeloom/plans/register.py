@@ -1,10 +1,15 @@
 """The stored register of places, and merging updates into it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.operators import changes
 from placeloom.operators.extract import combine
+from placeloom.operators.skew import broadcast_if_small
+from placeloom.runtime.filesystem import Location
+from placeloom.runtime.session import write_together
 from placeloom.runtime.workspace import cached
 from placeloom.settings import BRAND_FOLDER
 from placeloom.sinks.brand_dataset import BrandDataset, in_few_files
@@ -15,11 +20,17 @@ class Register:
 
     A removed place keeps its row, marked `is_removed`. Without it, an older update that arrives
     later would bring the place back.
+
+    A merge rewrites the brands that it touches. Where batches are small beside the register, let
+    only every `rewrite_every`-th batch do that. The batches in between, which must be numbered
+    without gaps, wait in a ring of folders, and readers see them all the same.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rewrite_every: int = 1):
         self.dataset = BrandDataset(spark, f"{folder}/register.parquet")
         self.quarantine = BrandDataset(spark, f"{folder}/quarantine.parquet", in_few_files)
+        self._ring = Location(spark, f"{folder}/recent_updates")
+        self._rewrite_every = rewrite_every
 
     def load(self, places: DataFrame) -> None:
         """Fill a new register."""
@@ -27,7 +38,10 @@ class Register:
 
     def states(self) -> DataFrame:
         """The latest state of every place, removed ones included."""
-        return self.dataset.read().drop(BRAND_FOLDER)
+        stored, recent = self._stored(), self._recent()
+        if not recent:
+            return stored
+        return _applied(stored, _newer_than_stored(changes.winners(combine(recent)), stored))
 
     def places(self) -> DataFrame:
         """The places that are in the register now."""
@@ -36,23 +50,48 @@ class Register:
     def merge(self, updates: DataFrame, batch_no: int) -> None:
         """Insert, replace and remove places, and quarantine updates that can't be applied.
 
-        Only updates newer than what is stored take effect, so the order of batches doesn't matter
-        and merging a batch again changes nothing. Only brands that gain or lose a row are
-        rewritten.
+        Only updates newer than what is stored take effect, so the order of updates doesn't matter
+        and merging a batch again changes nothing.
         """
-        self.quarantine.put_run(updates.where(~changes.is_applicable()), batch_no)
-        incoming = changes.winners(updates.where(changes.is_applicable()))
         self.dataset.recover()
+        is_applicable = changes.is_applicable()
+        write_together(
+            updates.sparkSession,
+            partial(self._accept, updates.where(is_applicable), batch_no),
+            partial(self.quarantine.put_run, updates.where(~is_applicable), batch_no),
+        )
+
+    def _accept(self, updates: DataFrame, batch_no: int) -> None:
         if not self.dataset.brands():
-            self.dataset.replace(incoming)
-            return
-        stored = self.states()
+            self.dataset.replace(changes.winners(updates))
+        elif slot := batch_no % self._rewrite_every:
+            changes.winners(updates).write.parquet((self._ring / str(slot)).path, "overwrite")
+        else:
+            self._rewrite(changes.winners(combine([updates, *self._recent()])))
+
+    def _rewrite(self, incoming: DataFrame) -> None:
+        stored = self._stored()
         with cached(_newer_than_stored(incoming, stored)) as effective:
-            touched = effective.select(F.explode(F.array("brand", "stored_brand"))).distinct()
-            brands = [brand for (brand,) in touched.dropna().collect()]
-            if brands:
-                kept = self.dataset.read(brands, stored.schema).join(effective, "place_id", "anti")
-                self.dataset.rewrite(combine([kept, effective.drop("stored_brand")]), brands)
+            touched = effective.select(F.explode(F.array("brand", "stored_brand")).alias("brand"))
+            moves = dict(touched.dropna().groupBy("brand").count().collect())
+            if moves:
+                effective = broadcast_if_small(effective, sum(moves.values()))
+                merged = _applied(self.dataset.read(moves, stored.schema), effective)
+                self.dataset.rewrite(merged, list(moves))
+
+    def _stored(self) -> DataFrame:
+        return self.dataset.read().drop(BRAND_FOLDER)
+
+    def _recent(self) -> list[DataFrame]:
+        """The ring's updates as one table, if it has any. Those already merged do no harm."""
+        slots = (self._ring / name for name in self._ring.names())
+        filled = [slot.path for slot in slots if slot.names("part-")]
+        return [self._ring.spark.read.parquet(*filled, mergeSchema=True)] if filled else []
+
+
+def _applied(stored: DataFrame, effective: DataFrame) -> DataFrame:
+    kept = stored.join(effective, "place_id", "anti")
+    return combine([kept, effective.drop("stored_brand")])
 
 
 def _newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -30,11 +30,10 @@ def split_lines(
     judged = (
         records.parse_lines(lines, brands)
         .withColumns({"reason": reason, "status": status})
-        .drop("fields")
+        .drop("record")
         .dropna(subset="status")
     )
-    judged.write.parquet(folder, partitionBy="status", compression="snappy")
-    stored = lines.sparkSession.read.schema(judged.schema).parquet(folder)
+    stored = store_table(judged, folder, split_by="status")
     accepted = stored.where(F.col("status") == "accepted").drop("status", "reason")
     return accepted, stored.where(F.col("status") == "quarantined").drop("status")
 

@@ -123,13 +123,14 @@ def etl_restart_after_stop(
     """Rehearse recovery: stop a run between its two writes, resume it, and count what is stored."""
 
     def stop(dataset: str) -> None:
-        raise _PlannedStop(f"Stopped after the {dataset} dataset")
+        if dataset == "sensitive":
+            raise _PlannedStop
 
     lines, store, options = _setup(spark, data_dir)
     with suppress(NothingLoadedError):
         etl.run_lines(lines.where(F.col("delivered_at") < F.lit(since)), BRANDS, store, options)
     with suppress(_PlannedStop):
-        etl.run_lines(lines, BRANDS, store, options, on_written=stop)
+        etl.run_lines(lines, BRANDS, store, options, before_write=stop)
     etl.resume(lines, store, options)
     stored = store.read_both()
     return stored.groupBy("dataset", "brand").agg(

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from placeloom.functions.json_values import JsonValue, with_parsed
 from placeloom.learning import field_roles
 from placeloom.operators import extract, field_audit, schema_inference, schema_profile
-from placeloom.operators.layout import FIELD, Layout, text_column
-from placeloom.plans.typed_table import build_typed_table
-from placeloom.runtime.workspace import new_folder, store_table
+from placeloom.operators.layout import FIELD, text_column
+from placeloom.plans.combined import build_text_table, build_typed_table
+from placeloom.runtime.workspace import new_folder
 from placeloom.sources.records import records
 from placeloom.sources.tables import Tables
 
@@ -32,9 +32,7 @@ def closures_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all records with a column for every key found, and show some that only some have."""
-    texts = extract.field_texts().alias(extract.OTHER_FIELDS)
-    narrow = _records(spark, data_dir).select("line_id", "brand", texts)
-    wide = store_table(Layout.discover(narrow).apply(narrow), new_folder(spark, "combined"))
+    wide = build_text_table(Tables(spark, data_dir).lines(), new_folder(spark, "combined"))
     shown = {
         "place_ref": "placeId",
         "place_type": "placeType",

@@ -1,10 +1,19 @@
-"""Spark sessions for the command line and for tests. Library calls use the caller's session."""
+"""Spark sessions and their settings. Library calls use the caller's session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+WRITE_SETTINGS = {
+    # The JVM compiles no longer method, so wide rows would be built by its interpreter.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With a file open for each brand, a task needn't sort its rows by brand first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -34,3 +43,22 @@ def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def writing(spark: SparkSession) -> Iterator[None]:
+    """Apply those of `WRITE_SETTINGS` on which the session has no opinion of its own."""
+    unset = {key: value for key, value in WRITE_SETTINGS.items() if not spark.conf.get(key, None)}
+    with session_conf(spark, unset):
+        yield
+
+
+def write_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run independent writes side by side, so that no executor idles while one of them commits.
+
+    Each runs to its own end. Only then is the first failure raised.
+    """
+    with writing(spark), ThreadPoolExecutor(len(writes)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in started:
+        write.result()

@@ -34,13 +34,14 @@ LINKS_PER_TASK = Size("spark.placeloom.linksPerTask", 500_000)
 # The most postal ranges that are compiled into an expression; longer tables are joined.
 INLINE_RANGES = Size("spark.placeloom.inlineRanges", 100)
 
-# Output up to this size is regrouped by brand before it is written, so that it makes few files.
-SMALL_OUTPUT_BYTES = Size("spark.placeloom.smallOutputBytes", 256 * 1024 * 1024)
+# Rows from up to this much input are regrouped by brand for writing, so that they make few files.
+SMALL_INPUT_BYTES = Size("spark.placeloom.smallInputBytes", 16 * 1024 * 1024)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which for a plain scan is the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables from which `rows` are computed. No job is run to find it."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

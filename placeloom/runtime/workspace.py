@@ -7,7 +7,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from placeloom.runtime.session import writing
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,14 +45,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `checkpoint`, with the number of rows."""
-    stored = checkpoint(rows)
-    return stored, stored.count()
+    """Like `checkpoint`, with the number of rows, which are counted as they are written."""
+    seen = Observation()
+    stored = checkpoint(rows.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]
 
 
-def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as a new Parquet table and return that table."""
-    rows.write.parquet(path, compression="snappy")
+def store_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+    """Write `rows` as a new Parquet table, with a folder per value of `split_by`, and return it."""
+    with writing(rows.sparkSession):
+        rows.write.parquet(path, partitionBy=split_by, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

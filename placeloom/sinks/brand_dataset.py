@@ -7,13 +7,14 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from placeloom.errors import MixedLayoutError, UnfinishedRewriteError
 from placeloom.runtime import tuning
 from placeloom.runtime.filesystem import Location
+from placeloom.runtime.session import writing
 from placeloom.settings import BRAND_FOLDER, RUN_FOLDER, RUN_NO
 
 logger = logging.getLogger(__name__)
@@ -35,14 +36,16 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 
 def _by_size(rows: DataFrame) -> DataFrame:
     """Large output is written by the tasks that have it. Small output would make tiny files so."""
-    is_small = tuning.estimated_bytes(rows) <= tuning.SMALL_OUTPUT_BYTES.of(rows.sparkSession)
+    is_small = tuning.input_bytes(rows) <= tuning.SMALL_INPUT_BYTES.of(rows.sparkSession)
     return in_few_files(rows) if is_small else rows
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def _write(rows: DataFrame, path: str, mode: str) -> None:
+    """Write into brand folders. Overwriting affects only the folders that get rows."""
     folders = [BRAND_FOLDER, RUN_FOLDER] if RUN_FOLDER in rows.columns else [BRAND_FOLDER]
-    writer = rows.withColumn(BRAND_FOLDER, F.col("brand")).write.partitionBy(folders)
-    return writer.options(compression="snappy", partitionOverwriteMode="dynamic")
+    writer = rows.withColumn(BRAND_FOLDER, F.col("brand")).write
+    with writing(rows.sparkSession):
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode, folders, "snappy")
 
 
 class BrandDataset:
@@ -68,9 +71,9 @@ class BrandDataset:
         """
         if self._unfinished_rewrites():
             raise UnfinishedRewriteError(f"A rewrite of {self.path} is unfinished; recover it")
-        reader = self.spark.read.option("basePath", self.path)
         present = [brand for brand in self.brands() if brands is None or brand in brands]
         folders = [self._folder(brand).path for brand in present]
+        reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
         if schema is None:
             if not folders:
                 raise FileNotFoundError(f"{self.path} has no folder for the brands asked for")
@@ -82,12 +85,12 @@ class BrandDataset:
     def append(self, rows: DataFrame) -> None:
         """Add files to the brands' folders. Repeating this doubles rows; `put_run` doesn't."""
         self._prepare(by_run=False)
-        _writer(self._arrange(rows)).parquet(self.path, mode="append")
+        _write(self._arrange(rows), self.path, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the folders of the brands in `rows`, and no others, in one write."""
         self._prepare(by_run=False)
-        _writer(self._arrange(rows)).parquet(self.path, mode="overwrite")
+        _write(self._arrange(rows), self.path, "overwrite")
 
     def put_run(self, rows: DataFrame, run_no: int) -> None:
         """Add `rows` as the subfolders of one run, replacing any earlier attempt at that run."""
@@ -95,7 +98,7 @@ class BrandDataset:
         for brand in self.brands():
             self._empty(self._folder(brand) / f"{RUN_FOLDER}={run_no}", rows)
         numbered = rows.withColumns({RUN_NO: F.lit(run_no), RUN_FOLDER: F.lit(run_no)})
-        _writer(self._arrange(numbered)).parquet(self.path, mode="overwrite")
+        _write(self._arrange(numbered), self.path, "overwrite")
 
     def clear(self, brands: Iterable[str], like: DataFrame) -> None:
         """Overwrite the brands' folders, where they exist, with no rows."""
@@ -117,7 +120,7 @@ class BrandDataset:
         (staging / _PLAN).write_text(json.dumps(plan))
         filesystem, own_folder = staging.resolve()
         try:
-            _writer(self._arrange(rows)).parquet((staging / "rows").path)
+            _write(self._arrange(rows), (staging / "rows").path, "error")
         except Exception:
             filesystem.delete(own_folder, True)
             raise
@@ -178,5 +181,5 @@ class BrandDataset:
                 writer.parquet(self._folder(brand).path, mode="overwrite", partitionBy=RUN_FOLDER)
         else:
             rows = staged.read(schema=schema)
-            _writer(arrange(rows)).parquet(self.path, mode="overwrite")
+            _write(arrange(rows), self.path, "overwrite")
             self.clear(set(plan["brands"]) - set(staged.brands()), like=rows)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from placeloom.errors import DatasetsOutOfStepError
 from placeloom.operators.extract import combine
-from placeloom.operators.privacy import public_view, sensitive_view
+from placeloom.operators.privacy import public_view, sensitive_view, with_masks_again
 from placeloom.runtime.filesystem import Location
+from placeloom.runtime.session import write_together
 from placeloom.settings import BRAND_FOLDER, PUBLIC_DATASET, SENSITIVE_DATASET
 from placeloom.sinks.brand_dataset import BrandDataset, in_few_files
 
@@ -74,25 +76,36 @@ class PlaceStore:
     def replace(
         self,
         places: DataFrame,
-        brands: Iterable[str],
-        on_written: Callable[[str], None] | None = None,
+        brands: Collection[str],
+        before_write: Callable[[str], None] | None = None,
     ) -> None:
         """Overwrite both datasets for `brands`, which are those of `places`.
 
-        `on_written` is called with each dataset's name as soon as that is complete.
+        `before_write` is called with each dataset's name, and keeps it unwritten by raising.
         """
-        with self.journal.run(brands):
-            for name, rows in self.views(places).items():
-                self.datasets[name].replace(rows)
-                logger.info("Wrote the %s dataset at %s", name, self.datasets[name].path)
-                if on_written:
-                    on_written(name)
+
+        def write(name: str, rows: DataFrame) -> None:
+            if before_write:
+                before_write(name)
+            self.datasets[name].replace(rows)
+            logger.info("Wrote the %s dataset at %s", name, self.datasets[name].path)
+
+        if brands:
+            writes = [partial(write, name, rows) for name, rows in self.views(places).items()]
+            with self.journal.run(brands):
+                write_together(places.sparkSession, *writes)
 
     def put_run(self, places: DataFrame, rejected: DataFrame, run_no: int) -> None:
         """Append one run's rows. Repeating the call replaces them and doubles nothing."""
-        for name, rows in self.views(places).items():
-            self.datasets[name].put_run(rows, run_no)
-        self.quarantine.put_run(rejected, run_no)
+        parts = {self.datasets[name]: rows for name, rows in self.views(places).items()}
+        parts[self.quarantine] = rejected
+        writes = [partial(dataset.put_run, rows, run_no) for dataset, rows in parts.items()]
+        write_together(places.sparkSession, *writes)
+
+    def read_back(self, places: DataFrame, brands: Collection[str]) -> DataFrame:
+        """The `places` that were stored for `brands`, read from there instead of computed again."""
+        schema = sensitive_view(places, self._drop_all_masks).schema
+        return with_masks_again(self.sensitive.read(brands, schema), like=places)
 
     def read_both(self, like: DataFrame | None = None) -> DataFrame:
         """Both datasets stacked, with `dataset` naming each row's.

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.operators.provinces import Provinces
-from placeloom.runtime.tuning import estimated_bytes
+from placeloom.runtime.tuning import input_bytes
 
 _SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 
@@ -72,5 +72,5 @@ class Tables:
 def spread(scan: DataFrame, row_id: str) -> DataFrame:
     """Let every core share in parsing a table too small to be split. Others aren't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(scan) < cores * _SMALL_BYTES_PER_CORE
+    is_small = input_bytes(scan) < cores * _SMALL_BYTES_PER_CORE
     return scan.repartition(cores, row_id) if is_small else scan

@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +36,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # The columns of the stream that the job uses.
+    columns: Sequence[str] = ("*",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
@@ -76,8 +79,9 @@ class StreamJob(ABC):
         """
         inbox = (self.folder / "inbox").path
         for delivery in deliveries:
-            delivery.write.parquet(inbox, mode="append")
-            stream = self.spark.readStream.schema(delivery.schema).parquet(inbox)
+            used = delivery.select(*self.columns)
+            used.write.parquet(inbox, mode="append")
+            stream = self.spark.readStream.schema(used.schema).parquet(inbox)
             self.start(stream).awaitTermination()
         return self.result()
 

@@ -13,7 +13,7 @@ from placeloom.operators import changes
 from placeloom.operators.layout import Layout
 from placeloom.operators.privacy import public_view
 from placeloom.operators.provinces import Provinces
-from placeloom.operators.sequences import Sequences
+from placeloom.operators.sequences import Sequences, in_order
 from placeloom.operators.skew import latest, lookup_join
 from placeloom.plans.register import Register
 from placeloom.runtime.workspace import cached
@@ -21,30 +21,22 @@ from placeloom.sinks.batch_log import BATCH_ID, BatchLog
 from placeloom.streaming.job import StreamJob, SummaryJob, large_state_settings
 
 _VERSION_SCHEMA = "place_id bigint, changed_at timestamp, update_id bigint"
+_CHANGE = ("place_id", "update_id", "changed_at", "is_removed")
 
 
 class LatestPlaces(StreamJob):
-    """A register of every place's latest state, with masks in place of the address."""
+    """A `Register` of every place's latest state, with masks in place of the address."""
+
+    columns = (*_CHANGE, "brand", "place_name", "handover_services", "address")
 
     _MASKS = Layout(masked_keys=("street_name", "house_number"))
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rewrite_every: int = 1):
         super().__init__(spark, folder)
-        self.register = Register(spark, folder)
+        self.register = Register(spark, folder, rewrite_every)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        states = stream.select(
-            "place_id",
-            "update_id",
-            "changed_at",
-            "is_removed",
-            "brand",
-            "place_name",
-            "handover_services",
-            "address.postal",
-            "address",
-        )
-        return public_view(self._MASKS.apply(states))
+        return public_view(self._MASKS.apply(stream.select(*self.columns, "address.postal")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.register.merge(batch, batch_id)
@@ -60,6 +52,8 @@ class ProvinceCounts(StreamJob):
     step down there and one step up where they are now. It never recounts or rewrites the register.
     """
 
+    columns = (*_CHANGE, "brand", "address")
+
     _START = -1
     _AREA = ("brand", "province")
 
@@ -106,6 +100,7 @@ class ProvinceCounts(StreamJob):
             self._steps.read()
             .groupBy(*self._AREA)
             .agg(at_start.alias("start_count"), F.sum("change").alias("end_count"))
+            .where(F.greatest("start_count", "end_count") > 0)
             .withColumn("net_change", F.col("end_count") - F.col("start_count"))
         )
 
@@ -121,6 +116,8 @@ class ServiceChanges(StreamJob):
     late arrival has slipped in before. Readers see every update's newest entry.
     """
 
+    columns = (*_CHANGE, "handover_services")
+
     _UPDATE = ("place_id", *changes.VERSION, "services")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -150,11 +147,14 @@ class ServiceChanges(StreamJob):
         seen = batch.withColumn("is_new", F.lit(True)).unionByName(
             history.withColumn("is_new", F.lit(False))
         )
+        entries = in_order(seen, "place_id", changes.VERSION, self._revised_entries)
+        self._entries.write(entries, batch_id)
+
+    def _revised_entries(self, seen: DataFrame, timeline: Sequences) -> DataFrame:
         updates = seen.groupBy(*self._UPDATE).agg(F.min("is_new").alias("is_new"))
         before = {"previous_update_id": "update_id", "had": "services", "follows_new": "is_new"}
-        entries = (
-            Sequences.plan(seen, "place_id", changes.VERSION)
-            .scan(updates, previous=before)
+        return (
+            timeline.scan(updates, previous=before)
             .where(F.col("is_new") | F.col("follows_new"))
             .select(
                 *self._UPDATE,
@@ -163,7 +163,6 @@ class ServiceChanges(StreamJob):
                 F.array_except("had", "services").alias("stopped"),
             )
         )
-        self._entries.write(entries, batch_id)
 
     def result(self) -> DataFrame:
         return (
@@ -180,6 +179,8 @@ class UpdateWindows(SummaryJob):
     counter and not seven. Every update id is remembered, since a repeat may come at any time.
     """
 
+    columns = ("update_id", "brand", "is_removed", "changed_at", "received_at")
+
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, late_seconds: int = 3_600):
         super().__init__(spark, folder)
         self._days = days

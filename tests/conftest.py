@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from placeloom import PlaceStore
 from placeloom.runtime import tuning
 from placeloom.runtime.session import build_session, session_conf
+from tests.odd_tables import write_odd_tables
 
 # Sizes so small that a few hundred rows take the routes meant for very large tables.
 _TINY_LIMITS = {
@@ -18,13 +19,18 @@ _TINY_LIMITS = {
     tuning.TILE_ROWS: 40,
     tuning.LINKS_PER_TASK: 40,
     tuning.INLINE_RANGES: 1,
-    tuning.SMALL_OUTPUT_BYTES: 1,
+    tuning.SMALL_INPUT_BYTES: 1,
 }
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -41,6 +47,11 @@ def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     limits = {size.key: str(value) for size, value in _TINY_LIMITS.items()}

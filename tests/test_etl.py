@@ -30,7 +30,8 @@ class Stop(Exception):
 
 
 def stop(dataset):
-    raise Stop(dataset)
+    if dataset == "sensitive":
+        raise Stop
 
 
 def test_files_become_two_datasets_and_a_report(spark, tmp_path, store):
@@ -128,7 +129,7 @@ def test_a_stopped_run_is_noticed_and_finished(spark, store):
     run_lines(lines(spark, {"clp-1.json": [SHOP], "dats-1.json": [SHOP]}), "clp,dats", store)
     newer = lines(spark, {"clp-2.json": [SHOP, STATION], "dats-2.json": [{}, {}, {}]})
     with pytest.raises(Stop):
-        run_lines(newer, "clp", store, on_written=stop)
+        run_lines(newer, "clp", store, before_write=stop)
 
     assert store.journal.unfinished_brands() == ["clp"]
     pytest.raises(DatasetsOutOfStepError, store.check_in_step)
