@@ -1,6 +1,8 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Comparing Spark's results with DuckDB's, and looking at its plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -43,7 +45,7 @@ def _is_same(left, right) -> bool:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns and the same rows, in any order, with doubles equal but for their last digits."""
+    """The same columns, and the same rows in any order. Doubles may differ in their last digits."""
     expected_table = duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert result.columns == expected_table.column_names
     actual, expected = (
@@ -53,3 +55,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     for got, wanted in zip(actual, expected, strict=False):
         assert all(map(_is_same, got.values(), wanted.values())), f"\n{got}\nis not\n{wanted}"
     assert len(actual) == len(expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
