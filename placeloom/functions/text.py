@@ -28,11 +28,15 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"^[ \t\r\n]*+\z")
 
 
+def trimmed(text: Column) -> Column:
+    """Without outer spaces; null if nothing is left."""
+    return F.when(F.trim(text) != "", F.trim(text))
+
+
 def tidy(text: Column) -> Column:
     """Lower-cased, with spaces trimmed and runs of them collapsed; null if nothing is left."""
-    trimmed = F.trim(text)
-    collapsed = F.when(trimmed.contains("  "), F.regexp_replace(trimmed, "  ++", " "))
-    return F.lower(collapsed.when(trimmed != "", trimmed))
+    collapsed = F.when(text.contains("  "), F.regexp_replace(trimmed(text), "  ++", " "))
+    return F.lower(collapsed.otherwise(trimmed(text)))
 
 
 def mask(text: Column) -> Column:

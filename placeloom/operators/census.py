@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.operators.transform import SERVICES
+from placeloom.runtime.session import session_conf
 from placeloom.settings import UNKNOWN_PROVINCE
 
 Counts = dict[str, dict[str, int]]
@@ -18,6 +19,8 @@ Counts = dict[str, dict[str, int]]
 WHOLE_RUN = "all"
 WHOLE_RUN_METRICS = ("total", "missing_postal", "missing_coordinates")
 
+_RANK_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def province_label() -> Column:
     return F.coalesce("province", F.lit(UNKNOWN_PROVINCE))
@@ -62,7 +65,10 @@ def top_counts(rows: DataFrame, metrics: Mapping[str, Column], most: int) -> Cou
     ranked = _summed(_occurrences(rows, metrics)).select(
         F.row_number().over(commonest_first).alias("rank"), "metric", "item", "record_count"
     )
+    # Up to this threshold, every task passes on only its own commonest items.
+    with session_conf(rows.sparkSession, {_RANK_LIMIT_THRESHOLD: str(most)}):
+        leaders = ranked.where(F.col("rank") <= most).collect()
     counts: Counts = {metric: {} for metric in metrics}
-    for _, metric, item, count in sorted(ranked.where(F.col("rank") <= most).collect()):
+    for _, metric, item, count in sorted(leaders):
         counts[metric][item] = count
     return counts

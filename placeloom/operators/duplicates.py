@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.functions.lists import service_set
-from placeloom.functions.text import tidy
+from placeloom.functions.text import tidy, trimmed
 from placeloom.operators.skew import lookup_join
 from placeloom.runtime.workspace import checkpoint, checkpoint_counted
 
@@ -47,7 +47,7 @@ def duplicate_listings(places: DataFrame) -> DataFrame:
 
 def with_street(places: DataFrame) -> DataFrame:
     """Add `postal` and `street` in the form in which spellings are compared; null if empty."""
-    postal = F.nullif(F.trim("address.postal"), F.lit(""))
+    postal = trimmed(F.col("address.postal"))
     return places.withColumns({"postal": postal, "street": tidy(F.col("address.street_name"))})
 
 

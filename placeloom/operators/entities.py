@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.geo import is_located
 from placeloom.functions.lists import service_set
+from placeloom.functions.text import trimmed
 from placeloom.operators import proximity
 from placeloom.operators.components import connected_components
 from placeloom.operators.duplicates import street_variants, with_street
@@ -120,18 +121,15 @@ def _matches(evidence: DataFrame) -> DataFrame:
 
 
 def _merged(listings: DataFrame) -> DataFrame:
-    def filled(name: str) -> Column:
-        return F.nullif(F.trim(name), F.lit(""))
-
     position = F.col("geo_coordinates")
     is_usable = is_located(position["latitude"], position["longitude"])
     values = {
-        "place_name": filled("place_name"),
-        "place_type": filled("place_type"),
+        "place_name": trimmed(F.col("place_name")),
+        "place_type": trimmed(F.col("place_type")),
         "floor_m2": F.col("floor_m2"),
-        "postal": filled("address.postal"),
-        "street_name": filled("address.street_name"),
-        "house_number": filled("address.house_number"),
+        "postal": trimmed(F.col("address.postal")),
+        "street_name": trimmed(F.col("address.street_name")),
+        "house_number": trimmed(F.col("address.house_number")),
         "lat": F.when(is_usable, position["latitude"]),
         "lon": F.when(is_usable, position["longitude"]),
     }

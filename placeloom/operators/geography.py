@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from placeloom.functions.dates import is_closed_on
 from placeloom.functions.geo import grid_cell, is_located, metres_between
 from placeloom.functions.lists import offers, service_set
-from placeloom.functions.text import postal_number
 from placeloom.operators.medians import exact_medians
 from placeloom.operators.nearest import nearest
 from placeloom.operators.provinces import Provinces
@@ -40,10 +39,7 @@ def repair_coordinates(places: DataFrame, provinces: Provinces) -> DataFrame:
     A postal code's centre is a median, so that places filed under the wrong code don't shift it.
     """
     lat, lon, verdict = F.col("lat"), F.col("lon"), F.col("verdict")
-    code = F.when(F.isnotnull("province"), postal_number(F.col("address.postal")))
-    coded = provinces.attach(with_position(places), "address.postal").select(
-        "place_id", lat, lon, code.alias("code")
-    )
+    coded = provinces.with_code(with_position(places)).select("place_id", lat, lon, "code")
     centres = (
         exact_medians(
             coded.where(is_located(lat, lon)),

@@ -14,6 +14,8 @@ from placeloom.operators.skew import lookup_join
 from placeloom.runtime import tuning
 from placeloom.settings import PROVINCE_RANGES, UNKNOWN_PROVINCE
 
+_REGISTER_POSTAL = "address.postal"
+
 
 @dataclass(frozen=True)
 class Provinces:
@@ -39,18 +41,25 @@ class Provinces:
             return None
         return sum(last - first + 1 for first, last, _ in self.ranges)
 
-    def attach(self, rows: DataFrame, postal: str, default: str | None = None) -> DataFrame:
-        """Add `province` for the text column `postal`, or `default` where no range holds it."""
-        coded = rows.drop("province").withColumn("_code", postal_number(F.col(postal)))
-        if isinstance(self.ranges, DataFrame):
-            found = self._joined(coded)
-        else:
-            found = coded.withColumn("province", self._case(F.col("_code")))
-        return found.withColumn("province", F.coalesce("province", F.lit(default))).drop("_code")
+    def attach(self, rows: DataFrame, postal: str) -> DataFrame:
+        """Add `province` for the text column `postal`; null where no range holds it."""
+        return self._looked_up(rows, postal).drop("_code")
 
     def label(self, places: DataFrame) -> DataFrame:
         """Register rows with `province`, which is 'Unknown' where there is none."""
-        return self.attach(places, "address.postal", UNKNOWN_PROVINCE)
+        label = F.coalesce("province", F.lit(UNKNOWN_PROVINCE))
+        return self.attach(places, _REGISTER_POSTAL).withColumn("province", label)
+
+    def with_code(self, rows: DataFrame, postal: str = _REGISTER_POSTAL) -> DataFrame:
+        """Add `province` and, where there is one, the postal `code` as a number."""
+        code = F.when(F.isnotnull("province"), F.col("_code"))
+        return self._looked_up(rows, postal).withColumn("code", code).drop("_code")
+
+    def _looked_up(self, rows: DataFrame, postal: str) -> DataFrame:
+        coded = rows.drop("province").withColumn("_code", postal_number(F.col(postal)))
+        if isinstance(self.ranges, DataFrame):
+            return self._joined(coded)
+        return coded.withColumn("province", self._case(F.col("_code")))
 
     def _case(self, code: Column) -> Column:
         province = F.when(code.isNull(), F.lit(None).cast("string"))

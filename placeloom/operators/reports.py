@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.functions.lists import offers, partner_set
-from placeloom.functions.text import postal_number
 from placeloom.operators.provinces import Provinces
 from placeloom.settings import TOTAL_LABEL
 
@@ -51,8 +50,8 @@ def postal_service_gaps(
     all_brands = Window.partitionBy("postal_number", "service")
     offering_brands = F.collect_set(F.when(F.col("offering") > 0, F.col("brand"))).over(all_brands)
     return (
-        provinces.attach(places, "address.postal")
-        .withColumn("postal_number", postal_number(F.col("address.postal")).try_cast("int"))
+        provinces.with_code(places)
+        .withColumn("postal_number", F.col("code").try_cast("int"))
         .dropna(subset="province")
         .groupBy("brand", "postal_number", "province")
         .agg(F.count("*").alias("place_count"), offering.alias("services"))

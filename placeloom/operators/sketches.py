@@ -31,8 +31,8 @@ def distinct_reach(places: DataFrame, provinces: Provinces) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
     return (
-        provinces.label(places)
-        .select("brand", "province", street.alias("street"), partners)
+        provinces.label(places.withColumn("street", street))
+        .select("brand", "province", "street", partners)
         .groupBy("brand", "province")
         .agg(
             F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("places"),

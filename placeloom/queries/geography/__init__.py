@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.learning import hubs
-from placeloom.operators import geography, networks, reports
+from placeloom.operators import geography, networks, postal_repair, reports
 from placeloom.sources.tables import Tables
 
 
@@ -15,6 +15,12 @@ def province_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.province_distribution(tables.places(), tables.provinces())
 
 
+def postal_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the postal codes that give no province, from their own text or from the city."""
+    tables = Tables(spark, data_dir)
+    return postal_repair.repair_postal_codes(tables.places(), tables.provinces())
+
+
 def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check positions against the service area and the postal code, and repair the bad ones."""
     tables = Tables(spark, data_dir)

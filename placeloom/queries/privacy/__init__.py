@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.operators import privacy
+from placeloom.operators import anonymity, privacy
 from placeloom.plans import erasure, etl
 from placeloom.runtime.workspace import new_folder
 from placeloom.sinks.store import PlaceStore
@@ -20,6 +20,13 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.reidentification_risk(Tables(spark, data_dir).places())
 
 
+def anonymous_positions(
+    spark: SparkSession, data_dir: str, k: int = 5, cells_per_degree: tuple[int, ...] = (64, 16, 4)
+) -> DataFrame:
+    """Coarsen each position until enough places of the brand share it to hide any one of them."""
+    return anonymity.blur_positions(Tables(spark, data_dir).places(), k, cells_per_degree)
+
+
 def erasure_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both datasets, carry out the erasure requests, and show what is left of each place."""
     tables = Tables(spark, data_dir)
