@@ -7,16 +7,17 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.errors import PlaceloomError
 from placeloom.functions.brands import select_brands
-from placeloom.plans import compaction, etl, incremental
+from placeloom.plans import compaction, erasure, etl, incremental
 from placeloom.queries import all_queries
 from placeloom.runtime.session import build_session
 from placeloom.settings import BRANDS
 from placeloom.sinks.store import PlaceStore
 from placeloom.sources.folder import read_lines, stream_lines
+from placeloom.sources.tables import SCHEMAS
 from placeloom.streaming.lines import ContinuousEtl
 
 logger = logging.getLogger("placeloom")
@@ -42,22 +43,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(args: argparse.Namespace) -> None:
     """Replace the selected brands in both datasets by the content of their files."""
     brands = select_brands(args.brands)
-    batch = etl.run_etl(_spark(args), brands, args.input, args.output, multi_line=args.multi_line)
-    _print(asdict(batch.report))
+    _print(asdict(etl.run_lines(_lines(args, brands), brands, _store(args)).report))
 
 
 def _resume(args: argparse.Namespace) -> None:
     """Finish a run that stopped before both datasets were written."""
-    spark = _spark(args)
-    lines = read_lines(spark, args.input, multi_line=args.multi_line)
-    _print({"resumed": etl.resume(lines, PlaceStore(spark, args.output))})
+    _print({"resumed": etl.resume(_lines(args), _store(args))})
 
 
 def _append(args: argparse.Namespace) -> None:
     """Add the files that haven't been loaded yet to both datasets."""
-    spark = _spark(args)
-    store = PlaceStore(spark, args.output)
-    report = incremental.load_new_from_folder(args.input, store, multi_line=args.multi_line)
+    report = incremental.load_new_from_folder(args.input, _store(args), multi_line=args.multi_line)
     _print(asdict(report) if report else {"total": 0})
 
 
@@ -70,13 +66,20 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite both datasets into few large files."""
-    datasets = PlaceStore(_spark(args), args.output).datasets
+    datasets = _store(args).datasets
     _print({name: compaction.compact(dataset) for name, dataset in datasets.items()})
 
 
+def _erase(args: argparse.Namespace) -> None:
+    """Remove places from the sensitive dataset, by their placeId."""
+    requests = _spark(args).read.schema(SCHEMAS["erasure_requests"]).parquet(args.requests)
+    outcomes = erasure.erase(_store(args), requests, id_column="placeId")
+    _print(dict(sorted(outcomes.groupBy("outcome").count().collect())))
+
+
 def _check(args: argparse.Namespace) -> None:
     """Check that both datasets hold the same number of rows per brand."""
-    _print(PlaceStore(_spark(args), args.output).check_in_step())
+    _print(_store(args).check_in_step())
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -101,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="INFO", choices=logging.getLevelNamesMapping())
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for command in (_run, _resume, _append, _stream, _compact, _check, _query, _list):
+    for command in (_run, _resume, _append, _stream, _compact, _erase, _check, _query, _list):
         name = command.__name__.removeprefix("_")
         commands[name] = subparsers.add_parser(name, help=_summary(command))
         commands[name].set_defaults(command=command)
@@ -109,12 +112,17 @@ def _parser() -> argparse.ArgumentParser:
     commands["run"].add_argument("--brands", default=",".join(BRANDS), help="comma-separated codes")
     for name in ("run", "resume", "append", "stream"):
         commands[name].add_argument("--input", required=True, help="folder of <brand>-*.json files")
-    for name in ("run", "resume", "append", "stream", "compact", "check"):
+    for name in ("run", "resume", "append", "stream", "compact", "erase", "check"):
         commands[name].add_argument("--output", required=True, help="folder of the two datasets")
     for name in ("run", "resume", "append"):
         commands[name].add_argument(
             "--multi-line", action="store_true", help="each file is one JSON document"
         )
+    for name in ("run", "resume"):
+        commands[name].add_argument(
+            "--skip-unreadable", action="store_true", help="go on past files that can't be read"
+        )
+    commands["erase"].add_argument("--requests", required=True, help="Parquet table of requests")
     commands["stream"].add_argument(
         "--every", help="interval such as '1 minute'; without it, stop once the input is used up"
     )
@@ -128,6 +136,15 @@ def _spark(args: argparse.Namespace) -> SparkSession:
     return build_session(args.master)
 
 
+def _lines(args: argparse.Namespace, brands: Sequence[str] = BRANDS) -> DataFrame:
+    manner = {"multi_line": args.multi_line, "skip_unreadable": args.skip_unreadable}
+    return read_lines(_spark(args), args.input, brands, **manner)
+
+
+def _store(args: argparse.Namespace) -> PlaceStore:
+    return PlaceStore(_spark(args), args.output)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

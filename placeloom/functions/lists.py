@@ -5,10 +5,6 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.json_values import JsonValue
 
-SERVICES_KEY = "handoverServices"
-PARTNERS_KEY = "sellingPartners"
-CLOSURES_KEY = "temporaryClosures"
-
 
 def partner_set(names: Column) -> Column:
     """A list without nulls, empty strings and repeats; empty for a null list."""

@@ -61,7 +61,8 @@ def learn_roles(extracted: DataFrame) -> DataFrame:
 
     itself = F.array_contains("name_roles", F.col("role")).cast("int")
     role_share = F.try_divide(
-        F.col("of_role") - itself * F.col("own"), F.col("role_count") - itself * F.col("value_count")
+        F.col("of_role") - itself * F.col("own"),
+        F.col("role_count") - itself * F.col("value_count"),
     )
     overlap = F.least(F.col("own") / F.col("value_count"), F.coalesce(role_share, F.lit(0.0)))
     key = [*_KEY, "value_count", "name_roles"]

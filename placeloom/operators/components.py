@@ -24,7 +24,7 @@ ship_with_tasks(__name__)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links (`a`, `b`): each `node` linked to another, and a node that names its `component`."""
+    """For links (`a`, `b`): each `node` linked to another, and one that names its `component`."""
     per_task = tuning.LINKS_PER_TASK.of(links.sparkSession)
     merges: list[DataFrame] = []
     while True:

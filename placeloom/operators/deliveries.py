@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.brands import file_brand, selection_items
-from placeloom.functions.lists import PARTNERS_KEY, list_shape
-from placeloom.operators.extract import ADDRESS_KEY, with_object
+from placeloom.functions.lists import list_shape
+from placeloom.operators.extract import with_object
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.skew import lookup_join
 from placeloom.operators.transform import with_postal_code
 from placeloom.runtime.workspace import checkpoint
-from placeloom.settings import BRANDS
+from placeloom.settings import ADDRESS_KEY, BRANDS, PARTNERS_KEY
 from placeloom.sources import records
 
 LOADED = "loaded"

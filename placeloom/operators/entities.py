@@ -2,7 +2,8 @@
 
 No single field can be trusted: names repeat all over a town, streets are misspelt, any field may
 be missing, and unrelated places share a town's centre as their position. So two listings of one
-brand match only if several kinds of evidence agree, and a shop is a chain of such matches.
+brand match only if several kinds of evidence agree, and a shop is a chain of such matches. Values
+that are found at conflicting addresses, such as a chain's name and usual size, are no evidence.
 
 Every rule is an equality on normalised values, with or without nearness. All matches can so be
 found by grouping, without scoring pairs and without a limit on candidates.
@@ -32,8 +33,9 @@ _ANYWHERE = ("name", "postal", "street", "house")
 
 # They also match if they agree on all of one of these sets and stand close together.
 _NEARBY = (
-    ("name", "house"),
     ("street", "house"),
+    ("street", "name"),
+    ("name", "house"),
     ("name", "place_type", "floor_m2"),
 )
 
@@ -84,27 +86,36 @@ def _evidence(places: DataFrame) -> DataFrame:
     )
 
 
-def _matches(evidence: DataFrame) -> DataFrame:
-    """Links (`a`, `b`) that connect all matching listings."""
+def _claims(evidence: DataFrame) -> DataFrame:
+    """One row per listing and rule that applies to it, with 128 bits for the compared values."""
 
     def claim(rule_no: int, fields: tuple[str, ...]) -> Column:
         applies = reduce(operator.and_, map(F.isnotnull, fields))
         if fields != _ANYWHERE:
             applies &= is_located(F.col("lat"), F.col("lon"))
-        # 128 bits stand for the compared values, which so needn't be shuffled.
         digest = (F.xxhash64(F.lit(half), "brand", *fields).alias(half) for half in _DIGEST)
         return F.when(applies, F.struct(F.lit(rule_no).alias("rule_no"), *digest))
 
     rules = F.array(*starmap(claim, enumerate([_ANYWHERE, *_NEARBY])))
-    claims = evidence.select("id", "lat", "lon", F.inline(rules)).dropna(subset="rule_no")
-    key = ["rule_no", *_DIGEST]
-    contested, contested_count = checkpoint_counted(
+    return evidence.select("*", F.inline(rules)).dropna(subset="rule_no")
+
+
+def _matches(evidence: DataFrame) -> DataFrame:
+    """Links (`a`, `b`) that connect all matching listings."""
+
+    def agree_on(field: str) -> Column:
+        value = F.when(F.isnotnull(field), F.xxhash64(field))
+        return F.min(value).eqNullSafe(F.max(value))
+
+    claims, key = _claims(evidence), ["rule_no", *_DIGEST]
+    is_telling = (F.count("*") > 1) & agree_on("street") & agree_on("house")
+    shared, shared_count = checkpoint_counted(
         claims.groupBy(*key)
-        .agg(F.min("id").alias("oldest"), F.count("*").alias("listings"))
-        .where(F.col("listings") > 1)
+        .agg(F.min("id").alias("oldest"), is_telling.alias("is_telling"))
+        .where("is_telling")
     )
     rivals = checkpoint(
-        lookup_join(claims, contested, key, spread_by="id", lookup_rows=contested_count).select(
+        lookup_join(claims, shared, key, spread_by="id", lookup_rows=shared_count).select(
             *("id", "lat", "lon", "oldest"),
             F.concat_ws(":", "rule_no", "oldest").alias("scope"),
             (F.col("rule_no") > 0).alias("must_be_near"),

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from placeloom.functions import lists
 from placeloom.functions.json_values import JsonValue
-from placeloom.functions.lists import CLOSURES_KEY, PARTNERS_KEY, SERVICES_KEY
+from placeloom.settings import (
+    ADDRESS_KEY,
+    CLOSURES_KEY,
+    COORDINATES_KEY,
+    PARTNERS_KEY,
+    SERVICES_KEY,
+)
 from placeloom.sources.records import RECORD
 
-ADDRESS_KEY = "address"
-COORDINATES_KEY = "geoCoordinates"
-OPENING_HOURS_KEY = "placeSearchOpeningHours"
-
 # Where an address or position goes that was delivered as something other than an object.
 ADDRESS_TEXT = "address_text"
 COORDINATES_TEXT = "coordinates_text"

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.fields import has_role, nested_fields
 from placeloom.functions.text import is_integer, mask
-from placeloom.operators.extract import ADDRESS_KEY, COORDINATES_KEY, COORDINATES_TEXT
+from placeloom.operators.extract import COORDINATES_TEXT
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.transform import with_coordinates, with_postal_code
-from placeloom.settings import MASKED_ROLES
+from placeloom.settings import ADDRESS_KEY, COORDINATES_KEY, MASKED_ROLES
 
 ROLES_BY_PARENT = {
     ADDRESS_KEY: ("postal", "house", "street"),

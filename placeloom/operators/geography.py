@@ -34,7 +34,7 @@ def located(places: DataFrame) -> DataFrame:
 
 
 def repair_coordinates(places: DataFrame, provinces: Provinces) -> DataFrame:
-    """Judge every position, swap back exchanged ones, and put unusable ones at their code's centre.
+    """Check every position, swap back exchanged ones, and put unusable ones at their code's centre.
 
     A postal code's centre is a median, so that places filed under the wrong code don't shift it.
     """

@@ -41,7 +41,7 @@ class KdForest:
         sizes = np.bincount(pools)
         starts = np.cumsum(sizes) - sizes
         regions = np.tile(np.transpose([LATITUDE_SPAN, LONGITUDE_SPAN]), (len(sizes), 1, 1))
-        levels, self.node_count = [], 0
+        levels, node_count = [], 0
         while len(sizes):
             node, slots = _spans(starts, sizes)
             held, offsets = positions[self._order[slots]], np.cumsum(sizes) - sizes
@@ -52,10 +52,10 @@ class KdForest:
             self._order[slots] = self._order[slots[along_axis]]
             cut = positions[self._order[starts + sizes // 2], axis]
 
-            self.node_count += len(sizes)
+            node_count += len(sizes)
             split = np.flatnonzero(sizes > leaf_size)
             left = np.full(len(sizes), -1)
-            left[split] = self.node_count + 2 * np.arange(len(split))
+            left[split] = node_count + 2 * np.arange(len(split))
             levels.append((starts, sizes, left, axis, cut, np.stack([low, high], 1), regions))
 
             halves, lefts = sizes[split] // 2, 2 * np.arange(len(split))
@@ -67,11 +67,12 @@ class KdForest:
             np.concatenate(part) for part in zip(*levels, strict=True)
         )
         self._positions = positions[self._order]
+        self.is_leaf = self._left < 0
 
     def leaf_of(self, positions: np.ndarray, pools: np.ndarray) -> np.ndarray:
         """The leaf whose region holds each position."""
         nodes = pools.copy()
-        while len(moving := np.flatnonzero(self._left[nodes] >= 0)):
+        while len(moving := np.flatnonzero(~self.is_leaf[nodes])):
             node = nodes[moving]
             goes_right = positions[moving, self._axis[node]] >= self._cut[node]
             nodes[moving] = self._left[node] + goes_right
@@ -116,7 +117,7 @@ class KdForest:
         """Pairs of an asker and each leaf that it reaches through nodes that it wants."""
         asker, node, found = np.arange(len(pools)), pools, []
         while True:
-            at_leaf = self._left[node] < 0
+            at_leaf = self.is_leaf[node]
             found.append((asker[at_leaf], node[at_leaf]))
             if at_leaf.all():
                 return tuple(np.concatenate(part) for part in zip(*found, strict=True))

@@ -18,10 +18,17 @@ from placeloom.errors import TooManyColumnsError
 from placeloom.functions.fields import RoleWords, exact_column, names_with_role, nested_fields
 from placeloom.functions.text import mask
 from placeloom.operators.census import Counts, top_counts
-from placeloom.operators.extract import ADDRESS_KEY, OTHER_FIELDS
+from placeloom.operators.extract import OTHER_FIELDS
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.transform import SERVICES, derive
-from placeloom.settings import BRAND_FOLDER, MASKED_ROLES, ROLE_WORDS, RUN_FOLDER, RUN_NO
+from placeloom.settings import (
+    ADDRESS_KEY,
+    BRAND_FOLDER,
+    MASKED_ROLES,
+    ROLE_WORDS,
+    RUN_FOLDER,
+    RUN_NO,
+)
 
 # The three kinds of column, as they are named in the metadata.
 SERVICE, MASKED_KEY, FIELD = "service", "masked_key", "field"

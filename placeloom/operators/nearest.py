@@ -78,9 +78,9 @@ def near_candidates(seekers: DataFrame, targets: DataFrame) -> DataFrame:
     tiling = _Tiling(points.sample(fraction, seed=_SEED).toArrow(), shared_tiles)
     return (
         points.mapInArrow(tiling.route, f"{points.schema.toDDL()}, task bigint")
-        .drop("shared_tile", "ticket")
-        .groupBy("task")
-        .applyInArrow(_search_tile, _ANSWER_SCHEMA)
+        .repartitionById(tiling.task_count, F.col("task").cast("int"))
+        .drop("shared_tile", "ticket", "task")
+        .mapInArrow(_search_tile, _ANSWER_SCHEMA)
     )
 
 
@@ -100,15 +100,18 @@ class _Tiling:
         targets = sample.filter(sample["is_target"])
         pools, sightings = pc.value_counts(targets["pool"]).flatten()
         self._large_pools = pools.filter(pc.greater(sightings, _SAMPLED_PER_TILE))
-        self._shared_tiles = tile_count = shared_tiles
+        self._shared_tiles = shared_tiles
+        is_tile = np.ones(shared_tiles, bool)
         if len(self._large_pools):
             pool = _pool_numbers(targets, self._large_pools)
             large = pool >= 0
             self._forest = KdForest(_positions(targets)[large], pool[large], _SAMPLED_PER_TILE)
-            tile_count += self._forest.node_count
+            is_tile = np.concatenate([is_tile, self._forest.is_leaf])
         _, visited = self._tiles(sample.filter(pc.invert(sample["is_target"])))
-        self._tasks = 1 + np.bincount(visited, minlength=tile_count) // _SAMPLED_PER_TILE
+        visits = np.bincount(visited, minlength=len(is_tile))
+        self._tasks = is_tile + visits // _SAMPLED_PER_TILE
         self._first_task = np.cumsum(self._tasks) - self._tasks
+        self.task_count = int(self._tasks.sum())
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send a target to all the tasks of its tile, and a seeker to one task of each of its."""
@@ -139,23 +142,25 @@ class _Tiling:
         return np.concatenate(rows), np.concatenate(tiles)
 
 
-def _search_tile(points: pa.Table) -> pa.Table:
+def _search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer the seekers of one task from its targets."""
+    if not (received := list(batches)):
+        return
+    points = pa.concat_batches(received)
     targets = points.filter(points["is_target"])
     seekers = points.filter(pc.invert(points["is_target"]))
     pools = pc.unique(targets["pool"])
     pool, positions = _pool_numbers(seekers, pools), _positions(seekers)
 
-    def answers(seeker: np.ndarray, target: pa.Array, metres: pa.Array) -> pa.Table:
+    def answers(seeker: np.ndarray, target: pa.Array, metres: pa.Array) -> pa.RecordBatch:
         asked = {name: seekers[name].take(seeker) for name in ("id", "tag")}
         found = {f"nearest_{name}": targets[name].take(target) for name in ("id", "tag")}
-        return pa.table({**asked, **found, "metres": metres})
+        return pa.record_batch({**asked, **found, "metres": metres})
 
     alone, served = np.flatnonzero(pool < 0), np.flatnonzero(pool >= 0)
-    parts = [answers(alone, pa.nulls(len(alone), pa.int64()), pa.nulls(len(alone), pa.float64()))]
+    yield answers(alone, pa.nulls(len(alone), pa.int64()), pa.nulls(len(alone), pa.float64()))
     if len(served):
         forest = KdForest(_positions(targets), _pool_numbers(targets, pools), leaf_size=8)
         for some in np.array_split(served, math.ceil(len(served) / _SEEKERS_AT_ONCE)):
             asker, target, metres = forest.nearest(positions[some], pool[some], TIE_METRES)
-            parts.append(answers(some[asker], pa.array(target), pa.array(metres)))
-    return pa.concat_tables(parts)
+            yield answers(some[asker], pa.array(target), pa.array(metres))

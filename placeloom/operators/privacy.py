@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.fields import exact_column, find_column, nested_fields
 from placeloom.functions.text import contains_ignoring_case, mask, mask_occurrences
-from placeloom.operators.extract import ADDRESS_KEY, ADDRESS_TEXT, OTHER_FIELDS
+from placeloom.operators.extract import ADDRESS_TEXT, OTHER_FIELDS
 from placeloom.operators.layout import CLASH_SEPARATOR, MASKED_KEY, columns_of_kind
-from placeloom.settings import REDUNDANT_MASKS
+from placeloom.settings import ADDRESS_KEY, REDUNDANT_MASKS
 
 FREE_TEXT_COLUMNS = ("place_name", "remarks")
 

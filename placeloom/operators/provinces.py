@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,25 +14,30 @@ from placeloom.functions.fields import exact_column
 from placeloom.functions.text import postal_number
 from placeloom.operators.skew import lookup_join
 from placeloom.runtime import tuning
+from placeloom.runtime.workspace import checkpoint_counted
 from placeloom.settings import PROVINCE_RANGES, UNKNOWN_PROVINCE
 
+RANGE_SCHEMA = "postal_from bigint, postal_till bigint, province string"
+
 _REGISTER_POSTAL = "address.postal"
 
+_Ranges = Sequence[tuple[int, int, str]]
+
 
 @dataclass(frozen=True)
 class Provinces:
     """Postal ranges that don't overlap, as `(postal_from, postal_till, province)`.
 
-    A short list becomes a CASE expression in the scan's own stage. A long one stays a table and
-    is joined.
+    Ranges that are made up of few bands of equal width, such as hundreds, become an array that the
+    scan's own stage indexes by band. Any others are joined.
     """
 
-    ranges: Sequence[tuple[int, int, str]] | DataFrame = PROVINCE_RANGES
+    ranges: _Ranges | DataFrame = PROVINCE_RANGES
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Provinces:
         table = table.select("postal_from", "postal_till", "province")
-        most = tuning.INLINE_RANGES.of(table.sparkSession)
+        most = tuning.INLINE_BANDS.of(table.sparkSession)
         head = table.take(most + 1)
         return cls(sorted(map(tuple, head)) if len(head) <= most else table)
 
@@ -58,28 +65,41 @@ class Provinces:
     def _looked_up(self, rows: DataFrame, postal: str) -> DataFrame:
         coded = rows.drop("province").withColumn("_code", postal_number(F.col(postal)))
         if isinstance(self.ranges, DataFrame):
-            return self._joined(coded)
-        return coded.withColumn("province", self._case(F.col("_code")))
-
-    def _case(self, code: Column) -> Column:
-        province = F.when(code.isNull(), F.lit(None).cast("string"))
-        for first, last, name in self.ranges:
-            province = province.when(code.between(first, last), name)
-        return province
-
-    def _joined(self, coded: DataFrame) -> DataFrame:
-        """Match the distinct codes to ranges by buckets of the mean range width, then the rows."""
-        first, last, code = F.col("postal_from"), F.col("postal_till"), F.col("_code")
-        width = max(1, int(self.ranges.agg(F.avg(last - first + 1)).first()[0]))
-        buckets = F.explode(F.sequence(F.floor(first / width), F.floor(last / width)))
-        matches = (
-            coded.select(code, F.floor(code / width).alias("bucket"))
-            .distinct()
-            .join(self.ranges.withColumn("bucket", buckets), "bucket")
-            .where(code.between(first, last))
-            .select(code, "province")
-        )
-        columns = [exact_column(name) for name in coded.columns]
-        whole_row = F.to_json(F.struct(*columns))
-        joined = lookup_join(coded, matches, ["_code"], spread_by=whole_row, how="left")
-        return joined.select(*columns, "province")
+            return _joined(coded, self.ranges)
+        bands = _bands(self.ranges)
+        if len(bands) > tuning.INLINE_BANDS.of(rows.sparkSession):
+            return _joined(coded, rows.sparkSession.createDataFrame(self.ranges, RANGE_SCHEMA))
+        return coded.withColumn("province", _indexed(F.col("_code"), self.ranges, bands))
+
+
+def _bands(ranges: _Ranges) -> range:
+    """The first codes of the widest equal bands that no range divides."""
+    edges = [edge for first, last, _ in ranges for edge in (first, last + 1)]
+    return range(min(edges), max(edges), math.gcd(*edges)) if edges else range(0)
+
+
+def _indexed(code: Column, ranges: _Ranges, bands: range) -> Column:
+    by_start = {
+        start: name for first, last, name in ranges for start in range(first, last + 1, bands.step)
+    }
+    names = F.from_json(F.lit(json.dumps(list(map(by_start.get, bands)))), "array<string>")
+    return F.get(names, F.floor((code - bands.start) / bands.step).try_cast("int"))
+
+
+def _joined(coded: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Match the distinct codes to ranges by buckets of the mean range width, then the rows."""
+    first, last, code = F.col("postal_from"), F.col("postal_till"), F.col("_code")
+    width = max(1, int(ranges.agg(F.avg(last - first + 1)).first()[0]))
+    buckets = F.explode(F.sequence(F.floor(first / width), F.floor(last / width)))
+    matches, match_count = checkpoint_counted(
+        coded.select(code, F.floor(code / width).alias("bucket"))
+        .distinct()
+        .join(ranges.withColumn("bucket", buckets), "bucket")
+        .where(code.between(first, last))
+        .select(code, "province")
+    )
+    columns = [exact_column(name) for name in coded.columns]
+    whole_row = F.to_json(F.struct(*columns))
+    return lookup_join(
+        coded, matches, ["_code"], spread_by=whole_row, how="left", lookup_rows=match_count
+    ).select(*columns, "province")

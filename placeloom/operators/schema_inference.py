@@ -30,7 +30,8 @@ def sightings(records: DataFrame) -> DataFrame:
     Records are opened level by level into one row per innermost value. A container is counted
     in the first of its rows, and the levels are only taken apart once the rows are counted.
     """
-    rows = records.select("brand", "file_name", F.explode(RECORD.members()).alias("step_1", "value"))
+    members = F.explode(RECORD.members()).alias("step_1", "value")
+    rows = records.select("brand", "file_name", members)
     value = JsonValue("value")
     for depth in _DEPTHS:
         rows = rows.withColumn(f"kind_{depth}", _fine_kind(value, is_deepest=depth == MAX_DEPTH))

@@ -91,5 +91,5 @@ def schema_drift(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_adjacent_files(files: DataFrame, deliveries: Sequences) -> DataFrame:
-    return deliveries.scan(files, previous={"before": "file_name"}, following={"after": "file_name"})
+def _with_adjacent_files(files: DataFrame, arrivals: Sequences) -> DataFrame:
+    return arrivals.scan(files, previous={"before": "file_name"}, following={"after": "file_name"})

@@ -15,11 +15,16 @@ from placeloom.functions.fields import (
     find_column,
     nested_fields,
 )
-from placeloom.functions.lists import SERVICES_KEY, service_set
+from placeloom.functions.lists import service_set
 from placeloom.functions.text import decimal_number
-from placeloom.operators.extract import ADDRESS_KEY, COORDINATES_KEY, OPENING_HOURS_KEY
 from placeloom.operators.provinces import Provinces
-from placeloom.settings import ROLE_WORDS
+from placeloom.settings import (
+    ADDRESS_KEY,
+    COORDINATES_KEY,
+    OPENING_HOURS_KEY,
+    ROLE_WORDS,
+    SERVICES_KEY,
+)
 
 # A working column that `Layout.apply` replaces by service flags.
 SERVICES = "_services"

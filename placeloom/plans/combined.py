@@ -17,7 +17,7 @@ def build_text_table(lines: DataFrame, path: str) -> DataFrame:
 
 
 def build_typed_table(lines: DataFrame, folder: str) -> DataFrame:
-    """Write `typed_places.parquet`, which is returned, and `file_schemas.parquet` to a new folder."""
+    """Write each file's schema and the typed table to a new folder, and return that table."""
     parsed = records(lines)
     seen = checkpoint(schema_inference.sightings(parsed))
     record_type = schema_inference.widened_type(seen)

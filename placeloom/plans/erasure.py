@@ -1,59 +1,82 @@
 """Carrying out requests to erase a place's sensitive data."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placeloom.errors import UnfinishedRewriteError
-from placeloom.operators.skew import broadcast_if_small, lookup_join
+from placeloom.operators.skew import lookup_join
 from placeloom.runtime.workspace import checkpoint_counted
-from placeloom.sinks.batch_log import BATCH_ID, BatchLog
+from placeloom.sinks.batch_log import BATCH_NO, BatchLog
 from placeloom.sinks.store import PlaceStore
 
 _OUTCOME_SCHEMA = "erasure_id bigint, place_id bigint, requested_at timestamp, outcome string"
 
 
-def erase(store: PlaceStore, requests: DataFrame, schema: StructType | None = None) -> DataFrame:
+def erase(
+    store: PlaceStore,
+    requests: DataFrame,
+    *,
+    id_column: str = "place_id",
+    schema: StructType | None = None,
+) -> DataFrame:
     """Remove the requested places from the sensitive dataset; return every request's outcome.
 
     The outcome is 'erased' for a place's earliest request, 'already_erased' for later ones, and
     'unknown_place' or 'no_place' where there is nothing to erase. Outcomes are stored first, while
     the rows are still there to tell them from, and only once per request. The removal follows and
-    covers all of `requests`, so a job that stopped in between is finished by running it again.
+    covers all of `requests`. So running the job again finishes one that stopped in between, and
+    also removes places that a reload has brought back.
 
     Only brands that hold a requested place are rewritten, and the public dataset is only read.
     If a stopped job has left a copy of the rows behind, the erasure is carried out but fails at
-    the end, as it isn't complete until an operator has removed that copy. `schema` is that of the
-    sensitive dataset, if it is known.
+    the end, as it isn't complete until an operator has removed that copy.
+
+    The datasets hold a request's `place_id` in `id_column`. `schema` is that of the sensitive
+    dataset, if it is known.
     """
     store.sensitive.recover()
-    log = BatchLog(store.root / "erasure_outcomes.parquet", _OUTCOME_SCHEMA)
     stored = store.sensitive.read(schema=schema)
-    listed = store.public.read(schema=stored.select("place_id").schema)
-    new_requests = requests.join(log.read(), "erasure_id", "anti")
-    log.write(_outcomes(new_requests, stored, listed), max(log.batch_ids(), default=0) + 1)
+    stored_ids = stored.select(id_column)
+    listed_ids = store.public.read(schema=stored_ids.schema).select(id_column)
+    as_stored = F.col("place_id").cast(stored.schema[id_column].dataType)
+    requests = requests.withColumn(id_column, as_stored)
 
-    targets = broadcast_if_small(*checkpoint_counted(requests.select("place_id").distinct()))
-    holders = stored.join(targets, "place_id", "semi").select("brand").distinct()
-    brands = [row.brand for row in holders.collect()]
-    if brands:
-        remaining = store.sensitive.read(brands, stored.schema).join(targets, "place_id", "anti")
+    log = BatchLog(store.root / "erasure_outcomes.parquet", _OUTCOME_SCHEMA)
+    new_requests = requests.join(log.read().select("erasure_id"), "erasure_id", "anti")
+    outcomes = _outcomes(new_requests, stored_ids, listed_ids, id_column)
+    log.write(outcomes, log.batch_count() + 1)
+
+    targets, target_count = checkpoint_counted(requests.select(id_column).distinct())
+    against_targets = partial(
+        lookup_join,
+        lookup=targets,
+        keys=[id_column],
+        spread_by="_metadata.row_index",
+        lookup_rows=target_count,
+    )
+    holders = against_targets(stored, how="semi").select("brand").distinct()
+    if brands := [row.brand for row in holders.collect()]:
+        remaining = against_targets(store.sensitive.read(brands, stored.schema), how="anti")
         store.sensitive.rewrite(remaining, brands)
     if copies := store.sensitive.leftovers():
         raise UnfinishedRewriteError(f"Erased rows may remain in {store.sensitive.path}: {copies}")
-    return log.read().drop(BATCH_ID)
+    return log.read().drop(BATCH_NO)
 
 
-def _outcomes(requests: DataFrame, stored: DataFrame, listed: DataFrame) -> DataFrame:
+def _outcomes(
+    requests: DataFrame, stored_ids: DataFrame, listed_ids: DataFrame, id_column: str
+) -> DataFrame:
     earliest = F.min_by("erasure_id", F.struct("requested_at", "erasure_id"))
-    first_requests = requests.groupBy("place_id").agg(earliest.alias("first_request"))
-    sightings = stored.select("place_id", F.lit(True).alias("is_stored")).union(
-        listed.select("place_id", F.lit(False))
-    )
+    first_requests = requests.groupBy(id_column).agg(earliest.alias("first_request"))
     known_places = (
-        sightings.join(first_requests, "place_id")
-        .groupBy("place_id", "first_request")
+        stored_ids.withColumn("is_stored", F.lit(True))
+        .union(listed_ids.withColumn("is_stored", F.lit(False)))
+        .groupBy(id_column)
         .agg(F.max("is_stored").alias("is_stored"))
+        .join(first_requests, id_column)
     )
     outcome = (
         F.when(F.isnull("place_id"), "no_place")
@@ -61,5 +84,5 @@ def _outcomes(requests: DataFrame, stored: DataFrame, listed: DataFrame) -> Data
         .when(F.col("is_stored") & (F.col("erasure_id") == F.col("first_request")), "erased")
         .otherwise("already_erased")
     )
-    judged = lookup_join(requests, known_places, ["place_id"], spread_by="erasure_id", how="left")
-    return judged.select("erasure_id", "place_id", "requested_at", outcome.alias("outcome"))
+    matched = lookup_join(requests, known_places, [id_column], spread_by="erasure_id", how="left")
+    return matched.select("erasure_id", "place_id", "requested_at", outcome.alias("outcome"))

@@ -19,13 +19,13 @@ from placeloom.errors import NothingLoadedError
 from placeloom.functions.brands import select_brands
 from placeloom.functions.fields import RoleWords
 from placeloom.operators.census import WHOLE_RUN, Counts, report_metrics, top_counts
-from placeloom.operators.extract import OPENING_HOURS_KEY, extract
+from placeloom.operators.extract import extract
 from placeloom.operators.layout import MAX_COLUMNS, Layout, layout_metrics
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.transform import derive
 from placeloom.runtime.session import write_together
 from placeloom.runtime.workspace import cached
-from placeloom.settings import BRANDS, ROLE_WORDS
+from placeloom.settings import BRANDS, OPENING_HOURS_KEY, ROLE_WORDS
 from placeloom.sinks.store import PlaceStore
 from placeloom.sources import records
 from placeloom.sources.folder import read_lines
@@ -76,6 +76,19 @@ class RunReport:
             bad_lines_by_brand=counts["bad_line"],
         )
 
+    def log(self) -> None:
+        logger.info("%d records, by brand: %s", self.total, self.by_brand)
+        logger.info("By province: %s", self.by_province)
+        logger.info("By service: %s", self.by_service)
+        shortfalls = {
+            "records lack a postal code": self.missing_postal,
+            "records lack coordinates": self.missing_coordinates,
+            "lines go to the quarantine": sum(self.bad_lines_by_brand.values()),
+        }
+        for shortfall, count in shortfalls.items():
+            if count:
+                logger.warning("%d %s", count, shortfall)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -105,7 +118,7 @@ def prepare(lines: DataFrame, brands: Sequence[str], options: EtlOptions) -> Ite
         found = Layout.from_counts(counts, options.max_columns, options.role_words)
         layout = options.layout or found
         report = RunReport.from_counts(counts)
-        logger.info("%s", report)
+        report.log()
         reason = records.rejection_reason(F.col("line_text")).alias("reason")
         yield Batch(
             layout.apply(parsed.where(~is_bad).drop("line_text"), options.flag_per_place),

@@ -79,12 +79,11 @@ def _load_new(
     ledger = loaded_files(store)
     delivered = names.where(is_brand_file(F.col("file_name"), options.known_brands))
     new_files, file_count = checkpoint_counted(delivered.join(ledger.read(), "file_name", "anti"))
-    if not file_count:
-        logger.info("There are no new files")
-        return None
-    run_no = max(ledger.batch_ids(), default=0) + 1
+    run_no, report = ledger.batch_count() + 1, None
     logger.info("Run %d loads %d new files", run_no, file_count)
-    with prepare(read(new_files, file_count), options.known_brands, options) as batch:
-        store.put_run(batch.places, batch.rejected, run_no)
+    if file_count:
+        with prepare(read(new_files, file_count), options.known_brands, options) as batch:
+            store.put_run(batch.places, batch.rejected, run_no)
+        report = batch.report
     ledger.write(new_files, run_no)
-    return batch.report
+    return report

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placeloom.operators import changes
 from placeloom.operators.extract import combine
 from placeloom.operators.skew import broadcast_if_small
-from placeloom.runtime.filesystem import Location
+from placeloom.runtime.filesystem import DATA_FILE_PREFIX, Location
 from placeloom.runtime.session import write_together
 from placeloom.runtime.workspace import cached
 from placeloom.settings import BRAND_FOLDER
@@ -85,13 +85,13 @@ class Register:
     def _recent(self) -> list[DataFrame]:
         """The ring's updates as one table, if it has any. Those already merged do no harm."""
         slots = (self._ring / name for name in self._ring.names())
-        filled = [slot.path for slot in slots if slot.names("part-")]
+        filled = [slot.path for slot in slots if slot.names(DATA_FILE_PREFIX)]
         return [self._ring.spark.read.parquet(*filled, mergeSchema=True)] if filled else []
 
 
 def _applied(stored: DataFrame, effective: DataFrame) -> DataFrame:
     kept = stored.join(effective, "place_id", "anti")
-    return combine([kept, effective.drop("stored_brand")])
+    return combine([kept, in_few_files(effective.drop("stored_brand"))])
 
 
 def _newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 
 from placeloom.errors import NothingLoadedError
 from placeloom.functions.dates import utc_day
-from placeloom.functions.lists import CLOSURES_KEY, PARTNERS_KEY
 from placeloom.operators import census, layout
-from placeloom.operators.extract import OPENING_HOURS_KEY, OTHER_FIELDS, extract
+from placeloom.operators.extract import OTHER_FIELDS, extract
 from placeloom.operators.layout import FIELD, MASKED_KEY, Layout, text_column
 from placeloom.operators.privacy import public_view
 from placeloom.operators.transform import derive, with_postal_code
 from placeloom.plans import compaction, etl, incremental, screening
 from placeloom.runtime.workspace import checkpoint, new_folder
-from placeloom.settings import BRAND_FOLDER, BRANDS, RUN_NO
+from placeloom.settings import (
+    BRANDS,
+    BRAND_FOLDER,
+    CLOSURES_KEY,
+    OPENING_HOURS_KEY,
+    PARTNERS_KEY,
+    RUN_NO,
+)
 from placeloom.sinks.store import PlaceStore
 from placeloom.sources.records import document_lines, records
 from placeloom.sources.tables import Tables
@@ -106,10 +112,10 @@ def etl_brand_reload(
     """Load the older lines, reload some brands from the newer ones, and count what is stored."""
     lines, store, options = _setup(spark, data_dir)
     is_newer = F.col("delivered_at") >= F.lit(since)
-    etl.run_lines(lines.where(~is_newer), BRANDS, store, options)
-    # A reload that finds nothing has warned of each brand and leaves the datasets as they were.
-    with suppress(NothingLoadedError):
-        etl.run_lines(lines.where(is_newer), reloaded, store, options)
+    for delivered, brands in ((~is_newer, BRANDS), (is_newer, reloaded)):
+        # A run that finds nothing has warned of each brand and leaves the datasets as they were.
+        with suppress(NothingLoadedError):
+            etl.run_lines(lines.where(delivered), brands, store, options)
     stored = store.read_both()
     return stored.groupBy("dataset", "brand", census.province_label().alias("province")).agg(
         F.count("*").alias("row_count"),

@@ -9,9 +9,9 @@ usual AS (
     QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY city)
 ),
 damaged AS (
-    SELECT place_id, brand, address.postal, city,
+    SELECT place_id, brand, address.postal AS postal, city,
         try_cast(
-            regexp_extract(address.postal, '(?i)^ *(?:BE?[- ]?)?([0-9]+)(?:[.,]0+)? *$', 1) AS BIGINT
+            regexp_extract(postal, '(?i)^ *(?:BE?[- ]?)?([0-9]+)(?:[.,]0+)? *$', 1) AS BIGINT
         ) AS digits
     FROM in_cities
     WHERE province IS NULL

@@ -32,7 +32,8 @@ def erasure_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = PlaceStore(spark, new_folder(spark, "datasets"))
     views = store.views(etl.run_load(tables.places(), store))
-    outcomes = erasure.erase(store, tables.read("erasure_requests"), views["sensitive"].schema)
+    requests = tables.read("erasure_requests")
+    outcomes = erasure.erase(store, requests, schema=views["sensitive"].schema)
     erased = outcomes.where(F.col("outcome") == "erased").select(
         "place_id", F.col("erasure_id").alias("erased_by")
     )

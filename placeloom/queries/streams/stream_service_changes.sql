@@ -1,8 +1,7 @@
 WITH offered AS (
-    SELECT *, coalesce(
-        list_sort(list_distinct([lower(s) FOR s IN handover_services IF s <> '' AND NOT is_removed])),
-        []
-    ) AS services
+    SELECT *, coalesce(list_sort(list_distinct(
+        [lower(s) FOR s IN handover_services IF s <> '' AND NOT is_removed]
+    )), []) AS services
     FROM applicable_updates
 ),
 paired AS (

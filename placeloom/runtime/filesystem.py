@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# How Spark names the files that hold rows.
+DATA_FILE_PREFIX = "part-"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -22,12 +26,13 @@ class Location:
         return filesystem.exists(path)
 
     def names(self, prefix: str = "") -> list[str]:
-        """Sorted names of the entries directly in this folder; none if it doesn't exist."""
-        filesystem, path = self.resolve()
-        if not filesystem.exists(path):
-            return []
-        names = (status.getPath().getName() for status in filesystem.listStatus(path))
-        return sorted(name for name in names if name.startswith(prefix))
+        """Sorted names of the folder's entries that start with `prefix`; none if it is missing."""
+        return [status.getPath().getName() for status in self._entries(prefix)]
+
+    def last_name(self) -> str | None:
+        """The last of `names`, without fetching the others."""
+        entries = self._entries("")
+        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
     def write_text(self, text: str = "") -> None:
         filesystem, path = self.resolve()
@@ -49,3 +54,7 @@ class Location:
         """The Hadoop FileSystem and Path objects for this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _entries(self, prefix: str) -> Sequence:
+        filesystem, pattern = (self / f"{prefix}*").resolve()
+        return filesystem.globStatus(pattern)

@@ -8,8 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 WRITE_SETTINGS = {
-    # The JVM compiles no longer method, so wide rows would be built by its interpreter.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One generated method for a whole wide row is more than the JVM will optimise.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
     # With a file open for each brand, a task needn't sort its rows by brand first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
@@ -18,6 +18,7 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -31,8 +31,8 @@ TILE_ROWS = Size("spark.placeloom.tileRows", 100_000)
 # The number of links that one task aims to hold while finding connected components.
 LINKS_PER_TASK = Size("spark.placeloom.linksPerTask", 500_000)
 
-# The most postal ranges that are compiled into an expression; longer tables are joined.
-INLINE_RANGES = Size("spark.placeloom.inlineRanges", 100)
+# The most bands of postal codes that are put into an expression; finer ranges are joined.
+INLINE_BANDS = Size("spark.placeloom.inlineBands", 1_000)
 
 # Rows from up to this much input are regrouped by brand for writing, so that they make few files.
 SMALL_INPUT_BYTES = Size("spark.placeloom.smallInputBytes", 16 * 1024 * 1024)

@@ -3,6 +3,14 @@
 # Brand codes. A brand's input files are named <code>-*.json.
 BRANDS = ("clp", "okay", "spar", "dats", "cogo")
 
+# The keys of a delivered record that the job knows. Any others are passed through.
+ADDRESS_KEY = "address"
+COORDINATES_KEY = "geoCoordinates"
+SERVICES_KEY = "handoverServices"
+PARTNERS_KEY = "sellingPartners"
+CLOSURES_KEY = "temporaryClosures"
+OPENING_HOURS_KEY = "placeSearchOpeningHours"
+
 # A nested field plays a role if its name contains one of the role's words, ignoring case.
 ROLE_WORDS = {
     "latitude": ("lat",),

@@ -1,40 +1,55 @@
 """A Parquet table that grows by numbered batches, each of which counts whole or not at all."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placeloom.runtime.filesystem import Location
 
-BATCH_ID = "batch_id"
-_PREFIX = f"{BATCH_ID}="
+BATCH_NO = "batch_no"
 
 
 class BatchLog:
-    """One folder per batch. A batch is visible once its marker exists, and never changes after."""
+    """Batches count from 1. One is visible once its marker exists, and never changes after.
+
+    Every tenth batch is stored together with the nine before it, every hundredth with the 99 before
+    it, and so on. However long a job runs, readers so have few folders and few small files to open.
+    """
 
     def __init__(self, folder: Location, schema: str):
         self._folder = folder
         self._markers = folder / "_committed"
-        self._schema = f"{schema}, {BATCH_ID} bigint"
-
-    def batch_ids(self) -> list[int]:
-        return sorted(int(name.removeprefix(_PREFIX)) for name in self._markers.names(_PREFIX))
-
-    def has(self, batch_id: int) -> bool:
-        return (self._markers / f"{_PREFIX}{batch_id}").exists()
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, over any failed attempt at it. A stored batch is left as it is."""
-        if not self.has(batch_id):
-            rows.write.parquet(self._path(batch_id), mode="overwrite", compression="snappy")
-            (self._markers / f"{_PREFIX}{batch_id}").write_text()
+        self._schema = f"{schema}, {BATCH_NO} bigint"
+
+    def batch_count(self) -> int:
+        return int(self._markers.last_name() or 0)
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        """Store the next batch, over any failed attempt at it. A stored batch is left as it is."""
+        count = self.batch_count()
+        if batch_no > count + 1:
+            raise ValueError(f"Batch {batch_no} can't follow batch {count} of {self._folder.path}")
+        if batch_no > count:
+            before, after = _folders(count), _folders(batch_no)
+            (target,) = after - before
+            numbered = rows.withColumn(BATCH_NO, F.lit(batch_no))
+            merged = self._read(before - after).unionByName(numbered)
+            merged.write.parquet((self._folder / target).path, "overwrite", compression="snappy")
+            (self._markers / f"{batch_no:012d}").write_text()
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all stored batches, or of those `before` one, with their `batch_id`."""
-        wanted = [number for number in self.batch_ids() if before is None or number < before]
-        reader = self._folder.spark.read.schema(self._schema)
-        if wanted:
-            reader = reader.option("basePath", self._folder.path)
-        return reader.parquet(*map(self._path, wanted))
-
-    def _path(self, batch_id: int) -> str:
-        return (self._folder / f"{_PREFIX}{batch_id}").path
+        """The rows of all stored batches, or of those `before` one, with their `batch_no`."""
+        rows = self._read(_folders(self.batch_count()))
+        return rows if before is None else rows.where(F.col(BATCH_NO) < before)
+
+    def _read(self, folders: set[str]) -> DataFrame:
+        paths = ((self._folder / name).path for name in sorted(folders))
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
+
+
+def _folders(batch_count: int) -> set[str]:
+    """Where so many batches lie. For 21, that is two folders of ten batches and one of one."""
+    return {
+        f"batches_of_{10**power}_no_{number}"
+        for power, digit in enumerate(reversed(str(batch_count)))
+        for number in range(1, int(digit) + 1)
+    }

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from placeloom.errors import MixedLayoutError, UnfinishedRewriteError
 from placeloom.runtime import tuning
-from placeloom.runtime.filesystem import Location
+from placeloom.runtime.filesystem import DATA_FILE_PREFIX, Location
 from placeloom.runtime.session import writing
 from placeloom.settings import BRAND_FOLDER, RUN_FOLDER, RUN_NO
 
@@ -149,12 +149,9 @@ class BrandDataset:
     def _prepare(self, by_run: bool) -> None:
         """Refuse to mix files with run subfolders, which Spark couldn't read back as one table."""
         self.recover()
-        for brand in self.brands()[:1]:
-            entries = self._folder(brand).names()
-            has_runs = any(name.startswith(f"{RUN_FOLDER}=") for name in entries)
-            has_files = any(name.endswith(".parquet") for name in entries)
-            if has_files if by_run else has_runs:
-                raise MixedLayoutError(f"{self.path} is filled in another way; use a new folder")
+        other_kind = DATA_FILE_PREFIX if by_run else f"{RUN_FOLDER}="
+        if any(self._folder(brand).names(other_kind) for brand in self.brands()[:1]):
+            raise MixedLayoutError(f"{self.path} is filled in another way; use a new folder")
 
     def _empty(self, folder: Location, like: DataFrame) -> None:
         if folder.exists():

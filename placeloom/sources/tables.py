@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeloom.operators.provinces import Provinces
+from placeloom.operators.provinces import RANGE_SCHEMA, Provinces
 from placeloom.runtime.tuning import input_bytes
 
 _SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
@@ -35,7 +35,7 @@ SCHEMAS = {
     "brand_requests": """
         request_id bigint, requested_at timestamp, brands_text string, brands_list array<string>
     """,
-    "province_ranges": "postal_from bigint, postal_till bigint, province string",
+    "province_ranges": RANGE_SCHEMA,
 }
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.functions.dates import utc_day
-from placeloom.functions.lists import SERVICES_KEY, service_set
+from placeloom.functions.lists import service_set
 from placeloom.operators.deliveries import graded_lines
 from placeloom.operators.layout import Layout
 from placeloom.plans.etl import DEFAULT_OPTIONS, EtlOptions, prepare
+from placeloom.settings import SERVICES_KEY
 from placeloom.sinks.store import PlaceStore
 from placeloom.sources.records import RECORD, records
 from placeloom.streaming.job import StreamJob, SummaryJob

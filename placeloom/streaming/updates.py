@@ -17,13 +17,22 @@ from placeloom.operators.sequences import Sequences, in_order
 from placeloom.operators.skew import latest, lookup_join
 from placeloom.plans.register import Register
 from placeloom.runtime.workspace import cached
-from placeloom.sinks.batch_log import BATCH_ID, BatchLog
+from placeloom.sinks.batch_log import BATCH_NO, BatchLog
+from placeloom.sources.tables import SCHEMAS
 from placeloom.streaming.job import StreamJob, SummaryJob, large_state_settings
 
 _VERSION_SCHEMA = "place_id bigint, changed_at timestamp, update_id bigint"
 _CHANGE = ("place_id", "update_id", "changed_at", "is_removed")
 
 
+def _history_of(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """The logged rows of a batch's places. For a small batch, the log isn't shuffled."""
+    ids = batch.select("place_id").distinct()
+    return lookup_join(
+        log, ids, ["place_id"], spread_by="update_id", how="semi", lookup_rows=batch.count()
+    )
+
+
 class LatestPlaces(StreamJob):
     """A `Register` of every place's latest state, with masks in place of the address."""
 
@@ -42,7 +51,9 @@ class LatestPlaces(StreamJob):
         self.register.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.register.states()
+        if self.register.dataset.brands():
+            return self.register.states()
+        return self.plan(self.spark.createDataFrame([], SCHEMAS["place_updates"]))
 
 
 class ProvinceCounts(StreamJob):
@@ -54,7 +65,8 @@ class ProvinceCounts(StreamJob):
 
     columns = (*_CHANGE, "brand", "address")
 
-    _START = -1
+    # In both logs, the stream's batches follow the one that holds the register.
+    _START = 1
     _AREA = ("brand", "province")
 
     def __init__(self, spark: SparkSession, folder: str, provinces: Provinces):
@@ -67,35 +79,40 @@ class ProvinceCounts(StreamJob):
         )
 
     def start_from(self, places: DataFrame) -> None:
-        """Set the register as it was before the first update. Later calls change nothing."""
+        """Give the register as it was before the stream, before starting. Only one call counts."""
         self._moves.write(self._whereabouts(changes.as_images(places)), self._START)
-        counts = self._moves.read(before=0).select("area.*").groupBy(*self._AREA).count()
+        areas = self._moves.read(before=self._START + 1).select("area.*")
+        counts = areas.groupBy(*self._AREA).count()
         self._steps.write(counts.withColumnRenamed("count", "change"), self._START)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = changes.winners(self._whereabouts(batch.where(changes.is_applicable())))
-        known = self._moves.read(before=batch_id).join(batch, "place_id", "semi")
-        state = F.struct(*changes.VERSION, "area")
-        former = known.groupBy("place_id").agg(F.max(state).alias("former"))
-        moves = incoming.join(former, "place_id", "left").where(
-            F.isnull("former") | (state > F.col("former"))
-        )
-        steps = F.array(
-            F.struct("area", F.lit(1).alias("change")),
-            F.struct("former.area", F.lit(-1).alias("change")),
-        )
-        with cached(moves):
+        batch_no = self._START + 1 + batch_id
+        with cached(self._effective_moves(batch, batch_no)) as moves:
+            steps = F.array(
+                F.struct("area", F.lit(1).alias("change")),
+                F.struct("former.area", F.lit(-1).alias("change")),
+            )
             net_steps = (
                 moves.select(F.inline(steps))
                 .dropna(subset="area")
                 .groupBy(*(F.col("area")[name].alias(name) for name in self._AREA))
                 .agg(F.sum("change").alias("change"))
             )
-            self._moves.write(moves.drop("former"), batch_id)
-            self._steps.write(net_steps, batch_id)
+            self._moves.write(moves.drop("former"), batch_no)
+            self._steps.write(net_steps, batch_no)
+
+    def _effective_moves(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Each place's newest update in the batch, if that is newer than its `former` state."""
+        incoming = changes.winners(self._whereabouts(batch.where(changes.is_applicable())))
+        state = F.struct(*changes.VERSION, "area")
+        known = _history_of(batch, self._moves.read(before=batch_no))
+        former = known.groupBy("place_id").agg(F.max(state).alias("former"))
+        return incoming.join(former, "place_id", "left").where(
+            F.isnull("former") | (state > F.col("former"))
+        )
 
     def result(self) -> DataFrame:
-        at_start = F.sum(F.when(F.col(BATCH_ID) == self._START, F.col("change")).otherwise(0))
+        at_start = F.sum(F.when(F.col(BATCH_NO) == self._START, F.col("change")).otherwise(0))
         return (
             self._steps.read()
             .groupBy(*self._AREA)
@@ -137,18 +154,13 @@ class ServiceChanges(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        history = lookup_join(
-            self._entries.read(before=batch_id).select(*self._UPDATE),
-            batch.select("place_id").distinct(),
-            ["place_id"],
-            spread_by="update_id",
-            how="semi",
-        )
+        batch_no = batch_id + 1
+        history = _history_of(batch, self._entries.read(before=batch_no).select(*self._UPDATE))
         seen = batch.withColumn("is_new", F.lit(True)).unionByName(
             history.withColumn("is_new", F.lit(False))
         )
         entries = in_order(seen, "place_id", changes.VERSION, self._revised_entries)
-        self._entries.write(entries, batch_id)
+        self._entries.write(entries, batch_no)
 
     def _revised_entries(self, seen: DataFrame, timeline: Sequences) -> DataFrame:
         updates = seen.groupBy(*self._UPDATE).agg(F.min("is_new").alias("is_new"))
@@ -166,9 +178,9 @@ class ServiceChanges(StreamJob):
 
     def result(self) -> DataFrame:
         return (
-            latest(self._entries.read().drop("services"), ["update_id"], [BATCH_ID])
+            latest(self._entries.read().drop("services"), ["update_id"], [BATCH_NO])
             .where((F.size("started") > 0) | (F.size("stopped") > 0))
-            .drop(BATCH_ID)
+            .drop(BATCH_NO)
         )
 
 

@@ -18,20 +18,21 @@ _TINY_LIMITS = {
     tuning.BROADCAST_ROWS: 1,
     tuning.TILE_ROWS: 40,
     tuning.LINKS_PER_TASK: 40,
-    tuning.INLINE_RANGES: 1,
+    tuning.INLINE_BANDS: 1,
     tuning.SMALL_INPUT_BYTES: 1,
 }
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    """A session that tries a failed task once more, as a cluster would."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # On tables this small, the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from placeloom import PlaceStore
 from placeloom.cli import main
-from tests.builders import write_files
+from placeloom.sources.tables import SCHEMAS
+from tests.builders import at, frame, rows_of, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,6 +42,17 @@ def test_stream_picks_up_where_it_stopped(folders, tmp_path, capsys):
     assert printed(capsys, "check", *folders[2:]) == {"clp": 3, "dats": 1}
 
 
+def test_erase_finds_places_by_their_delivered_id(spark, folders, tmp_path, capsys, either_size):
+    write_files(tmp_path / "in", {"clp-2.json": [{"placeId": 7}, {"placeId": "7", "a.b": 1}] * 20})
+    requests = str(tmp_path / "requests")
+    frame(spark, SCHEMAS["erasure_requests"], [(1, 7, at(1)), (2, 8, at(1))]).write.save(requests)
+    printed(capsys, "run", *folders)
+
+    outcomes = printed(capsys, "erase", "--requests", requests, *folders[2:])
+    assert outcomes == {"erased": 1, "unknown_place": 1}
+    assert rows_of(PlaceStore(spark, folders[-1]).sensitive.read(), "placeId") == [None] * 3
+
+
 def test_a_refused_run_logs_why_and_fails(folders, caplog):
     assert main(["run", "--brands", "acme", *folders]) == 1
     assert "acme" in caplog.text

@@ -81,14 +81,23 @@ def test_a_rewrite_can_empty_a_brand(dataset):
 
 def test_a_logged_batch_counts_once_and_only_when_complete(spark, tmp_path):
     log = BatchLog(Location(spark, str(tmp_path)), "id bigint")
-    spark.range(5).write.parquet(str(tmp_path / "batch_id=1"))
+    spark.range(5).write.parquet(str(tmp_path / "batches_of_1_no_1"))
     assert log.read().count() == 0
-    for rows, batch_id in [(1, 1), (9, 1), (2, 2)]:
-        log.write(spark.range(rows), batch_id)
+    for rows, batch_no in [(1, 1), (9, 1), (2, 2)]:
+        log.write(spark.range(rows), batch_no)
     assert rows_of(log.read()) == [(0, 1), (0, 2), (1, 2)]
     assert rows_of(log.read(before=2)) == [(0, 1)]
 
 
+def test_a_long_log_keeps_all_its_batches_in_few_folders(spark, tmp_path):
+    log = BatchLog(Location(spark, str(tmp_path)), "id bigint")
+    for batch_no in range(1, 22):
+        log.write(spark.range(1, numPartitions=1), batch_no)
+    assert sorted(rows_of(log.read(), "batch_no")) == list(range(1, 22))
+    assert len({Path(name).parent for name in log.read().inputFiles()}) == 3
+    pytest.raises(ValueError, log.write, spark.range(1), 23)
+
+
 class TestErasure:
     @pytest.fixture
     def requests(self, spark, store):
@@ -100,7 +109,8 @@ class TestErasure:
 
     @staticmethod
     def stored_text(store):
-        return str([pq.ParquetFile(path).read().to_pylist() for path in data_files(store.root.path)])
+        files = map(pq.ParquetFile, data_files(store.root.path))
+        return str([file.read().to_pylist() for file in files])
 
     def test_no_copy_is_left_and_nothing_else_is_touched(self, store, requests, either_size):
         untouched = [store.public.path, f"{store.sensitive.path}/brand_data=dats"]

@@ -4,7 +4,7 @@ import random
 import string
 
 from placeloom.operators.entities import resolve
-from tests.builders import groups_in, place, places
+from tests.builders import groups_in, place, places, rows_of
 
 SHOP = {
     "place_name": "Café Aton",
@@ -38,6 +38,12 @@ def test_relisted_shops_are_found_among_lookalikes(spark, either_size):
     assert groups_in(resolve(places(spark, rows)), "place_id", "entity_id") == shops
 
 
+def test_a_towns_centre_does_not_make_lookalikes_one_shop(spark):
+    streets = ["Mill Lane", "High Street", "Long Road", "HIGH STREET"]
+    rows = [place(n, **{**SHOP, "street_name": street}) for n, street in enumerate(streets)]
+    assert rows_of(resolve(places(spark, rows)), "entity_id") == [0, 1, 1, 2]
+
+
 def test_a_shop_takes_the_oldest_usable_values_and_all_services(spark):
     rows = [
         place(1, **{**SHOP, "lat": 0.0, "floor_m2": None}, handover_services=["Pickup", None]),

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from placeloom import BrandSelectionError, EtlOptions, NothingLoadedError, resume, run_etl, run_lines
-from placeloom.errors import DatasetsOutOfStepError
+from placeloom import EtlOptions, resume, run_etl, run_lines
+from placeloom.errors import BrandSelectionError, DatasetsOutOfStepError, NothingLoadedError
 from placeloom.operators.layout import flagged_services
 from placeloom.plans.etl import RunReport
 from tests.builders import lines, rows_of, write_files

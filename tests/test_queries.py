@@ -3,6 +3,7 @@
 import pytest
 
 from placeloom.queries import all_queries, duckdb_sql
+from placeloom.runtime.session import session_conf
 from tests.comparing import assert_matches_sql, plan_of
 
 WITH_SQL = [
@@ -20,4 +21,5 @@ def test_on_the_sample_tables(spark, sample_dir, query):
 
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_on_odd_tables_by_the_routes_for_large_ones(spark, odd_dir, as_if_large, query):
-    assert_matches_sql(query(spark, odd_dir), duckdb_sql(query), odd_dir)
+    with session_conf(spark, {"spark.sql.session.timeZone": "Pacific/Honolulu"}):
+        assert_matches_sql(query(spark, odd_dir), duckdb_sql(query), odd_dir)

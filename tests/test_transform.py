@@ -36,6 +36,14 @@ def test_province_at_the_ends_of_every_range_and_for_odd_codes(spark, either_siz
         assert dict(found.collect()) == expected
 
 
+@pytest.mark.parametrize("end", [29, 10**9])
+def test_own_ranges_may_have_gaps_and_any_width(spark, end):
+    expected = {"9": None, "10": "A", "14": "A", "15": None, f"{end}": "B", f"{end + 1}": None}
+    provinces = Provinces([(20, end, "B"), (10, 14, "A")])
+    found = provinces.attach(frame(spark, "postal string", zip(expected)), "postal")
+    assert dict(found.collect()) == expected
+
+
 def test_the_first_postal_key_counts_even_if_it_is_null(spark):
     addresses = [{"zip": "2", "ZIP": "1"}, {"postal": None, "zip": "1"}, {"cp": "1"}, "1000 Town"]
     table = transformed(spark, *({"address": address} for address in addresses))
