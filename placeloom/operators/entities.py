@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.geo import is_located
 from placeloom.functions.lists import service_set
-from placeloom.functions.text import trimmed
+from placeloom.functions.text import tidy, trimmed
 from placeloom.operators import proximity
 from placeloom.operators.components import connected_components
 from placeloom.operators.duplicates import street_variants, with_street
@@ -71,6 +71,9 @@ def _evidence(places: DataFrame) -> DataFrame:
     def spelling(street: str) -> Column:
         return F.when(F.isnotnull(street), F.to_json(F.array("postal", street)))
 
+    # Spellings are compared within a postal code or, failing that, within the city.
+    locality = F.coalesce(trimmed(F.col("address.postal")), tidy(F.col("address.city")))
+    places = places.withColumn("address", F.col("address").withField("postal", locality))
     variants = street_variants(places).select(
         spelling("street").alias("a"), spelling("suggested_street").alias("b")
     )

@@ -42,11 +42,7 @@ def repair_coordinates(places: DataFrame, provinces: Provinces) -> DataFrame:
     coded = provinces.with_code(with_position(places)).select("place_id", lat, lon, "code")
     centres = (
         exact_medians(
-            coded.where(is_located(lat, lon)),
-            "code",
-            ["lat", "lon"],
-            spread_by="place_id",
-            key_count=provinces.code_count,
+            coded.where(is_located(lat, lon)), "code", ["lat", "lon"], spread_by="place_id"
         )
         .where(F.col("row_count") >= _MIN_PLACES_FOR_CENTRE)
         .select("code", lat.alias("centre_lat"), lon.alias("centre_lon"))

@@ -1,66 +1,67 @@
-"""Exact medians of groups that are too large for one task."""
+"""Exact medians of groups that are too large for one task.
+
+Spark's `median` gathers a group's values in one task. Here every task only counts its values into
+bins. The counts tell which bin holds the middle, and the next pass divides that bin alone, until it
+holds a single value. For coordinates with six decimals, that takes two passes.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.operators.skew import lookup_join
+from placeloom.runtime.workspace import checkpoint
 
-_ACCURACY = 10_000
+# Per unit in the first pass, and per bin of the pass before in the others.
+_BINS = 2_048
 
 
 def exact_medians(
-    rows: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    *,
-    spread_by: str,
-    key_count: int | None = None,
+    rows: DataFrame, key: str, columns: Sequence[str], *, spread_by: str
 ) -> DataFrame:
-    """Per key, `row_count` and the median of each of `columns`, which hold no nulls.
+    """Per key, `row_count` and the median of each of `columns`.
 
-    Spark's `median` gathers a group's values in one task. Here a quantile sketch first brackets
-    the middle of each group. Values below and above the bracket are then only counted, noting
-    their extremes, which leaves about one value in two thousand to be sorted.
-    `key_count` is a bound on the number of keys, if one is known.
+    Those hold no nulls, and their values lie within a few units of each other.
     """
-    brackets = rows.groupBy(key).agg(*(_bracket(name).alias(f"_{name}") for name in columns))
-    axes = [
-        F.struct(F.lit(name).alias("axis"), F.col(name).alias("value"), _band(name).alias("band"))
-        for name in columns
-    ]
-    bands = (
-        lookup_join(rows, brackets, [key], spread_by=spread_by, lookup_rows=key_count)
-        .select(key, F.inline(F.array(*axes)))
-        .groupBy(key, "axis", "band")
-        .agg(F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("most"))
+    group = [key, "axis"]
+    values = rows.dropna(subset=key).unpivot(
+        [key, F.col(spread_by).alias("ticket")], list(columns), "axis", "value"
     )
-    group = Window.partitionBy(key, "axis")
-    total, through = F.col("total"), F.col("through")
-    ranked = bands.withColumns(
-        {"total": F.sum("n").over(group), "through": F.sum("n").over(group.orderBy("band"))}
+    row_count = F.col("row_count")
+    middle_ranks = F.array(F.ceil(row_count / 2), F.floor(row_count / 2) + 1)
+    searches = checkpoint(
+        _bins(values.withColumns({"low": F.lit(0.0), "high": F.lit(1.0)}), group)
+        .withColumn("row_count", F.sum("n").over(Window.partitionBy(*group)))
+        .select("*", F.posexplode(middle_ranks).alias("side", "rank"))
+        .transform(_narrowed)
     )
-
-    def median(name: str) -> Column:
-        on_axis = F.col("axis") == name
-        lower = F.min(F.when(on_axis & (through * 2 >= total), F.col("most")))
-        upper = F.min(F.when(on_axis & (through * 2 > total), F.col("least")))
-        return ((lower + upper) / 2).alias(name)
-
-    return ranked.groupBy(key).agg(F.max(total).alias("row_count"), *map(median, columns))
+    is_open = F.col("low") < F.col("high")
+    while open_count := searches.where(is_open).count():
+        candidates = lookup_join(
+            values, searches.where(is_open), group, spread_by="ticket", lookup_rows=open_count
+        ).where(F.col("value").between(F.col("low"), F.col("high")))
+        closer = _narrowed(_bins(candidates, [*group, "row_count", "side", "rank"]))
+        searches = checkpoint(closer.unionByName(searches.where(~is_open)))
+    medians = [F.avg(F.when(F.col("axis") == name, F.col("low"))).alias(name) for name in columns]
+    return searches.groupBy(key, row_count).agg(*medians)
 
 
-def _bracket(name: str) -> Column:
-    margin = 2 / _ACCURACY
-    return F.percentile_approx(name, [0.5 - margin, 0.5 + margin], _ACCURACY)
+def _bins(values: DataFrame, search: Sequence[str]) -> DataFrame:
+    """Each search's occupied bins: `n` values from `low` to `high`, and how many come `before`."""
+    share = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
+    upwards = Window.partitionBy(*search).orderBy("low")
+    return (
+        values.groupBy(*search, F.floor(share * _BINS).alias("bin"))
+        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("before", F.sum("n").over(upwards) - F.col("n"))
+    )
 
 
-def _band(name: str) -> Column:
-    """The value itself inside its bracket; one band for all below it and one for all above."""
-    value, bracket = F.col(name), F.col(f"_{name}")
+def _narrowed(bins: DataFrame) -> DataFrame:
+    """The bin that holds each search's `rank`, which from now on counts within that bin."""
     return (
-        F.when(value < bracket[0], float("-inf"))
-        .when(value > bracket[1], float("inf"))
-        .otherwise(value)
+        bins.withColumn("rank", F.col("rank") - F.col("before"))
+        .where(F.col("rank").between(1, F.col("n")))
+        .drop("bin", "n", "before")
     )

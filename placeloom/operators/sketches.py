@@ -20,6 +20,9 @@ _DELAY_QUANTILES = {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99}
 # Counters per partner that can be reported. This keeps errors under a tenth of the threshold.
 _COUNTERS_PER_PARTNER = 40
 
+# Such large sketches are merged in two steps, so that no task gets those of all the others.
+_MERGE_TASKS = 512
+
 
 def distinct_reach(places: DataFrame, provinces: Provinces) -> DataFrame:
     """Distinct partners and streets per brand and province, and per brand by merging sketches."""
@@ -74,12 +77,17 @@ def frequent_partners(places: DataFrame, min_share: float) -> DataFrame:
     """
     cutoff = 0.9 * min_share
     most = math.ceil(1 / (0.8 * min_share))
-    leaders = F.call_function(
-        "approx_top_k", F.col("partner"), F.lit(most), F.lit(most * _COUNTERS_PER_PARTNER)
-    )
+    counters = F.lit(most * _COUNTERS_PER_PARTNER)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("partner"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(most))
     return (
         places.select(F.explode(partner_set(F.col("selling_partners"))).alias("partner"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("pair_total"))
+        .groupBy(F.spark_partition_id() % _MERGE_TASKS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("pairs"))
+        # Unlike an aggregate without groups, this one never has to merge no sketch at all.
+        .groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("pairs").alias("pair_total"))
         .select(F.inline("leaders").alias("partner", "place_estimate"), "pair_total")
         .where(F.col("place_estimate") >= cutoff * F.col("pair_total"))
     )

@@ -68,8 +68,9 @@ def load_new_from_folder(
 
 
 def _lines_of(lines: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
+    whole_row = F.struct(*lines.columns)
     return lookup_join(
-        lines, files, ["file_name"], spread_by="line_text", how="semi", lookup_rows=file_count
+        lines, files, ["file_name"], spread_by=whole_row, how="semi", lookup_rows=file_count
     )
 
 

@@ -58,7 +58,7 @@ def extract_strictly(lines: DataFrame, folder: str, brands: Sequence[str] = BRAN
         lines,
         verdicts.where(F.col("verdict") == deliveries.LOADED).select("file_name"),
         ["file_name"],
-        spread_by="line_text",
+        spread_by=F.struct(*lines.columns),
         how="semi",
         lookup_rows=sum(files_loaded.values()),
     )

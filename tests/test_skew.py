@@ -70,11 +70,12 @@ def test_no_links_make_no_components(spark):
     assert connected_components(frame(spark, "a string, b string", [])).count() == 0
 
 
-def test_medians_are_exact_for_large_tied_and_tiny_groups(spark):
+def test_medians_are_exact_for_large_tied_and_tiny_groups(spark, either_size):
     draw = random.Random(1)
     groups = {
         "large": [draw.gauss(0, 1) for _ in range(60_000)],
         "tied": [1.0] * 20_000 + [2.0] * 20_000,
+        "dense": [51 + draw.random() * 1e-9 for _ in range(5_000)] + [51.0004],
         "odd": [3.0, -1.0, 2.0],
         "single": [5.0],
     }
