@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.brands import file_brand, selection_items
 from placeloom.functions.lists import list_shape
-from placeloom.operators.extract import with_object
+from placeloom.operators.extract import extract
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.skew import lookup_join
 from placeloom.operators.transform import with_postal_code
 from placeloom.runtime.workspace import checkpoint
-from placeloom.settings import ADDRESS_KEY, BRANDS, PARTNERS_KEY
+from placeloom.settings import BRANDS, PARTNERS_KEY
 from placeloom.sources import records
 
 LOADED = "loaded"
@@ -75,7 +75,7 @@ def graded_lines(lines: DataFrame) -> DataFrame:
     return (
         records.parse_lines(lines)
         .withColumns({"is_record": records.is_record(), "is_bad": records.is_bad_line()})
-        .transform(with_object, ADDRESS_KEY)
+        .transform(extract)
         .transform(with_postal_code)
     )
 

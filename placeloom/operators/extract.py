@@ -1,7 +1,7 @@
 """Extract: give records of any shape one set of typed columns."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +34,6 @@ def field_texts(without: Iterable[str] = ()) -> Column:
     return F.transform_values(wanted, lambda _, value: JsonValue(value).text())
 
 
-def with_object(records: DataFrame, key: str) -> DataFrame:
-    """Add the address or the coordinates as a map of texts, and as text where it is no object."""
-    value = RECORD[key]
-    stray_text = F.when(~value.is_object(), value.text())
-    return records.withColumns({key: value.member_texts(), _STRAY_TEXTS[key]: stray_text})
-
-
 def extract(records: DataFrame, unwanted: Iterable[str] = ()) -> DataFrame:
     """Replace `record` by typed columns for the known keys and a map of all others.
 
@@ -48,18 +41,22 @@ def extract(records: DataFrame, unwanted: Iterable[str] = ()) -> DataFrame:
     everything as text and casting late means that a field which is a number in one file and a
     word in the next loses no value. Only `unwanted` keys are left out.
     """
-    columns = {
+    return records.withColumns(_extracted_columns(tuple(unwanted))).drop("record")
+
+
+@cache
+def _extracted_columns(unwanted: tuple[str, ...]) -> dict[str, Column]:
+    """Building these takes about a thousand calls into the JVM, which a stream needn't repeat."""
+    columns = {}
+    for key, stray_text in _STRAY_TEXTS.items():
+        value = RECORD[key]
+        columns |= {key: value.member_texts(), stray_text: F.when(~value.is_object(), value.text())}
+    return columns | {
         SERVICES_KEY: RECORD[SERVICES_KEY].strings(),
         PARTNERS_KEY: lists.partner_list(RECORD[PARTNERS_KEY]),
         CLOSURES_KEY: lists.closure_list(RECORD[CLOSURES_KEY]),
         OTHER_FIELDS: field_texts(without=[*_TYPED_KEYS, *unwanted]),
     }
-    return (
-        records.transform(with_object, ADDRESS_KEY)
-        .transform(with_object, COORDINATES_KEY)
-        .withColumns(columns)
-        .drop("record")
-    )
 
 
 def combine(tables: Iterable[DataFrame]) -> DataFrame:

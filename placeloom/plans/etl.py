@@ -19,6 +19,7 @@ from placeloom.errors import NothingLoadedError
 from placeloom.functions.brands import select_brands
 from placeloom.functions.fields import RoleWords
 from placeloom.operators.census import WHOLE_RUN, Counts, report_metrics, top_counts
+from placeloom.operators.declared_types import with_declared_types
 from placeloom.operators.extract import extract
 from placeloom.operators.layout import MAX_COLUMNS, Layout, layout_metrics
 from placeloom.operators.provinces import Provinces
@@ -39,6 +40,8 @@ class EtlOptions:
 
     Without a `layout`, each run finds its columns in its data, `max_columns` of each kind at most.
     With `flag_per_place`, `has_handoverServices` describes the place instead of the whole run.
+    Unknown fields are stored as text and the address as a map, which loses no value when types
+    drift. `column_types` gives such columns an SQL type instead, as in `{"placeId": "bigint"}`.
     """
 
     known_brands: Sequence[str] = BRANDS
@@ -47,6 +50,7 @@ class EtlOptions:
     layout: Layout | None = None
     max_columns: int = MAX_COLUMNS
     flag_per_place: bool = False
+    column_types: Mapping[str, str] = field(default_factory=dict)
 
 
 DEFAULT_OPTIONS = EtlOptions()
@@ -120,11 +124,9 @@ def prepare(lines: DataFrame, brands: Sequence[str], options: EtlOptions) -> Ite
         report = RunReport.from_counts(counts)
         report.log()
         reason = records.rejection_reason(F.col("line_text")).alias("reason")
-        yield Batch(
-            layout.apply(parsed.where(~is_bad).drop("line_text"), options.flag_per_place),
-            parsed.where(is_bad).select(*lines.columns, "brand", reason),
-            report,
-        )
+        places = layout.apply(parsed.where(~is_bad).drop("line_text"), options.flag_per_place)
+        rejected = parsed.where(is_bad).select(*lines.columns, "brand", reason)
+        yield Batch(with_declared_types(places, options.column_types), rejected, report)
 
 
 def check_loaded(selected: Sequence[str], records_by_brand: Mapping[str, int]) -> None:

@@ -28,6 +28,7 @@ def spark() -> SparkSession:
     """A session that tries a failed task once more, as a cluster would."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         # On tables this small, the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -150,6 +150,19 @@ def test_options_change_brands_words_and_the_service_flag(spark, store):
     assert found == [("Namen", "***", 1), (None, None, 0)]
 
 
+def test_declared_types_turn_texts_into_numbers_and_structs(spark, store):
+    types = {
+        "placeId": "bigint",
+        "address": "struct<streetName: string, zipCode: int>",
+        "operator": "struct<code: int>",
+        "neverDelivered": "int",
+    }
+    records = [{**SHOP, "operator": {"code": 4}}, {**STATION, "operator": "nobody"}]
+    run_lines(lines(spark, {"clp-1.json": records}), "clp", store, EtlOptions(column_types=types))
+    found = rows_of(store.sensitive.read(), "placeId", "address.*", "operator.code")
+    assert found == [(1, "Mill Lane", 9000, 4), (None, None, None, None)]
+
+
 def test_beyond_the_column_limit_rare_items_are_kept_in_one_column(spark, store):
     records = [{"handoverServices": ["usual", f"rare{n}"], "name": "A", f"k{n}": n} for n in (1, 2)]
     run_lines(lines(spark, {"clp-1.json": records}), "clp", store, EtlOptions(max_columns=1))
