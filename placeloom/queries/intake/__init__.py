@@ -43,4 +43,4 @@ def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files delivered again under a new name, which a run would count twice."""
-    return deliveries.resent_files(Tables(spark, data_dir).read("place_lines"))
+    return deliveries.resent_files(Tables(spark, data_dir).lines())

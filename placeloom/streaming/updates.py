@@ -26,11 +26,12 @@ _CHANGE = ("place_id", "update_id", "changed_at", "is_removed")
 
 
 def _history_of(batch: DataFrame, log: DataFrame) -> DataFrame:
-    """The logged rows of a batch's places. For a small batch, the log isn't shuffled."""
-    ids = batch.select("place_id").distinct()
-    return lookup_join(
-        log, ids, ["place_id"], spread_by="update_id", how="semi", lookup_rows=batch.count()
-    )
+    """The logged rows of a batch's places, with the time `since` which the batch changes each.
+
+    For a small batch, the log is scanned but not shuffled.
+    """
+    places = batch.groupBy("place_id").agg(F.min("changed_at").alias("since"))
+    return lookup_join(log, places, ["place_id"], spread_by="update_id", lookup_rows=batch.count())
 
 
 class LatestPlaces(StreamJob):
@@ -73,43 +74,29 @@ class ProvinceCounts(StreamJob):
         super().__init__(spark, folder)
         self._provinces = provinces
         area = "struct<brand: string, province: string>"
-        self._moves = BatchLog(self.folder / "moves.parquet", f"{_VERSION_SCHEMA}, area {area}")
+        self._moves = BatchLog(
+            self.folder / "moves.parquet", f"{_VERSION_SCHEMA}, area {area}, former_area {area}"
+        )
         self._steps = BatchLog(
             self.folder / "count_changes.parquet", "brand string, province string, change bigint"
         )
 
     def start_from(self, places: DataFrame) -> None:
-        """Give the register as it was before the stream, before starting. Only one call counts."""
-        self._moves.write(self._whereabouts(changes.as_images(places)), self._START)
-        areas = self._moves.read(before=self._START + 1).select("area.*")
-        counts = areas.groupBy(*self._AREA).count()
-        self._steps.write(counts.withColumnRenamed("count", "change"), self._START)
+        """Give the register as it was before the first update. Only the first call counts."""
+        arrivals = self._whereabouts(changes.as_images(places))
+        self._note(arrivals.withColumn("former_area", F.lit(None)), self._START)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch_no = self._START + 1 + batch_id
-        with cached(self._effective_moves(batch, batch_no)) as moves:
-            steps = F.array(
-                F.struct("area", F.lit(1).alias("change")),
-                F.struct("former.area", F.lit(-1).alias("change")),
-            )
-            net_steps = (
-                moves.select(F.inline(steps))
-                .dropna(subset="area")
-                .groupBy(*(F.col("area")[name].alias(name) for name in self._AREA))
-                .agg(F.sum("change").alias("change"))
-            )
-            self._moves.write(moves.drop("former"), batch_no)
-            self._steps.write(net_steps, batch_no)
-
-    def _effective_moves(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Each place's newest update in the batch, if that is newer than its `former` state."""
-        incoming = changes.winners(self._whereabouts(batch.where(changes.is_applicable())))
         state = F.struct(*changes.VERSION, "area")
         known = _history_of(batch, self._moves.read(before=batch_no))
-        former = known.groupBy("place_id").agg(F.max(state).alias("former"))
-        return incoming.join(former, "place_id", "left").where(
-            F.isnull("former") | (state > F.col("former"))
+        moves = (
+            changes.winners(self._whereabouts(batch.where(changes.is_applicable())))
+            .join(known.groupBy("place_id").agg(F.max(state).alias("former")), "place_id", "left")
+            .where(F.isnull("former") | (state > F.col("former")))
+            .withColumn("former_area", F.col("former.area"))
         )
+        self._note(moves.drop("former"), batch_no)
 
     def result(self) -> DataFrame:
         at_start = F.sum(F.when(F.col(BATCH_NO) == self._START, F.col("change")).otherwise(0))
@@ -121,6 +108,22 @@ class ProvinceCounts(StreamJob):
             .withColumn("net_change", F.col("end_count") - F.col("start_count"))
         )
 
+    def _note(self, moves: DataFrame, batch_no: int) -> None:
+        self._moves.write(moves, batch_no)
+        steps = F.array(
+            F.struct("area.*", F.lit(1).alias("change")),
+            F.struct("former_area.*", F.lit(-1).alias("change")),
+        )
+        net_steps = (
+            self._moves.read()
+            .where(F.col(BATCH_NO) == batch_no)
+            .select(F.inline(steps))
+            .dropna()
+            .groupBy(*self._AREA)
+            .agg(F.sum("change").alias("change"))
+        )
+        self._steps.write(net_steps, batch_no)
+
     def _whereabouts(self, images: DataFrame) -> DataFrame:
         area = F.when(~F.col("is_removed"), F.struct(*self._AREA)).alias("area")
         return self._provinces.label(images).select("place_id", *changes.VERSION, area)
@@ -156,11 +159,15 @@ class ServiceChanges(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch_no = batch_id + 1
         history = _history_of(batch, self._entries.read(before=batch_no).select(*self._UPDATE))
+        # Of a place's updates before all its new ones, only the last has a bearing on those.
+        slot = F.when(F.col("changed_at") >= F.col("since"), F.col("update_id"))
+        bearing = latest(history.withColumn("slot", slot), ["place_id", "slot"], changes.VERSION)
         seen = batch.withColumn("is_new", F.lit(True)).unionByName(
-            history.withColumn("is_new", F.lit(False))
+            bearing.select(*self._UPDATE, F.lit(False).alias("is_new"))
         )
-        entries = in_order(seen, "place_id", changes.VERSION, self._revised_entries)
-        self._entries.write(entries, batch_no)
+        with cached(seen):
+            entries = in_order(seen, "place_id", changes.VERSION, self._revised_entries)
+            self._entries.write(entries, batch_no)
 
     def _revised_entries(self, seen: DataFrame, timeline: Sequences) -> DataFrame:
         updates = seen.groupBy(*self._UPDATE).agg(F.min("is_new").alias("is_new"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from placeloom import run_load
 from placeloom.errors import UnfinishedRewriteError
 from placeloom.plans import compaction, erasure
+from placeloom.queries.etl import dataset_compaction
 from placeloom.runtime.filesystem import Location
 from placeloom.sinks.batch_log import BatchLog
 from placeloom.sinks.brand_dataset import BrandDataset
 from placeloom.sources.tables import SCHEMAS
-from tests.builders import at, frame, place, places, rows_of
+from tests.builders import at, frame, lines, place, places, rows_of
 
 
 @pytest.fixture
@@ -45,6 +46,16 @@ def test_compaction_leaves_one_file_per_small_brand_and_the_same_rows(dataset):
     assert data_files(dataset.path) == compacted
 
 
+def test_quarterly_appends_are_compacted_and_counted(spark, tmp_path):
+    files = {"clp-1.json": [{"placeId": 1}, {"placeId": "1"}, {}, "[]"], "CLP-1.json": [{}]}
+    delivered = lines(spark, files, delivered_at=at(3, 31, 23)).union(
+        lines(spark, {"clp-2.json": [{"placeId": 2}], "dats-1.json": [{}]}, delivered_at=at(4))
+    )
+    delivered.write.parquet(str(tmp_path / "place_lines.parquet"))
+    found = rows_of(dataset_compaction(spark, str(tmp_path)))
+    assert found == [("clp", 4, 2, 2, 2, 1), ("dats", 1, 1, 0, 1, 1)]
+
+
 def test_a_large_brand_of_equal_rows_is_compacted_into_even_files(spark, tmp_path, as_if_large):
     dataset = BrandDataset(spark, str(tmp_path))
     dataset.append(spark.range(3_000, numPartitions=12).select(F.lit("clp").alias("brand")))

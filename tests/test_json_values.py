@@ -65,6 +65,12 @@ def test_numbers_keep_their_spelling(spark, template):
     assert evaluate(spark, [template % n for n in numbers], VALUE["a"].text()) == numbers
 
 
+def test_a_very_long_text_is_read_whole(spark):
+    remarks = 'a "quote", 1.0,\n' * 100_000
+    text = json.dumps({"remarks": remarks, "a": 1000.0})
+    assert evaluate(spark, [text], VALUE.member_texts()) == [{"a": "1000.0", "remarks": remarks}]
+
+
 def test_kinds_survive_beside_a_number_with_an_unusual_spelling(spark):
     kinds = {
         **{"1.0": "number", "7": "number", '"1.0"': "string", '"{}"': "string", '""': "string"},
