@@ -27,18 +27,20 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
+        """The keys with more rows than both `HOT_KEY_ROWS` and an average shuffle task."""
         threshold = tuning.HOT_KEY_ROWS.of(rows.sparkSession)
         fraction = min(1.0, _SIGHTINGS / threshold)
-        hottest = (
+        largest = dict(
             rows.select(F.xxhash64(*columns).alias("key_hash"))
             .sample(fraction, seed=_SEED)
-            .groupBy("key_hash")
+            .rollup("key_hash")
             .agg((F.count("*") / fraction).alias("row_estimate"))
             .where(F.col("row_estimate") > threshold)
             .orderBy(F.desc("row_estimate"))
-            .limit(_MAX_HOT_KEYS)
+            .take(_MAX_HOT_KEYS + 1)
         )
-        return cls(columns, dict(hottest.collect()))
+        per_task = largest.pop(None, 0) / tuning.shuffle_partitions(rows.sparkSession)
+        return cls(columns, {key: count for key, count in largest.items() if count > per_task})
 
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)

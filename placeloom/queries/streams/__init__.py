@@ -1,7 +1,7 @@
 """The streaming jobs, fed from the stored tables.
 
-Each table is replayed in order of arrival as two deliveries. The job stops after the first and
-resumes from its checkpoint for the second.
+Each job reads its table in place. It stops once it has the rows that arrived before midyear, and
+resumes from its checkpoint for the rest.
 """
 
 from datetime import UTC, datetime
@@ -19,17 +19,12 @@ from placeloom.streaming.job import StreamJob
 _PAUSE = datetime(2024, 7, 1, tzinfo=UTC)
 
 
-def _replay(job: StreamJob, table: DataFrame, arrival: str) -> DataFrame:
-    is_early = F.col(arrival) < F.lit(_PAUSE)
-    return job.replay([table.where(is_early), table.where(~is_early)])
-
-
 def _replay_lines(job: StreamJob, data_dir: str) -> DataFrame:
-    return _replay(job, Tables(job.spark, data_dir).lines(), "delivered_at")
+    return job.catch_up(Tables(job.spark, data_dir).replay("place_lines", _PAUSE))
 
 
 def _replay_updates(job: StreamJob, data_dir: str) -> DataFrame:
-    return _replay(job, Tables(job.spark, data_dir).updates(), "received_at")
+    return job.catch_up(Tables(job.spark, data_dir).replay("place_updates", _PAUSE))
 
 
 def stream_etl_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ class Size:
         return value
 
 
-# A key with more rows than this is spread over several tasks in joins and ordered scans.
+# Only a key with more rows than this is spread over several tasks in joins and ordered scans.
 HOT_KEY_ROWS = Size("spark.placeloom.hotKeyRows", 25_000)
 
 # The most rows that a lookup table may have to be broadcast.

@@ -1,8 +1,11 @@
 """The landed Parquet tables, read with declared schemas."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placeloom.operators.provinces import RANGE_SCHEMA, Provinces
 from placeloom.runtime.tuning import input_bytes
@@ -38,6 +41,14 @@ SCHEMAS = {
     "province_ranges": RANGE_SCHEMA,
 }
 
+# The tables that can be streamed, each with the column that tells when a row arrived.
+_ARRIVALS = {"place_lines": "delivered_at", "place_updates": "received_at"}
+
+# The tables whose rows have to be parsed, each with its unique column.
+_RAW_TEXT_IDS = {"place_lines": "line_id", "place_files": "file_name"}
+
+_ANY_FILE, _NO_FILE = "*", "/"
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -49,13 +60,30 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def stream(self, name: str, files: str = _ANY_FILE) -> DataFrame:
+        """A table as a stream of its files, those already there and those yet to land."""
+        # Spark streams a lone file only if its path is written as a pattern.
+        pattern = f"{self.folder}/{{{name}}}.parquet"
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern, pathGlobFilter=files)
+
+    def replay(self, name: str, pause_at: datetime) -> Iterator[DataFrame]:
+        """The streams for two runs of one job: until `pause_at`, and on from there.
+
+        The table isn't copied. Both streams have the same two sources, one for the rows that
+        arrived before the pause and one for the rest, but in the first the latter sees no file.
+        """
+        is_early = F.col(_ARRIVALS[name]) < F.lit(pause_at)
+        for later_files in (_NO_FILE, _ANY_FILE):
+            early, later = self.stream(name), self.stream(name, later_files)
+            yield self._spread(name, early.where(is_early).union(later.where(~is_early)))
+
     def lines(self) -> DataFrame:
         """The delivered JSON Lines files, one row per line."""
-        return spread(self.read("place_lines"), "line_id")
+        return self._spread("place_lines", self.read("place_lines"))
 
     def documents(self) -> DataFrame:
         """The delivered pretty-printed files, one row per file."""
-        return spread(self.read("place_files"), "file_name")
+        return self._spread("place_files", self.read("place_files"))
 
     def places(self) -> DataFrame:
         """The register of listings."""
@@ -68,9 +96,9 @@ class Tables:
     def provinces(self) -> Provinces:
         return Provinces.from_table(self.read("province_ranges"))
 
-
-def spread(scan: DataFrame, row_id: str) -> DataFrame:
-    """Let every core share in parsing a table too small to be split. Others aren't shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = input_bytes(scan) < cores * _SMALL_BYTES_PER_CORE
-    return scan.repartition(cores, row_id) if is_small else scan
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Let every core share in parsing a table too small to be split. Others aren't shuffled."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _RAW_TEXT_IDS and input_bytes(self.read(name)) < cores * _SMALL_BYTES_PER_CORE:
+            return rows.repartition(cores, _RAW_TEXT_IDS[name])
+        return rows

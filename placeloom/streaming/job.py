@@ -1,8 +1,8 @@
-"""What all streaming jobs share: how they start, resume and are fed from a table."""
+"""What all streaming jobs share: how they start, store their result and resume."""
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -36,9 +36,6 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # The columns of the stream that the job uses.
-    columns: Sequence[str] = ("*",)
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
@@ -72,16 +69,9 @@ class StreamJob(ABC):
         with session_conf(self.spark, self.settings()):
             return writer.start()
 
-    def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """Feed stored history to the job, stopping after each delivery; return the result.
-
-        This is how a new job is backfilled: the same code sees the history as saw the live rows.
-        """
-        inbox = (self.folder / "inbox").path
-        for delivery in deliveries:
-            used = delivery.select(*self.columns)
-            used.write.parquet(inbox, mode="append")
-            stream = self.spark.readStream.schema(used.schema).parquet(inbox)
+    def catch_up(self, streams: Iterable[DataFrame]) -> DataFrame:
+        """Run on each stream until it is used up, resuming where the last run stopped."""
+        for stream in streams:
             self.start(stream).awaitTermination()
         return self.result()
 

@@ -22,7 +22,7 @@ from placeloom.sources.tables import SCHEMAS
 from placeloom.streaming.job import StreamJob, SummaryJob, large_state_settings
 
 _VERSION_SCHEMA = "place_id bigint, changed_at timestamp, update_id bigint"
-_CHANGE = ("place_id", "update_id", "changed_at", "is_removed")
+_CHANGE = ("place_id", "update_id", "changed_at", "is_removed", "brand")
 
 
 def _history_of(batch: DataFrame, log: DataFrame) -> DataFrame:
@@ -37,8 +37,7 @@ def _history_of(batch: DataFrame, log: DataFrame) -> DataFrame:
 class LatestPlaces(StreamJob):
     """A `Register` of every place's latest state, with masks in place of the address."""
 
-    columns = (*_CHANGE, "brand", "place_name", "handover_services", "address")
-
+    _COLUMNS = (*_CHANGE, "place_name", "handover_services", "address.postal", "address")
     _MASKS = Layout(masked_keys=("street_name", "house_number"))
 
     def __init__(self, spark: SparkSession, folder: str, rewrite_every: int = 1):
@@ -46,7 +45,7 @@ class LatestPlaces(StreamJob):
         self.register = Register(spark, folder, rewrite_every)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return public_view(self._MASKS.apply(stream.select(*self.columns, "address.postal")))
+        return public_view(self._MASKS.apply(stream.select(*self._COLUMNS)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.register.merge(batch, batch_id)
@@ -64,8 +63,6 @@ class ProvinceCounts(StreamJob):
     step down there and one step up where they are now. It never recounts or rewrites the register.
     """
 
-    columns = (*_CHANGE, "brand", "address")
-
     # In both logs, the stream's batches follow the one that holds the register.
     _START = 1
     _AREA = ("brand", "province")
@@ -86,17 +83,22 @@ class ProvinceCounts(StreamJob):
         arrivals = self._whereabouts(changes.as_images(places))
         self._note(arrivals.withColumn("former_area", F.lit(None)), self._START)
 
+    def plan(self, stream: DataFrame) -> DataFrame:
+        address = F.struct("address.postal").alias("address")
+        return stream.where(changes.is_applicable()).select(*_CHANGE, address)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch_no = self._START + 1 + batch_id
         state = F.struct(*changes.VERSION, "area")
-        known = _history_of(batch, self._moves.read(before=batch_no))
-        moves = (
-            changes.winners(self._whereabouts(batch.where(changes.is_applicable())))
-            .join(known.groupBy("place_id").agg(F.max(state).alias("former")), "place_id", "left")
-            .where(F.isnull("former") | (state > F.col("former")))
-            .withColumn("former_area", F.col("former.area"))
-        )
-        self._note(moves.drop("former"), batch_no)
+        with cached(changes.winners(self._whereabouts(batch))) as incoming:
+            known = _history_of(incoming, self._moves.read(before=batch_no))
+            former = known.groupBy("place_id").agg(F.max(state).alias("former"))
+            moves = (
+                incoming.join(former, "place_id", "left")
+                .where(F.isnull("former") | (state > F.col("former")))
+                .select(*incoming.columns, F.col("former.area").alias("former_area"))
+            )
+            self._note(moves.hint("rebalance", "place_id"), batch_no)
 
     def result(self) -> DataFrame:
         at_start = F.sum(F.when(F.col(BATCH_NO) == self._START, F.col("change")).otherwise(0))
@@ -136,8 +138,6 @@ class ServiceChanges(StreamJob):
     late arrival has slipped in before. Readers see every update's newest entry.
     """
 
-    columns = (*_CHANGE, "handover_services")
-
     _UPDATE = ("place_id", *changes.VERSION, "services")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -198,8 +198,6 @@ class UpdateWindows(SummaryJob):
     counter and not seven. Every update id is remembered, since a repeat may come at any time.
     """
 
-    columns = ("update_id", "brand", "is_removed", "changed_at", "received_at")
-
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, late_seconds: int = 3_600):
         super().__init__(spark, folder)
         self._days = days

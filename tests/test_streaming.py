@@ -3,6 +3,7 @@
 import random
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,6 +17,13 @@ from tests.comparing import assert_matches_sql
 from tests.odd_tables import odd_lines, odd_updates
 
 
+def deliver(job, rows):
+    """Let `rows` land in the folder that `job` watches, and run it."""
+    inbox = (job.folder / "inbox").path
+    rows.write.parquet(inbox, mode="append")
+    return job.catch_up([job.spark.readStream.schema(rows.schema).parquet(inbox)])
+
+
 def replay_with_a_failure(job, first, second, third):
     """The second batch is stored, but the job fails before Spark has noted that."""
     store = job.store
@@ -24,10 +32,10 @@ def replay_with_a_failure(job, first, second, third):
         store(batch, batch_id)
         raise OSError("lost")
 
-    job.replay([first])
+    deliver(job, first)
     with patch.object(job, "store", store_and_fail), pytest.raises(StreamingQueryException):
-        job.replay([second])
-    return job.replay([third])
+        deliver(job, second)
+    return deliver(job, third)
 
 
 def shuffled_thirds(spark, table, rows):
@@ -75,6 +83,21 @@ def test_the_continuous_etl_stores_each_line_once(spark, tmp_path):
 def test_a_province_that_a_place_only_passed_through_is_not_listed(spark, tmp_path):
     job = ProvinceCounts(spark, str(tmp_path), Provinces())
     job.start_from(places(spark, [place(1, postal="1000")]))
-    moves = [update(1, 1, at(2), postal="2000"), update(2, 1, at(3), postal="4000")]
-    counts = job.replay(updates(spark, [move]) for move in moves)
+    deliver(job, updates(spark, [update(1, 1, at(2), postal="2000")]))
+    counts = deliver(job, updates(spark, [update(2, 1, at(3), postal="4000")]))
     assert rows_of(counts) == [("clp", "Brussel", 1, 0, -1), ("clp", "Luik", 0, 1, 1)]
+
+
+@pytest.mark.parametrize("is_folder", [False, True])
+def test_a_replayed_table_gives_each_row_to_exactly_one_run(spark, tmp_path, is_folder):
+    table, path = updates(spark, odd_updates()), str(tmp_path / "place_updates.parquet")
+    if is_folder:
+        table.repartition(3).write.parquet(path)
+    else:
+        pq.write_table(table.toArrow(), path)
+    job, batches = LatestPlaces(spark, str(tmp_path / "job")), []
+
+    with patch.object(job, "store", lambda batch, _: batches.append(rows_of(batch, "update_id"))):
+        job.catch_up(Tables(spark, str(tmp_path)).replay("place_updates", pause_at=at(7)))
+    is_early = table["received_at"] < at(7)
+    assert batches == [rows_of(table.where(part), "update_id") for part in (is_early, ~is_early)]
