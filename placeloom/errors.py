@@ -26,4 +26,4 @@ class UnfinishedRewriteError(PlaceloomError):
 
 
 class MixedLayoutError(PlaceloomError):
-    """A dataset that grows run by run is replaced whole, or the other way about."""
+    """A dataset that one kind of job fills is written to by another kind."""

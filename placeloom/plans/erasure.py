@@ -34,6 +34,8 @@ def erase(
     If a stopped job has left a copy of the rows behind, the erasure is carried out but fails at
     the end, as it isn't complete until an operator has removed that copy.
 
+    Quarantined lines have no readable id and are not searched.
+
     The datasets hold a request's `place_id` in `id_column`. `schema` is that of the sensitive
     dataset, if it is known.
     """

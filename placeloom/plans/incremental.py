@@ -6,8 +6,6 @@ same number and overwrites those subfolders, so no row is ever stored twice.
 """
 
 import logging
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +20,8 @@ from placeloom.sources.folder import list_files, read_lines
 
 logger = logging.getLogger(__name__)
 
-# Up to this many new files are named in the scan, which then opens no others.
-_MAX_NAMED_FILES = 50_000
-
-# Gives the lines of some files, from a table of their names and its number of rows.
-_Reader = Callable[[DataFrame, int], DataFrame]
+# Up to this many new files are named in a filter, by which the scan skips the others unread.
+_MAX_NAMED_FILES = 20_000
 
 
 def loaded_files(store: PlaceStore) -> BatchLog:
@@ -44,8 +39,23 @@ def load_new_files(
 
     A list of the files that have `arrived`, by `file_name`, saves a pass over `lines`.
     """
-    names = (lines if arrived is None else arrived).select("file_name").distinct()
-    return _load_new(names, partial(_lines_of, lines), store, options)
+    ledger = loaded_files(store)
+    new_files, file_count = checkpoint_counted(
+        (lines if arrived is None else arrived)
+        .select("file_name")
+        .where(is_brand_file(F.col("file_name"), options.known_brands))
+        .distinct()
+        .join(ledger.read(), "file_name", "anti")
+    )
+    run_no, report = ledger.batch_count() + 1, None
+    logger.info("Run %d loads %d new files", run_no, file_count)
+    if file_count:
+        new_lines = _lines_of(lines, new_files, file_count)
+        with prepare(new_lines, options.known_brands, options) as batch:
+            store.put_run(batch.places, batch.rejected, run_no, job="incremental")
+        report = batch.report
+    ledger.write(new_files, run_no)
+    return report
 
 
 def load_new_from_folder(
@@ -57,34 +67,16 @@ def load_new_from_folder(
 ) -> RunReport | None:
     """Append the new brand files in an input folder. Returns None if there are none."""
     spark, brands = store.root.spark, options.known_brands
-    scan = partial(read_lines, spark, folder, brands, multi_line=multi_line)
-
-    def read(files: DataFrame, file_count: int) -> DataFrame:
-        if file_count > _MAX_NAMED_FILES:
-            return _lines_of(scan(), files, file_count)
-        return scan(only=[row.file_name for row in files.collect()])
-
-    return _load_new(list_files(spark, folder, brands), read, store, options)
+    # In this order, a file that lands in between is not noted as loaded without being read.
+    arrived = list_files(spark, folder, brands)
+    lines = read_lines(spark, folder, brands, multi_line=multi_line)
+    return load_new_files(lines, store, options, arrived)
 
 
 def _lines_of(lines: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
+    if file_count <= _MAX_NAMED_FILES:
+        return lines.where(F.col("file_name").isin([row.file_name for row in files.collect()]))
     whole_row = F.struct(*lines.columns)
     return lookup_join(
         lines, files, ["file_name"], spread_by=whole_row, how="semi", lookup_rows=file_count
     )
-
-
-def _load_new(
-    names: DataFrame, read: _Reader, store: PlaceStore, options: EtlOptions
-) -> RunReport | None:
-    ledger = loaded_files(store)
-    delivered = names.where(is_brand_file(F.col("file_name"), options.known_brands))
-    new_files, file_count = checkpoint_counted(delivered.join(ledger.read(), "file_name", "anti"))
-    run_no, report = ledger.batch_count() + 1, None
-    logger.info("Run %d loads %d new files", run_no, file_count)
-    if file_count:
-        with prepare(read(new_files, file_count), options.known_brands, options) as batch:
-            store.put_run(batch.places, batch.rejected, run_no)
-        report = batch.report
-    ledger.write(new_files, run_no)
-    return report

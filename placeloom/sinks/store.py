@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placeloom.errors import DatasetsOutOfStepError
+from placeloom.errors import DatasetsOutOfStepError, MixedLayoutError
 from placeloom.operators.extract import combine
 from placeloom.operators.privacy import public_view, sensitive_view, with_masks_again
 from placeloom.runtime.filesystem import Location
@@ -95,8 +95,17 @@ class PlaceStore:
             with self.journal.run(brands):
                 write_together(places.sparkSession, *writes)
 
-    def put_run(self, places: DataFrame, rejected: DataFrame, run_no: int) -> None:
-        """Append one run's rows. Repeating the call replaces them and doubles nothing."""
+    def put_run(self, places: DataFrame, rejected: DataFrame, run_no: int, job: str) -> None:
+        """Append one run's rows. Repeating the call replaces them and doubles nothing.
+
+        Each kind of `job` numbers its own runs, so a second kind is refused before it can
+        overwrite those of the first.
+        """
+        owners = self.root / "_appended_by"
+        if not owners.names():
+            (owners / job).write_text()
+        if owners.names() != [job]:
+            raise MixedLayoutError(f"{self.root.path} is filled by another job; use a new folder")
         parts = {self.datasets[name]: rows for name, rows in self.views(places).items()}
         parts[self.quarantine] = rejected
         writes = [partial(dataset.put_run, rows, run_no) for dataset, rows in parts.items()]

@@ -1,6 +1,6 @@
 """The input folder, in which brands deliver files named `<brand>-*.json`."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +37,12 @@ def read_lines(
     folder: str,
     brands: Sequence[str] = BRANDS,
     *,
-    only: Collection[str] | None = None,
     multi_line: bool = False,
     skip_unreadable: bool = False,
 ) -> DataFrame:
-    """The lines of the brands' files, or of `only` those named, in one scan. Others aren't opened.
+    """The lines of the brands' files, in one scan.
+
+    Other files are never opened, and nor are those that a later filter on `file_name` rules out.
 
     With `multi_line`, each file is one JSON document and is read by one task; JSON Lines files of
     any size are split among tasks. With `skip_unreadable`, a file that vanishes or raises an I/O
@@ -51,8 +52,6 @@ def read_lines(
     scan = spark.read.options(
         ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable
     ).text(folder, wholetext=multi_line, pathGlobFilter=_file_pattern(brands))
-    if only is not None:
-        scan = scan.where(_file_name().isin(list(only)))
     if not multi_line:
         return _with_origin(scan, "line_text")
     without_byte_order_mark = F.regexp_replace("file_text", r"^\x{FEFF}", "")

@@ -47,6 +47,7 @@ _ARRIVALS = {"place_lines": "delivered_at", "place_updates": "received_at"}
 # The tables whose rows have to be parsed, each with its unique column.
 _RAW_TEXT_IDS = {"place_lines": "line_id", "place_files": "file_name"}
 
+# Patterns for file names, none of which can hold a slash.
 _ANY_FILE, _NO_FILE = "*", "/"
 
 

@@ -29,7 +29,7 @@ class ContinuousEtl(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with prepare(batch, self._options.known_brands, self._options) as prepared:
-            self.datasets.put_run(prepared.places, prepared.rejected, batch_id)
+            self.datasets.put_run(prepared.places, prepared.rejected, batch_id, job="stream")
 
     def result(self) -> DataFrame:
         return self.datasets.public.read()

@@ -30,8 +30,6 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
-        # On tables this small, the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")

@@ -63,9 +63,10 @@ def test_only_the_selected_brands_files_are_read(spark, tmp_path):
     assert rows_of(list_files(spark, folder, ["clp", "dats"]), "file_name") == wanted
 
 
-def test_files_that_are_not_named_are_never_opened(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_that_are_not_named_are_never_opened(spark, tmp_path, multi_line):
     folder = write_files(tmp_path, {"clp-a b.json": [{}], "clp-gone.json": [{}]})
-    named = read_lines(spark, folder, only=["clp-a b.json"])
+    named = read_lines(spark, folder, multi_line=multi_line).where("file_name IN ('clp-a b.json')")
     lenient = read_lines(spark, folder, skip_unreadable=True)
     (tmp_path / "clp-gone.json").unlink()
     assert rows_of(named, "file_name") == rows_of(lenient, "file_name") == ["clp-a b.json"]

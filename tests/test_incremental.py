@@ -8,6 +8,7 @@ from placeloom import run_lines
 from placeloom.errors import MixedLayoutError
 from placeloom.plans import compaction, incremental
 from placeloom.sinks.batch_log import BatchLog
+from placeloom.streaming.lines import ContinuousEtl
 from tests.builders import lines, rows_of, write_files
 
 
@@ -47,3 +48,10 @@ def test_a_store_is_either_replaced_or_appended_to(spark, store):
     with pytest.raises(MixedLayoutError):
         incremental.load_new_files(source, store)
     assert store.check_in_step() == {"clp": 1}
+
+
+def test_a_stream_cannot_overwrite_the_runs_of_incremental_loads(spark, store):
+    incremental.load_new_files(lines(spark, {"clp-1.json": [{}, {}]}), store)
+    with pytest.raises(MixedLayoutError):
+        ContinuousEtl(spark, store.root.path).store(lines(spark, {"clp-2.json": [{}]}), 1)
+    assert store.check_in_step() == {"clp": 2}
