@@ -17,7 +17,8 @@ LONGITUDE_SCALE = 0.63
 # Hubs are final once none is farther than this from the mean of its places, in degrees.
 _TOLERANCE = 0.002
 
-_FIRST_CELLS_PER_DEGREE = 32
+# At this size, the whole service area has fewer cells than may be fetched.
+_FIRST_CELLS_PER_DEGREE = 64
 _MAX_CELLS = 50_000
 
 # Cells are made smaller while the spread inside them exceeds this share of the total cost.

@@ -62,14 +62,17 @@ def cell_links(points: DataFrame, cells: DataFrame, metres: float) -> DataFrame:
 
 
 def _pairs_in_reach(cells: DataFrame, metres: float) -> DataFrame:
-    def box(outposts: str) -> Column:
-        lats, lons = F.col(outposts)["lat"], F.col(outposts)["lon"]
-        return F.struct(
-            F.array_min(lats).alias("south"),
-            F.array_max(lats).alias("north"),
-            F.array_min(lons).alias("west"),
-            F.array_max(lons).alias("east"),
-        )
+    lats, lons = F.col("outposts.lat"), F.col("outposts.lon")
+    box = F.struct(
+        F.array_min(lats).alias("south"),
+        F.array_max(lats).alias("north"),
+        F.array_min(lons).alias("west"),
+        F.array_max(lons).alias("east"),
+    )
+
+    def side(name: str) -> DataFrame:
+        names = {"node": name, "outposts": f"outposts_{name}"}
+        return cells.withColumn(f"box_{name}", box).withColumnsRenamed(names)
 
     def is_near_b(p: Column) -> Column:
         return F.exists(
@@ -83,20 +86,17 @@ def _pairs_in_reach(cells: DataFrame, metres: float) -> DataFrame:
     y, x, dy, dx = map(F.col, ("cell_y", "cell_x", "dy", "dx"))
     is_ahead = F.when(dy == 0, dx > 0).otherwise(dy.between(1, _REACH)) & (F.abs(dx) <= _REACH)
     visitors = (
-        cells.withColumn("block_y", F.explode(F.sequence(block(y), block(y + _REACH))))
+        side("a")
+        .withColumn("block_y", F.explode(F.sequence(block(y), block(y + _REACH))))
         .withColumn("block_x", F.explode(F.sequence(block(x - _REACH), block(x + _REACH))))
-        .withColumnsRenamed(
-            {"cell_y": "from_y", "cell_x": "from_x", "node": "a", "outposts": "outposts_a"}
-        )
-    )
-    hosts = cells.withColumns({"block_y": block(y), "block_x": block(x)}).withColumnsRenamed(
-        {"node": "b", "outposts": "outposts_b"}
+        .withColumnsRenamed({"cell_y": "from_y", "cell_x": "from_x"})
     )
+    hosts = side("b").withColumns({"block_y": block(y), "block_x": block(x)})
     return (
         visitors.join(hosts, ["scope", "block_y", "block_x"])
         .withColumns({"dy": y - F.col("from_y"), "dx": x - F.col("from_x")})
         .where(is_ahead)
-        .where(least_metres_between(box("outposts_a"), box("outposts_b")) <= metres * (1 + 1e-9))
+        .where(least_metres_between(F.col("box_a"), F.col("box_b")) <= metres * (1 + 1e-9))
         .select(*CELL, "dy", "dx", "a", "b", F.exists("outposts_a", is_near_b).alias("is_proven"))
     )
 

@@ -1,10 +1,13 @@
 """Storing all brands' records as one table with a column for every key, as text or typed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from placeloom.operators import schema_inference
 from placeloom.operators.extract import OTHER_FIELDS, field_texts
 from placeloom.operators.layout import Layout
+from placeloom.runtime.session import write_together
 from placeloom.runtime.workspace import cached, checkpoint, store_table
 from placeloom.sources.records import records
 
@@ -21,6 +24,10 @@ def build_typed_table(lines: DataFrame, folder: str) -> DataFrame:
     parsed = records(lines)
     seen = checkpoint(schema_inference.sightings(parsed))
     record_type = schema_inference.widened_type(seen)
-    store_table(schema_inference.file_schemas(seen), f"{folder}/file_schemas.parquet")
-    typed = schema_inference.typed_records(parsed, record_type)
-    return store_table(typed, f"{folder}/typed_places.parquet")
+    typed, path = schema_inference.typed_records(parsed, record_type), f"{folder}/places.parquet"
+    write_together(
+        lines.sparkSession,
+        partial(store_table, schema_inference.file_schemas(seen), f"{folder}/file_schemas.parquet"),
+        partial(typed.write.parquet, path, compression="snappy"),
+    )
+    return lines.sparkSession.read.schema(typed.schema).parquet(path)
