@@ -47,8 +47,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, components: DataFrame, *, spread_by: str) -> DataFrame:
     """Replace the nodes in `column` by their components. An unlinked node stands for itself."""
     labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    count = components.count()
     return (
-        lookup_join(rows, labels, [column], spread_by=spread_by, how="left")
+        lookup_join(rows, labels, [column], spread_by=spread_by, how="left", lookup_rows=count)
         .withColumn(column, F.coalesce("_label", column))
         .select(*rows.columns)
     )
