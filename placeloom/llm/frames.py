@@ -17,9 +17,6 @@ LAST_RANK = 2**63 - 1
 # The characters that separate words.
 WHITE_SPACE = " \t\n\v\f\r"
 
-# As many salts as a long has bits, so that the salts of a group fit into one number.
-_SALTS = 64
-
 
 def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -70,20 +67,3 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     with session_conf(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return store_table(rows, new_folder(spark, label))
-
-
-def join_own_group(
-    rows: DataFrame, key: str, *summary: Column, spread_by: str, having: Column | None = None
-) -> DataFrame:
-    """The rows of the groups that pass `having`, each with the `summary` of its group.
-
-    Unlike a window, this gathers no group in one task. Summaries are aggregated before they are
-    shuffled, and a group's rows meet theirs under salts that come from `spread_by`.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    groups = salted.groupBy(key).agg(*summary, F.expr("bit_or(1L << _salt)").alias("_salts"))
-    if having is not None:
-        groups = groups.where(having)
-    used = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.getbit("_salts", salt) == 1)
-    copies = groups.withColumn("_salt", F.explode(used))
-    return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")

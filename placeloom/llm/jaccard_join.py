@@ -28,7 +28,6 @@ from placeloom.llm.frames import (
     WHITE_SPACE,
     digest,
     document_rank,
-    join_own_group,
     packed,
     stored,
     whole_text,
@@ -36,7 +35,7 @@ from placeloom.llm.frames import (
 from placeloom.llm.parity import Similarity
 from placeloom.llm.sharing import BLOCK_BYTES, Blocks, SharedKeys, distinct_texts
 from placeloom.operators.components import connected_components
-from placeloom.operators.skew import lookup_join
+from placeloom.operators.skew import join_own_group, lookup_join
 from placeloom.runtime import tuning
 
 # The bytes of text that are searched together. This changes the plan, never a result.

@@ -15,16 +15,8 @@ Everything here is built from Spark's own functions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.llm.frames import (
-    WHITE_SPACE,
-    digest,
-    document_key,
-    join_own_group,
-    let,
-    packed,
-    stored,
-)
-from placeloom.operators.skew import lookup_join
+from placeloom.llm.frames import WHITE_SPACE, digest, document_key, let, packed, stored
+from placeloom.operators.skew import join_own_group, lookup_join
 
 _DOCUMENT = ["rank", "tag"]
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.llm.frames import WHITE_SPACE, join_own_group, let, stored, whole_text
+from placeloom.llm.frames import WHITE_SPACE, let, stored, whole_text
 from placeloom.llm.mcd import RobustEstimates, chi_square_quantile
-from placeloom.operators.skew import lookup_join
+from placeloom.operators.skew import join_own_group, lookup_join
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30

@@ -16,8 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placeloom.llm import warc_format
-from placeloom.llm.frames import join_own_group, stored
+from placeloom.llm.frames import stored
 from placeloom.llm.warc_format import RESPONSE, REVISIT
+from placeloom.operators.skew import join_own_group
 from placeloom.runtime.session import writing
 
 RECORDS = (
