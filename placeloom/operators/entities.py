@@ -1,45 +1,49 @@
 """Deciding which listings are the same shop, and merging them into one record.
 
-No single field can be trusted: names repeat all over a town, streets are misspelt, any field may
-be missing, and unrelated places share a town's centre as their position. So two listings of one
-brand match only if several kinds of evidence agree, and a shop is a chain of such matches. Values
-that are found at conflicting addresses, such as a chain's name and usual size, are no evidence.
+No single field can be trusted: names repeat all over a town, names and streets are misspelt, any
+field may be missing, and unrelated places share a town's centre as their position. So the evidence
+of all fields is added up to a score, and a shop is a chain of pairs that score high enough.
 
-Every rule is an equality on normalised values, with or without nearness. All matches can so be
-found by grouping, without scoring pairs and without a limit on candidates.
+Pairs come from blocks: the listings of one brand, in one postal code or map cell, that agree on two
+of name, street, house and floor area. Each listing is scored against the oldest and the newest of
+each of its blocks. That is all pairs in a block of three, and linear in a block of any size.
 """
 
-import operator
-from functools import reduce
-from itertools import starmap
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.functions.geo import is_located
+from placeloom.functions.geo import grid_cell, is_located, metres_between
 from placeloom.functions.lists import service_set
 from placeloom.functions.text import tidy, trimmed
-from placeloom.operators import proximity
 from placeloom.operators.components import connected_components
-from placeloom.operators.duplicates import street_variants, with_street
 from placeloom.operators.geography import with_position
-from placeloom.operators.skew import lookup_join
-from placeloom.runtime.workspace import checkpoint, checkpoint_counted
+from placeloom.operators.skew import join_own_group, lookup_join
+from placeloom.runtime.workspace import checkpoint_counted
 
 SAME_SHOP_METRES = 50
-
-# Listings match if they agree on all of these, wherever they claim to be.
-_ANYWHERE = ("name", "postal", "street", "house")
-
-# They also match if they agree on all of one of these sets and stand close together.
-_NEARBY = (
-    ("street", "house"),
-    ("street", "name"),
-    ("name", "house"),
-    ("name", "place_type", "floor_m2"),
-)
-
-_DIGEST = ("digest_high", "digest_low")
+APART_METRES = 500
+MATCH_SCORE = 7
+
+# What each field adds to the score if two listings agree on it, and if they differ. A field that
+# either lacks adds nothing, and one that is only misspelt a little less than agreement.
+_WEIGHTS = {
+    "name": (2, -3),
+    "street": (3, -8),
+    "house": (2, -8),
+    "floor_m2": (3, -1),
+    "locality": (1, -1),
+    "place_type": (0, -1),
+    "position": (2, -3),
+}
+_SPELT_FIELDS = ("name", "street")
+_MISSPELLING_COST = 0.5
+_MAX_EDITS, _CHARACTERS_PER_EDIT = 2, 5
+
+_AREAS = ("locality", "cell")
+_BLOCKING_FIELDS = ("name", "street", "house", "floor_m2")
+_CELLS_PER_DEGREE = 256
 
 _ACCENTED, _PLAIN = "àâäáçèéêëìíîïñòóôöùúûüÿ", "aaaaceeeeiiiinoooouuuuy"
 
@@ -50,12 +54,14 @@ def resolve(places: DataFrame) -> DataFrame:
     Each value of the merged record comes from the oldest listing that has a usable one. The
     services are those of all the listings.
     """
-    shops = connected_components(_matches(checkpoint(_evidence(places))))
+    evidence, count = checkpoint_counted(_evidence(places))
+    shops = connected_components(_matches(evidence, count))
     listings = places.join(shops, F.col("place_id") == F.col("node"), "left").withColumn(
         "shop", F.coalesce("component", "place_id")
     )
     members = listings.select("shop", "place_id", "brand")
-    return lookup_join(members, _merged(listings), ["shop"], spread_by="place_id").drop("shop")
+    joined = lookup_join(members, _merged(listings), ["shop"], spread_by="place_id", lookup_rows=count)
+    return joined.drop("shop")
 
 
 def _name_words(name: Column) -> Column:
@@ -66,74 +72,82 @@ def _name_words(name: Column) -> Column:
 
 
 def _evidence(places: DataFrame) -> DataFrame:
-    """The values that the rules compare. A street stands for all spellings a few edits from it."""
-
-    def spelling(street: str) -> Column:
-        return F.when(F.isnotnull(street), F.to_json(F.array("postal", street)))
-
-    # Spellings are compared within a postal code or, failing that, within the city.
-    locality = F.coalesce(trimmed(F.col("address.postal")), tidy(F.col("address.city")))
-    places = places.withColumn("address", F.col("address").withField("postal", locality))
-    variants = street_variants(places).select(
-        spelling("street").alias("a"), spelling("suggested_street").alias("b")
-    )
-    spellings = connected_components(variants)
-    spelt = with_position(with_street(places)).withColumn("node", spelling("street"))
-    house = F.regexp_replace(F.lower("address.house_number"), r"^[\s0]++|\s", "")
-    return lookup_join(spelt, spellings, ["node"], spread_by="place_id", how="left").select(
+    """The normalised values that are compared. The locality is the postal code, or else the city."""
+    lat, lon = F.col("lat"), F.col("lon")
+    house = F.regexp_replace(F.lower("address.house_number"), r"^\s*+0+(?=[0-9])|\s", "")
+    cell = F.array(grid_cell(lat, _CELLS_PER_DEGREE), grid_cell(lon, _CELLS_PER_DEGREE))
+    return with_position(places).select(
         F.col("place_id").alias("id"),
         F.nullif(_name_words(F.col("place_name")), F.lit("")).alias("name"),
-        F.coalesce("component", "node").alias("street"),
+        tidy(F.col("address.street_name")).alias("street"),
         F.nullif(house, F.lit("")).alias("house"),
-        *("brand", "postal", "place_type", "floor_m2", "lat", "lon"),
+        F.coalesce(trimmed(F.col("address.postal")), tidy(F.col("address.city"))).alias("locality"),
+        F.when(is_located(lat, lon), cell).alias("cell"),
+        *("brand", "place_type", "floor_m2", "lat", "lon"),
     )
 
 
-def _claims(evidence: DataFrame) -> DataFrame:
-    """One row per listing and rule that applies to it, with 128 bits for the compared values."""
-
-    def claim(rule_no: int, fields: tuple[str, ...]) -> Column:
-        applies = reduce(operator.and_, map(F.isnotnull, fields))
-        if fields != _ANYWHERE:
-            applies &= is_located(F.col("lat"), F.col("lon"))
-        digest = (F.xxhash64(F.lit(half), "brand", *fields).alias(half) for half in _DIGEST)
-        return F.when(applies, F.struct(F.lit(rule_no).alias("rule_no"), *digest))
-
-    rules = F.array(*starmap(claim, enumerate([_ANYWHERE, *_NEARBY])))
-    return evidence.select("*", F.inline(rules)).dropna(subset="rule_no")
-
-
-def _matches(evidence: DataFrame) -> DataFrame:
-    """Links (`a`, `b`) that connect all matching listings."""
-
-    def agree_on(field: str) -> Column:
-        value = F.when(F.isnotnull(field), F.xxhash64(field))
-        return F.min(value).eqNullSafe(F.max(value))
-
-    claims, key = _claims(evidence), ["rule_no", *_DIGEST]
-    is_telling = (F.count("*") > 1) & agree_on("street") & agree_on("house")
-    shared, shared_count = checkpoint_counted(
-        claims.groupBy(*key)
-        .agg(F.min("id").alias("oldest"), is_telling.alias("is_telling"))
-        .where("is_telling")
-    )
-    rivals = checkpoint(
-        lookup_join(claims, shared, key, spread_by="id", lookup_rows=shared_count).select(
-            *("id", "lat", "lon", "oldest"),
-            F.concat_ws(":", "rule_no", "oldest").alias("scope"),
-            (F.col("rule_no") > 0).alias("must_be_near"),
-        )
+def _candidates(evidence: DataFrame) -> DataFrame:
+    """Pairs (`a`, `b`) to score, and whether they met in a block with only `one_address`."""
+
+    def block(area: str, fields: tuple[str, ...]) -> Column:
+        is_known = F.isnotnull(area) & F.isnotnull(fields[0]) & F.isnotnull(fields[1])
+        return F.when(is_known, F.xxhash64(F.lit(" ".join(fields)), "brand", area, *fields))
+
+    blocks = [block(*kind) for kind in product(_AREAS, combinations(_BLOCKING_FIELDS, 2))]
+    address = [F.when(F.isnotnull(part), F.hash(part)).alias(part) for part in ("street", "house")]
+    same_street, same_house = (F.min(part).eqNullSafe(F.max(part)) for part in ("street", "house"))
+    members = join_own_group(
+        evidence.select("id", *address, F.explode(F.array_compact(F.array(*blocks))).alias("block")),
+        "block",
+        F.min("id").alias("oldest"),
+        F.max("id").alias("newest"),
+        (same_street & same_house).alias("one_address"),
+        spread_by="id",
+        having=F.col("oldest") < F.col("newest"),
     )
-    points = proximity.with_cell(rivals.where("must_be_near"), SAME_SHOP_METRES)
-    cells = proximity.summarise_cells(points)
-    in_one_cell = lookup_join(points, cells, proximity.CELL, spread_by="id")
     return (
-        proximity.cell_links(points, cells, SAME_SHOP_METRES)
-        .union(in_one_cell.select("id", "node"))
-        .union(rivals.where(~F.col("must_be_near")).select("id", "oldest"))
+        members.withColumn("other", F.explode(F.array("oldest", "newest")))
+        .where(F.col("id") != F.col("other"))
+        .groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        .agg(F.max("one_address").alias("one_address"))
     )
 
 
+def _matches(evidence: DataFrame, count: int) -> DataFrame:
+    """Links (`a`, `b`) that connect all matching listings.
+
+    A listing without street or house could belong to any of its lookalikes, so it only matches
+    within a block whose listings don't contradict each other.
+    """
+    pairs = _candidates(evidence)
+    for end, other_end, name in (("a", "b", "one"), ("b", "a", "other")):
+        values = evidence.select(F.col("id").alias(end), F.struct("*").alias(name))
+        pairs = lookup_join(pairs, values, [end], spread_by=other_end, lookup_rows=count)
+    has_addresses = F.isnotnull(F.concat("one.street", "one.house", "other.street", "other.house"))
+    scores_enough = _score(F.col("one"), F.col("other")) >= MATCH_SCORE
+    return pairs.where((has_addresses | F.col("one_address")) & scores_enough).select("a", "b")
+
+
+def _score(one: Column, other: Column) -> Column:
+    def of(field: str) -> Column:
+        agreeing, differing = _WEIGHTS[field]
+        if field == "position":
+            is_measurable = one["cell"].isNotNull() & other["cell"].isNotNull()
+            metres = metres_between(one["lat"], one["lon"], other["lat"], other["lon"])
+            by_distance = F.when(metres <= SAME_SHOP_METRES, agreeing)
+            return F.when(is_measurable, by_distance.when(metres > APART_METRES, differing))
+        a, b = one[field], other[field]
+        weight = F.when(a == b, agreeing)
+        if field in _SPELT_FIELDS:
+            allowed = F.greatest(F.length(a), F.length(b)) / _CHARACTERS_PER_EDIT
+            is_misspelt = F.levenshtein(a, b, _MAX_EDITS).between(1, allowed)
+            weight = weight.when(is_misspelt, agreeing - _MISSPELLING_COST)
+        return weight.when(a != b, differing)
+
+    return sum(F.coalesce(of(field), F.lit(0)) for field in _WEIGHTS)
+
+
 def _merged(listings: DataFrame) -> DataFrame:
     position = F.col("geo_coordinates")
     is_usable = is_located(position["latitude"], position["longitude"])

@@ -2,6 +2,7 @@
 
 import random
 import string
+from itertools import combinations
 
 from placeloom.operators.entities import resolve
 from tests.builders import groups_in, place, places, rows_of
@@ -44,6 +45,54 @@ def test_a_towns_centre_does_not_make_lookalikes_one_shop(spark):
     assert rows_of(resolve(places(spark, rows)), "entity_id") == [0, 1, 1, 2]
 
 
+def test_similar_names_and_plain_copies_match_without_a_position(spark):
+    unplaced = {**SHOP, "lon": None}
+    rows = [
+        place(1, **{**SHOP, "floor_m2": None}),
+        place(2, **{**unplaced, "place_name": "Cafe Atom"}),
+        *(place(n, "dats", **{**unplaced, "house_number": "0"}) for n in (3, 4)),
+        *(place(n, "okay", **{**unplaced, "house_number": None}) for n in (5, 6)),
+        *(place(n, "spar", **{**unplaced, "place_name": None}) for n in (7, 8)),
+    ]
+    assert rows_of(resolve(places(spark, rows)), "entity_id") == [1, 1, 3, 3, 5, 5, 7, 7]
+
+
+def test_only_a_lookalike_nearby_makes_a_match_doubtful(spark):
+    def three(first_id, brand, **third):
+        changes = [{}, {"street_name": None}, {"street_name": "High Street", **third}]
+        return [place(first_id + n, brand, **{**SHOP, **own}) for n, own in enumerate(changes)]
+
+    rows = three(1, "clp", postal="6700", lat=49.7, lon=5.8) + three(4, "dats")
+    assert rows_of(resolve(places(spark, rows)), "entity_id") == [1, 1, 3, 4, 5, 6]
+
+
+def test_precision_and_recall_in_a_crowded_town_with_gaps_and_typos(spark):
+    draw = random.Random(2)
+    streets = ["".join(draw.choices(string.ascii_lowercase, k=7)) + " road" for _ in range(60)]
+    rows, shops = [], []
+    for address in draw.sample(range(6_000), 800):
+        shop = {
+            **SHOP,
+            "place_name": draw.choice(["Corner Shop", "Market Hall", "Station Kiosk"]),
+            "street_name": streets[address % 60],
+            "house_number": str(address // 60),
+            "floor_m2": draw.randint(50, 3_000),
+            "lat": 51.2 if draw.random() < 0.1 else draw.uniform(51.1, 51.3),
+        }
+        shops.append(range(len(rows), len(rows) + draw.choice([1, 1, 2, 3])))
+        for n in shops[-1]:
+            misspelt = draw.choice(["place_name", "street_name"])
+            damage = draw.choice([{}, {draw.choice(list(SHOP)): None}, {misspelt: shop[misspelt][:-1]}])
+            rows.append(place(n, **{**shop, **damage}))
+
+    found, true = (
+        {pair for group in groups for pair in combinations(sorted(group), 2)}
+        for groups in (groups_in(resolve(places(spark, rows)), "place_id", "entity_id"), shops)
+    )
+    assert len(found & true) >= 0.98 * len(found)
+    assert len(found & true) >= 0.98 * len(true)
+
+
 def test_a_shop_takes_the_oldest_usable_values_and_all_services(spark):
     rows = [
         place(1, **{**SHOP, "lat": 0.0, "floor_m2": None}, handover_services=["Pickup", None]),
