@@ -21,6 +21,8 @@ FAR_METRES = 15_000
 
 _MIN_PLACES_FOR_CENTRE = 3
 
+_RARE_SERVICE_SHARE = 0.05
+
 
 def with_position(places: DataFrame) -> DataFrame:
     return places.withColumns(
@@ -126,8 +128,8 @@ def nearest_other_brand(places: DataFrame, brands: Sequence[str] = BRANDS) -> Da
 def fallback_places(places: DataFrame, day: date) -> DataFrame:
     """For each place closed on `day`, the nearest open one of its brand with all its services.
 
-    Closed places of one brand with the same services share a pool. An open place joins the pool
-    of every such set of services that it covers.
+    A brand's open places form one pool, and services are tested during the search. Only a rare
+    service has a pool of its own, so that those who need it don't search the whole brand.
     """
     points = checkpoint(
         _as_points(places).select(
@@ -139,39 +141,21 @@ def fallback_places(places: DataFrame, day: date) -> DataFrame:
             is_closed_on(F.col("temporary_closures"), F.lit(day)).alias("is_closed"),
         )
     )
-    kind = ["tag", "services"]
-    sets, set_count = checkpoint_counted(
-        points.groupBy(*kind, "is_closed").agg(F.min("id").alias("pool"))
-    )
-    needs, on_offer = sets.where("is_closed"), sets.where(~F.col("is_closed")).select(*kind)
-    covered, covered_count = checkpoint_counted(_covered_needs(needs, on_offer))
-    seekers = lookup_join(
-        points.where("is_closed"), needs, kind, spread_by="id", lookup_rows=set_count
+    # The empty name, which no service has, stands for the whole brand.
+    key, is_open = ["tag", "service"], ~F.col("is_closed")
+    by_service = points.withColumn("service", F.explode(F.array_append("services", "")))
+    supply = by_service.groupBy(key).agg(F.count_if(is_open).alias("supply"))
+    brands = supply.where(F.col("service") == "").select("tag", F.col("supply").alias("open"))
+    pools, pool_count = checkpoint_counted(
+        supply.join(brands, "tag")
+        .where((F.col("service") == "") | (F.col("supply") < _RARE_SERVICE_SHARE * F.col("open")))
+        .select(*key, "supply", F.xxhash64(*key).alias("pool"))
     )
-    targets = lookup_join(
-        points.where(~F.col("is_closed")), covered, kind, spread_by="id", lookup_rows=covered_count
+    pooled = lookup_join(by_service, pools, key, spread_by="id", lookup_rows=pool_count)
+    seekers = (
+        pooled.where("is_closed")
+        .groupBy("id", "tag", "lat", "lon", "services")
+        .agg(F.min_by("pool", "supply").alias("pool"))
     )
-    found = nearest(seekers, targets)
+    found = nearest(seekers, pooled.where(is_open))
     return found.drop("nearest_tag").toDF("place_id", "brand", "fallback_place_id", "metres")
-
-
-def _covered_needs(needs: DataFrame, on_offer: DataFrame) -> DataFrame:
-    """Each set of `services` on offer, with the `pool` of every set of needs that it covers.
-
-    A set of needs is only compared with the offers that have its rarest service. The empty name,
-    which no service has, is added to all sets so that an empty set has a rarest member too.
-    """
-    member = F.explode(F.array_append("services", ""))
-    key = ["tag", "service"]
-    offered = on_offer.withColumn("service", member)
-    needed = needs.withColumn("service", member).withColumnRenamed("services", "needs")
-    rarest, need_count = checkpoint_counted(
-        lookup_join(needed, offered.groupBy(*key).count(), key, spread_by="pool", how="left")
-        .groupBy("tag", "pool", "needs")
-        .agg(F.min_by("service", F.struct("count", "service")).alias("service"))
-    )
-    return (
-        lookup_join(offered, rarest, key, spread_by="services", lookup_rows=need_count)
-        .where(F.size(F.array_except("needs", "services")) == 0)
-        .select("tag", "services", "pool")
-    )

@@ -33,15 +33,16 @@ class KdForest:
 
     A node has a *box* around its own positions and a *region*. The regions of a tree's leaves
     divide the whole service area, so they also classify positions that the tree has never seen.
+    A node also knows all that its members offer, so a search skips those that can't serve it.
     """
 
-    def __init__(self, positions: np.ndarray, pools: np.ndarray, leaf_size: int):
-        """`pools` numbers each position's pool, from 0 and without gaps."""
+    def __init__(self, positions: np.ndarray, pools: np.ndarray, offers: np.ndarray, leaf_size: int):
+        """`pools` numbers each position's pool, from 0 and without gaps. `offers` are rows of bits."""
         self._order = np.argsort(pools, kind="stable")
         sizes = np.bincount(pools)
         starts = np.cumsum(sizes) - sizes
         regions = np.tile(np.transpose([LATITUDE_SPAN, LONGITUDE_SPAN]), (len(sizes), 1, 1))
-        levels, node_count = [], 0
+        levels, node_offers, node_count = [], [], 0
         while len(sizes):
             node, slots = _spans(starts, sizes)
             held, offsets = positions[self._order[slots]], np.cumsum(sizes) - sizes
@@ -57,6 +58,7 @@ class KdForest:
             left = np.full(len(sizes), -1)
             left[split] = node_count + 2 * np.arange(len(split))
             levels.append((starts, sizes, left, axis, cut, np.stack([low, high], 1), regions))
+            node_offers.append(np.bitwise_or.reduceat(offers[self._order[slots]], offsets))
 
             halves, lefts = sizes[split] // 2, 2 * np.arange(len(split))
             starts = np.column_stack([starts[split], starts[split] + halves]).ravel()
@@ -66,7 +68,8 @@ class KdForest:
         self._starts, self._sizes, self._left, self._axis, self._cut, self._boxes, self._regions = (
             np.concatenate(part) for part in zip(*levels, strict=True)
         )
-        self._positions = positions[self._order]
+        self._positions, self._offers = positions[self._order], offers[self._order]
+        self._node_offers = np.concatenate(node_offers)
         self.is_leaf = self._left < 0
 
     def leaf_of(self, positions: np.ndarray, pools: np.ndarray) -> np.ndarray:
@@ -87,29 +90,35 @@ class KdForest:
         )
 
     def nearest(
-        self, positions: np.ndarray, pools: np.ndarray, slack: float
+        self, positions: np.ndarray, pools: np.ndarray, needs: np.ndarray, slack: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Triples of a position's index, a member's index and their distance.
 
-        For each position, these are all its pool's members within `slack` of the nearest one.
+        For each position, these are its pool's members that offer all it `needs`, and are within
+        `slack` of the nearest such member.
         """
-        asker, _, metres = self._measure(
-            positions, np.arange(len(pools)), self.leaf_of(positions, pools)
-        )
+
+        def serves(offers: np.ndarray, asker: np.ndarray) -> np.ndarray:
+            return ~(needs[asker] & ~offers).any(axis=1)
+
+        def measure(asker: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, ...]:
+            useful = serves(self._offers[slot], asker)
+            asker, slot = asker[useful], slot[useful]
+            metres = _distance(positions[asker], self._positions[slot])
+            np.minimum.at(best, asker, metres)
+            return asker, slot, metres
+
         best = np.full(len(pools), np.inf)
-        np.minimum.at(best, asker, metres)
+        measure(*self._members(np.arange(len(pools)), self.leaf_of(positions, pools)))
 
         def may_hold_nearest(asker: np.ndarray, node: np.ndarray) -> np.ndarray:
             gap = _gap(positions[asker], self._boxes[node])
             # Trying one member of each box in reach keeps far-off positions from visiting all.
             probing = np.flatnonzero((gap > 0) & (gap < best[asker]))
-            middle = self._starts[node[probing]] + self._sizes[node[probing]] // 2
-            probe = _distance(positions[asker[probing]], self._positions[middle])
-            np.minimum.at(best, asker[probing], probe)
-            return gap <= best[asker] + slack
+            measure(asker[probing], self._starts[node[probing]] + self._sizes[node[probing]] // 2)
+            return (gap <= best[asker] + slack) & serves(self._node_offers[node], asker)
 
-        asker, slot, metres = self._measure(positions, *self._descend(pools, may_hold_nearest))
-        np.minimum.at(best, asker, metres)
+        asker, slot, metres = measure(*self._members(*self._descend(pools, may_hold_nearest)))
         close = metres <= best[asker] + slack
         return asker[close], self._order[slot[close]], metres[close]
 
@@ -126,11 +135,9 @@ class KdForest:
             wanted = is_wanted(asker, node)
             asker, node = asker[wanted], node[wanted]
 
-    def _measure(
-        self, positions: np.ndarray, asker: np.ndarray, leaf: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _members(self, asker: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pair, slot = _spans(self._starts[leaf], self._sizes[leaf])
-        return asker[pair], slot, _distance(positions[asker[pair]], self._positions[slot])
+        return asker[pair], slot
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:

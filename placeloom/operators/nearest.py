@@ -6,6 +6,9 @@ from a sample of its targets. The sampled targets are real ones, so the nearest
 seeker's distance, and the seeker is sent to just the tiles within that bound, mostly one or two.
 A tile that draws too many seekers is served by several tasks. The sample shapes the work only:
 any sample gives the same answer.
+
+A seeker may need *services*. Those are tested inside the searches, so a target is in its pool once
+however many sets of needs it meets. A seeker that no sampled target serves visits all its pool.
 """
 
 from __future__ import annotations
@@ -44,7 +47,7 @@ def nearest(seekers: DataFrame, targets: DataFrame) -> DataFrame:
 
     Both inputs have `pool`, `lat`, `lon`, `id` and a text `tag`, and seekers' ids are unique. The
     result has `id`, `tag`, `nearest_id`, `nearest_tag` and `metres`, the last three null for a
-    seeker whose pool has no target.
+    seeker without a target. If both have a list of `services`, a target must have all the seeker's.
     """
     least = F.min("metres")
     found = F.collect_list(F.struct("nearest_id", "nearest_tag", "metres"))
@@ -60,7 +63,8 @@ def nearest(seekers: DataFrame, targets: DataFrame) -> DataFrame:
 def near_candidates(seekers: DataFrame, targets: DataFrame) -> DataFrame:
     """Like `nearest`, but with the best of every tile visited and not yet the winner."""
     spark = seekers.sparkSession
-    one_per_position = targets.groupBy("pool", "lat", "lon", "tag").agg(F.min("id").alias("id"))
+    alike = [name for name in ("pool", "lat", "lon", "tag", "services") if name in targets.columns]
+    one_per_position = targets.groupBy(alike).agg(F.min("id").alias("id"))
     points, count = checkpoint_counted(
         one_per_position.withColumn("is_target", F.lit(True)).unionByName(
             seekers.select(*one_per_position.columns, F.lit(False).alias("is_target"))
@@ -93,6 +97,27 @@ def _pool_numbers(points: pa.Table | pa.RecordBatch, pools: pa.Array) -> np.ndar
     return np.asarray(pc.index_in(points["pool"], value_set=pools).fill_null(-1), dtype=np.int64)
 
 
+class _Services:
+    """Sets of services as rows of bits. The last bit stands for any that none of the targets has."""
+
+    def __init__(self, targets: pa.Table | pa.RecordBatch):
+        has_services = "services" in targets.schema.names
+        self._names = pc.unique(pc.list_flatten(targets["services"])) if has_services else None
+
+    def __bool__(self) -> bool:
+        return self._names is not None
+
+    def bits(self, points: pa.Table | pa.RecordBatch) -> np.ndarray:
+        if not self:
+            return np.zeros((len(points), 1), np.uint8)
+        bits = np.zeros((len(points), len(self._names) // 8 + 1), np.uint8)
+        numbers = pc.index_in(pc.list_flatten(points["services"]), value_set=self._names)
+        byte, bit = np.divmod(np.asarray(numbers.fill_null(len(self._names))), 8)
+        rows = np.asarray(pc.list_parent_indices(points["services"]))
+        np.bitwise_or.at(bits, (rows, byte), (1 << bit).astype(np.uint8))
+        return bits
+
+
 class _Tiling:
     """Which tasks each point goes to. Shared tiles come first, then the leaves of large pools."""
 
@@ -104,8 +129,9 @@ class _Tiling:
         is_tile = np.ones(shared_tiles, bool)
         if len(self._large_pools):
             pool = _pool_numbers(targets, self._large_pools)
-            large = pool >= 0
-            self._forest = KdForest(_positions(targets)[large], pool[large], _SAMPLED_PER_TILE)
+            targets, self._services = targets.filter(pool >= 0), _Services(targets)
+            offers = self._services.bits(targets)
+            self._forest = KdForest(_positions(targets), pool[pool >= 0], offers, _SAMPLED_PER_TILE)
             is_tile = np.concatenate([is_tile, self._forest.is_leaf])
         _, visited = self._tiles(sample.filter(pc.invert(sample["is_target"])))
         visits = np.bincount(visited, minlength=len(is_tile))
@@ -133,15 +159,25 @@ class _Tiling:
             targets = np.flatnonzero((pool >= 0) & is_target)
             seekers = np.flatnonzero((pool >= 0) & ~is_target)
             homes = self._forest.leaf_of(positions[targets], pool[targets])
-            asker, _, metres = self._forest.nearest(positions[seekers], pool[seekers], slack=0.0)
-            reach = np.empty(len(seekers))
-            reach[asker] = metres + TIE_METRES
-            asker, leaves = self._forest.leaves_within(positions[seekers], pool[seekers], reach)
-            rows += [targets, seekers[asker]]
-            tiles += [self._shared_tiles + homes, self._shared_tiles + leaves]
+            rows.append(targets)
+            tiles.append(self._shared_tiles + homes)
+            needs = self._services.bits(points)
+            for some in _portions(seekers, self._services):
+                asker, _, metres = self._forest.nearest(positions[some], pool[some], needs[some], 0.0)
+                reach = np.full(len(some), np.inf)
+                reach[asker] = metres + TIE_METRES
+                asker, leaves = self._forest.leaves_within(positions[some], pool[some], reach)
+                rows.append(some[asker])
+                tiles.append(self._shared_tiles + leaves)
         return np.concatenate(rows), np.concatenate(tiles)
 
 
+def _portions(seekers: np.ndarray, services: _Services) -> list[np.ndarray]:
+    """As many seekers as can be searched for together. Those with needs may visit far more nodes."""
+    size = _SEEKERS_AT_ONCE // (20 if services else 1)
+    return [seekers[start : start + size] for start in range(0, len(seekers), size)]
+
+
 def _search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer the seekers of one task from its targets."""
     if not (received := list(batches)):
@@ -157,10 +193,14 @@ def _search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {f"nearest_{name}": targets[name].take(target) for name in ("id", "tag")}
         return pa.record_batch({**asked, **found, "metres": metres})
 
-    alone, served = np.flatnonzero(pool < 0), np.flatnonzero(pool >= 0)
-    yield answers(alone, pa.nulls(len(alone), pa.int64()), pa.nulls(len(alone), pa.float64()))
-    if len(served):
-        forest = KdForest(_positions(targets), _pool_numbers(targets, pools), leaf_size=8)
-        for some in np.array_split(served, math.ceil(len(served) / _SEEKERS_AT_ONCE)):
-            asker, target, metres = forest.nearest(positions[some], pool[some], TIE_METRES)
+    is_alone = np.ones(len(seekers), bool)
+    if (pool >= 0).any():
+        services = _Services(targets)
+        offers, needs = services.bits(targets), services.bits(seekers)
+        forest = KdForest(_positions(targets), _pool_numbers(targets, pools), offers, leaf_size=8)
+        for some in _portions(np.flatnonzero(pool >= 0), services):
+            asker, target, metres = forest.nearest(positions[some], pool[some], needs[some], TIE_METRES)
+            is_alone[some[asker]] = False
             yield answers(some[asker], pa.array(target), pa.array(metres))
+    alone = np.flatnonzero(is_alone)
+    yield answers(alone, pa.nulls(len(alone), pa.int64()), pa.nulls(len(alone), pa.float64()))

@@ -1,10 +1,12 @@
 """Nearest neighbours and sites against a search of all pairs."""
 
 import random
+from datetime import date
 from itertools import combinations
 
 import pytest
 
+from placeloom.operators.geography import fallback_places
 from placeloom.operators.nearest import TIE_METRES, nearest
 from placeloom.operators.networks import shared_sites
 from tests.builders import frame, groups_in, linked_groups, metres, place, places
@@ -39,6 +41,30 @@ def test_nearest_targets_are_exact_in_pools_of_any_size(spark, either_size):
         assert (row.nearest_id, row.metres) == (winner, pytest.approx(least, abs=1e-6))
 
 
+def test_the_fallback_is_the_nearest_open_place_with_all_of_twelve_services(spark, either_size):
+    draw = random.Random(3)
+    shares = {f"s{n}": share for n, share in enumerate([0.9, 0.7, *[0.4] * 8, 0.03, 0.01])}
+    closure = [{"from_date": "2024-08-05", "till_date": None}]
+    shops = [
+        (n, draw.choice(["clp"] * 9 + ["dats"]), at, {s for s in shares if draw.random() < shares[s]})
+        for n, at in enumerate(scattered(draw, 900))
+    ]
+    rows = [
+        place(n, brand, lat=at[0], lon=at[1], handover_services=list(offered))
+        | {"temporary_closures": closure if n < 300 else None}
+        for n, brand, at, offered in shops
+    ]
+    found = fallback_places(places(spark, rows), date(2024, 8, 5)).collect()
+
+    assert len(found) == 300
+    for row in found:
+        _, brand, at, needs = shops[row.place_id]
+        away = {s[0]: metres(at, s[2]) for s in shops[300:] if s[1] == brand and needs <= s[3]}
+        least = min(away.values(), default=None)
+        winner = min((n for n in away if away[n] <= least + TIE_METRES), default=None)
+        assert (row.fallback_place_id, row.metres) == (winner, pytest.approx(least, abs=1e-6))
+
+
 @pytest.mark.parametrize("hop", [20, 50])
 def test_sites_are_the_chains_of_short_hops(spark, hop):
     draw = random.Random(2)
