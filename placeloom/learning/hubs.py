@@ -1,12 +1,13 @@
 """Dividing the places into compact delivery regions, by k-means.
 
 Plain k-means takes dozens of passes over the data and may end in a poor local optimum. Here one
-pass sums the places into map cells, of which there is a bounded number. Many starts are tried on
-those, and the best is then refined on all places, which normally takes one more pass.
+pass sums the places into map cells, of which there is a bounded number, and the few cells that hide
+too much are split. Many starts are tried on the cells, and the best is then refined on all places,
+which normally takes one more pass.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.operators.geography import located
@@ -17,12 +18,16 @@ LONGITUDE_SCALE = 0.63
 # Hubs are final once none is farther than this from the mean of its places, in degrees.
 _TOLERANCE = 0.002
 
-# At this size, the whole service area has fewer cells than may be fetched.
+# At this size, the whole service area has under 40,000 cells.
 _FIRST_CELLS_PER_DEGREE = 64
-_MAX_CELLS = 50_000
 
-# Cells are made smaller while the spread inside them exceeds this share of the total cost.
+# While the spread inside the cells exceeds this share of the total cost, the widest ones are split.
 _HIDDEN_COST_SHARE = 0.05
+_SPLIT_AT_ONCE = 64
+_PARTS_PER_SIDE = 16
+
+# The columns of the array of cells.
+_CENTRE, _WEIGHT, _HIDDEN_COST, _BOX = slice(0, 2), 2, 3, slice(4, 8)
 
 _STARTS = 20
 _SEED = 1
@@ -75,26 +80,41 @@ def _replace_lost(points: DataFrame, hubs: np.ndarray, hub_count: int) -> np.nda
 
 
 def _hubs_from_cells(points: DataFrame, hub_count: int) -> np.ndarray:
-    hubs, cells_per_degree = np.empty((0, 2)), float(_FIRST_CELLS_PER_DEGREE)
-    while True:
-        cells = _cells(points, cells_per_degree)
-        if not 0 < len(cells) <= _MAX_CELLS:
-            return hubs
-        centres, weights, hidden_cost = cells[:, :2], cells[:, 2], cells[:, 3].sum()
-        cost, hubs = _best_of_many(centres, weights, min(hub_count, len(cells)))
-        if hidden_cost <= _HIDDEN_COST_SHARE * cost:
+    grid = F.array(*(F.floor(F.col(axis) * _FIRST_CELLS_PER_DEGREE) for axis in "yx"))
+    cells = _cells(points, grid)
+    while len(cells):
+        hidden = cells[:, _HIDDEN_COST]
+        cost, hubs = _best_of_many(cells[:, _CENTRE], cells[:, _WEIGHT], min(hub_count, len(cells)))
+        if hidden.sum() <= _HIDDEN_COST_SHARE * cost:
             return hubs
-        cells_per_degree *= max(2, int(np.sqrt(_MAX_CELLS / len(cells))))
-
-
-def _cells(points: DataFrame, cells_per_degree: float) -> np.ndarray:
-    """Each cell's mean position, number of places, and their squared distances from that mean."""
+        widest = np.argsort(-hidden)[: min(_SPLIT_AT_ONCE, np.count_nonzero(hidden))]
+        parts = _cells(points, _part_of(cells[widest, _BOX]))
+        cells = np.vstack([np.delete(cells, widest, axis=0), parts])
+    return np.empty((0, 2))
+
+
+def _part_of(boxes: np.ndarray) -> Column:
+    """The box that a point lies in and its part of that box, or null if it lies in none."""
+    parts = []
+    for number, box in enumerate(boxes.tolist()):
+        sides = [(F.col("y"), *box[:2]), (F.col("x"), *box[2:])]
+        within_y, within_x = (axis.between(low, high) for axis, low, high in sides)
+        steps = (F.floor((axis - low) / (high - low or 1) * _PARTS_PER_SIDE) for axis, low, high in sides)
+        parts.append(F.when(within_y & within_x, F.array(F.lit(number), *steps)))
+    return F.coalesce(*parts)
+
+
+def _cells(points: DataFrame, cell: Column) -> np.ndarray:
+    """Each cell's mean position, number of places, their squared distances from it, and their box."""
+    spread = (F.var_pop("y") + F.var_pop("x")) * F.count("*")
+    box = (end(axis) for axis in "yx" for end in (F.min, F.max))
     cells = (
-        points.groupBy(*(F.floor(F.col(axis) * cells_per_degree) for axis in "yx"))
-        .agg(F.avg("y"), F.avg("x"), F.count("*"), (F.var_pop("y") + F.var_pop("x")) * F.count("*"))
-        .take(_MAX_CELLS + 1)
+        points.withColumn("cell", cell)
+        .dropna(subset="cell")
+        .groupBy("cell")
+        .agg(F.avg("y"), F.avg("x"), F.count("*"), spread, *box)
     )
-    return np.array([cell[2:] for cell in sorted(cells)])
+    return np.array([row[1:] for row in sorted(cells.collect())])
 
 
 def _best_of_many(centres: np.ndarray, weights: np.ndarray, k: int) -> tuple[float, np.ndarray]:

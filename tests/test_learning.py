@@ -11,6 +11,8 @@ from placeloom.learning.field_roles import learn_roles
 from placeloom.learning.hubs import LONGITUDE_SCALE, place_hubs
 from placeloom.learning.pickup_model import predict_pickup
 from placeloom.learning.province_model import predict_provinces
+from placeloom.queries import estimates
+from placeloom.sources.tables import Tables
 from tests.builders import groups_in, lines, place, places, rows_of
 from tests.odd_tables import odd_places
 
@@ -102,6 +104,29 @@ class TestPickup:
         assert rows_of(fitted.predictions, "pickup_chance") == [None, None]
 
 
+def train_and_test_rows(spark, sample_dir, query, *inputs):
+    features = Tables(spark, sample_dir).places().select("place_id", *inputs)
+    rows = query(spark, sample_dir).join(features, "place_id").toPandas()
+    return rows[rows.row_use == "train"], rows[rows.row_use == "test"]
+
+
+def test_provinces_are_predicted_at_least_as_well_as_by_the_nearest_mean(spark, sample_dir):
+    query, axes = estimates.province_from_coordinates, ["latitude", "longitude"]
+    train, test = train_and_test_rows(spark, sample_dir, query, "geo_coordinates.*")
+    means = train.groupby("known_province")[axes].mean()
+    nearest = [((means - at) ** 2).sum(axis=1).idxmin() for at in test[axes].to_numpy()]
+    truth = test.known_province
+    assert (test.predicted_province == truth).mean() >= (truth == nearest).mean()
+
+
+def test_pickup_is_predicted_about_as_well_as_by_the_share_of_its_type(spark, sample_dir):
+    train, test = train_and_test_rows(spark, sample_dir, estimates.pickup_prediction, "place_type")
+    shares = train.groupby(train.place_type.fillna("")).has_pickup.mean()
+    by_type = test.place_type.fillna("").map(shares).fillna(train.has_pickup.mean())
+    own, plain = (((chance - test.has_pickup) ** 2).mean() for chance in (test.pickup_chance, by_type))
+    assert own <= plain + 0.02
+
+
 def test_unrecognised_keys_get_the_role_that_their_values_suggest(spark):
     draw = random.Random(4)
 
