@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Mapping
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.settings import BRAND_FOLDER, RUN_FOLDER
+from placeloom.settings import BRAND_FOLDER, ID_FOLDER, RUN_FOLDER
 from placeloom.sinks.brand_dataset import BrandDataset
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -33,10 +34,13 @@ def compact(
     needed = {brand: math.ceil(size / target_bytes) for brand, (_, size) in before.items()}
     plan = {brand: files for brand, files in needed.items() if files < before[brand][0]}
     if plan:
-        rows = dataset.read(plan)
+        rows, into_files = dataset.read(plan), partial(_deal_into_files, files_by_brand=plan)
         if RUN_FOLDER in rows.columns:
-            rows = _pool_settled_runs(rows)
-        dataset.rewrite(rows, list(plan), lambda staged: _deal_into_files(staged, plan))
+            dataset.regroup_runs(_pool_settled_runs(rows), list(plan), into_files)
+        elif ID_FOLDER in rows.columns:
+            dataset.replace(rows)
+        else:
+            dataset.revise([(brand,) for brand in plan], lambda same: same, rows.schema, into_files)
     after = file_statistics(dataset) if plan else before
     return {brand: (files, after[brand][0]) for brand, (files, _) in before.items()}
 

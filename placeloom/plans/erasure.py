@@ -1,5 +1,6 @@
 """Carrying out requests to erase a place's sensitive data."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from placeloom.errors import UnfinishedRewriteError
 from placeloom.operators.skew import lookup_join
 from placeloom.runtime.workspace import checkpoint_counted
 from placeloom.sinks.batch_log import BATCH_NO, BatchLog
+from placeloom.sinks.brand_dataset import BrandDataset, folder_columns
 from placeloom.sinks.store import PlaceStore
 
 _OUTCOME_SCHEMA = "erasure_id bigint, place_id bigint, requested_at timestamp, outcome string"
@@ -30,7 +32,7 @@ def erase(
     covers all of `requests`. So running the job again finishes one that stopped in between, and
     also removes places that a reload has brought back.
 
-    Only brands that hold a requested place are rewritten, and the public dataset is only read.
+    Only folders that hold a requested place are rewritten, and the public dataset is only read.
     If a stopped job has left a copy of the rows behind, the erasure is carried out but fails at
     the end, as it isn't complete until an operator has removed that copy.
 
@@ -41,31 +43,44 @@ def erase(
     """
     store.sensitive.recover()
     stored = store.sensitive.read(schema=schema)
-    stored_ids = stored.select(id_column)
-    listed_ids = store.public.read(schema=stored_ids.schema).select(id_column)
-    as_stored = F.col("place_id").cast(stored.schema[id_column].dataType)
-    requests = requests.withColumn(id_column, as_stored)
+    ids = stored.select(id_column).schema
+    requests = requests.withColumn(id_column, F.col("place_id").cast(ids[id_column].dataType))
+    against_targets = _against(requests.select(id_column))
+    stored_ids, listed_ids = (
+        against_targets(dataset.read(schema=ids), how="semi").select(id_column)
+        for dataset in (store.sensitive, store.public)
+    )
 
     log = BatchLog(store.root / "erasure_outcomes.parquet", _OUTCOME_SCHEMA)
     new_requests = requests.join(log.read().select("erasure_id"), "erasure_id", "anti")
-    outcomes = _outcomes(new_requests, stored_ids, listed_ids, id_column)
-    log.write(outcomes, log.batch_count() + 1)
+    log.write(_outcomes(new_requests, stored_ids, listed_ids, id_column), log.batch_count() + 1)
+    _remove(store.sensitive, stored, against_targets)
+    return log.read().drop(BATCH_NO)
+
+
+def remove_places(dataset: BrandDataset, ids: DataFrame) -> None:
+    """Remove the rows that have one of `ids`, a table of one column, and leave no copy of them."""
+    dataset.recover()
+    _remove(dataset, dataset.read(), _against(ids))
 
-    targets, target_count = checkpoint_counted(requests.select(id_column).distinct())
-    against_targets = partial(
+
+def _against(ids: DataFrame) -> Callable[..., DataFrame]:
+    """The join of a scan with `ids`, which shuffles nothing while those are few."""
+    targets, count = checkpoint_counted(ids.distinct())
+    return partial(
         lookup_join,
         lookup=targets,
-        keys=[id_column],
+        keys=ids.columns,
         spread_by="_metadata.row_index",
-        lookup_rows=target_count,
+        lookup_rows=count,
     )
-    holders = against_targets(stored, how="semi").select("brand").distinct()
-    if brands := [row.brand for row in holders.collect()]:
-        remaining = against_targets(store.sensitive.read(brands, stored.schema), how="anti")
-        store.sensitive.rewrite(remaining, brands)
-    if copies := store.sensitive.leftovers():
-        raise UnfinishedRewriteError(f"Erased rows may remain in {store.sensitive.path}: {copies}")
-    return log.read().drop(BATCH_NO)
+
+
+def _remove(dataset: BrandDataset, stored: DataFrame, against: Callable[..., DataFrame]) -> None:
+    if holders := against(stored, how="semi").select(folder_columns(stored)).distinct().collect():
+        dataset.revise(holders, partial(against, how="anti"), stored.schema)
+    if copies := dataset.leftovers():
+        raise UnfinishedRewriteError(f"Erased rows may remain in {dataset.path}: {copies}")
 
 
 def _outcomes(

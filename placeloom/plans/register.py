@@ -4,15 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placeloom.operators import changes
 from placeloom.operators.extract import combine
 from placeloom.operators.skew import broadcast_if_small
 from placeloom.runtime.filesystem import DATA_FILE_PREFIX, Location
 from placeloom.runtime.session import write_together
-from placeloom.runtime.workspace import cached
-from placeloom.settings import BRAND_FOLDER
-from placeloom.sinks.brand_dataset import BrandDataset, in_few_files
+from placeloom.runtime.workspace import cached, checkpoint
+from placeloom.settings import ID_FOLDER
+from placeloom.sinks.brand_dataset import FOLDER_COLUMNS, BrandDataset, in_few_files
 
 
 class Register:
@@ -21,20 +22,24 @@ class Register:
     A removed place keeps its row, marked `is_removed`. Without it, an older update that arrives
     later would bring the place back.
 
-    A merge rewrites the brands that it touches. Where batches are small beside the register, let
-    only every `rewrite_every`-th batch do that. The batches in between, which must be numbered
-    without gaps, wait in a ring of folders, and readers see them all the same.
+    Brands are split into buckets of ids, sized for the first rows stored. A merge reads only the
+    buckets of its places and rewrites only the folders that change. Where batches touch most of
+    them, let only every `rewrite_every`-th batch do that. The batches in between, which must be
+    numbered without gaps, wait in a ring of folders, and readers see them all the same.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rewrite_every: int = 1):
-        self.dataset = BrandDataset(spark, f"{folder}/register.parquet")
+    def __init__(
+        self, spark: SparkSession, folder: str, rewrite_every: int = 1, name: str = "register.parquet"
+    ):
+        self.dataset = BrandDataset(spark, f"{folder}/{name}")
         self.quarantine = BrandDataset(spark, f"{folder}/quarantine.parquet", in_few_files)
         self._ring = Location(spark, f"{folder}/recent_updates")
         self._rewrite_every = rewrite_every
+        self._first_schema: StructType | None = None
 
     def load(self, places: DataFrame) -> None:
         """Fill a new register."""
-        self.dataset.replace(changes.as_images(places))
+        self._fill(changes.as_images(places))
 
     def states(self) -> DataFrame:
         """The latest state of every place, removed ones included."""
@@ -53,34 +58,44 @@ class Register:
         Only updates newer than what is stored take effect, so the order of updates doesn't matter
         and merging a batch again changes nothing.
         """
-        self.dataset.recover()
         is_applicable = changes.is_applicable()
         write_together(
             updates.sparkSession,
-            partial(self._accept, updates.where(is_applicable), batch_no),
+            partial(self.accept, updates.where(is_applicable), batch_no),
             partial(self.quarantine.put_run, updates.where(~is_applicable), batch_no),
         )
 
-    def _accept(self, updates: DataFrame, batch_no: int) -> None:
+    def accept(self, updates: DataFrame, batch_no: int) -> None:
+        """The same as `merge`, for updates that are known to be applicable."""
+        self.dataset.recover()
         if not self.dataset.brands():
-            self.dataset.replace(changes.winners(updates))
+            self._fill(changes.winners(updates))
         elif slot := batch_no % self._rewrite_every:
             changes.winners(updates).write.parquet((self._ring / str(slot)).path, "overwrite")
         else:
             self._rewrite(changes.winners(combine([updates, *self._recent()])))
 
+    def _fill(self, images: DataFrame) -> None:
+        self._first_schema = images.schema
+        self.dataset.use_buckets("place_id", like=images)
+        self.dataset.replace(images)
+
     def _rewrite(self, incoming: DataFrame) -> None:
-        stored = self._stored()
-        with cached(_newer_than_stored(incoming, stored)) as effective:
-            touched = effective.select(F.explode(F.array("brand", "stored_brand")).alias("brand"))
-            moves = dict(touched.dropna().groupBy("brand").count().collect())
-            if moves:
-                effective = broadcast_if_small(effective, sum(moves.values()))
-                merged = _applied(self.dataset.read(moves, stored.schema), effective)
-                self.dataset.rewrite(merged, list(moves))
+        stored, bucket = self.dataset.read(), self.dataset.bucket()
+        with cached(incoming):
+            for column in bucket:
+                wanted = [number for (number,) in incoming.select(column).distinct().collect()]
+                stored = stored.where(F.col(ID_FOLDER).isin(wanted))
+            effective = checkpoint(_newer_than_stored(incoming, stored))
+        touched = effective.select(F.explode(F.array("brand", "stored_brand")), *bucket).dropna()
+        moves = {row[:-1]: row[-1] for row in touched.groupBy(touched.columns).count().collect()}
+        if moves:
+            effective = broadcast_if_small(effective, sum(moves.values()))
+            self.dataset.revise(moves, lambda rows: _applied(rows, effective), stored.schema)
 
     def _stored(self) -> DataFrame:
-        return self.dataset.read().drop(BRAND_FOLDER)
+        schema = None if self.dataset.brands() else self._first_schema
+        return self.dataset.read(schema=schema).drop(*FOLDER_COLUMNS)
 
     def _recent(self) -> list[DataFrame]:
         """The ring's updates as one table, if it has any. Those already merged do no harm."""
@@ -91,7 +106,7 @@ class Register:
 
 def _applied(stored: DataFrame, effective: DataFrame) -> DataFrame:
     kept = stored.join(effective, "place_id", "anti")
-    return combine([kept, in_few_files(effective.drop("stored_brand"))])
+    return combine([kept, effective.drop("stored_brand")])
 
 
 def _newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -42,6 +42,15 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Write a new file so that readers see all of it or nothing."""
+        folder, _, name = self.path.rpartition("/")
+        draft = Location(self.spark, f"{folder}/.draft-{name}")
+        draft.write_text(text)
+        filesystem, path = self.resolve()
+        if not filesystem.rename(draft.resolve()[1], path):
+            raise OSError(f"Could not create {self.path}")
+
     def read_text(self) -> str:
         filesystem, path = self.resolve()
         stream = filesystem.open(path)

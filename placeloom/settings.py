@@ -56,6 +56,9 @@ BRAND_FOLDER = "brand_data"
 RUN_NO = "run_no"
 RUN_FOLDER = "run_data"
 
+# In datasets that are revised place by place: the column that splits a brand's folder by id.
+ID_FOLDER = "id_data"
+
 # The masks that the sensitive dataset leaves out, as it holds their values in clear.
 REDUNDANT_MASKS = ("streetName", "houseNumber")
 

@@ -1,22 +1,33 @@
 """A Parquet table that grows by numbered batches, each of which counts whole or not at all."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.runtime.filesystem import Location
+from placeloom.runtime.session import session_conf
 
 BATCH_NO = "batch_no"
 
+# Up to this many keys are named to the Parquet reader, which then skips all pages without them.
+_MAX_NAMED_KEYS = 1_000
+_NAMED_KEYS_SETTING = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_MAX_NAMED_KEYS)}
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
+
 
 class BatchLog:
     """Batches count from 1. One is visible once its marker exists, and never changes after.
 
     Every tenth batch is stored together with the nine before it, every hundredth with the 99 before
     it, and so on. However long a job runs, readers so have few folders and few small files to open.
+    With a `key`, each folder is sorted by that column, so that a few keys' rows are quickly found.
     """
 
-    def __init__(self, folder: Location, schema: str):
+    def __init__(self, folder: Location, schema: str, key: str | None = None):
         self._folder = folder
+        self._key = key
         self._markers = folder / "_committed"
         self._schema = f"{schema}, {BATCH_NO} bigint"
 
@@ -33,7 +44,10 @@ class BatchLog:
             (target,) = after - before
             numbered = rows.withColumn(BATCH_NO, F.lit(batch_no))
             merged = self._read(before - after).unionByName(numbered)
-            merged.write.parquet((self._folder / target).path, "overwrite", compression="snappy")
+            if self._key:
+                merged = merged.sort(self._key)
+            writer = merged.write.options(**_SMALL_PAGES, compression="snappy")
+            writer.parquet((self._folder / target).path, "overwrite")
             (self._markers / f"{batch_no:012d}").write_text()
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -41,6 +55,19 @@ class BatchLog:
         rows = self._read(_folders(self.batch_count()))
         return rows if before is None else rows.where(F.col(BATCH_NO) < before)
 
+    @contextmanager
+    def looking_up(self, rows: DataFrame, before: int | None = None) -> Iterator[DataFrame]:
+        """For a `with` block, a part of `read` that holds all the rows with the keys of `rows`."""
+        log = self.read(before)
+        keys = rows.select(self._key).distinct().take(_MAX_NAMED_KEYS + 1)
+        if len(keys) <= _MAX_NAMED_KEYS:
+            log = log.where(F.col(self._key).isin([key for (key,) in keys]))
+        with (
+            session_conf(self._folder.spark, _NAMED_KEYS_SETTING),
+            session_conf(rows.sparkSession, _NAMED_KEYS_SETTING),
+        ):
+            yield log
+
     def _read(self, folders: set[str]) -> DataFrame:
         paths = ((self._folder / name).path for name in sorted(folders))
         return self._folder.spark.read.schema(self._schema).parquet(*paths)

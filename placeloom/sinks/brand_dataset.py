@@ -1,13 +1,19 @@
-"""A snappy Parquet dataset with one folder per brand."""
+"""A snappy Parquet dataset with one folder per brand.
+
+A brand's folder holds files, a subfolder per run, or a subfolder per bucket of ids. Old rows only
+ever go by Spark's own overwrite of such a folder, so that is the unit in which a dataset changes.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,19 +21,32 @@ from placeloom.errors import MixedLayoutError, UnfinishedRewriteError
 from placeloom.runtime import tuning
 from placeloom.runtime.filesystem import DATA_FILE_PREFIX, Location
 from placeloom.runtime.session import writing
-from placeloom.settings import BRAND_FOLDER, RUN_FOLDER, RUN_NO
+from placeloom.settings import BRAND_FOLDER, ID_FOLDER, RUN_FOLDER, RUN_NO
 
 logger = logging.getLogger(__name__)
 
 # Repartitions rows before they are written, which sets the number of files.
 Arrangement = Callable[[DataFrame], DataFrame]
 
+# An innermost folder, as its brand and, if the dataset has subfolders, its run or bucket.
+Folder = tuple
+
+FOLDER_COLUMNS = (BRAND_FOLDER, RUN_FOLDER, ID_FOLDER)
+
 _BRAND_PREFIX = f"{BRAND_FOLDER}="
 
+_BUCKETS = "_buckets.json"
+
+# Larger datasets get larger buckets, so that listing their folders stays quick.
+_MAX_BUCKETS = 16_384
+
 # The underscore hides a staging folder from Spark's readers.
 _STAGING_PREFIX = "_rewrite-"
 _PLAN, _READY, _APPLIED = "plan.json", "ready", "applied"
 
+# Where Spark holds the new folders of an overwrite, and its mark that they are complete.
+_SPARK_STAGING_PREFIX, _SPARK_READY = ".spark-staging-", "_SUCCESS"
+
 
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Regroup rows by brand. Spark merges the small groups and splits the large ones."""
@@ -42,10 +61,15 @@ def _by_size(rows: DataFrame) -> DataFrame:
 
 def _write(rows: DataFrame, path: str, mode: str) -> None:
     """Write into brand folders. Overwriting affects only the folders that get rows."""
-    folders = [BRAND_FOLDER, RUN_FOLDER] if RUN_FOLDER in rows.columns else [BRAND_FOLDER]
-    writer = rows.withColumn(BRAND_FOLDER, F.col("brand")).write
+    rows = rows.withColumn(BRAND_FOLDER, F.col("brand"))
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
     with writing(rows.sparkSession):
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode, folders, "snappy")
+        writer.parquet(path, mode, folder_columns(rows), "snappy")
+
+
+def folder_columns(rows: DataFrame) -> list[str]:
+    """The columns whose values make up the `Folder` of a stored row."""
+    return [name for name in FOLDER_COLUMNS if name in rows.columns]
 
 
 class BrandDataset:
@@ -69,32 +93,65 @@ class BrandDataset:
         Without `schema`, the columns of all files are merged, as runs differ in their columns.
         With it, no file is opened beforehand, and a dataset without files reads as empty.
         """
-        if self._unfinished_rewrites():
-            raise UnfinishedRewriteError(f"A rewrite of {self.path} is unfinished; recover it")
         present = [brand for brand in self.brands() if brands is None or brand in brands]
-        folders = [self._folder(brand).path for brand in present]
-        reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
-        if schema is None:
-            if not folders:
-                raise FileNotFoundError(f"{self.path} has no folder for the brands asked for")
-            return reader.parquet(*folders, mergeSchema=True)
-        fields = [field for field in schema if field.name != BRAND_FOLDER]
-        schema = StructType([*fields, StructField(BRAND_FOLDER, StringType())])
-        return reader.schema(schema).parquet(*folders)
+        return self._read([self._folder(brand) for brand in present], schema)
+
+    def use_buckets(self, id_column: str, like: DataFrame) -> None:
+        """Split a new dataset's brands by the hash of an id, into buckets sized for rows `like` these.
+
+        That costs a shuffle in each write, but changing one place then rewrites only its bucket.
+        """
+        if not self._buckets and not self.brands():
+            count = math.ceil(tuning.input_bytes(like) / tuning.BUCKET_BYTES.of(self.spark))
+            self._buckets = [id_column, min(max(count, 1), _MAX_BUCKETS)]
+            (self._root / _BUCKETS).publish_text(json.dumps(self._buckets))
+
+    def bucket(self) -> list[Column]:
+        """The bucket of a row, if the dataset has buckets."""
+        if not self._buckets:
+            return []
+        id_column, count = self._buckets
+        return [F.pmod(F.xxhash64(id_column), F.lit(count)).cast("int").alias(ID_FOLDER)]
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the brands' folders. Repeating this doubles rows; `put_run` doesn't."""
-        self._prepare(by_run=False)
-        _write(self._arrange(rows), self.path, "append")
+        self.prepare_to_write(by_run=False)
+        _write(self._arranged(rows), self.path, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the folders of the brands in `rows`, and no others, in one write."""
-        self._prepare(by_run=False)
-        _write(self._arrange(rows), self.path, "overwrite")
+        self.prepare_to_write(by_run=False)
+        if not (self._buckets and self.brands()):
+            _write(self._arranged(rows), self.path, "overwrite")
+            return
+        brands = [self._folder(brand) for (brand,) in rows.select("brand").distinct().collect()]
+        buckets = [brand / name for brand in brands for name in brand.names(ID_FOLDER)]
+        self._overwrite(self._arranged(rows), buckets)
+
+    def revise(
+        self,
+        folders: Collection[Folder],
+        change: Callable[[DataFrame], DataFrame],
+        schema: StructType | None = None,
+        arrange: Arrangement | None = None,
+    ) -> None:
+        """Replace the rows of some folders by what `change` makes of them. No others are touched.
+
+        Each row is written once. Spark swaps the folders only when all the new ones are complete,
+        and if the job is stopped in the middle of that, `recover` finishes it.
+        """
+        self.recover()
+        level = ID_FOLDER if self._buckets else RUN_FOLDER
+        wanted = (
+            self._folder(brand) / f"{level}={inner[0]}" if inner else self._folder(brand)
+            for brand, *inner in folders
+        )
+        present = [folder for folder in wanted if folder.exists()]
+        self._overwrite((arrange or self._arranged)(change(self._read(present, schema))), present)
 
     def put_run(self, rows: DataFrame, run_no: int) -> None:
         """Add `rows` as the subfolders of one run, replacing any earlier attempt at that run."""
-        self._prepare(by_run=True)
+        self.prepare_to_write(by_run=True)
         for brand in self.brands():
             self._empty(self._folder(brand) / f"{RUN_FOLDER}={run_no}", rows)
         numbered = rows.withColumns({RUN_NO: F.lit(run_no), RUN_FOLDER: F.lit(run_no)})
@@ -105,14 +162,12 @@ class BrandDataset:
         for brand in brands:
             self._empty(self._folder(brand), like)
 
-    def rewrite(
-        self, rows: DataFrame, brands: Sequence[str], arrange: Arrangement | None = None
-    ) -> None:
-        """Make `rows`, which may be read from this very dataset, the whole content of `brands`.
+    def regroup_runs(self, rows: DataFrame, brands: Sequence[str], arrange: Arrangement) -> None:
+        """Make `rows`, read from this very dataset but in other run folders, the content of `brands`.
 
-        Overwriting a folder from itself would lose it if the job stopped at the wrong moment. So
-        the rows are first staged in full beside the brand folders, under the same access rules.
-        Until then the old folders are untouched; from then on `recover` can finish the job.
+        Run folders only go when their whole brand is overwritten, and that clears it first. So the
+        rows are staged in full beside the brand folders, under the same access rules. Until then
+        the old folders are untouched; from then on `recover` can finish the job.
         """
         self.recover()
         staging = self._root / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
@@ -125,7 +180,7 @@ class BrandDataset:
             filesystem.delete(own_folder, True)
             raise
         (staging / _READY).write_text()
-        self._apply(staging, arrange or self._arrange)
+        self._apply(staging, arrange)
         # Removing a folder isn't atomic, and a half-removed copy must not look ready.
         filesystem.delete((staging / _READY).resolve()[1], False)
         filesystem.delete(own_folder, True)
@@ -133,50 +188,79 @@ class BrandDataset:
     def recover(self) -> None:
         """Finish a rewrite that stopped midway. Its staging folder is left for an operator."""
         for staging in self._unfinished_rewrites():
-            self._apply(staging, self._arrange)
+            if (staging / _PLAN).exists():
+                self._apply(staging, self._arrange)
+            elif staging.names(_BRAND_PREFIX):
+                _write(BrandDataset(self.spark, staging.path).read(), self.path, "overwrite")
             (staging / _APPLIED).write_text()
         for name in self.leftovers():
             logger.warning("%s/%s was left by a stopped run; remove it", self.path, name)
 
     def leftovers(self) -> list[str]:
         """Staging folders of stopped runs. They may hold copies of rows."""
-        prefixes = (_STAGING_PREFIX, ".spark-staging-", "_temporary")
+        prefixes = (_STAGING_PREFIX, _SPARK_STAGING_PREFIX, "_temporary")
         return [name for name in self._root.names() if name.startswith(prefixes)]
 
-    def _folder(self, brand: str) -> Location:
-        return self._root / f"{_BRAND_PREFIX}{brand}"
-
-    def _prepare(self, by_run: bool) -> None:
+    def prepare_to_write(self, by_run: bool) -> None:
         """Refuse to mix files with run subfolders, which Spark couldn't read back as one table."""
         self.recover()
-        other_kind = DATA_FILE_PREFIX if by_run else f"{RUN_FOLDER}="
+        other_kind = f"{{{DATA_FILE_PREFIX},{ID_FOLDER}}}" if by_run else RUN_FOLDER
         if any(self._folder(brand).names(other_kind) for brand in self.brands()[:1]):
             raise MixedLayoutError(f"{self.path} is filled in another way; use a new folder")
 
+    @cached_property
+    def _buckets(self) -> list | None:
+        marker = self._root / _BUCKETS
+        return json.loads(marker.read_text()) if marker.exists() else None
+
+    def _folder(self, brand: str) -> Location:
+        return self._root / f"{_BRAND_PREFIX}{brand}"
+
+    def _read(self, folders: Sequence[Location], schema: StructType | None) -> DataFrame:
+        if self._unfinished_rewrites():
+            raise UnfinishedRewriteError(f"A rewrite of {self.path} is unfinished; recover it")
+        paths = [folder.path for folder in folders]
+        reader = self.spark.read.option("basePath", self.path) if paths else self.spark.read
+        if schema is None:
+            if not paths:
+                raise FileNotFoundError(f"{self.path} has no folder for the brands asked for")
+            return reader.parquet(*paths, mergeSchema=True)
+        fields = [field for field in schema if field.name != BRAND_FOLDER]
+        schema = StructType([*fields, StructField(BRAND_FOLDER, StringType())])
+        return reader.schema(schema).parquet(*paths)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if not self._buckets:
+            return self._arrange(rows)
+        return rows.withColumn(ID_FOLDER, *self.bucket()).hint("rebalance", "brand", ID_FOLDER)
+
+    def _overwrite(self, rows: DataFrame, folders: Sequence[Location]) -> None:
+        """Make `rows` the content of `folders`, also of those that get none of them."""
+        before = [folder.names(DATA_FILE_PREFIX) for folder in folders]
+        _write(rows, self.path, "overwrite")
+        for folder, files in zip(folders, before, strict=True):
+            if folder.names(DATA_FILE_PREFIX) == files:
+                self._empty(folder, rows)
+
     def _empty(self, folder: Location, like: DataFrame) -> None:
         if folder.exists():
-            no_rows = self.spark.read.schema(like.drop(BRAND_FOLDER).schema).parquet()
+            no_rows = self.spark.read.schema(like.drop(*FOLDER_COLUMNS).schema).parquet()
             no_rows.write.parquet(folder.path, mode="overwrite", compression="snappy")
 
     def _unfinished_rewrites(self) -> list[Location]:
-        stagings = (self._root / name for name in self._root.names(_STAGING_PREFIX))
+        marks = {_STAGING_PREFIX: _READY, _SPARK_STAGING_PREFIX: _SPARK_READY}
         return [
             staging
-            for staging in stagings
-            if (staging / _READY).exists() and not (staging / _APPLIED).exists()
+            for prefix, ready in marks.items()
+            for staging in (self._root / name for name in self._root.names(prefix))
+            if (staging / ready).exists() and not (staging / _APPLIED).exists()
         ]
 
     def _apply(self, staging: Location, arrange: Arrangement) -> None:
         plan = json.loads((staging / _PLAN).read_text())
         schema = StructType.fromJson(plan["schema"])
         staged = BrandDataset(self.spark, (staging / "rows").path)
-        if RUN_FOLDER in schema.names:
-            # Overwriting by partition would leave behind the run folders that now have no rows.
-            for brand in plan["brands"]:
-                writer = arrange(staged.read([brand], schema)).drop(BRAND_FOLDER).write
-                writer.options(compression="snappy", partitionOverwriteMode="static")
-                writer.parquet(self._folder(brand).path, mode="overwrite", partitionBy=RUN_FOLDER)
-        else:
-            rows = staged.read(schema=schema)
-            _write(arrange(rows), self.path, "overwrite")
-            self.clear(set(plan["brands"]) - set(staged.brands()), like=rows)
+        for brand in plan["brands"]:
+            writer = arrange(staged.read([brand], schema)).drop(BRAND_FOLDER).write
+            writer.options(compression="snappy", partitionOverwriteMode="static")
+            writer.parquet(self._folder(brand).path, mode="overwrite", partitionBy=RUN_FOLDER)

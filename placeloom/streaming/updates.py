@@ -28,7 +28,7 @@ _CHANGE = ("place_id", "update_id", "changed_at", "is_removed", "brand")
 def _history_of(batch: DataFrame, log: DataFrame) -> DataFrame:
     """The logged rows of a batch's places, with the time `since` which the batch changes each.
 
-    For a small batch, the log is scanned but not shuffled.
+    Unless the batch is very large, the log is not shuffled.
     """
     places = batch.groupBy("place_id").agg(F.min("changed_at").alias("since"))
     return lookup_join(log, places, ["place_id"], spread_by="update_id", lookup_rows=batch.count())
@@ -71,9 +71,8 @@ class ProvinceCounts(StreamJob):
         super().__init__(spark, folder)
         self._provinces = provinces
         area = "struct<brand: string, province: string>"
-        self._moves = BatchLog(
-            self.folder / "moves.parquet", f"{_VERSION_SCHEMA}, area {area}, former_area {area}"
-        )
+        schema = f"{_VERSION_SCHEMA}, area {area}, former_area {area}"
+        self._moves = BatchLog(self.folder / "moves.parquet", schema, key="place_id")
         self._steps = BatchLog(
             self.folder / "count_changes.parquet", "brand string, province string, change bigint"
         )
@@ -90,15 +89,18 @@ class ProvinceCounts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch_no = self._START + 1 + batch_id
         state = F.struct(*changes.VERSION, "area")
-        with cached(changes.winners(self._whereabouts(batch))) as incoming:
-            known = _history_of(incoming, self._moves.read(before=batch_no))
+        with (
+            cached(changes.winners(self._whereabouts(batch))) as incoming,
+            self._moves.looking_up(incoming, before=batch_no) as log,
+        ):
+            known = _history_of(incoming, log)
             former = known.groupBy("place_id").agg(F.max(state).alias("former"))
             moves = (
                 incoming.join(former, "place_id", "left")
                 .where(F.isnull("former") | (state > F.col("former")))
                 .select(*incoming.columns, F.col("former.area").alias("former_area"))
             )
-            self._note(moves.hint("rebalance", "place_id"), batch_no)
+            self._note(moves, batch_no)
 
     def result(self) -> DataFrame:
         at_start = F.sum(F.when(F.col(BATCH_NO) == self._START, F.col("change")).otherwise(0))
@@ -146,6 +148,7 @@ class ServiceChanges(StreamJob):
             self.folder / "service_log.parquet",
             f"{_VERSION_SCHEMA}, services array<string>, previous_update_id bigint, "
             "started array<string>, stopped array<string>",
+            key="place_id",
         )
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -158,7 +161,10 @@ class ServiceChanges(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch_no = batch_id + 1
-        history = _history_of(batch, self._entries.read(before=batch_no).select(*self._UPDATE))
+        with self._entries.looking_up(batch, before=batch_no) as log:
+            self._add(batch, _history_of(batch, log.select(*self._UPDATE)), batch_no)
+
+    def _add(self, batch: DataFrame, history: DataFrame, batch_no: int) -> None:
         # Of a place's updates before all its new ones, only the last has a bearing on those.
         slot = F.when(F.col("changed_at") >= F.col("since"), F.col("update_id"))
         bearing = latest(history.withColumn("slot", slot), ["place_id", "slot"], changes.VERSION)

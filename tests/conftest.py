@@ -20,6 +20,7 @@ _TINY_LIMITS = {
     tuning.LINKS_PER_TASK: 40,
     tuning.INLINE_BANDS: 1,
     tuning.SMALL_INPUT_BYTES: 1,
+    tuning.BUCKET_BYTES: 10_000,
 }
 
 
@@ -30,6 +31,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, on which the JVM's optimising compiler is wasted.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")

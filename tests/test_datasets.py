@@ -11,7 +11,9 @@ from placeloom import run_load
 from placeloom.errors import UnfinishedRewriteError
 from placeloom.plans import compaction, erasure
 from placeloom.queries.etl import dataset_compaction
+from placeloom.runtime import tuning
 from placeloom.runtime.filesystem import Location
+from placeloom.runtime.session import session_conf
 from placeloom.sinks.batch_log import BatchLog
 from placeloom.sinks.brand_dataset import BrandDataset
 from placeloom.sources.tables import SCHEMAS
@@ -64,17 +66,32 @@ def test_a_large_brand_of_equal_rows_is_compacted_into_even_files(spark, tmp_pat
     assert all(800 < pq.read_metadata(path).num_rows < 1_200 for path in data_files(tmp_path))
 
 
-def test_a_rewrite_that_fails_while_staging_changes_nothing(dataset):
+def stop_while_swapping(dataset):
+    """Leave what a killed overwrite leaves: all new folders staged, and an old one already gone."""
+    dataset.read().write.partitionBy("brand_data").parquet(f"{dataset.path}/.spark-staging-1")
+    for path in data_files(f"{dataset.path}/brand_data=clp"):
+        path.unlink()
+
+
+def test_a_revision_that_fails_while_writing_changes_nothing(dataset):
     before = data_files(dataset.path)
-    failing = dataset.read().withColumn("n", F.raise_error("lost").cast("int"))
     with pytest.raises(Exception, match="lost"):
-        dataset.rewrite(failing, ["clp", "dats"])
+        dataset.revise([("clp",)], lambda rows: rows.withColumn("n", F.raise_error("lost").cast("int")))
     assert data_files(dataset.path) == before
-    assert dataset.leftovers() == []
 
 
-def test_a_rewrite_that_stops_after_staging_is_recovered(dataset):
+def test_a_revision_that_stops_while_swapping_folders_is_recovered(dataset):
     before = rows_of(dataset.read())
+    stop_while_swapping(dataset)
+    pytest.raises(UnfinishedRewriteError, dataset.read)
+    dataset.recover()
+    assert rows_of(dataset.read()) == before
+
+
+def test_regrouping_runs_that_stops_after_staging_is_recovered(spark, tmp_path):
+    dataset = BrandDataset(spark, str(tmp_path))
+    for n in range(3):
+        dataset.put_run(frame(spark, "brand string, n int", [("clp", n)]), n)
     with patch.object(BrandDataset, "_apply", side_effect=OSError), pytest.raises(OSError):
         compaction.compact(dataset)
     for path in data_files(f"{dataset.path}/brand_data=clp"):
@@ -82,14 +99,33 @@ def test_a_rewrite_that_stops_after_staging_is_recovered(dataset):
 
     pytest.raises(UnfinishedRewriteError, dataset.read)
     dataset.recover()
-    assert rows_of(dataset.read()) == before
+    assert rows_of(dataset.read(), "n") == [0, 1, 2]
 
 
-def test_a_rewrite_can_empty_a_brand(dataset):
-    dataset.rewrite(dataset.read(["clp"]).where("n > 9"), ["clp"])
+def test_a_revision_can_empty_a_brand(dataset):
+    dataset.revise([("clp",)], lambda rows: rows.where("n > 9"))
     assert rows_of(dataset.read(), "brand") == ["dats"] * 3
 
 
+def test_replacing_a_brand_leaves_nothing_in_its_other_buckets(spark, tmp_path):
+    dataset = BrandDataset(spark, str(tmp_path))
+    rows = frame(spark, "brand string, n int", [*(("clp", n) for n in range(30)), ("dats", 0)])
+    with session_conf(spark, {tuning.BUCKET_BYTES.key: str(tuning.input_bytes(rows) // 3 + 1)}):
+        dataset.use_buckets("n", like=rows)
+    dataset.replace(rows)
+    dataset.replace(rows.where("n = 5"))
+    assert rows_of(dataset.read(), "brand", "n") == [("clp", 5), ("dats", 0)]
+
+
+def test_looking_up_a_few_keys_reads_a_small_part_of_a_long_log(spark, tmp_path):
+    log = BatchLog(Location(spark, str(tmp_path)), "id bigint", key="id")
+    log.write(spark.range(1_000_000).select((F.col("id") * 7_919 % 1_000_000).alias("id")), 1)
+    with log.looking_up(spark.range(0, 1_000_000, 50_000)) as found:
+        assert len(found.collect()) == 20
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
 def test_a_logged_batch_counts_once_and_only_when_complete(spark, tmp_path):
     log = BatchLog(Location(spark, str(tmp_path)), "id bigint")
     spark.range(5).write.parquet(str(tmp_path / "batches_of_1_no_1"))
@@ -138,14 +174,13 @@ class TestErasure:
         assert rows_of(erasure.erase(store, requests), "erasure_id", "outcome") == outcomes
 
     def test_a_stopped_erasure_is_finished_by_the_next(self, store, requests):
-        with patch.object(BrandDataset, "rewrite", side_effect=OSError), pytest.raises(OSError):
+        with patch.object(BrandDataset, "revise", side_effect=OSError), pytest.raises(OSError):
             erasure.erase(store, requests)
         assert (11, "erased") in rows_of(erasure.erase(store, requests), "erasure_id", "outcome")
         assert "Secret" not in self.stored_text(store)
 
     def test_a_copy_left_by_a_stopped_rewrite_is_reported(self, store, requests):
-        with patch.object(BrandDataset, "_apply", side_effect=OSError), pytest.raises(OSError):
-            store.sensitive.rewrite(store.sensitive.read(), ["clp", "dats"])
-        with pytest.raises(UnfinishedRewriteError, match="_rewrite-"):
+        stop_while_swapping(store.sensitive)
+        with pytest.raises(UnfinishedRewriteError, match="spark-staging"):
             erasure.erase(store, requests)
         assert rows_of(store.sensitive.read(), "place_id") == [2, 3]

@@ -3,6 +3,8 @@
 import pytest
 
 from placeloom.plans.register import Register
+from placeloom.runtime import tuning
+from placeloom.runtime.session import session_conf
 from tests.builders import at, place, places, rows_of, update, updates
 
 
@@ -21,6 +23,17 @@ def test_a_place_that_changes_brand_leaves_its_old_folder(spark, tmp_path):
     assert register.dataset.read(["spar"]).inputFiles() == untouched
 
 
+def test_a_merge_of_one_place_rewrites_one_file_of_its_brand(spark, tmp_path):
+    register, table = Register(spark, str(tmp_path)), places(spark, map(place, range(200)))
+    with session_conf(spark, {tuning.BUCKET_BYTES.key: str(tuning.input_bytes(table) // 8 + 1)}):
+        register.load(table)
+    before = set(register.dataset.read().inputFiles())
+    Register(spark, str(tmp_path)).merge(updates(spark, [update(1, 7, at(1), floor_m2=5)]), 1)
+    after = set(register.dataset.read().inputFiles())
+    assert (len(before), len(before - after), len(after - before)) == (8, 1, 1)
+    assert rows_of(register.places(), "floor_m2") == [5] + [None] * 199
+
+
 def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     register = loaded_register(spark, tmp_path)
     batch = updates(spark, [update(1, 4, at(1)), update(2, None, at(1)), update(3, 1, None)])
