@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.errors import PlaceloomError
 from placeloom.functions.brands import select_brands
-from placeloom.plans import compaction, erasure, etl, incremental
+from placeloom.plans import compaction, erasure, etl, incremental, replay
 from placeloom.queries import all_queries
 from placeloom.runtime.session import build_session
 from placeloom.settings import BRANDS
 from placeloom.sinks.store import PlaceStore
-from placeloom.sources.folder import read_lines, stream_lines
+from placeloom.sources.folder import numbered, read_lines, stream_lines
+from placeloom.sources.mixed import sort_files
 from placeloom.sources.tables import SCHEMAS
 from placeloom.streaming.lines import ContinuousEtl
 
@@ -43,12 +44,20 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(args: argparse.Namespace) -> None:
     """Replace the selected brands in both datasets by the content of their files."""
     brands = select_brands(args.brands)
-    _print(asdict(etl.run_lines(_lines(args, brands), brands, _store(args)).report))
+    manner = {name: getattr(args, name) for name in ("multi_line", "mixed_forms", "skip_unreadable")}
+    run = etl.run_etl(_spark(args), brands, args.input, args.output, _options(args), **manner)
+    _print(asdict(run.report))
 
 
 def _resume(args: argparse.Namespace) -> None:
     """Finish a run that stopped before both datasets were written."""
-    _print({"resumed": etl.resume(_lines(args), _store(args))})
+    _print({"resumed": etl.resume(_lines(args), _store(args), _options(args))})
+
+
+def _replay(args: argparse.Namespace) -> None:
+    """Repair the quarantined lines of a run, and add their records to both datasets."""
+    report = replay.replay_quarantine(_store(args), _options(args))
+    _print(asdict(report) if report else {"total": 0})
 
 
 def _append(args: argparse.Namespace) -> None:
@@ -104,16 +113,17 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="INFO", choices=logging.getLevelNamesMapping())
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for command in (_run, _resume, _append, _stream, _compact, _erase, _check, _query, _list):
+    on_a_store = (_run, _resume, _replay, _append, _stream, _compact, _erase, _check)
+    for command in (*on_a_store, _query, _list):
         name = command.__name__.removeprefix("_")
         commands[name] = subparsers.add_parser(name, help=_summary(command))
         commands[name].set_defaults(command=command)
+        if command in on_a_store:
+            commands[name].add_argument("--output", required=True, help="folder of the datasets")
 
     commands["run"].add_argument("--brands", default=",".join(BRANDS), help="comma-separated codes")
     for name in ("run", "resume", "append", "stream"):
         commands[name].add_argument("--input", required=True, help="folder of <brand>-*.json files")
-    for name in ("run", "resume", "append", "stream", "compact", "erase", "check"):
-        commands[name].add_argument("--output", required=True, help="folder of the two datasets")
     for name in ("run", "resume", "append"):
         commands[name].add_argument(
             "--multi-line", action="store_true", help="each file is one JSON document"
@@ -122,6 +132,13 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument(
             "--skip-unreadable", action="store_true", help="go on past files that can't be read"
         )
+        commands[name].add_argument(
+            "--mixed-forms", action="store_true", help="each file's own text decides its form"
+        )
+    for name in ("run", "resume", "replay"):
+        commands[name].add_argument(
+            "--infer-types", action="store_true", help="store unknown fields typed, not as text"
+        )
     commands["erase"].add_argument("--requests", required=True, help="Parquet table of requests")
     commands["stream"].add_argument(
         "--every", help="interval such as '1 minute'; without it, stop once the input is used up"
@@ -136,9 +153,16 @@ def _spark(args: argparse.Namespace) -> SparkSession:
     return build_session(args.master)
 
 
-def _lines(args: argparse.Namespace, brands: Sequence[str] = BRANDS) -> DataFrame:
+def _lines(args: argparse.Namespace) -> DataFrame:
+    if args.mixed_forms:
+        lines = numbered(read_lines(_spark(args), args.input, skip_unreadable=True))
+        return sort_files(lines, BRANDS)[0]
     manner = {"multi_line": args.multi_line, "skip_unreadable": args.skip_unreadable}
-    return read_lines(_spark(args), args.input, brands, **manner)
+    return numbered(read_lines(_spark(args), args.input, **manner))
+
+
+def _options(args: argparse.Namespace) -> etl.EtlOptions:
+    return etl.EtlOptions(infer_types=args.infer_types)
 
 
 def _store(args: argparse.Namespace) -> PlaceStore:

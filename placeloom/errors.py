@@ -13,10 +13,6 @@ class NothingLoadedError(PlaceloomError):
     """The selected brands' files hold no usable record."""
 
 
-class TooManyColumnsError(PlaceloomError):
-    """The data asks for more columns than a table can reasonably have."""
-
-
 class DatasetsOutOfStepError(PlaceloomError):
     """The public and the sensitive dataset disagree on a brand's number of rows."""
 

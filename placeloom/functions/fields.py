@@ -1,7 +1,7 @@
 """Finding columns and nested fields by what their names suggest."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,12 +21,16 @@ def exact_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def find_column(rows: DataFrame, name: str) -> str | None:
-    """The column called `name` or, failing that, the same but for case and underscores."""
-    if name in rows.columns:
+def find_name(names: Collection[str], name: str) -> str | None:
+    """`name` if it is among `names` or, failing that, the same but for case and underscores."""
+    if name in names:
         return name
     wanted = name.replace("_", "").lower()
-    return next((found for found in rows.columns if found.replace("_", "").lower() == wanted), None)
+    return next((found for found in names if found.replace("_", "").lower() == wanted), None)
+
+
+def find_column(rows: DataFrame, name: str) -> str | None:
+    return find_name(rows.columns, name)
 
 
 def _words_of(roles: Sequence[str], words: RoleWords) -> list[str]:
@@ -77,8 +81,9 @@ class StructFields:
     words: RoleWords
     schema: StructType
 
-    def all_keys(self) -> Column:
-        return F.lit(self.schema.names).cast("array<string>")
+    def keys(self, *roles: str) -> Column:
+        names = names_with_role(self.schema.names, *roles, words=self.words)
+        return F.lit(names).cast("array<string>")
 
     def first_name(self, role: str) -> str | None:
         return min(names_with_role(self.schema.names, role, words=self.words), default=None)

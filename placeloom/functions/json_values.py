@@ -128,9 +128,7 @@ def with_parsed(
 
     This tells the session to allow objects that repeat a key, of which the last value counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.regexp_replace(source, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
-    content = F.when(source.rlike(_MAY_BE_RESPELT), marked).otherwise(source)
+    content = _prepared(rows, source)
 
     # The frame ends in the hash of the text, which the text can't hold to close the frame early.
     seal = F.xxhash64(source)
@@ -140,6 +138,33 @@ def with_parsed(
     return rows.withColumn(name, _once(F.try_parse_json(frame))).withColumn(name, _once(checked))
 
 
+def with_items(rows: DataFrame, name: str, source: Column) -> DataFrame:
+    """Add `name`: a JSON array's elements, or any other JSON value alone; null if `source` is none.
+
+    Each item is a variant of its own, so the limit on a variant's size is none for a document.
+    """
+    is_array, seal = source.rlike(r"^[ \t\r\n]*+\["), F.xxhash64(source)
+    opening, closing = (F.when(is_array, "").otherwise(bracket) for bracket in "[]")
+    content = F.concat(opening, _prepared(rows, source), closing)
+    frame = F.concat(F.lit("["), content, F.lit(",["), seal.cast("string"), F.lit("]]"))
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(frame, "array<array<variant>>", strictly)
+    items, end = F.get(name, 0), JsonValue(F.get(F.get(name, 1), 0))
+    checked = F.when((end.cast("bigint") == seal) & (is_array | (F.size(items) == 1)), items)
+    return rows.withColumn(name, _once(parsed)).withColumn(name, _once(checked))
+
+
+def outside_strings(text: Column) -> Column:
+    """What is left of a line of JSON without its whole strings."""
+    return F.regexp_replace(text, rf'\G([^"]*+){_STRING}', "$1")
+
+
+def _prepared(rows: DataFrame, source: Column) -> Column:
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.regexp_replace(source, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.when(source.rlike(_MAY_BE_RESPELT), marked).otherwise(source)
+
+
 def _once(costly: Column) -> Column:
     """A one-row generator, which the optimizer doesn't copy into the filters on its result."""
     return F.explode(F.array(costly))

@@ -6,11 +6,10 @@ gives the run's report and tells which service, mask and pass-through columns th
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.operators.transform import SERVICES
-from placeloom.runtime.session import session_conf
 from placeloom.settings import UNKNOWN_PROVINCE
 
 Counts = dict[str, dict[str, int]]
@@ -19,8 +18,6 @@ Counts = dict[str, dict[str, int]]
 WHOLE_RUN = "all"
 WHOLE_RUN_METRICS = ("total", "missing_postal", "missing_coordinates")
 
-_RANK_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
-
 
 def province_label() -> Column:
     return F.coalesce("province", F.lit(UNKNOWN_PROVINCE))
@@ -59,16 +56,13 @@ def run_report(derived: DataFrame) -> DataFrame:
     return _summed(_occurrences(derived, report_metrics()).union(zeros))
 
 
-def top_counts(rows: DataFrame, metrics: Mapping[str, Column], most: int) -> Counts:
-    """Each metric's `most` commonest items with their counts, commonest first."""
-    commonest_first = Window.partitionBy("metric").orderBy(F.desc("record_count"), "item")
-    ranked = _summed(_occurrences(rows, metrics)).select(
-        F.row_number().over(commonest_first).alias("rank"), "metric", "item", "record_count"
-    )
-    # Up to this threshold, every task passes on only its own commonest items.
-    with session_conf(rows.sparkSession, {_RANK_LIMIT_THRESHOLD: str(most)}):
-        leaders = ranked.where(F.col("rank") <= most).collect()
+def count_items(rows: DataFrame, metrics: Mapping[str, Column]) -> Counts:
+    """Each metric's items with their counts, commonest first.
+
+    Items are brands, provinces and the names of columns, so they are as few as a table is wide.
+    """
+    found = _summed(_occurrences(rows, metrics)).collect()
     counts: Counts = {metric: {} for metric in metrics}
-    for _, metric, item, count in sorted(leaders):
+    for metric, item, count in sorted(found, key=lambda row: (-row.record_count, row.item)):
         counts[metric][item] = count
     return counts

@@ -25,7 +25,8 @@ _STRAY_TEXTS = {ADDRESS_KEY: ADDRESS_TEXT, COORDINATES_KEY: COORDINATES_TEXT}
 # A map from key to text of the fields that have no column of their own.
 OTHER_FIELDS = "other_fields"
 
-_TYPED_KEYS = (ADDRESS_KEY, COORDINATES_KEY, SERVICES_KEY, PARTNERS_KEY, CLOSURES_KEY)
+# The keys that have a column whatever the data.
+TYPED_KEYS = (ADDRESS_KEY, COORDINATES_KEY, SERVICES_KEY, PARTNERS_KEY, CLOSURES_KEY)
 
 
 def field_texts(without: Iterable[str] = ()) -> Column:
@@ -41,7 +42,12 @@ def extract(records: DataFrame, unwanted: Iterable[str] = ()) -> DataFrame:
     everything as text and casting late means that a field which is a number in one file and a
     word in the next loses no value. Only `unwanted` keys are left out.
     """
-    return records.withColumns(_extracted_columns(tuple(unwanted))).drop("record")
+    return with_extracted(records, unwanted).drop("record")
+
+
+def with_extracted(records: DataFrame, unwanted: Iterable[str] = ()) -> DataFrame:
+    """Like `extract`, but `record` stays."""
+    return records.withColumns(_extracted_columns(tuple(unwanted)))
 
 
 @cache
@@ -55,7 +61,7 @@ def _extracted_columns(unwanted: tuple[str, ...]) -> dict[str, Column]:
         SERVICES_KEY: RECORD[SERVICES_KEY].strings(),
         PARTNERS_KEY: lists.partner_list(RECORD[PARTNERS_KEY]),
         CLOSURES_KEY: lists.closure_list(RECORD[CLOSURES_KEY]),
-        OTHER_FIELDS: field_texts(without=[*_TYPED_KEYS, *unwanted]),
+        OTHER_FIELDS: field_texts(without=[*TYPED_KEYS, *unwanted]),
     }
 
 

@@ -7,64 +7,63 @@ readers find it again even if a clash of names forced a suffix on it.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.errors import TooManyColumnsError
-from placeloom.functions.fields import RoleWords, exact_column, names_with_role, nested_fields
+from placeloom.functions.fields import (
+    RoleWords,
+    exact_column,
+    has_role,
+    names_with_role,
+    nested_fields,
+)
+from placeloom.functions.names import ColumnNamer
 from placeloom.functions.text import mask
-from placeloom.operators.census import Counts, top_counts
+from placeloom.operators.census import Counts, count_items
 from placeloom.operators.extract import OTHER_FIELDS
 from placeloom.operators.provinces import Provinces
+from placeloom.operators.schema_inference import typed_value
 from placeloom.operators.transform import SERVICES, derive
+from placeloom.operators.type_widening import WideType
 from placeloom.settings import (
     ADDRESS_KEY,
     BRAND_FOLDER,
+    ID_FOLDER,
     MASKED_ROLES,
     ROLE_WORDS,
     RUN_FOLDER,
     RUN_NO,
 )
+from placeloom.sources.records import RECORD
 
 # The three kinds of column, as they are named in the metadata.
 SERVICE, MASKED_KEY, FIELD = "service", "masked_key", "field"
 
+# Also in the metadata: that a field names a house or street, and any type inferred for it.
+SECRET, _INFERRED = "secret", "inferred"
+
 ANY_SERVICE = "has_handoverServices"
 OTHER_SERVICES = "other_services"
 
-# Of each kind. Dirty data must not be able to make a table arbitrarily wide.
-MAX_COLUMNS = 500
-
-CLASH_SEPARATOR = "__"
-
-
-def fold_name(name: str) -> str:
-    """A form in which any two names that Spark confuses are equal."""
-    return name.upper().casefold()
+# The house and street fields among those that a fixed layout doesn't name.
+OTHER_SECRETS = "other_address_fields"
 
+_FLAG_PREFIX = "has_"
 
-class ColumnNamer:
-    """Hands out names that are distinct even when case is ignored, as it is by Spark."""
-
-    def __init__(self, taken: Iterable[str] = ()):
-        self._taken = {fold_name(name) for name in ["", *taken]}
-
-    def __call__(self, wanted: str) -> str:
-        """`wanted` if it is free, else with a suffix that is the same in every run."""
-        name = wanted
-        while fold_name(name) in self._taken:
-            name = f"{name}{CLASH_SEPARATOR}{zlib.crc32(name.encode()):08x}"
-        self._taken.add(fold_name(name))
-        return name
+# Columns that the jobs add in some runs or in all.
+_RESERVED = (
+    *(ANY_SERVICE, OTHER_SERVICES, OTHER_FIELDS, OTHER_SECRETS),
+    *(BRAND_FOLDER, RUN_FOLDER, ID_FOLDER, RUN_NO, "line_id", "record_no", "repair"),
+)
 
 
-def layout_metrics(rows: DataFrame) -> dict[str, Column]:
+def layout_metrics(rows: DataFrame, words: RoleWords) -> dict[str, Column]:
     """The metrics from which the layout of `rows` follows."""
-    metrics = {ADDRESS_KEY: nested_fields(rows, ADDRESS_KEY).all_keys()}
+    metrics = {MASKED_KEY: nested_fields(rows, ADDRESS_KEY, words).keys(*MASKED_ROLES)}
     if SERVICES in rows.columns:
         metrics[SERVICE] = F.col(SERVICES)
     if OTHER_FIELDS in rows.columns:
@@ -76,84 +75,93 @@ def layout_metrics(rows: DataFrame) -> dict[str, Column]:
 class Layout:
     """Which services, address keys and unknown fields get a column.
 
-    Unless the layout is known to be `complete`, the services and fields that it doesn't name are
-    kept in `other_services` and `other_fields`, so nothing is lost.
+    A layout found from the data is `complete`. One fixed in advance keeps the services and fields
+    that it doesn't name in `other_services` and `other_fields`, so nothing is lost. Fields are text
+    unless they have one of the `field_types`.
     """
 
     services: Sequence[str] = ()
     masked_keys: Sequence[str] = ()
     fields: Sequence[str] = ()
     complete: bool = False
+    any_service: bool = False
+    field_types: Mapping[str, WideType] = field(default_factory=dict)
 
     @classmethod
-    def from_counts(cls, counts: Counts, most: int, words: RoleWords) -> Layout:
-        """The layout for the commonest items, given the top `most + 1` of `layout_metrics`."""
-        services, keys, fields = (
-            list(counts.get(metric, ())) for metric in (SERVICE, ADDRESS_KEY, FIELD)
-        )
-        return cls(
-            services=sorted(services[:most]),
-            masked_keys=names_with_role(keys, *MASKED_ROLES, words=words),
-            fields=sorted(fields[:most]),
-            complete=max(len(services), len(fields)) <= most,
-        )
+    def from_counts(cls, counts: Counts) -> Layout:
+        """The layout with a column for every item of the `layout_metrics`."""
+        services, keys, fields = (sorted(counts.get(kind, ())) for kind in (SERVICE, MASKED_KEY, FIELD))
+        return cls(services, keys, fields, complete=True, any_service=bool(services))
 
     @classmethod
-    def discover(
-        cls, rows: DataFrame, most: int = MAX_COLUMNS, words: RoleWords = ROLE_WORDS
-    ) -> Layout:
+    def discover(cls, rows: DataFrame, words: RoleWords = ROLE_WORDS) -> Layout:
         """Find the layout in one pass over `rows`."""
-        counts = top_counts(rows, layout_metrics(rows), max(most, MAX_COLUMNS) + 1)
-        return cls.from_counts(counts, most, words)
-
-    def require_complete(self) -> Layout:
-        if not self.complete:
-            raise TooManyColumnsError("There are too many services or fields for a column each")
-        return self
-
-    def apply(self, rows: DataFrame, flag_per_place: bool = False) -> DataFrame:
+        return cls.from_counts(count_items(rows, layout_metrics(rows, words)))
+
+    def apply(
+        self,
+        rows: DataFrame,
+        *,
+        flag_per_place: bool = False,
+        words: RoleWords = ROLE_WORDS,
+        earlier_names: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         """Widen `rows`, in one projection however many columns there are.
 
-        `has_handoverServices` tells whether the table has any service at all or, with
-        `flag_per_place`, whether the place has one. A mask replaces a column or field of the same
-        name, which would otherwise show in clear what the mask hides.
+        `has_handoverServices` is `any_service` or, with `flag_per_place`, tells whether the place
+        has a service. Only services get names that start with `has_`. A field that is named like a
+        house or street is marked as secret, and yields its name to a mask. Columns keep the
+        `earlier_names` that `given_names` found in other runs, so that all runs read as one table.
         """
-        address = nested_fields(rows, ADDRESS_KEY)
-        services, other_fields = F.col(SERVICES), F.col(OTHER_FIELDS)
-        hidden = {fold_name(key) for key in self.masked_keys}
-        kept = [
-            name
-            for name in rows.columns
-            if name not in (SERVICES, OTHER_FIELDS, ANY_SERVICE) and fold_name(name) not in hidden
-        ]
-        reserved = [ANY_SERVICE, OTHER_SERVICES, OTHER_FIELDS, BRAND_FOLDER, RUN_FOLDER, RUN_NO]
-        name_for = ColumnNamer([*kept, *reserved])
-
+        earlier_names = earlier_names or {}
+        working = (SERVICES, OTHER_FIELDS, ANY_SERVICE, "record" if self.field_types else None)
+        own = [name for name in rows.columns if name not in working]
+        secret = set(names_with_role([*own, *self.fields], *MASKED_ROLES, words=words))
+        kept = [name for name in own if name not in secret]
+        name_for = ColumnNamer([*kept, *_RESERVED, *earlier_names.values()])
         columns = [exact_column(name) for name in kept]
+
+        def add(value: Column, wanted: str, **origin: str) -> None:
+            name = earlier_names.get(_origin(origin)) or name_for(wanted)
+            is_secret = {SECRET: True} if origin.get(FIELD) in secret else {}
+            columns.append(value.alias(name, metadata=origin | is_secret))
+
+        services, address = F.col(SERVICES), nested_fields(rows, ADDRESS_KEY)
         if SERVICES in rows.columns:
-            any_service = F.size(services) > 0 if flag_per_place else F.lit(bool(self.services))
+            any_service = F.size(services) > 0 if flag_per_place else F.lit(self.any_service)
             columns.append(any_service.cast("int").alias(ANY_SERVICE))
         for service in self.services:
             flag = F.array_contains(services, service).cast("int")
-            columns.append(flag.alias(name_for(f"has_{service}"), metadata={SERVICE: service}))
+            add(flag, f"{_FLAG_PREFIX}{service}", service=service)
         for key in self.masked_keys:
-            columns.append(mask(address.get(key)).alias(name_for(key), metadata={MASKED_KEY: key}))
+            add(mask(address.get(key)), key, masked_key=key)
+        for name in own:
+            if name in secret:
+                add(exact_column(name), name, field=name)
         for key in self.fields:
-            if fold_name(key) not in hidden:
-                columns.append(other_fields[key].alias(name_for(key), metadata={FIELD: key}))
-        return rows.select(*columns, *([] if self.complete else self._leftovers(rows)))
-
-    def _leftovers(self, rows: DataFrame) -> list[Column]:
-        def is_left(key: Column, _: Column) -> Column:
-            is_hidden = F.lower(key).isin([name.lower() for name in self.masked_keys])
-            return ~key.isin(list(self.fields)) & ~is_hidden
+            wanted = f"field_{key}" if key.lower().startswith(_FLAG_PREFIX) else key
+            inferred = self.field_types.get(key)
+            if inferred and inferred.kind != "string":
+                add(typed_value(RECORD[key], inferred), wanted, field=key, inferred=str(inferred))
+            else:
+                add(F.col(OTHER_FIELDS)[key], wanted, field=key)
+        return rows.select(*columns, *([] if self.complete else self._leftovers(rows, words)))
+
+    def _leftovers(self, rows: DataFrame, words: RoleWords) -> list[Column]:
+        def unlisted_fields(secret: bool) -> Column:
+            def is_wanted(key: Column, _: Column) -> Column:
+                is_secret = has_role(key, *MASKED_ROLES, words=words)
+                return ~key.isin(list(self.fields)) & (is_secret == secret)
+
+            return F.map_filter(OTHER_FIELDS, is_wanted)
 
         unlisted = F.array_except(SERVICES, F.lit(list(self.services)))
-        leftovers = {
-            SERVICES: F.sort_array(unlisted).alias(OTHER_SERVICES),
-            OTHER_FIELDS: F.map_filter(OTHER_FIELDS, is_left).alias(OTHER_FIELDS),
-        }
-        return [column for source, column in leftovers.items() if source in rows.columns]
+        leftovers = [
+            (SERVICES, F.sort_array(unlisted).alias(OTHER_SERVICES)),
+            (OTHER_FIELDS, unlisted_fields(secret=False).alias(OTHER_FIELDS)),
+            (OTHER_FIELDS, unlisted_fields(secret=True).alias(OTHER_SECRETS)),
+        ]
+        return [column for source, column in leftovers if source in rows.columns]
 
 
 def transform(
@@ -165,13 +173,26 @@ def transform(
 ) -> DataFrame:
     """The whole transform. Without a `layout`, one pass over `places` finds it."""
     derived = derive(places, provinces or Provinces(), words)
-    return (layout or Layout.discover(derived, words=words)).apply(derived)
+    if layout:
+        layout = replace(layout, any_service=not derived.where(F.size(SERVICES) > 0).isEmpty())
+    return (layout or Layout.discover(derived, words)).apply(derived, words=words)
+
+
+def _origin(metadata: Mapping[str, str]) -> str:
+    return json.dumps([metadata.get(part) for part in (SERVICE, MASKED_KEY, FIELD, _INFERRED)])
+
+
+def given_names(table: DataFrame) -> dict[str, str]:
+    """The names of a widened table's columns, by a text that says what each column holds."""
+    names = {_origin(column.metadata): column.name for column in table.schema}
+    names.pop(_origin({}), None)
+    return names
 
 
 def columns_of_kind(table: DataFrame, kind: str) -> dict[str, str]:
     """The names of a widened table's columns of one kind, by their service or key."""
-    tagged = (field for field in table.schema if kind in field.metadata)
-    return dict(sorted((field.metadata[kind], field.name) for field in tagged))
+    tagged = (column for column in table.schema if kind in column.metadata)
+    return dict(sorted((column.metadata[kind], column.name) for column in tagged))
 
 
 def text_column(table: DataFrame, kind: str, key: str) -> Column:

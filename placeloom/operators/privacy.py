@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from placeloom.functions.fields import exact_column, find_column, nested_fields
+from placeloom.functions.fields import exact_column, find_name, names_with_role, nested_fields
+from placeloom.functions.names import CLASH_SEPARATOR
 from placeloom.functions.text import contains_ignoring_case, mask, mask_occurrences
 from placeloom.operators.extract import ADDRESS_TEXT, OTHER_FIELDS
-from placeloom.operators.layout import CLASH_SEPARATOR, MASKED_KEY, columns_of_kind
-from placeloom.settings import ADDRESS_KEY, REDUNDANT_MASKS
+from placeloom.operators.layout import MASKED_KEY, OTHER_SECRETS, SECRET, columns_of_kind
+from placeloom.settings import ADDRESS_KEY, MASKED_ROLES, REDUNDANT_MASKS
 
 FREE_TEXT_COLUMNS = ("place_name", "remarks")
 
@@ -19,24 +21,33 @@ _SMALL_GROUP = 5
 
 
 def public_view(places: DataFrame) -> DataFrame:
-    """Everything but the address, in whichever shape or case it was delivered."""
-    sensitive = [
-        name
-        for name in places.columns
-        if name.partition(CLASH_SEPARATOR)[0].lower() in (ADDRESS_KEY, ADDRESS_TEXT)
-    ]
-    if OTHER_FIELDS in places.columns:
-        harmless = F.map_filter(OTHER_FIELDS, lambda key, _: F.lower(key) != ADDRESS_KEY)
-        places = places.withColumn(OTHER_FIELDS, harmless)
-    return places.drop(*sensitive)
+    """Everything but the address, in whichever shape or case it was delivered.
+
+    House and street fields that stand beside the address, instead of in it, are masked.
+    """
+
+    def shown(column: StructField) -> Column:
+        value = exact_column(column.name)
+        if column.name == OTHER_FIELDS:
+            value = F.map_filter(value, lambda key, _: F.lower(key) != ADDRESS_KEY)
+        elif column.metadata.get(SECRET) or column.name in untagged_secrets:
+            value = mask(value.cast("string"))
+        else:
+            return value
+        return value.alias(column.name, metadata=column.metadata)
+
+    untagged = (column.name for column in places.schema if not column.metadata)
+    untagged_secrets = names_with_role(untagged, *MASKED_ROLES)
+    left_out = (ADDRESS_KEY, ADDRESS_TEXT, OTHER_SECRETS)
+    public = (c for c in places.schema if c.name.partition(CLASH_SEPARATOR)[0].lower() not in left_out)
+    return places.select(*map(shown, public))
 
 
 def sensitive_view(places: DataFrame, drop_all_masks: bool = False) -> DataFrame:
     """Everything but the masks of street name and house number, or but all masks."""
-    masks = [find_column(places, name) for name in REDUNDANT_MASKS]
-    if drop_all_masks:
-        masks += columns_of_kind(places, MASKED_KEY).values()
-    return places.drop(*filter(None, masks))
+    masks = columns_of_kind(places, MASKED_KEY)
+    keys = masks if drop_all_masks else (find_name(masks, name) for name in REDUNDANT_MASKS)
+    return places.drop(*(masks[key] for key in keys if key))
 
 
 def with_masks_again(sensitive: DataFrame, like: DataFrame) -> DataFrame:

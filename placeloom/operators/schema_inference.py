@@ -4,54 +4,65 @@ Spark's own inference takes a job per file or, over all files, turns a field int
 one value disagrees, and it can't store keys that differ only in case.
 """
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.errors import TooManyColumnsError
 from placeloom.functions.json_values import JsonValue
-from placeloom.operators.layout import ColumnNamer
+from placeloom.functions.names import ColumnNamer
 from placeloom.operators.type_widening import WideType, widen
+from placeloom.runtime.workspace import checkpoint
 from placeloom.sources.records import RECORD
 
-# Containers at this depth are kept as JSON text.
-MAX_DEPTH = 4
-_DEPTHS = range(1, MAX_DEPTH + 1)
-
 # In a struct, the field for a value that was no object.
 STRAY_TEXT = "_text"
 
-_MAX_SIGHTINGS = 10_000
+_FIRST_DEPTH = 4
+
+
+def sightings(records: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """How many values of each `kind` each file has at each `path`, apart from some top-level keys.
+
+    Few records nest deeply. If a pass leaves containers unopened, another goes twice as deep.
+    """
+    deepest = _FIRST_DEPTH
+    while True:
+        seen = checkpoint(_sightings(records, without, range(1, deepest + 1)))
+        unopened = (F.size("path") == deepest) & F.col("kind").isin("object", "array")
+        if seen.where(unopened).isEmpty():
+            return seen
+        deepest *= 2
 
 
-def sightings(records: DataFrame) -> DataFrame:
-    """How many values of each `kind` each file has at each `path`.
+def _sightings(records: DataFrame, without: Sequence[str], depths: range) -> DataFrame:
+    """Open records level by level into one row per innermost value, and count those.
 
-    Records are opened level by level into one row per innermost value. A container is counted
-    in the first of its rows, and the levels are only taken apart once the rows are counted.
+    A container is counted in the first of its rows, and the levels are only taken apart once the
+    rows are counted.
     """
     members = F.explode(RECORD.members()).alias("step_1", "value")
-    rows = records.select("brand", "file_name", members)
-    value = JsonValue("value")
-    for depth in _DEPTHS:
-        rows = rows.withColumn(f"kind_{depth}", _fine_kind(value, is_deepest=depth == MAX_DEPTH))
-        if depth < MAX_DEPTH:
+    rows = records.select("brand", "file_name", members).where(~F.col("step_1").isin(list(without)))
+    for depth in depths:
+        rows = rows.withColumn(f"kind_{depth}", _fine_kind(JsonValue("value")))
+        if depth < depths[-1]:
             rows = _open(rows, depth + 1)
 
     def count(depth: int) -> Column:
-        below = (F.col(f"nth_{deeper}") for deeper in _DEPTHS if deeper > depth)
+        below = (F.col(f"nth_{deeper}") for deeper in depths if deeper > depth)
         return F.count_if(sum(below, F.lit(0)) == 0).alias(f"count_{depth}")
 
     def level(depth: int) -> Column:
-        path = F.array(*(f"step_{above}" for above in _DEPTHS if above <= depth))
+        path = F.array(*(f"step_{above}" for above in depths if above <= depth))
         found = (F.col(f"{name}_{depth}").alias(name) for name in ("kind", "count"))
         return F.struct(path.alias("path"), *found)
 
-    trail = [f"{name}_{depth}" for depth in _DEPTHS for name in ("step", "kind")]
+    trail = [f"{name}_{depth}" for depth in depths for name in ("step", "kind")]
     return (
         rows.groupBy("brand", "file_name", *trail)
-        .agg(*map(count, _DEPTHS))
-        .select("brand", "file_name", F.inline(F.array(*map(level, _DEPTHS))))
+        .agg(*map(count, depths))
+        .select("brand", "file_name", F.inline(F.array(*map(level, depths))))
         .dropna(subset="kind")
         .groupBy("brand", "file_name", "path", "kind")
         .agg(F.sum("count").alias("count"))
@@ -71,27 +82,22 @@ def _open(rows: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _fine_kind(value: JsonValue, is_deepest: bool) -> Column:
+def _fine_kind(value: JsonValue) -> Column:
     """The JSON kind, with numbers told apart by which types hold them without loss."""
     number = value.text()
     fitting = (
         F.when(number.rlike(r"^-?[0-9]{1,15}\z"), "integer")
         .when(number.rlike("[.eE]"), "decimal")
-        .when(number.rlike(r"^-?[0-9]{1,18}\z"), "long_integer")
+        .when(number.try_cast("bigint").isNotNull(), "long_integer")
         .otherwise("string")
     )
-    kind = value.kind(number_as=fitting)
-    if is_deepest:
-        return F.when(value.is_object() | value.is_array(), "string").otherwise(kind)
-    return kind
+    return value.kind(number_as=fitting)
 
 
-def widened_type(seen: DataFrame) -> WideType:
-    """The record type that fits all the files in `seen`."""
-    totals = seen.groupBy("path", "kind").sum("count").take(_MAX_SIGHTINGS + 1)
-    if len(totals) > _MAX_SIGHTINGS:
-        raise TooManyColumnsError("The records have too many distinct fields for one table")
-    return widen([([], "object", 1), *totals])
+def widened_type(seen: DataFrame, strict: bool = False) -> WideType:
+    """The record type that fits all the files in `seen`. For `strict`, see `widen`."""
+    totals = seen.groupBy("path", "kind").sum("count").collect()
+    return widen([([], "object", 1), *totals], strict)
 
 
 def file_schemas(seen: DataFrame) -> DataFrame:
@@ -117,16 +123,18 @@ def typed_records(records: DataFrame, record_type: WideType) -> DataFrame:
 
 
 def _typed_members(value: JsonValue, struct: WideType, name_for: ColumnNamer) -> list[Column]:
-    return [_typed(value[key], inner).alias(name_for(key)) for key, inner in struct.members.items()]
+    members = struct.members.items()
+    return [typed_value(value[key], inner).alias(name_for(key)) for key, inner in members]
 
 
-def _typed(value: JsonValue, wanted: WideType) -> Column:
+def typed_value(value: JsonValue, wanted: WideType) -> Column:
+    """`value` as a column of the type that was inferred for it."""
     if wanted.kind not in ("array", "struct"):
         return value.text().cast(wanted.kind)
     is_filled = value.exists() & ~value.is_null()
     if wanted.kind == "array":
         elements = F.coalesce(value.elements(), F.when(is_filled, F.array(value.cast("variant"))))
-        return F.transform(elements, lambda element: _typed(JsonValue(element), wanted.element))
+        return F.transform(elements, lambda item: typed_value(JsonValue(item), wanted.element))
     fields = _typed_members(value, wanted, ColumnNamer([STRAY_TEXT]))
     if wanted.has_strays:
         fields.append(F.when(~value.is_object(), value.text()).alias(STRAY_TEXT))

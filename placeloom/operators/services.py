@@ -12,13 +12,10 @@ from placeloom.operators.transform import with_services
 from placeloom.runtime.workspace import checkpoint_counted
 
 
-def one_hot(places: DataFrame, max_columns: int = 5_000) -> DataFrame:
-    """`places` with a 0/1 column for every service in place of the service list.
-
-    Fails if there are more than `max_columns` services, rather than leave any out.
-    """
+def one_hot(places: DataFrame) -> DataFrame:
+    """`places` with a 0/1 column for every service in place of the service list."""
     listed = with_services(places)
-    return Layout.discover(listed, max_columns).require_complete().apply(listed)
+    return Layout.discover(listed).apply(listed)
 
 
 def flags_as_rows(wide: DataFrame) -> DataFrame:

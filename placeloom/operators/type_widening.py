@@ -28,17 +28,26 @@ class WideType:
 
     def __str__(self) -> str:
         if self.kind == "struct":
-            return f"struct<{','.join(f'{key}:{inner}' for key, inner in self.members.items())}>"
+            members = (f"{_quoted(key)}:{inner}" for key, inner in self.members.items())
+            return f"struct<{','.join(members)}>"
         return f"array<{self.element}>" if self.kind == "array" else self.kind
 
 
-def widen(sightings: Iterable[Sighting]) -> WideType:
+def _quoted(name: str) -> str:
+    """A name as Spark's schema texts need it."""
+    return name if name.isascii() and name.isidentifier() else f"`{name.replace('`', '``')}`"
+
+
+def widen(sightings: Iterable[Sighting], strict: bool = False) -> WideType:
     """The type for a place in the records, from what was seen in and below it.
 
     Integers and decimals widen to double, and any other mix of scalars to string. Where objects
     or arrays are the rule, they keep their structure: a lone value among arrays counts as one
     element, and one among objects is kept beside them. Where they are the exception, or have
     nothing in them, they become JSON text.
+
+    If `strict`, objects and arrays keep their structure only where nothing else was seen, and any
+    mix of numbers is a double, even if that rounds a very long integer.
     """
     sightings = list(sightings)
     kinds: Counter[str] = Counter()
@@ -49,20 +58,21 @@ def widen(sightings: Iterable[Sighting]) -> WideType:
         elif kind != "null":
             kinds[kind] += count
     elements = below.pop(None, [])
-    if below and 2 * kinds["object"] >= kinds.total():
-        members = {key: widen(below[key]) for key in sorted(below)}
+    needed = kinds.total() if strict else kinds.total() / 2
+    if below and kinds["object"] >= needed:
+        members = {key: widen(below[key], strict) for key in sorted(below)}
         return WideType("struct", members, has_strays=len(kinds) > 1)
-    if kinds["array"] and 2 * kinds["array"] >= kinds.total():
+    if kinds["array"] and kinds["array"] >= needed:
         lone = [
             (path, kind, count)
             for path, kind, count in sightings
             if (path[0] is not None if len(path) else kind != "array")
         ]
-        return WideType("array", element=widen(elements + lone))
+        return WideType("array", element=widen(elements + lone, strict))
     if kinds.keys() == {"boolean"}:
         return WideType("boolean")
     if kinds and kinds.keys() <= {"integer", "long_integer"}:
         return WideType("bigint")
-    if kinds and kinds.keys() <= {"integer", "decimal"}:
+    if kinds and kinds.keys() <= {"integer", "decimal", "long_integer" if strict else None}:
         return WideType("double")
     return WideType("string")

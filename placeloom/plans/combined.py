@@ -8,7 +8,7 @@ from placeloom.operators import schema_inference
 from placeloom.operators.extract import OTHER_FIELDS, field_texts
 from placeloom.operators.layout import Layout
 from placeloom.runtime.session import write_together
-from placeloom.runtime.workspace import cached, checkpoint, store_table
+from placeloom.runtime.workspace import cached, store_table
 from placeloom.sources.records import records
 
 
@@ -22,7 +22,7 @@ def build_text_table(lines: DataFrame, path: str) -> DataFrame:
 def build_typed_table(lines: DataFrame, folder: str) -> DataFrame:
     """Write each file's schema and the typed table to a new folder, and return that table."""
     parsed = records(lines)
-    seen = checkpoint(schema_inference.sightings(parsed))
+    seen = schema_inference.sightings(parsed)
     record_type = schema_inference.widened_type(seen)
     typed, path = schema_inference.typed_records(parsed, record_type), f"{folder}/places.parquet"
     write_together(

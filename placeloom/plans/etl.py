@@ -18,18 +18,20 @@ from pyspark.sql import functions as F
 from placeloom.errors import NothingLoadedError
 from placeloom.functions.brands import select_brands
 from placeloom.functions.fields import RoleWords
-from placeloom.operators.census import WHOLE_RUN, Counts, report_metrics, top_counts
+from placeloom.operators import schema_inference
+from placeloom.operators.census import WHOLE_RUN, Counts, count_items, report_metrics
 from placeloom.operators.declared_types import with_declared_types
-from placeloom.operators.extract import extract
-from placeloom.operators.layout import MAX_COLUMNS, Layout, layout_metrics
+from placeloom.operators.extract import TYPED_KEYS, extract, with_extracted
+from placeloom.operators.layout import Layout, given_names, layout_metrics
+from placeloom.operators.notices import NOTICES, with_notices
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.transform import derive
 from placeloom.runtime.session import write_together
 from placeloom.runtime.workspace import cached
 from placeloom.settings import BRANDS, OPENING_HOURS_KEY, ROLE_WORDS
 from placeloom.sinks.store import PlaceStore
-from placeloom.sources import records
-from placeloom.sources.folder import read_lines
+from placeloom.sources import mixed, records
+from placeloom.sources.folder import numbered, read_lines, unopened_files
 
 logger = logging.getLogger(__name__)
 
@@ -38,19 +40,22 @@ logger = logging.getLogger(__name__)
 class EtlOptions:
     """What a deployment may change about the job.
 
-    Without a `layout`, each run finds its columns in its data, `max_columns` of each kind at most.
-    With `flag_per_place`, `has_handoverServices` describes the place instead of the whole run.
+    Without a `layout`, each run finds its columns in its data. With `flag_per_place`,
+    `has_handoverServices` describes the place instead of the whole run.
+
     Unknown fields are stored as text and the address as a map, which loses no value when types
     drift. `column_types` gives such columns an SQL type instead, as in `{"placeId": "bigint"}`.
+    With `infer_types`, each unknown field gets the type that fits all its values in the run. If a
+    later run finds another type for it, that run stores it in a further column.
     """
 
     known_brands: Sequence[str] = BRANDS
     role_words: RoleWords = field(default_factory=ROLE_WORDS.copy)
     provinces: Provinces = field(default_factory=Provinces)
     layout: Layout | None = None
-    max_columns: int = MAX_COLUMNS
     flag_per_place: bool = False
     column_types: Mapping[str, str] = field(default_factory=dict)
+    infer_types: bool = False
 
 
 DEFAULT_OPTIONS = EtlOptions()
@@ -58,7 +63,7 @@ DEFAULT_OPTIONS = EtlOptions()
 
 @dataclass(frozen=True)
 class RunReport:
-    """A run's numbers of records, and of quarantined lines."""
+    """A run's numbers of records and of quarantined lines, and why it skipped which files."""
 
     total: int
     missing_postal: int
@@ -67,6 +72,8 @@ class RunReport:
     by_province: dict[str, int]
     by_service: dict[str, int]
     bad_lines_by_brand: dict[str, int]
+    by_notice: dict[str, int]
+    skipped_files: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_counts(cls, counts: Counts) -> RunReport:
@@ -78,6 +85,7 @@ class RunReport:
             by_province=counts["province"],
             by_service=counts["service"],
             bad_lines_by_brand=counts["bad_line"],
+            by_notice=counts["notice"],
         )
 
     def log(self) -> None:
@@ -88,6 +96,7 @@ class RunReport:
             "records lack a postal code": self.missing_postal,
             "records lack coordinates": self.missing_coordinates,
             "lines go to the quarantine": sum(self.bad_lines_by_brand.values()),
+            **{f"records have the notice {name}": count for name, count in self.by_notice.items()},
         }
         for shortfall, count in shortfalls.items():
             if count:
@@ -101,32 +110,58 @@ class Batch:
     places: DataFrame
     rejected: DataFrame
     report: RunReport
+    layout: Layout
 
 
 @contextmanager
-def prepare(lines: DataFrame, brands: Sequence[str], options: EtlOptions) -> Iterator[Batch]:
-    """Extract, count and transform `lines`. Within the block, using the batch parses nothing."""
-    is_bad = F.col("line_text").isNotNull()
+def prepare(
+    lines: DataFrame, brands: Sequence[str], options: EtlOptions, store: PlaceStore
+) -> Iterator[Batch]:
+    """Extract, count and transform `lines`. Within the block, using the batch parses nothing.
+
+    Columns are named as in the earlier runs on `store`, which is told of the new ones.
+    """
+    is_bad, words = F.col("line_text").isNotNull(), options.role_words
     parsed = (
         records.parse_lines(lines, brands)
         .where(records.is_record() | records.is_bad_line())
         .withColumn("line_text", F.when(~records.is_record(), F.col("line_text")))
-        .transform(extract, unwanted=[OPENING_HOURS_KEY])
-        .transform(derive, options.provinces, options.role_words)
+        .transform(with_extracted, unwanted=[OPENING_HOURS_KEY])
+        .transform(with_notices, words)
+        .drop(*([] if options.infer_types else ["record"]))
+        .transform(derive, options.provinces, words)
     )
     with cached(parsed):
-        of_records = report_metrics() | layout_metrics(parsed)
+        of_records = report_metrics() | {"notice": F.col(NOTICES)}
+        if not options.layout:
+            of_records |= layout_metrics(parsed, words)
         metrics = {name: F.when(~is_bad, items) for name, items in of_records.items()}
-        metrics["bad_line"] = F.when(is_bad, F.array("brand"))
-        counts = top_counts(parsed, metrics, max(options.max_columns, MAX_COLUMNS, len(brands)) + 1)
-        found = Layout.from_counts(counts, options.max_columns, options.role_words)
-        layout = options.layout or found
+        counts = count_items(parsed, metrics | {"bad_line": F.when(is_bad, F.array("brand"))})
         report = RunReport.from_counts(counts)
         report.log()
+
+        good = parsed.where(~is_bad).drop("line_text")
+        layout = _layout(good, counts, options)
+        earlier = store.column_names.read()
+        places = layout.apply(
+            good if layout.field_types else good.drop("record"),
+            flag_per_place=options.flag_per_place,
+            words=words,
+            earlier_names=earlier,
+        )
+        store.column_names.add(dict(given_names(places).items() - earlier.items()))
         reason = records.rejection_reason(F.col("line_text")).alias("reason")
-        places = layout.apply(parsed.where(~is_bad).drop("line_text"), options.flag_per_place)
         rejected = parsed.where(is_bad).select(*lines.columns, "brand", reason)
-        yield Batch(with_declared_types(places, options.column_types), rejected, report)
+        yield Batch(with_declared_types(places, options.column_types), rejected, report, layout)
+
+
+def _layout(good: DataFrame, counts: Counts, options: EtlOptions) -> Layout:
+    found = Layout.from_counts(counts)
+    layout = replace(options.layout or found, any_service=found.any_service)
+    if not options.infer_types:
+        return layout
+    seen = schema_inference.sightings(good, without=[*TYPED_KEYS, OPENING_HOURS_KEY])
+    return replace(layout, field_types=schema_inference.widened_type(seen, strict=True).members)
 
 
 def check_loaded(selected: Sequence[str], records_by_brand: Mapping[str, int]) -> None:
@@ -158,7 +193,7 @@ def run_lines(
     DataFrames read what was stored. For `before_write`, see `PlaceStore.replace`.
     """
     selected = select_brands(brands, options.known_brands)
-    with prepare(lines, selected, options) as batch:
+    with prepare(lines, selected, options, store) as batch:
         loaded = batch.report.by_brand
         write_together(
             lines.sparkSession,
@@ -180,6 +215,23 @@ def _replace_quarantine(store: PlaceStore, batch: Batch) -> None:
     store.quarantine.clear(loaded.keys() - with_bad_lines.keys(), like=batch.rejected)
 
 
+def run_mixed_lines(
+    lines: DataFrame,
+    brands: str | Iterable[str],
+    store: PlaceStore,
+    options: EtlOptions = DEFAULT_OPTIONS,
+) -> tuple[Batch, DataFrame]:
+    """Like `run_lines`, for files in either form. Also returns each file's verdict.
+
+    Blank and unreadable files are skipped, and named in the report. See `mixed.sort_files`.
+    """
+    selected = select_brands(brands, options.known_brands)
+    to_load, verdicts = mixed.sort_files(lines, selected)
+    skipped = verdicts.where(F.col("verdict").isin(mixed.BLANK, mixed.UNREADABLE))
+    reasons = dict(skipped.select("file_name", "verdict").collect())
+    return _having_skipped(reasons, run_lines(to_load, selected, store, options)), verdicts
+
+
 def run_etl(
     spark: SparkSession,
     brands: str | Iterable[str],
@@ -188,11 +240,32 @@ def run_etl(
     options: EtlOptions = DEFAULT_OPTIONS,
     *,
     multi_line: bool = False,
+    mixed_forms: bool = False,
+    skip_unreadable: bool = False,
 ) -> Batch:
-    """Run the whole job on a folder of `<brand>-*.json` files. See `run_lines`."""
-    selected = select_brands(brands, options.known_brands)
-    lines = read_lines(spark, input_folder, selected, multi_line=multi_line)
-    return run_lines(lines, selected, PlaceStore(spark, output_folder), options)
+    """Run the whole job on a folder of `<brand>-*.json` files. See `run_lines`.
+
+    Files hold JSON Lines or, with `multi_line`, one document each. With `mixed_forms`, each file's
+    own text decides. That or `skip_unreadable` lets the run go on past files that can't be opened,
+    and name them in its report.
+    """
+    selected, store = select_brands(brands, options.known_brands), PlaceStore(spark, output_folder)
+    skip_unreadable, multi_line = skip_unreadable or mixed_forms, multi_line and not mixed_forms
+    unopened = unopened_files(spark, input_folder, selected) if skip_unreadable else []
+    manner = {"multi_line": multi_line, "skip_unreadable": skip_unreadable}
+    lines = numbered(read_lines(spark, input_folder, selected, **manner))
+    if mixed_forms:
+        batch, _ = run_mixed_lines(lines, selected, store, options)
+    else:
+        batch = run_lines(lines, selected, store, options)
+    return _having_skipped(dict.fromkeys(unopened, "unopened"), batch)
+
+
+def _having_skipped(reasons: Mapping[str, str], batch: Batch) -> Batch:
+    for name, reason in sorted(reasons.items()):
+        logger.warning("Skipped %s as %s", name, reason)
+    skipped = {**batch.report.skipped_files, **reasons}
+    return replace(batch, report=replace(batch.report, skipped_files=skipped))
 
 
 def resume(lines: DataFrame, store: PlaceStore, options: EtlOptions = DEFAULT_OPTIONS) -> list[str]:

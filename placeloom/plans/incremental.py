@@ -51,7 +51,7 @@ def load_new_files(
     logger.info("Run %d loads %d new files", run_no, file_count)
     if file_count:
         new_lines = _lines_of(lines, new_files, file_count)
-        with prepare(new_lines, options.known_brands, options) as batch:
+        with prepare(new_lines, options.known_brands, options, store) as batch:
             store.put_run(batch.places, batch.rejected, run_no, job="incremental")
         report = batch.report
     ledger.write(new_files, run_no)

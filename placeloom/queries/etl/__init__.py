@@ -1,19 +1,25 @@
 """The ETL: as a whole, step by step, and through reloads, restarts and upkeep."""
 
+from collections.abc import Iterator
 from contextlib import suppress
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from placeloom.errors import NothingLoadedError
 from placeloom.functions.dates import utc_day
+from placeloom.functions.fields import exact_column
 from placeloom.operators import census, layout
 from placeloom.operators.extract import OTHER_FIELDS, extract
 from placeloom.operators.layout import FIELD, MASKED_KEY, Layout, text_column
+from placeloom.operators.notices import NOTICES
 from placeloom.operators.privacy import public_view
 from placeloom.operators.transform import derive, with_postal_code
-from placeloom.plans import compaction, etl, incremental, screening
+from placeloom.operators.type_widening import WideType
+from placeloom.plans import compaction, etl, incremental, replay, screening
 from placeloom.runtime.workspace import checkpoint, new_folder
 from placeloom.settings import (
     BRANDS,
@@ -146,6 +152,87 @@ def etl_restart_after_stop(
     )
 
 
+def etl_conversion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job, and list by file the values that it converted, discarded or left open."""
+    lines, store, options = _setup(spark, data_dir)
+    places = etl.run_lines(lines, BRANDS, store, options).places
+    return (
+        places.withColumn("notice", F.explode(NOTICES))
+        .groupBy("file_name", "notice", "brand")
+        .agg(F.count("*").alias("record_count"), F.min("line_id").alias("first_line_id"))
+    )
+
+
+def etl_typed_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job with inferred types, and profile each stored field by its JSON Pointer."""
+    lines, store, options = _setup(spark, data_dir)
+    run = etl.run_lines(lines, BRANDS, store, replace(options, infer_types=True))
+    values = [
+        value
+        for key, name in layout.columns_of_kind(run.places, FIELD).items()
+        for value in _stored_values(
+            "", key, exact_column(name), run.places.schema[name].dataType, run.layout.field_types[key]
+        )
+    ]
+    shape = "field_path string, stored_type string, text string, number double"
+    is_scalar = ~F.col("stored_type").isin("array", "struct")
+    return (
+        run.places.select("brand", F.inline(F.array(*values).cast(f"array<struct<{shape}>>")))
+        .dropna(subset="field_path")
+        .groupBy("brand", "field_path", "stored_type")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.when(is_scalar, F.count_distinct("text")).alias("distinct_count"),
+            F.sum("number").alias("number_sum"),
+        )
+    )
+
+
+def _stored_values(
+    parent: str, key: str, value: Column, stored: DataType, inferred: WideType
+) -> Iterator[Column]:
+    """The pointer, type, text and number of a field and of all its members, where not null."""
+    pointer = f"{parent}/{key.replace('~', '~0').replace('/', '~1')}"
+    kind = stored.simpleString().partition("<")[0]
+    # Adding zero makes a negative zero the same value as a positive one.
+    number = value + 0 if kind in ("bigint", "double") else F.lit(None)
+    text = (value if kind in ("string", "boolean") else number).cast("string")
+    described = F.struct(F.lit(pointer), F.lit(kind), text.alias("a"), number.cast("double").alias("b"))
+    yield F.when(value.isNotNull(), described)
+    for position, (inner_key, inner) in enumerate(inferred.members.items()):
+        member = stored[position]
+        yield from _stored_values(pointer, inner_key, value[member.name], member.dataType, inner)
+
+
+def etl_mixed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on JSON Lines and pretty-printed files together; show each file's fate."""
+    _, store, options = _setup(spark, data_dir)
+    run, verdicts = etl.run_mixed_lines(Tables(spark, data_dir).all_lines(), BRANDS, store, options)
+    is_public = F.col("dataset") == "public"
+    stored = store.read_both(like=run.places).groupBy("file_name")
+    counts = stored.agg(
+        F.count_if(is_public).alias("public_rows"),
+        F.count_if(~is_public).alias("sensitive_rows"),
+        F.count_if(is_public & F.isnotnull("province")).alias("with_province"),
+    )
+    return verdicts.join(counts, "file_name", "left").fillna(0)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job, repair its quarantined lines, and show the records that this recovers."""
+    lines, store, options = _setup(spark, data_dir)
+    etl.run_lines(lines, BRANDS, store, options)
+    replay.replay_quarantine(store, options)
+    public = store.public.read()
+    # Where nothing was recovered, no file has these columns.
+    if replay.REPAIR not in public.columns:
+        absent = {"record_no": "int", replay.REPAIR: "string"}
+        public = public.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+    return public.dropna(subset=replay.REPAIR).select(
+        "line_id", "record_no", "brand", replay.REPAIR, *_identity(public), "postal_code"
+    )
+
+
 def etl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of a run: in total, per brand, province and service, and of missing values."""
     tables = Tables(spark, data_dir)

@@ -31,6 +31,7 @@ def erasure_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both datasets, carry out the erasure requests, and show what is left of each place."""
     tables = Tables(spark, data_dir)
     store = PlaceStore(spark, new_folder(spark, "datasets"))
+    store.sensitive.use_buckets("place_id", like=tables.places())
     views = store.views(etl.run_load(tables.places(), store))
     requests = tables.read("erasure_requests")
     outcomes = erasure.erase(store, requests, schema=views["sensitive"].schema)

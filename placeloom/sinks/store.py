@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -54,6 +55,24 @@ class RunJournal:
         return set((self._folder / f"started-{name}").read_text().splitlines())
 
 
+class ColumnNames:
+    """The names that runs have given to columns that come from the data. They never change."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+
+    def read(self) -> dict[str, str]:
+        files = (json.loads((self._folder / name).read_text()) for name in self._files())
+        return {origin: name for names in files for origin, name in names.items()}
+
+    def add(self, names: dict[str, str]) -> None:
+        if names:
+            (self._folder / f"names-{len(self._files()):08d}.json").publish_text(json.dumps(names))
+
+    def _files(self) -> list[str]:
+        return self._folder.names("names-")
+
+
 class PlaceStore:
     """One writer at a time may use a store. Its quarantine holds raw lines, so it is sensitive."""
 
@@ -63,6 +82,7 @@ class PlaceStore:
         self.sensitive = BrandDataset(spark, (self.root / SENSITIVE_DATASET).path)
         self.quarantine = BrandDataset(spark, (self.root / "quarantine.parquet").path, in_few_files)
         self.journal = RunJournal(self.root / "_runs")
+        self.column_names = ColumnNames(self.root / "_columns")
         self.datasets = {"public": self.public, "sensitive": self.sensitive}
         self._drop_all_masks = drop_all_masks
 

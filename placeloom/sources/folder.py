@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from placeloom.settings import BRANDS
 from placeloom.sources.records import document_lines
 
+# By default, a stream ignores files that are a week older than the newest one that it has seen.
+NEVER_TOO_OLD = {"maxFileAge": "365000d"}
+
 
 def _file_pattern(brands: Sequence[str]) -> str:
     return "{" + ",".join(brands) + "}-*.json"
@@ -59,6 +62,18 @@ def read_lines(
     return document_lines(documents, brands)
 
 
+def numbered(lines: DataFrame) -> DataFrame:
+    """Add to `read_lines` a `line_id` that is unique within the scan and rises through each file."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def unopened_files(spark: SparkSession, folder: str, brands: Sequence[str] = BRANDS) -> list[str]:
+    """The brands' files that have content, but of which not a line can be read."""
+    opened = read_lines(spark, folder, brands, skip_unreadable=True).select("file_name").distinct()
+    unopened = list_files(spark, folder, brands).join(opened, "file_name", "anti")
+    return sorted(row.file_name for row in unopened.collect())
+
+
 def stream_lines(
     spark: SparkSession,
     folder: str,
@@ -67,7 +82,7 @@ def stream_lines(
     files_per_batch: int = 10_000,
 ) -> DataFrame:
     """The lines of the brands' JSON Lines files as a stream, each file as it arrives."""
-    scan = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(
+    scan = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD).text(
         folder, pathGlobFilter=_file_pattern(brands)
     )
     return _with_origin(scan, "line_text")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.brands import file_brand, is_brand_file
-from placeloom.functions.json_values import JsonValue, with_parsed
+from placeloom.functions.json_values import JsonValue, with_items, with_parsed
 from placeloom.functions.text import is_blank
 from placeloom.settings import BRANDS
 
@@ -59,16 +59,17 @@ def document_lines(documents: DataFrame, brands: Sequence[str] = BRANDS) -> Data
     JSON is passed on whole, so that it is quarantined like any bad line; none of it is loaded,
     because a cut-off delivery would otherwise pass for a complete one.
     """
-    document = JsonValue.parsed("document")
-    values = F.coalesce(document.elements(), F.array(document.cast("variant")))
-    objects = F.filter(values, lambda value: JsonValue(value).is_object())
-    texts = F.when(F.isnull("document"), F.array("file_text")).otherwise(
-        F.transform(objects, lambda value: JsonValue(value).text())
-    )
     of_brands = documents.where(is_brand_file(F.col("file_name"), brands))
+    parsed = with_items(of_brands, "items", F.col("file_text"))
+    return item_lines(parsed, otherwise=F.array("file_text")).drop("file_text")
+
+
+def item_lines(documents: DataFrame, otherwise: Column | None = None) -> DataFrame:
+    """A line and its `record_no` for each object among `items`, or `otherwise` if those are null."""
+    objects = F.filter("items", lambda value: JsonValue(value).is_object())
+    texts = F.coalesce(F.transform(objects, lambda value: JsonValue(value).text()), F.lit(otherwise))
     return (
-        with_parsed(of_brands, "document", F.col("file_text"))
-        .select("*", F.posexplode(texts).alias("position", "line_text"))
+        documents.select("*", F.posexplode(texts).alias("position", "line_text"))
         .withColumn("record_no", F.col("position") + 1)
-        .drop("file_text", "document", "position")
+        .drop("items", "position")
     )

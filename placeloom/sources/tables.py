@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.operators.provinces import RANGE_SCHEMA, Provinces
-from placeloom.runtime.tuning import input_bytes
-
-_SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
+from placeloom.operators.skew import lookup_join
+from placeloom.runtime.tuning import SMALL_INPUT_BYTES, input_bytes
+from placeloom.sources.folder import NEVER_TOO_OLD
 
 _LISTING = """
     brand string, place_name string, place_type string, floor_m2 int, remarks string,
@@ -42,7 +42,11 @@ SCHEMAS = {
 }
 
 # The tables that can be streamed, each with the column that tells when a row arrived.
-_ARRIVALS = {"place_lines": "delivered_at", "place_updates": "received_at"}
+_ARRIVALS = {
+    "place_lines": "delivered_at",
+    "place_updates": "received_at",
+    "erasure_requests": "requested_at",
+}
 
 # The tables whose rows have to be parsed, each with its unique column.
 _RAW_TEXT_IDS = {"place_lines": "line_id", "place_files": "file_name"}
@@ -65,7 +69,8 @@ class Tables:
         """A table as a stream of its files, those already there and those yet to land."""
         # Spark streams a lone file only if its path is written as a pattern.
         pattern = f"{self.folder}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern, pathGlobFilter=files)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**NEVER_TOO_OLD)
+        return reader.parquet(pattern, pathGlobFilter=files)
 
     def replay(self, name: str, pause_at: datetime) -> Iterator[DataFrame]:
         """The streams for two runs of one job: until `pause_at`, and on from there.
@@ -86,6 +91,18 @@ class Tables:
         """The delivered pretty-printed files, one row per file."""
         return self._spread("place_files", self.read("place_files"))
 
+    def all_lines(self) -> DataFrame:
+        """The lines of both kinds of file. A name that both tables have is the pretty-printed one's.
+
+        Here `line_id` only orders the lines of one file.
+        """
+        names = self.read("place_files").select("file_name")
+        further = lookup_join(
+            self.lines(), names, ["file_name"], spread_by="line_id", how="anti", lookup_rows=names.count()
+        )
+        split = F.posexplode(F.split("file_text", "\n")).alias("line_id", "line_text")
+        return further.unionByName(self.documents().select("file_name", "delivered_at", split))
+
     def places(self) -> DataFrame:
         """The register of listings."""
         return self.read("places")
@@ -99,7 +116,7 @@ class Tables:
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Let every core share in parsing a table too small to be split. Others aren't shuffled."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in _RAW_TEXT_IDS and input_bytes(self.read(name)) < cores * _SMALL_BYTES_PER_CORE:
-            return rows.repartition(cores, _RAW_TEXT_IDS[name])
+        small = SMALL_INPUT_BYTES.of(self.spark)
+        if name in _RAW_TEXT_IDS and input_bytes(self.read(name)) <= small:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, _RAW_TEXT_IDS[name])
         return rows

@@ -15,8 +15,10 @@ from placeloom.sinks.store import PlaceStore
 from placeloom.sources.records import RECORD, records
 from placeloom.streaming.job import StreamJob, SummaryJob
 
-# A stream's readers need columns that don't change from batch to batch.
-STREAM_LAYOUT = Layout(services=("delivery", "pickup"), masked_keys=("houseNumber", "streetName"))
+# A stream's readers need columns that don't change from batch to batch. Erasure needs the id.
+STREAM_LAYOUT = Layout(
+    services=("delivery", "pickup"), masked_keys=("houseNumber", "streetName"), fields=("placeId",)
+)
 
 
 class ContinuousEtl(StreamJob):
@@ -28,7 +30,7 @@ class ContinuousEtl(StreamJob):
         self._options = replace(options, layout=options.layout or STREAM_LAYOUT)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with prepare(batch, self._options.known_brands, self._options) as prepared:
+        with prepare(batch, self._options.known_brands, self._options, self.datasets) as prepared:
             self.datasets.put_run(prepared.places, prepared.rejected, batch_id, job="stream")
 
     def result(self) -> DataFrame:
@@ -52,12 +54,16 @@ class DailyQuality(SummaryJob):
 
 
 class NewServices(SummaryJob):
-    """Where each brand first delivered each service, which is when its datasets gain a column."""
+    """Where each brand first delivered each service, which is when its datasets gain a column.
+
+    Lines straight from a folder have no id, and `first_line_id` is then null.
+    """
 
     def plan(self, stream: DataFrame) -> DataFrame:
+        line_id = F.col("line_id") if "line_id" in stream.columns else F.lit(None).cast("bigint")
         origin = F.struct(
             F.col("delivered_at").alias("first_delivered"),
-            F.col("line_id").alias("first_line_id"),
+            line_id.alias("first_line_id"),
             F.col("file_name").alias("first_file"),
         )
         return (

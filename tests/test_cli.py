@@ -1,6 +1,8 @@
 """The command line."""
 
 import json
+import os
+import time
 
 import pytest
 
@@ -35,12 +37,26 @@ def test_append_and_compact(folders, capsys):
     assert printed(capsys, "compact", *folders[2:])["public"] == {"clp": [1, 1], "dats": [1, 1]}
 
 
-def test_stream_picks_up_where_it_stopped(folders, tmp_path, capsys):
-    assert main(["stream", *folders]) == 0
-    write_files(tmp_path / "in", {"clp-2.json": [{}]})
+def test_stream_picks_up_even_old_files_once_and_can_be_erased_from(spark, folders, tmp_path, capsys):
     assert main(["stream", *folders]) == 0
+    write_files(tmp_path / "in", {"clp-2.json": [{"placeId": 7}]})
+    two_months_ago = time.time() - 60 * 86_400
+    os.utime(tmp_path / "in" / "clp-2.json", (two_months_ago, two_months_ago))
+    assert main(["stream", *folders]) == main(["stream", *folders]) == 0
     assert printed(capsys, "check", *folders[2:]) == {"clp": 3, "dats": 1}
 
+    requests = str(tmp_path / "requests")
+    frame(spark, SCHEMAS["erasure_requests"], [(1, 7, at(1))]).write.save(requests)
+    assert printed(capsys, "erase", "--requests", requests, *folders[2:]) == {"erased": 1}
+    sensitive = PlaceStore(spark, folders[-1]).sensitive.read()
+    assert rows_of(sensitive, "placeId", "has_handoverServices") == [(None, 0)] * 3
+
+
+def test_replay_rejoins_a_pretty_printed_file(folders, tmp_path, capsys):
+    write_files(tmp_path / "in", {"spar-1.json": [json.dumps([{"a": 1}, {"a": 2}], indent=2)]})
+    printed(capsys, "run", *folders)
+    assert printed(capsys, "replay", *folders[2:])["by_brand"] == {"spar": 2}
+
 
 def test_erase_finds_places_by_their_delivered_id(spark, folders, tmp_path, capsys, either_size):
     write_files(tmp_path / "in", {"clp-2.json": [{"placeId": 7}, {"placeId": "7", "a.b": 1}] * 20})

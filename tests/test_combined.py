@@ -1,5 +1,7 @@
 """Combining files of differing schemas into one table. The addresses are made up."""
 
+from pyspark.sql.types import DataType
+
 from placeloom.operators.layout import FIELD, text_column
 from placeloom.plans.combined import build_text_table, build_typed_table
 from tests.builders import lines, rows_of
@@ -43,9 +45,15 @@ def test_conflicting_types_widen_without_losing_a_value(spark, tmp_path):
     ]
 
 
-def test_deep_values_are_kept_as_json(spark, tmp_path):
-    table = typed(spark, tmp_path, {"clp-1.json": [{"a": {"b": [{"c": {"d": [1]}}]}}]})
-    assert table.toArrow().to_pylist() == [{"a": {"b": [{"c": '{"d":[1]}'}]}}]
+def test_values_are_typed_at_any_depth_and_the_schema_can_be_parsed(spark, tmp_path):
+    record = {"a": [{"b": [{"c.`d": {"é f": [{"": 2**63 - 1}]}}]}]}
+    table = typed(spark, tmp_path, {"clp-1.json": [record]})
+    (text,) = rows_of(spark.read.parquet(str(tmp_path / "file_schemas.parquet")), "file_schema")
+    innermost = table.toArrow().to_pylist()[0]["a"][0]["b"][0]["c.`d"]["é f"][0]
+    assert list(innermost.values()) == [2**63 - 1]
+    assert DataType.fromDDL(text).simpleString() == (
+        "struct<a:array<struct<b:array<struct<c.`d:struct<é f:array<struct<:bigint>>>>>>>>"
+    )
 
 
 def test_keys_that_spark_would_confuse_get_a_text_column_each(spark, tmp_path):

@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from placeloom import EtlOptions, resume, run_etl, run_lines
 from placeloom.errors import BrandSelectionError, DatasetsOutOfStepError, NothingLoadedError
-from placeloom.operators.layout import flagged_services
+from placeloom.operators.layout import FIELD, SERVICE, columns_of_kind, flagged_services, text_column
 from placeloom.plans.etl import RunReport
+from placeloom.runtime.filesystem import Location
 from tests.builders import lines, rows_of, write_files
 
 SHOP = {
@@ -46,6 +46,7 @@ def test_files_become_two_datasets_and_a_report(spark, tmp_path, store):
         by_province={"Oost-Vlaanderen": 1, "Unknown": 1},
         by_service={"locker": 1, "pickup": 1},
         bad_lines_by_brand={"clp": 1},
+        by_notice={"partners_converted": 2, "closures_converted": 1, "postal_key_missing": 1},
     )
     shared = {
         **{"brand": "clp", "brand_data": "clp", "file_name": "clp-1.json", "placeId": "1"},
@@ -53,9 +54,10 @@ def test_files_become_two_datasets_and_a_report(spark, tmp_path, store):
         **{"has_handoverServices": 1, "has_locker": 1, "has_pickup": 1, "road": None},
         **{"geoCoordinates": None, "coordinates_text": None, "sellingPartners": ["12"]},
         "temporaryClosures": [{"from": "2024-03-01", "till": None}],
+        "notices": ["partners_converted", "closures_converted"],
     }
     public, sensitive = (
-        dataset.read(["clp"]).drop("delivered_at").first().asDict(recursive=True)
+        dataset.read(["clp"]).drop("delivered_at", "line_id").first().asDict(recursive=True)
         for dataset in (store.public, store.sensitive)
     )
     address = {"houseNumber": "7", "streetName": "Mill Lane", "zipCode": "9000"}
@@ -163,9 +165,99 @@ def test_declared_types_turn_texts_into_numbers_and_structs(spark, store):
     assert found == [(1, "Mill Lane", 9000, 4), (None, None, None, None)]
 
 
-def test_beyond_the_column_limit_rare_items_are_kept_in_one_column(spark, store):
-    records = [{"handoverServices": ["usual", f"rare{n}"], "name": "A", f"k{n}": n} for n in (1, 2)]
-    run_lines(lines(spark, {"clp-1.json": records}), "clp", store, EtlOptions(max_columns=1))
-    public = store.public.read().where(F.col("line_id") == 2)
-    found = rows_of(public, "has_usual", "other_services", "name", "other_fields")
-    assert found == [(1, ["rare2"], "A", {"k2": "2"})]
+def test_every_service_field_and_street_key_gets_its_column_however_many(spark, store):
+    names = [f"n{n}" for n in range(600)]
+    wide = {**dict.fromkeys(names, 1), "handoverServices": names, "address": dict.fromkeys(names, 1)}
+    rare = {"address": {"streetName": "Secret Lane", "road": "Secret Road"}, "road": "Secret Road"}
+    run = run_lines(lines(spark, {"clp-1.json": [wide, wide, rare]}), "clp", store)
+
+    public = store.public.read()
+    assert run.report.by_service == dict.fromkeys(names, 2)
+    assert columns_of_kind(public, SERVICE).keys() == set(names) <= set(public.columns)
+    assert rows_of(public.where("line_id = 3"), "streetName", "road") == [("***", "***")]
+    assert "Secret" not in str(public.collect())
+
+
+def test_street_and_house_fields_beside_the_address_are_kept_but_never_published(spark, store):
+    files = {
+        "clp-1.json": [
+            {"streetName": "Secret Lane", "address": {"street": "Secret Lane"}},
+            {"phoneNumber": "Secret 1"},
+        ],
+        "dats-1.json": [{"address": {"phoneNumber": "Secret 2"}}],
+    }
+    run = run_lines(lines(spark, files), "clp,dats", store)
+    assert "Secret" not in str(store.public.read().collect())
+    for table in (store.sensitive.read(), run.places):
+        flat = table.select(text_column(table, FIELD, "streetName"), text_column(table, FIELD, "phoneNumber"))
+        assert rows_of(flat) == [("Secret Lane", None), (None, "Secret 1"), (None, None)]
+
+
+def test_columns_keep_their_names_from_run_to_run(spark, store):
+    run_lines(lines(spark, {"clp-1.json": [{"has_pickup": "yes", "Name": "A"}]}), "clp", store)
+    later = {"handoverServices": ["pickup"], "name": "a"}
+    run_lines(lines(spark, {"dats-1.json": [later]}), "dats", store)
+
+    public = store.public.read()
+    fields = (text_column(public, FIELD, key) for key in ("has_pickup", "Name", "name"))
+    found = rows_of(public.select("brand", "has_pickup", *fields))
+    assert found == [("clp", None, "yes", "A", None), ("dats", 1, None, None, "a")]
+
+
+def test_inferred_types_are_stored_and_a_changed_type_gets_its_own_column(spark, store):
+    options = EtlOptions(infer_types=True)
+    records = [
+        {"n": 1, "x": 1, "on": True, "mixed": 1, "owner": {"ids": [1]}, "houseNumber": 7},
+        {"n": 2, "x": 0.5, "on": None, "mixed": {"a": 1}, "owner": None},
+    ]
+    run_lines(lines(spark, {"clp-1.json": records}), "clp", store, options)
+    run_lines(lines(spark, {"dats-1.json": [{"n": "many", "x": 2.5}]}), "dats", store, options)
+
+    for dataset, house in ((store.public, "***"), (store.sensitive, 7)):
+        assert rows_of(dataset.read(), "n", "x", "on", "mixed", "owner.ids", "houseNumber") == [
+            (1, 1.0, True, "1", [1], house),
+            (2, 0.5, None, '{"a":1}', None, None),
+            (None, 2.5, None, None, None, None),
+        ]
+        assert "many" in tuple(dataset.read(["dats"]).first())
+
+
+def test_converted_and_discarded_values_are_noted_and_counted(spark, store):
+    noticed = {
+        "partners_converted": {"sellingPartners": ["a", 1.0]},
+        "closures_converted": {"temporaryClosures": ["2024-01-01", None]},
+        "closures_discarded": {"temporaryClosures": "all of May"},
+        "services_discarded": {"handoverServices": "pickup"},
+        "postal_key_missing": {"address": "Mill Lane"},
+        "coordinates_retained": {"geoCoordinates": {"lat": 50}},
+        "coordinate_discarded": {"geoCoordinates": {"lat": "50,8", "lon": None}},
+    }
+    fine = {"sellingPartners": ["a", None], "temporaryClosures": None, "address": None}
+    run = run_lines(lines(spark, {"clp-1.json": [*noticed.values(), fine]}), "clp", store)
+    assert run.report.by_notice == dict.fromkeys(noticed, 1)
+    found = [notices for _, notices in rows_of(run.places, "line_id", "notices")]
+    assert found == [*([notice] for notice in noticed), []]
+
+
+def test_a_mixed_folder_loads_what_it_can_and_names_what_it_skips(spark, tmp_path, store):
+    files = {
+        "clp-lines.json": [SHOP, '{"cut', STATION],
+        "clp-pretty.json": [json.dumps([SHOP, 1, STATION], indent=2)],
+        "clp-nested.json": ["[", SHOP, "]"],
+        "clp-blank.json": [" ", ""],
+        "clp-error.json": ["<html>", "</html>"],
+    }
+    folder = write_files(tmp_path / "in", files)
+    # A file that no longer fits its checksum fails when it is opened.
+    Location(spark, f"{folder}/clp-damaged.json").write_text("{}")
+    Path(folder, "clp-damaged.json").write_text("[]")
+
+    report = run_etl(spark, "clp", folder, store.root.path, mixed_forms=True).report
+    assert report.skipped_files == {
+        "clp-blank.json": "blank",
+        "clp-damaged.json": "unopened",
+        "clp-error.json": "unreadable",
+    }
+    loaded = dict(store.public.read().groupBy("file_name").count().collect())
+    assert loaded == {"clp-lines.json": 2, "clp-nested.json": 1, "clp-pretty.json": 2}
+    assert rows_of(store.quarantine.read(), "line_text") == ['{"cut']

@@ -3,7 +3,6 @@
 import pytest
 
 from placeloom import Layout, Provinces, run_extract, transform
-from placeloom.errors import TooManyColumnsError
 from placeloom.operators import layout, services
 from placeloom.operators.privacy import public_view, sensitive_view
 from placeloom.runtime.session import session_conf
@@ -106,10 +105,10 @@ def test_what_a_fixed_layout_does_not_name_is_kept(spark):
     assert shown.collect() == [(1, 0, ["a", "z"], "A", {"extra": "1"})]
 
 
-def test_one_hot_refuses_to_grow_without_bound(spark):
-    names = [f"service {n}" for n in range(30)]
-    with pytest.raises(TooManyColumnsError):
-        services.one_hot(places(spark, [place(1, handover_services=names)]), max_columns=29)
+def test_one_hot_has_a_column_for_every_service_however_many(spark):
+    names = [f"service {n}" for n in range(600)]
+    wide = services.one_hot(places(spark, [place(1, handover_services=names)]))
+    assert layout.columns_of_kind(wide, layout.SERVICE).keys() == set(names)
 
 
 def test_masks_show_nothing_but_null_and_empty(spark):
