@@ -13,7 +13,7 @@ from placeloom.operators.layout import OTHER_SERVICES
 from placeloom.plans.etl import EtlOptions
 from placeloom.runtime.workspace import new_folder
 from placeloom.sources.tables import Tables
-from placeloom.streaming import lines, updates
+from placeloom.streaming import erasure, lines, updates
 from placeloom.streaming.job import StreamJob
 
 _PAUSE = datetime(2024, 7, 1, tzinfo=UTC)
@@ -74,6 +74,23 @@ def stream_service_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_updates(job, data_dir)
 
 
+def stream_erasure_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep both datasets current from updates and requests, so that no erased address returns."""
+    tables = Tables(spark, data_dir)
+    job = erasure.EnforcedErasure(spark, new_folder(spark, "enforced-erasure"))
+    job.start_from(tables.places())
+    streams = (tables.replay(name, _PAUSE) for name in ("place_updates", "erasure_requests"))
+    return job.catch_up(map(erasure.updates_and_requests, *streams)).select(
+        "place_id",
+        "brand",
+        "place_name",
+        "update_id",
+        "in_sensitive",
+        F.col("address.street_name").alias("address_street"),
+        F.col("address.house_number").alias("address_house"),
+    )
+
+
 def stream_update_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each brand's updates, removals and lateness over sliding seven-day windows."""
     job = updates.UpdateWindows(spark, new_folder(spark, "update-windows"))

@@ -9,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from placeloom import Provinces
 from placeloom.queries import duckdb_sql, streams
+from placeloom.sources.folder import stream_lines
 from placeloom.sources.tables import SCHEMAS, Tables
+from placeloom.streaming.erasure import EnforcedErasure, updates_and_requests
 from placeloom.streaming.lines import ContinuousEtl, DailyQuality, NewServices
 from placeloom.streaming.updates import LatestPlaces, ProvinceCounts, ServiceChanges, UpdateWindows
-from tests.builders import at, frame, lines, place, places, rows_of, update, updates
+from tests.builders import at, frame, lines, place, places, rows_of, update, updates, write_files
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import odd_lines, odd_updates
 
@@ -80,6 +82,32 @@ def test_the_continuous_etl_stores_each_line_once(spark, tmp_path):
     assert rows_of(job.datasets.quarantine.read(), "line_id") == [2, 4, 6]
 
 
+def test_new_services_are_noticed_in_a_folder_of_files(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"clp-1.json": [{"handoverServices": ["Hatch"]}]})
+    found = NewServices(spark, str(tmp_path / "job")).catch_up([stream_lines(spark, folder)])
+    assert rows_of(found, "service", "first_file", "first_line_id") == [("hatch", "clp-1.json", None)]
+
+
+def test_no_update_brings_an_erased_address_back(spark, tmp_path):
+    def delivery(changes, *erased):
+        requests = frame(spark, SCHEMAS["erasure_requests"], [(0, n, at(1)) for n in erased])
+        return updates_and_requests(updates(spark, changes), requests)
+
+    # The streets are made up for the test.
+    secret, job = {"street_name": "Secret Lane"}, EnforcedErasure(spark, str(tmp_path))
+    job.start_from(places(spark, [place(1, **secret), place(2, **secret), place(3)]))
+    result = replay_with_a_failure(
+        job,
+        delivery([update(1, 1, at(2), **secret)], 1, 4, None),
+        delivery([update(2, 4, at(3), **secret), update(3, 2, at(3), is_removed=True, **secret)]),
+        delivery([update(4, 1, at(4), **secret), update(5, 3, at(4), street_name="Open Road")]),
+    )
+    found = rows_of(result, "place_id", "update_id", "in_sensitive", "address.street_name")
+    assert found == [(1, 4, False, None), (3, 5, True, "Open Road"), (4, 2, False, None)]
+    files = tmp_path.glob("*.parquet/**/part-*")
+    assert "Secret" not in str([pq.ParquetFile(path).read().to_pylist() for path in files])
+
+
 def test_a_province_that_a_place_only_passed_through_is_not_listed(spark, tmp_path):
     job = ProvinceCounts(spark, str(tmp_path), Provinces())
     job.start_from(places(spark, [place(1, postal="1000")]))
