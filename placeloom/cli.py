@@ -44,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(args: argparse.Namespace) -> None:
     """Replace the selected brands in both datasets by the content of their files."""
     brands = select_brands(args.brands)
-    manner = {name: getattr(args, name) for name in ("multi_line", "mixed_forms", "skip_unreadable")}
+    flags = ("multi_line", "mixed_forms", "skip_unreadable")
+    manner = {name: getattr(args, name) for name in flags}
     run = etl.run_etl(_spark(args), brands, args.input, args.output, _options(args), **manner)
     _print(asdict(run.report))
 

@@ -99,13 +99,14 @@ def _part_of(boxes: np.ndarray) -> Column:
     for number, box in enumerate(boxes.tolist()):
         sides = [(F.col("y"), *box[:2]), (F.col("x"), *box[2:])]
         within_y, within_x = (axis.between(low, high) for axis, low, high in sides)
-        steps = (F.floor((axis - low) / (high - low or 1) * _PARTS_PER_SIDE) for axis, low, high in sides)
+        shares = ((axis - low) / (high - low or 1) for axis, low, high in sides)
+        steps = (F.floor(share * _PARTS_PER_SIDE) for share in shares)
         parts.append(F.when(within_y & within_x, F.array(F.lit(number), *steps)))
     return F.coalesce(*parts)
 
 
 def _cells(points: DataFrame, cell: Column) -> np.ndarray:
-    """Each cell's mean position, number of places, their squared distances from it, and their box."""
+    """Each cell's mean position, number of places, their squared distances from it, and its box."""
     spread = (F.var_pop("y") + F.var_pop("x")) * F.count("*")
     box = (end(axis) for axis in "yx" for end in (F.min, F.max))
     cells = (

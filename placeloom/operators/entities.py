@@ -60,7 +60,8 @@ def resolve(places: DataFrame) -> DataFrame:
         "shop", F.coalesce("component", "place_id")
     )
     members = listings.select("shop", "place_id", "brand")
-    joined = lookup_join(members, _merged(listings), ["shop"], spread_by="place_id", lookup_rows=count)
+    merged = _merged(listings)
+    joined = lookup_join(members, merged, ["shop"], spread_by="place_id", lookup_rows=count)
     return joined.drop("shop")
 
 
@@ -72,7 +73,7 @@ def _name_words(name: Column) -> Column:
 
 
 def _evidence(places: DataFrame) -> DataFrame:
-    """The normalised values that are compared. The locality is the postal code, or else the city."""
+    """The normalised values to compare. The locality is the postal code, or else the city."""
     lat, lon = F.col("lat"), F.col("lon")
     house = F.regexp_replace(F.lower("address.house_number"), r"^\s*+0+(?=[0-9])|\s", "")
     cell = F.array(grid_cell(lat, _CELLS_PER_DEGREE), grid_cell(lon, _CELLS_PER_DEGREE))
@@ -97,8 +98,9 @@ def _candidates(evidence: DataFrame) -> DataFrame:
     blocks = [block(*kind) for kind in product(_AREAS, combinations(_BLOCKING_FIELDS, 2))]
     address = [F.when(F.isnotnull(part), F.hash(part)).alias(part) for part in ("street", "house")]
     same_street, same_house = (F.min(part).eqNullSafe(F.max(part)) for part in ("street", "house"))
+    in_blocks = evidence.select("id", *address, F.explode(F.array(*blocks)).alias("block"))
     members = join_own_group(
-        evidence.select("id", *address, F.explode(F.array_compact(F.array(*blocks))).alias("block")),
+        in_blocks.dropna(subset="block"),
         "block",
         F.min("id").alias("oldest"),
         F.max("id").alias("newest"),

@@ -36,8 +36,10 @@ class KdForest:
     A node also knows all that its members offer, so a search skips those that can't serve it.
     """
 
-    def __init__(self, positions: np.ndarray, pools: np.ndarray, offers: np.ndarray, leaf_size: int):
-        """`pools` numbers each position's pool, from 0 and without gaps. `offers` are rows of bits."""
+    def __init__(
+        self, positions: np.ndarray, pools: np.ndarray, offers: np.ndarray, leaf_size: int
+    ):
+        """`pools` numbers each position's pool, from 0 without gaps. `offers` are rows of bits."""
         self._order = np.argsort(pools, kind="stable")
         sizes = np.bincount(pools)
         starts = np.cumsum(sizes) - sizes

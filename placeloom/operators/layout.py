@@ -90,7 +90,8 @@ class Layout:
     @classmethod
     def from_counts(cls, counts: Counts) -> Layout:
         """The layout with a column for every item of the `layout_metrics`."""
-        services, keys, fields = (sorted(counts.get(kind, ())) for kind in (SERVICE, MASKED_KEY, FIELD))
+        kinds = (SERVICE, MASKED_KEY, FIELD)
+        services, keys, fields = (sorted(counts.get(kind, ())) for kind in kinds)
         return cls(services, keys, fields, complete=True, any_service=bool(services))
 
     @classmethod

@@ -98,7 +98,7 @@ def _pool_numbers(points: pa.Table | pa.RecordBatch, pools: pa.Array) -> np.ndar
 
 
 class _Services:
-    """Sets of services as rows of bits. The last bit stands for any that none of the targets has."""
+    """Sets of services as rows of bits. The last bit stands for any that no target has."""
 
     def __init__(self, targets: pa.Table | pa.RecordBatch):
         has_services = "services" in targets.schema.names
@@ -163,7 +163,7 @@ class _Tiling:
             tiles.append(self._shared_tiles + homes)
             needs = self._services.bits(points)
             for some in _portions(seekers, self._services):
-                asker, _, metres = self._forest.nearest(positions[some], pool[some], needs[some], 0.0)
+                asker, _, metres = self._forest.nearest(positions[some], pool[some], needs[some], 0)
                 reach = np.full(len(some), np.inf)
                 reach[asker] = metres + TIE_METRES
                 asker, leaves = self._forest.leaves_within(positions[some], pool[some], reach)
@@ -173,7 +173,7 @@ class _Tiling:
 
 
 def _portions(seekers: np.ndarray, services: _Services) -> list[np.ndarray]:
-    """As many seekers as can be searched for together. Those with needs may visit far more nodes."""
+    """As many seekers as are searched for together. Those with needs may visit far more nodes."""
     size = _SEEKERS_AT_ONCE // (20 if services else 1)
     return [seekers[start : start + size] for start in range(0, len(seekers), size)]
 
@@ -199,7 +199,8 @@ def _search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offers, needs = services.bits(targets), services.bits(seekers)
         forest = KdForest(_positions(targets), _pool_numbers(targets, pools), offers, leaf_size=8)
         for some in _portions(np.flatnonzero(pool >= 0), services):
-            asker, target, metres = forest.nearest(positions[some], pool[some], needs[some], TIE_METRES)
+            asked = positions[some], pool[some], needs[some]
+            asker, target, metres = forest.nearest(*asked, TIE_METRES)
             is_alone[some[asker]] = False
             yield answers(some[asker], pa.array(target), pa.array(metres))
     alone = np.flatnonzero(is_alone)

@@ -65,7 +65,9 @@ def _list_notices() -> list[Column]:
 
     others = ("number", "boolean", "array")
     return [
-        F.when(is_lone(PARTNERS_KEY) | holds(PARTNERS_KEY, "object", *others), "partners_converted"),
+        F.when(
+            is_lone(PARTNERS_KEY) | holds(PARTNERS_KEY, "object", *others), "partners_converted"
+        ),
         F.when(holds(CLOSURES_KEY, "string"), "closures_converted"),
         F.when(is_lone(CLOSURES_KEY) | holds(CLOSURES_KEY, *others), "closures_discarded"),
         F.when(is_lone(SERVICES_KEY), "services_discarded"),

@@ -39,7 +39,8 @@ def public_view(places: DataFrame) -> DataFrame:
     untagged = (column.name for column in places.schema if not column.metadata)
     untagged_secrets = names_with_role(untagged, *MASKED_ROLES)
     left_out = (ADDRESS_KEY, ADDRESS_TEXT, OTHER_SECRETS)
-    public = (c for c in places.schema if c.name.partition(CLASH_SEPARATOR)[0].lower() not in left_out)
+    stems = (name.partition(CLASH_SEPARATOR)[0].lower() for name in places.schema.names)
+    public = (column for column, stem in zip(places.schema, stems) if stem not in left_out)
     return places.select(*map(shown, public))
 
 

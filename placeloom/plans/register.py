@@ -29,7 +29,11 @@ class Register:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rewrite_every: int = 1, name: str = "register.parquet"
+        self,
+        spark: SparkSession,
+        folder: str,
+        rewrite_every: int = 1,
+        name: str = "register.parquet",
     ):
         self.dataset = BrandDataset(spark, f"{folder}/{name}")
         self.quarantine = BrandDataset(spark, f"{folder}/quarantine.parquet", in_few_files)

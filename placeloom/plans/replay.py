@@ -39,7 +39,11 @@ def replay_quarantine(store: PlaceStore, options: EtlOptions = DEFAULT_OPTIONS)
         lookup_join, keys=["file_name"], spread_by="line_id", how="anti", lookup_rows=document_count
     )
     cut_off = in_other_files(lines, documents.select("file_name")).withColumns(
-        {"line_text": shortened(F.col("line_text")), "record_no": F.lit(1), REPAIR: F.lit("shortened")}
+        {
+            "line_text": shortened(F.col("line_text")),
+            "record_no": F.lit(1),
+            REPAIR: F.lit("shortened"),
+        }
     )
     rejoined = item_lines(documents).withColumn(REPAIR, F.lit("rejoined"))
     recovered = checkpoint(rejoined.unionByName(cut_off)).dropna(subset="line_text")

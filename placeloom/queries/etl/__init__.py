@@ -167,11 +167,12 @@ def etl_typed_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job with inferred types, and profile each stored field by its JSON Pointer."""
     lines, store, options = _setup(spark, data_dir)
     run = etl.run_lines(lines, BRANDS, store, replace(options, infer_types=True))
+    inferred = run.layout.field_types
     values = [
         value
         for key, name in layout.columns_of_kind(run.places, FIELD).items()
         for value in _stored_values(
-            "", key, exact_column(name), run.places.schema[name].dataType, run.layout.field_types[key]
+            "", key, exact_column(name), run.places.schema[name].dataType, inferred[key]
         )
     ]
     shape = "field_path string, stored_type string, text string, number double"
@@ -197,7 +198,12 @@ def _stored_values(
     # Adding zero makes a negative zero the same value as a positive one.
     number = value + 0 if kind in ("bigint", "double") else F.lit(None)
     text = (value if kind in ("string", "boolean") else number).cast("string")
-    described = F.struct(F.lit(pointer), F.lit(kind), text.alias("a"), number.cast("double").alias("b"))
+    described = F.struct(
+        F.lit(pointer).alias("field_path"),
+        F.lit(kind).alias("stored_type"),
+        text.alias("text"),
+        number.cast("double").alias("number"),
+    )
     yield F.when(value.isNotNull(), described)
     for position, (inner_key, inner) in enumerate(inferred.members.items()):
         member = stored[position]

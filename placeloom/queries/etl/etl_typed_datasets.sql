@@ -33,7 +33,8 @@ stored AS (
     FROM filled f
     JOIN types USING (field_path)
     WHERE NOT EXISTS (
-        FROM types t WHERE t.stored_type <> 'struct' AND starts_with(f.field_path, t.field_path || '/')
+        FROM types t
+        WHERE t.stored_type <> 'struct' AND starts_with(f.field_path, t.field_path || '/')
     )
 )
 SELECT brand, field_path, stored_type, count(*) AS value_count,

@@ -97,7 +97,7 @@ class BrandDataset:
         return self._read([self._folder(brand) for brand in present], schema)
 
     def use_buckets(self, id_column: str, like: DataFrame) -> None:
-        """Split a new dataset's brands by the hash of an id, into buckets sized for rows `like` these.
+        """Split a new dataset's brands by the hash of an id, into buckets sized for `like`.
 
         That costs a shuffle in each write, but changing one place then rewrites only its bucket.
         """
@@ -163,7 +163,7 @@ class BrandDataset:
             self._empty(self._folder(brand), like)
 
     def regroup_runs(self, rows: DataFrame, brands: Sequence[str], arrange: Arrangement) -> None:
-        """Make `rows`, read from this very dataset but in other run folders, the content of `brands`.
+        """Make `rows`, read from this dataset but given other run folders, the content of `brands`.
 
         Run folders only go when their whole brand is overwritten, and that clears it first. So the
         rows are staged in full beside the brand folders, under the same access rules. Until then

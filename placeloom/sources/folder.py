@@ -63,7 +63,7 @@ def read_lines(
 
 
 def numbered(lines: DataFrame) -> DataFrame:
-    """Add to `read_lines` a `line_id` that is unique within the scan and rises through each file."""
+    """Add to `read_lines` a `line_id` that is unique in the scan and rises through each file."""
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 

@@ -62,7 +62,12 @@ def sort_files(lines: DataFrame, brands: Sequence[str]) -> tuple[DataFrame, Data
         )
     )
     lines_of = partial(
-        lookup_join, lines, keys=["file_name"], spread_by="line_id", how="semi", lookup_rows=file_count
+        lookup_join,
+        lines,
+        keys=["file_name"],
+        spread_by="line_id",
+        how="semi",
+        lookup_rows=file_count,
     )
     # Within a document, a line that is a whole object is followed by one that isn't.
     may_be_document = F.col("records") <= F.greatest("others", F.lit(1))
@@ -76,5 +81,6 @@ def sort_files(lines: DataFrame, brands: Sequence[str]) -> tuple[DataFrame, Data
     judged = counts.join(documents.select("file_name", "line_id"), "file_name", "left")
     verdicts = checkpoint(judged.select("file_name", "brand", verdict.alias("verdict")))
     as_they_are = lines_of(verdicts.where(F.col("verdict") == LINES))
-    to_load = as_they_are.withColumn("record_no", F.lit(1)).unionByName(records.item_lines(documents))
+    from_documents = records.item_lines(documents)
+    to_load = as_they_are.withColumn("record_no", F.lit(1)).unionByName(from_documents)
     return to_load, verdicts

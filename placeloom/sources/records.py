@@ -65,9 +65,9 @@ def document_lines(documents: DataFrame, brands: Sequence[str] = BRANDS) -> Data
 
 
 def item_lines(documents: DataFrame, otherwise: Column | None = None) -> DataFrame:
-    """A line and its `record_no` for each object among `items`, or `otherwise` if those are null."""
+    """A line and its `record_no` for each object among `items`, or `otherwise` for null items."""
     objects = F.filter("items", lambda value: JsonValue(value).is_object())
-    texts = F.coalesce(F.transform(objects, lambda value: JsonValue(value).text()), F.lit(otherwise))
+    texts = F.coalesce(F.transform(objects, lambda item: JsonValue(item).text()), F.lit(otherwise))
     return (
         documents.select("*", F.posexplode(texts).alias("position", "line_text"))
         .withColumn("record_no", F.col("position") + 1)

@@ -92,13 +92,14 @@ class Tables:
         return self._spread("place_files", self.read("place_files"))
 
     def all_lines(self) -> DataFrame:
-        """The lines of both kinds of file. A name that both tables have is the pretty-printed one's.
+        """The lines of both kinds of file. Where a name is in both, the pretty-printed one counts.
 
         Here `line_id` only orders the lines of one file.
         """
         names = self.read("place_files").select("file_name")
+        count = names.count()
         further = lookup_join(
-            self.lines(), names, ["file_name"], spread_by="line_id", how="anti", lookup_rows=names.count()
+            self.lines(), names, ["file_name"], spread_by="line_id", how="anti", lookup_rows=count
         )
         split = F.posexplode(F.split("file_text", "\n")).alias("line_id", "line_text")
         return further.unionByName(self.documents().select("file_name", "delivered_at", split))

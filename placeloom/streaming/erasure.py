@@ -43,7 +43,8 @@ class EnforcedErasure(StreamJob):
         """Give the register as it was before the first update. Only the first call counts."""
         started = self.folder / "_started"
         if not started.exists():
-            loads = partial(self.public.load, public_view(places)), partial(self.sensitive.load, places)
+            views = {self.public: public_view(places), self.sensitive: places}
+            loads = (partial(register.load, rows) for register, rows in views.items())
             write_together(self.spark, *loads)
             started.write_text()
 
@@ -72,5 +73,6 @@ class EnforcedErasure(StreamJob):
 
     def result(self) -> DataFrame:
         """The public places, each with whether it is `in_sensitive` and its `address` there."""
-        held = self.sensitive.places().select("place_id", F.lit(True).alias("in_sensitive"), "address")
+        is_held = F.lit(True).alias("in_sensitive")
+        held = self.sensitive.places().select("place_id", is_held, "address")
         return self.public.places().join(held, "place_id", "left").fillna({"in_sensitive": False})

@@ -37,7 +37,7 @@ def test_append_and_compact(folders, capsys):
     assert printed(capsys, "compact", *folders[2:])["public"] == {"clp": [1, 1], "dats": [1, 1]}
 
 
-def test_stream_picks_up_even_old_files_once_and_can_be_erased_from(spark, folders, tmp_path, capsys):
+def test_stream_loads_old_files_once_and_can_be_erased_from(spark, folders, tmp_path, capsys):
     assert main(["stream", *folders]) == 0
     write_files(tmp_path / "in", {"clp-2.json": [{"placeId": 7}]})
     two_months_ago = time.time() - 60 * 86_400

@@ -76,7 +76,7 @@ def stop_while_swapping(dataset):
 def test_a_revision_that_fails_while_writing_changes_nothing(dataset):
     before = data_files(dataset.path)
     with pytest.raises(Exception, match="lost"):
-        dataset.revise([("clp",)], lambda rows: rows.withColumn("n", F.raise_error("lost").cast("int")))
+        dataset.revise([("clp",)], lambda rows: rows.where(F.raise_error("lost").isNull()))
     assert data_files(dataset.path) == before
 
 

@@ -82,7 +82,8 @@ def test_precision_and_recall_in_a_crowded_town_with_gaps_and_typos(spark):
         shops.append(range(len(rows), len(rows) + draw.choice([1, 1, 2, 3])))
         for n in shops[-1]:
             misspelt = draw.choice(["place_name", "street_name"])
-            damage = draw.choice([{}, {draw.choice(list(SHOP)): None}, {misspelt: shop[misspelt][:-1]}])
+            gap, typo = {draw.choice(list(SHOP)): None}, {misspelt: shop[misspelt][:-1]}
+            damage = draw.choice([{}, gap, typo])
             rows.append(place(n, **{**shop, **damage}))
 
     found, true = (

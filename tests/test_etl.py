@@ -8,7 +8,13 @@ import pytest
 
 from placeloom import EtlOptions, resume, run_etl, run_lines
 from placeloom.errors import BrandSelectionError, DatasetsOutOfStepError, NothingLoadedError
-from placeloom.operators.layout import FIELD, SERVICE, columns_of_kind, flagged_services, text_column
+from placeloom.operators.layout import (
+    FIELD,
+    SERVICE,
+    columns_of_kind,
+    flagged_services,
+    text_column,
+)
 from placeloom.plans.etl import RunReport
 from placeloom.runtime.filesystem import Location
 from tests.builders import lines, rows_of, write_files
@@ -167,7 +173,8 @@ def test_declared_types_turn_texts_into_numbers_and_structs(spark, store):
 
 def test_every_service_field_and_street_key_gets_its_column_however_many(spark, store):
     names = [f"n{n}" for n in range(600)]
-    wide = {**dict.fromkeys(names, 1), "handoverServices": names, "address": dict.fromkeys(names, 1)}
+    fields = dict.fromkeys(names, 1)
+    wide = {**fields, "handoverServices": names, "address": fields}
     rare = {"address": {"streetName": "Secret Lane", "road": "Secret Road"}, "road": "Secret Road"}
     run = run_lines(lines(spark, {"clp-1.json": [wide, wide, rare]}), "clp", store)
 
@@ -189,7 +196,7 @@ def test_street_and_house_fields_beside_the_address_are_kept_but_never_published
     run = run_lines(lines(spark, files), "clp,dats", store)
     assert "Secret" not in str(store.public.read().collect())
     for table in (store.sensitive.read(), run.places):
-        flat = table.select(text_column(table, FIELD, "streetName"), text_column(table, FIELD, "phoneNumber"))
+        flat = table.select([text_column(table, FIELD, k) for k in ("streetName", "phoneNumber")])
         assert rows_of(flat) == [("Secret Lane", None), (None, "Secret 1"), (None, None)]
 
 

@@ -123,7 +123,8 @@ def test_pickup_is_predicted_about_as_well_as_by_the_share_of_its_type(spark, sa
     train, test = train_and_test_rows(spark, sample_dir, estimates.pickup_prediction, "place_type")
     shares = train.groupby(train.place_type.fillna("")).has_pickup.mean()
     by_type = test.place_type.fillna("").map(shares).fillna(train.has_pickup.mean())
-    own, plain = (((chance - test.has_pickup) ** 2).mean() for chance in (test.pickup_chance, by_type))
+    chances = test.pickup_chance, by_type
+    own, plain = (((chance - test.has_pickup) ** 2).mean() for chance in chances)
     assert own <= plain + 0.02
 
 

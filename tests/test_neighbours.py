@@ -46,7 +46,7 @@ def test_the_fallback_is_the_nearest_open_place_with_all_of_twelve_services(spar
     shares = {f"s{n}": share for n, share in enumerate([0.9, 0.7, *[0.4] * 8, 0.03, 0.01])}
     closure = [{"from_date": "2024-08-05", "till_date": None}]
     shops = [
-        (n, draw.choice(["clp"] * 9 + ["dats"]), at, {s for s in shares if draw.random() < shares[s]})
+        (n, "clp" if n % 10 else "dats", at, {s for s in shares if draw.random() < shares[s]})
         for n, at in enumerate(scattered(draw, 900))
     ]
     rows = [

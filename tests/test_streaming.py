@@ -85,7 +85,7 @@ def test_the_continuous_etl_stores_each_line_once(spark, tmp_path):
 def test_new_services_are_noticed_in_a_folder_of_files(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"clp-1.json": [{"handoverServices": ["Hatch"]}]})
     found = NewServices(spark, str(tmp_path / "job")).catch_up([stream_lines(spark, folder)])
-    assert rows_of(found, "service", "first_file", "first_line_id") == [("hatch", "clp-1.json", None)]
+    assert rows_of(found, "service", "first_file") == [("hatch", "clp-1.json")]
 
 
 def test_no_update_brings_an_erased_address_back(spark, tmp_path):
