@@ -50,7 +50,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def map_texts(
     docs: DataFrame, describe: Callable[[pa.Array], pa.StructArray], fields: str, slice_bytes: int
 ) -> DataFrame:
-    """Add the `fields` that `describe` finds. It gets whole texts, about `slice_bytes` at a time."""
+    """Add the `fields` that `describe` finds in whole texts, given about `slice_bytes` at once."""
     schema = StructType.fromDDL(fields)
 
     @F.arrow_udf(schema)

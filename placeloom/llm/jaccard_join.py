@@ -54,9 +54,10 @@ def similarity_classes(docs: DataFrame, ngram: int = 5, threshold: float = 0.8)
     A text without words links with nothing. A class in which no row has an id gets a null.
     """
     classes = _classes(docs, ngram, threshold).select("digest", "n_shingles", "leader")
-    rows = packed(docs, digest(whole_text()).alias("digest"), without=("n_shingles", "component_id"))
-    least_id = F.nullif(F.col("leader.rank"), F.lit(LAST_RANK))
-    component = F.when(F.col("n_shingles") > 0, least_id).otherwise(F.col("row.doc_id"))
+    added = ("n_shingles", "component_id")
+    rows = packed(docs, digest(whole_text()).alias("digest"), without=added)
+    least_id = F.when(F.col("n_shingles") > 0, F.nullif(F.col("leader.rank"), F.lit(LAST_RANK)))
+    component = F.coalesce(least_id, "row.doc_id")
     joined = lookup_join(rows, classes, ["digest"], spread_by="row.doc_id")
     return joined.select("row.*", "n_shingles", component.alias("component_id"))
 

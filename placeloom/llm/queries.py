@@ -91,7 +91,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings as `kind:start:end`, with counts and a digest of the known shapes."""
+    """Each document's findings as `kind:start:end`, with counts and a digest of known shapes."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -1,8 +1,8 @@
 """Writing, reading and deduplicating WARC archives.
 
-Records are rows with the columns of `RECORDS`. A response holds its payload; a revisit holds only
-the payload's digest. Payloads are never grouped by digest: only headers are, and after counting, so
-a page that makes up a third of a crawl is no burden.
+Records are rows with the columns of `RECORDS`; any others are left out. A response holds its
+payload, and a revisit only the payload's digest. Payloads are never grouped by digest. Only headers
+are, in partial aggregates, so a page that makes up a third of a crawl is no burden.
 """
 
 from collections.abc import Iterator
@@ -64,6 +64,7 @@ def deduplicate(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
     Repeats of that very record stay with it. A new revisit gets a new id, loses its payload and
     keeps its HTTP headers. Revisits that were there before are pointed at the response that stays.
     """
+    records = records.select(StructType.fromDDL(RECORDS).names)
     is_response = F.col("record_type") == RESPONSE
     headers = records.where(~is_response | (F.octet_length("payload") >= min_bytes)).select(
         "record_id", "record_type", "page_id", "url", "date", "payload_digest"
@@ -85,8 +86,8 @@ def deduplicate(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
     stays = F.col("original").isNull()
     return (
         records.join(stored(revisits, "warc-revisits"), ["record_id", "payload_digest"], "left")
-        .withColumns({name: F.when(stays, F.col(name)).otherwise(new) for name, new in fresh.items()})
-        .select(StructType.fromDDL(RECORDS).names)
+        .withColumns({name: F.when(stays, F.col(name)).otherwise(fresh[name]) for name in fresh})
+        .select(records.columns)
     )
 
 

@@ -96,7 +96,7 @@ def text_counts(text: str | None) -> tuple:
 
 
 def overlapping_words(text: str | None, item: str | None, tolerance) -> int:
-    """The words of `text` in runs of 13, or of a whole shorter item, that nearly equal the item's."""
+    """The words of `text` in runs of 13, or of a whole shorter item, that are nearly the item's."""
     ours, theirs = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
     size = min(13, len(theirs))
     allowed, covered = tolerance(size), set()

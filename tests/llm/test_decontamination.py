@@ -33,12 +33,14 @@ def test_overlaps_are_those_of_all_alignments(spark, request, in_blocks):
         docs.append((n, f"{prose(draw, n % 3)} {styled} {prose(draw, n % 2)}"))
 
     def overlaps(text):
-        found = ((n, brute_force.overlapping_words(text, item, Seeds().tolerance)) for n, item in items)
+        tolerance = Seeds().tolerance
+        found = ((n, brute_force.overlapping_words(text, item, tolerance)) for n, item in items)
         return frozenset(pair for pair in found if pair[1])
 
     table = documents(spark, docs).withColumnRenamed("lang", "overlaps")
     marked = find_contamination(table, benchmark(spark, [*items, items[7], (30, None), (31, "")]))
-    found = Counter((n, frozenset(own)) for n, own in counted(marked, "doc_id", "overlaps").elements())
+    rows = counted(marked, "doc_id", "overlaps").elements()
+    found = Counter((n, frozenset(own)) for n, own in rows)
     assert found == Counter((n, overlaps(text)) for n, text in docs)
 
 
@@ -69,4 +71,5 @@ def test_the_sample_documents_that_quote_an_item_are_found(spark, sample_dir, sa
     items = queries.read_table(spark, sample_dir, "benchmark").collect()
     for row in queries.benchmark_overlaps(spark, sample_dir).collect():
         quoted = [item.item_id for item in items if item.text in sample_texts[row.doc_id]]
-        assert ([found.item_id for found in row.overlaps], row.contaminated) == (quoted, bool(quoted))
+        assert [found.item_id for found in row.overlaps] == quoted
+        assert row.contaminated == bool(quoted)

@@ -24,7 +24,8 @@ def families():
     texts = ["One Two", "one\ttwo ", "one two three", "É", "é", "a a a a a a a", "A a a a a"]
     for words, copies in [(20, 6), (70, 10), (130, 120), (600, 8)]:
         base = prose(draw, words)
-        texts += [with_replaced_words(draw, base, draw.randint(0, words // 20)) for _ in range(copies)]
+        for _ in range(copies):
+            texts.append(with_replaced_words(draw, base, draw.randint(0, words // 20)))
         texts += [base.rsplit(" ", cut)[0] for cut in (words // 8, words // 6, words // 4)]
     chain = prose(draw, 400).split()
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 6)]
@@ -38,7 +39,8 @@ def families():
 def test_classes_are_those_of_all_links(spark, as_if_vast, ngram, threshold):
     docs = families()
     table = documents(spark, docs).withColumnRenamed("lang", "component_id")
-    found = counted(similarity_classes(table, ngram, threshold), "doc_id", "n_shingles", "component_id")
+    classes = similarity_classes(table, ngram, threshold)
+    found = counted(classes, "doc_id", "n_shingles", "component_id")
     assert found == Counter(brute_force.similarity_classes(docs, ngram, threshold))
 
 

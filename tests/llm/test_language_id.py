@@ -39,7 +39,8 @@ def test_only_labelled_texts_with_letters_teach_a_language(model):
 def test_mixtures_are_found_with_their_shares(spark, model):
     draw = random.Random(2)
     aa, bb, cc = (prose(draw, 300, own) for own in SYLLABLES.values())
-    texts = [aa.upper(), f"{bb}\n{aa[:500]}", f"{aa} {bb} {cc}", f"{aa} verung", "ελληνικά γράμματα"]
+    texts = [aa.upper(), f"{bb}\n{aa[:500]}", f"{aa} {bb} {cc}", f"{aa} verung"]
+    texts.append("ελληνικά γράμματα")
     pure, two, three, loanword, unknown = identified(spark, model, texts)
 
     assert pure == ("aa", 1.0, (("aa", 1.0),))

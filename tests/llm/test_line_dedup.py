@@ -39,7 +39,8 @@ def test_lines_within_one_edit_of_any_earlier_line_go(spark, as_if_large):
 def test_a_worked_example_without_python_in_the_plan(spark):
     texts = ["colour\n\nform", "color\n\nfrom\nfrom", "colr\ncoloured\r"]
     same_id = [(7, "twin\nleft side"), (7, "twin\nright half")]
-    result = dedup_lines(documents(spark, [*enumerate(texts), *same_id]).withColumnRenamed("lang", "N_LINES"))
+    table = documents(spark, [*enumerate(texts), *same_id]).withColumnRenamed("lang", "N_LINES")
+    result = dedup_lines(table)
     found = sorted(counted(result, *COLUMNS))
     assert found[:3] == [(0, "colour\n\nform", 2, 0), (1, "\nfrom", 3, 2), (2, "coloured\r", 2, 1)]
     assert sorted(row[3] for row in found[3:]) == [0, 1]

@@ -39,7 +39,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     for name, stage in filters:
         kept = stored(stage(spark, docs, folder), name)
         assert kept.dtypes == docs.dtypes
-        lost[name] = sorted(n for (n,) in (counted(docs, "doc_id") - counted(kept, "doc_id")).elements())
+        gone = counted(docs, "doc_id") - counted(kept, "doc_id")
+        lost[name] = sorted(doc_id for (doc_id,) in gone.elements())
         docs = kept
     assert lost == {
         "language_id": [5, 6, 7],

@@ -17,7 +17,7 @@ from tests.llm.corpora import documents, odd_documents, prose
 
 def test_odd_documents_are_counted_and_without_peers_only_the_rules_apply(spark):
     draw = random.Random(1)
-    pieces = ["a", "b", "b", "#|", "😀", " ", " ", " ", "\n", "\r\n", "\t", "\xa0", "c d e f g h i j "]
+    pieces = [*"abb😀   \n\t\xa0", "#|", "\r\n", "c d e f g h i j "]
     docs = [(n, "".join(draw.choices(pieces, k=draw.randint(0, 90)))) for n in range(200)]
     docs += [(300, "w " * 8), (301, "w " * 9), *odd_documents()]
     rows = judge_quality(documents(spark, docs), min_peers=1_000).collect()
@@ -39,7 +39,9 @@ def test_a_document_is_judged_by_its_own_peers(spark, as_if_large):
         (True, None): [table_row() for _ in range(60)],
         (False, None): [prose(draw, 200)],
     }
-    rows = [(int(kept), text, "aa", source) for (kept, source), own in groups.items() for text in own]
+    rows = [
+        (int(kept), text, "aa", source) for (kept, source), own in groups.items() for text in own
+    ]
     rows += [(1, prose(draw, 200), None, f"small{n}") for n in range(60)]
     rows += [(0, table_row(), None, "small0")]
     verdicts = judge_quality(documents(spark, rows)).groupBy("doc_id", "kept").count().collect()

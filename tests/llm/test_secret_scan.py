@@ -21,12 +21,14 @@ def scanned(spark, docs):
 
 def test_known_shapes_are_found_as_a_plain_search_finds_them(spark):
     draw = random.Random(1)
-    pieces = ["Password", "api_key", "APIKEY", "toKen", "ſecret", "token", "=", ": ", " = ", '"', "'"]
+    pieces = ["Password", "api_key", "APIKEY", "to\N{KELVIN SIGN}en", "ſecret", "token"]
+    pieces += ["=", ": ", " = ", '"', "'"]
     pieces += ["AKIA", "ABCDEFG", "0123abcd", "short", "😀", " ", "\n", "-._"]
     docs = [(n, "".join(draw.choices(pieces, k=150))) for n in range(300)] + odd_documents()
     found = scanned(spark, docs)
     known = Counter(
-        (text, tuple(span for span in spans if span[0] != RANDOM)) for text, spans in found.elements()
+        (text, tuple(span for span in spans if span[0] != RANDOM))
+        for text, spans in found.elements()
     )
     assert known == Counter((text, tuple(brute_force.known_secrets(text))) for _, text in docs)
     assert {"assign", "access", "hex"} <= {span[0] for _, spans in found for span in spans}

@@ -63,7 +63,8 @@ def test_the_merge_orders_all_rotations_and_finds_their_common_prefixes(shards,
 
     rotations = [(shard * 31)[at : at + depth] for shard in shards for at in range(len(shard))]
     assert [rotations[at] for at in transform.positions[interleave]] == sorted(rotations)
-    assert list(common[1:]) == [len(os.path.commonprefix(two)) for two in pairwise(sorted(rotations))]
+    neighbours = pairwise(sorted(rotations))
+    assert list(common[1:]) == [len(os.path.commonprefix(two)) for two in neighbours]
 
 
 @settings(deadline=None)

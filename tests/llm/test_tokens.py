@@ -21,8 +21,10 @@ from tests.llm.corpora import counted, documents, odd_documents
 BOTH = pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
 
 PIECES = [
-    *(" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "​", "\0"),
-    *("the", "The", "'s", "'LL", "'", "aaaaa", "....", "1234", "İ", "ΣΑΣ", "é", "́", "ß"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\0"),
+    *("\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH SPACE}"),
+    *("the", "The", "'s", "'LL", "'", "aaaaa", "....", ",", "!", "1234"),
+    *("İ", "ΣΑΣ", "e\N{COMBINING ACUTE ACCENT}", "\N{COMBINING ACUTE ACCENT}", "ß"),
     *("😀", "世界", "é", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>", "Ȁ"),
 ]
 

@@ -74,10 +74,11 @@ FOREIGN = (
 )
 
 
-@pytest.mark.parametrize("archive", [FOREIGN, gzip.compress(FOREIGN, mtime=0)], ids=["plain", "gzip"])
+@pytest.mark.parametrize("archive", [FOREIGN, gzip.compress(FOREIGN)], ids=["plain", "gzip"])
 def test_archives_of_other_writers_are_read(archive):
     (record,) = warc_format.parse_records(archive)
-    assert (record["url"], record["payload"], record["page_id"]) == ("http://a/ folded", b"body", None)
+    assert (record["url"], record["page_id"]) == ("http://a/ folded", None)
+    assert record["payload"] == b"body"
     assert record["payload_digest"] == hashlib.sha1(b"body").hexdigest()
 
 
