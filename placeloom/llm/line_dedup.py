@@ -5,13 +5,15 @@ one character at the same position. A line's variants are what its gaps leave, a
 the join keys. All lines under one key are neighbours, so each is paired only with the earliest.
 
 A key for every character of the corpus would dwarf the corpus, so gaps are narrowed in steps. The
-first keys leave out half of a line, the next a stretch as long as the root of its length, and the
-last a single gap. Only a stretch whose key another line has too is narrowed further. Equal variants
-agree outside every stretch around their gap, so no pair is lost.
+first keys leave out half of a line, the next ever shorter stretches, and the last a single gap.
+Only a stretch whose key another line has too is narrowed further. Equal variants agree outside
+every stretch around their gap, so no pair is lost.
 
 Everything here is built from Spark's own functions.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ _DOCUMENT = ["rank", "tag"]
 # A gap takes no character or one.
 _WIDTHS = [0, 1]
 
+# A step cuts a stretch into about this many parts at most, each of which hashes all the others.
+_MAX_PARTS = 100
+
 # The edit distance is computed this far around a gap. The rest of two lines must be equal.
 _MARGIN = 64
 
@@ -141,15 +146,18 @@ def _narrowed(gaps: DataFrame, span: Column) -> DataFrame:
 
 def _near_repeats(suspects: DataFrame) -> DataFrame:
     """The `place` of each suspect that is one edit from an earlier one."""
-    whole = suspects.select(
+    gaps = suspects.select(
         "place",
         F.explode(F.lit(_WIDTHS)).alias("width"),
         F.lit(0).alias("at"),
         F.lit(0).alias("key"),
         F.col("line").alias("stretch"),
     )
-    root = F.ceil(F.sqrt(F.length("stretch") - F.col("width") + 1)).cast("int")
-    variants = _narrowed(stored(_shared(_narrowed(whole, root)), "shared-stretches"), F.lit(1))
+    longest = suspects.agg(F.max(F.length("line"))).first()[0] or 0
+    for steps in range(max(2, math.ceil(math.log(longest + 1, _MAX_PARTS))), 1, -1):
+        span = F.ceil(F.pow(F.length("stretch") - F.col("width") + 1, 1 - 1 / steps)).cast("int")
+        gaps = stored(_shared(_narrowed(gaps, span)), "shared-stretches")
+    variants = _narrowed(gaps, F.lit(1))
     pairs = (
         _shared(variants, F.min("place").alias("earliest"))
         .where(F.col("earliest") < F.col("place"))
