@@ -7,6 +7,7 @@ apply. Merging, counting and decoding are done here.
 import json
 import os
 import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -29,8 +30,15 @@ _BYTE_OF = dict(zip(_VISIBLE, _VISIBLE)) | dict(enumerate(_HIDDEN, 0x100))
 # Among pre-tokens, each added token is written as one character from here on.
 _FIRST_ADDED = 0x200
 
-_MAY_END_SPACE = np.zeros(256, bool)
-_MAY_END_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
+# For each two bytes in a row, whether a pre-token is sure to end between them: before a space that
+# follows no white space, and between an ASCII letter and common punctuation.
+_IS_CUT = np.zeros((256, 256), bool)
+_IS_CUT[:, ord(" ")] = True
+_IS_CUT[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
+_IS_CUT[np.ix_(list(string.ascii_letters.encode()), list(b",.;:!?\n"))] = True
+
+# A space and ASCII letters, which is what most chunks are, and a sample that has every cut.
+_PLAIN_WORD, _PROBE = r"^ [A-Za-z]+$", " aBcD, e.f;g:h!i?j\nk  l"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -46,6 +54,8 @@ class Vocabulary:
         spec, library = json.loads(source), Tokenizer.from_str(source)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._refuse_unsupported(spec)
+        sample = self._split(_PROBE)[0]
+        self._space_mark, self._lowers = sample[:-4], sample.endswith("abcd")
         model = spec["model"]
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -80,28 +90,34 @@ class Vocabulary:
             or "ByteLevel" not in splitter
             or any(map(model.get, options))
             or any(token[flag] for token in spec["added_tokens"] for flag in flags)
-            or self._split("a, b") != self._split("a,") + self._split(" b")
+            or any(len(_chunks_of(token["content"])) > 1 for token in spec["added_tokens"])
+            or self._split(_PROBE) != sum(map(self._split, _chunks_of(_PROBE)), [])
+            or not self._split(_PROBE)[0].lower().endswith("abcd")
         ):
-            raise ValueError("Only plain byte-level BPE that splits before spaces is supported")
+            raise ValueError("Only plain byte-level BPE that splits between words is supported")
 
     def pre_tokenize(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens, the sequence of their numbers, and each text's offsets in it.
 
-        Texts are first cut before spaces that follow other characters, where pre-tokens end anyway.
-        So each distinct chunk needs splitting only once.
+        Texts are first cut into chunks where pre-tokens end anyway, and each distinct chunk is
+        split once. A plain word is known to be one pre-token, so only the others need the library.
         """
-        data, offsets = arrays.byte_view(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1 : len(data)] = (data[1:] == ord(" ")) & ~_MAY_END_SPACE.take(data[:-1])
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = arrays.binary_array(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        split = pa.array(map(self._split_around_added, distinct), pa.list_(pa.string()))
+        chunks, offsets = _chunks(texts)
+        chunks = chunks.dictionary_encode()
+        distinct = chunks.dictionary.cast(pa.string())
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = pc.utf8_replace_slice(distinct.filter(is_plain), 0, 1, self._space_mark)
+        plain = pc.ascii_lower(plain) if self._lowers else plain
+        others = map(self._split_around_added, distinct.filter(~is_plain).to_pylist())
+        split = pa.concat_arrays(
+            [
+                pa.array(others, pa.list_(pa.string())),
+                arrays.list_array(plain, np.arange(len(plain) + 1)),
+            ]
+        ).take(np.argsort(np.argsort(is_plain, kind="stable")))
         words = split.flatten().dictionary_encode()
         numbers = pa.ListArray.from_arrays(split.offsets, words.indices).take(chunks.indices)
-        own_offsets = numbers.offsets.to_numpy()[cuts.searchsorted(offsets)]
-        return words.dictionary, numbers.values.to_numpy(), own_offsets
+        return words.dictionary, numbers.values.to_numpy(), numbers.offsets.to_numpy()[offsets]
 
     def merge(self, words: pa.Array) -> pa.ListArray:
         """The token ids of each pre-token."""
@@ -125,6 +141,20 @@ class Vocabulary:
         return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
 
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' bytes cut wherever `_IS_CUT` allows, and each text's offsets among the chunks."""
+    data, offsets = arrays.byte_view(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1 : len(data)] = _IS_CUT.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return arrays.binary_array(data, cuts), cuts.searchsorted(offsets)
+
+
+def _chunks_of(text: str) -> list[str]:
+    return _chunks(pa.array([text]))[0].cast(pa.string()).to_pylist()
+
+
 def _spelling(token: str, suffix: str) -> bytes:
     """The bytes that a token stands for. The mark of a word's end becomes a space."""
     if suffix and token.endswith(suffix):
