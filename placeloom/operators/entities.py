@@ -31,8 +31,8 @@ MATCH_SCORE = 7
 _WEIGHTS = {
     "name": (2, -3),
     "street": (3, -8),
-    "house": (2, -8),
-    "floor_m2": (3, -1),
+    "house": (3, -8),
+    "floor_m2": (3, -2),
     "locality": (1, -1),
     "place_type": (0, -1),
     "position": (2, -3),
