@@ -1,6 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
-They take a table of documents with an integer `doc_id` and a `text`, and follow the same rules:
+They take a table of documents with an integer `doc_id` and a `text`. Unless an operator says
+otherwise, these rules hold:
 
 - Each input row gives one output row, with its own columns and the operator's. An input column
   that is named like one of the operator's is replaced; no other name is special.
