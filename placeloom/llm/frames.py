@@ -1,6 +1,6 @@
 """What the operators share on the Spark side: reading documents, storing and grouping rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -54,9 +54,9 @@ def map_texts(
     schema = StructType.fromDDL(fields)
 
     @F.arrow_udf(schema)
-    def described(texts: pa.Array) -> pa.Array:
-        parts = arrays.slices(texts, slice_bytes)
-        return pa.concat_arrays([describe(texts[part]) for part in parts])
+    def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (describe(texts[part]) for part in arrays.slices(texts, slice_bytes))
 
     # Behind a generator, a later filter on one of the fields can't cause a second evaluation.
     return docs.drop(*schema.names).select("*", F.inline(F.array(described(whole_text()))))
