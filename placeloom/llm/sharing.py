@@ -22,7 +22,7 @@ from placeloom.llm.frames import digest, document_rank, stored, whole_text
 from placeloom.runtime import tuning
 
 # The bytes of text that one task holds at a time. This changes the plan, never a result.
-BLOCK_BYTES = tuning.Size("spark.placeloom.llm.blockBytes", 16 * 1024 * 1024)
+BLOCK_BYTES = tuning.Size("spark.placeloom.llm.blockBytes", 8 * 1024 * 1024)
 
 # Each task that stores texts has this many bits of addresses to itself.
 _ADDRESS_BITS = 40
