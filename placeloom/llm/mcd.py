@@ -2,20 +2,19 @@
 
 The estimate is the mean and covariance of the three quarters of a group whose covariance has the
 least determinant. It is approached by the concentration steps of Rousseeuw and Van Driessen, "A
-Fast Algorithm for the Minimum Covariance Determinant Estimator", 1999: fit, keep the nearest points,
+Fast Algorithm for the Minimum Covariance Determinant Estimator", 1999: fit, keep the nearest ones,
 and fit again. Two fixed starts run side by side, and the better result is reweighted.
 
 No step sorts or gathers a group. Points add their moments to narrow bins of distance, and the
-nearest three quarters are read off a group's bins, the last of which counts in part.
+nearest three quarters are read off a group's bins, the last of which counts in part. The matrix
+algebra is written as SQL text, since building it column by column takes longer than running it.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement, product
-from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.llm.frames import stored
@@ -36,6 +35,28 @@ _MODEL_WIDTH = 10
 
 _MODEL = ["group", "start"]
 
+# How much of a bin belongs to the nearest points that make up its model's support.
+_NEAREST_SHARE = f"""greatest(0d, least(1d, 1 + (
+    {_SUPPORT}d * sum(n) OVER (PARTITION BY group, start)
+    - sum(n) OVER (PARTITION BY group, start ORDER BY bin)
+) / n))"""
+
+# The inverse and the log determinant of a positive definite matrix, by Gauss-Jordan elimination.
+_INVERTED = """aggregate(
+    sequence(0, {size} - 1),
+    struct({matrix} AS precision, 0d AS log_det),
+    (m, k) -> named_struct(
+        'precision', transform(m.precision, (value, n) -> CASE
+            WHEN n = k * {size} + k THEN 1 / value
+            WHEN n div {size} = k THEN value / m.precision[k * {size} + k]
+            WHEN n % {size} = k THEN -value / m.precision[k * {size} + k]
+            ELSE value - m.precision[n - n % {size} + k] * m.precision[k * {size} + n % {size}]
+                / m.precision[k * {size} + k]
+        END),
+        'log_det', m.log_det + ln(m.precision[k * {size} + k])
+    )
+)"""
+
 
 def chi_square_cdf(value: float, degrees: int) -> float:
     """By the power series of the lower incomplete gamma function."""
@@ -64,23 +85,20 @@ class RobustEstimates:
         models = stored(self._starts(), "mcd-models")
         self._model_rows = models.count()
         for _ in range(_MAX_STEPS):
-            models = stored(self._refit(models, _nearest_share), "mcd-models")
+            models = stored(self._refit(models, _NEAREST_SHARE), "mcd-models")
             if models.where(F.col("log_det") < F.col("last_log_det") - _TOLERANCE).isEmpty():
                 break
         least = F.min(F.struct("log_det", "start", "centre", "precision")).alias("least")
         best = models.groupBy("group").agg(least).select("group", "least.*")
         reach = chi_square_quantile(_REWEIGHTING_LEVEL, self._size) * self._consistency(_SUPPORT)
-        reweighted = self._refit(
-            best,
-            lambda: (F.col("bin") <= _bin(F.lit(reach))).cast("double"),
-            self._consistency(_REWEIGHTING_LEVEL),
-        )
+        in_reach = f"double(bin <= {_bin(f'{reach}d')})"
+        reweighted = self._refit(best, in_reach, self._consistency(_REWEIGHTING_LEVEL))
         self.models = stored(reweighted, "mcd-models")
 
     def with_distances(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add the squared Mahalanobis `distance` of `x`, or null if its `group` has no estimate."""
         joined = self._join(rows, self.models, spread_by, "left")
-        return joined.select(*rows.columns, self._distance().alias("distance"))
+        return joined.select(*rows.columns, F.expr(self._distance()).alias("distance"))
 
     def _join(self, rows: DataFrame, models: DataFrame, spread_by: str, how: str) -> DataFrame:
         size = self._model_rows * _MODEL_WIDTH
@@ -88,95 +106,75 @@ class RobustEstimates:
 
     def _starts(self) -> DataFrame:
         """A ball around the medians in units of the floors, and the means with their variances."""
-        axes = [F.col("x")[axis] for axis in range(self._size)]
-
-        def start(number: int, centre: list[Column], variances: list[Column]) -> Column:
-            precision = [
-                1 / (variances[i] + self._floors[i] ** 2) if i == j else F.lit(0.0)
-                for i, j in product(range(self._size), repeat=2)
-            ]
-            return F.struct(
-                F.lit(number).alias("start"),
-                F.array(*centre).alias("centre"),
-                F.array(*precision).alias("precision"),
-                F.lit(math.inf).alias("log_det"),
-            )
+        axes, floors = range(self._size), self._floors
 
-        starts = F.array(
-            start(0, [F.percentile_approx(x, 0.5, 1000) for x in axes], [F.lit(0.0)] * self._size),
-            start(1, [F.avg(x) for x in axes], [F.var_pop(x) for x in axes]),
+        def start(number: int, centre: str, variances: list[str]) -> list[Column]:
+            precision = _array(
+                f"1 / ({variances[i]} + {floors[i] ** 2}d)" if i == j else "0d"
+                for i, j in product(axes, repeat=2)
+            )
+            parts = {"start": number, "centre": centre, "precision": precision}
+            return [F.expr(f"{part} AS {name}") for name, part in parts.items()]
+
+        # Medians are read off histograms whose bins are one floor wide.
+        width, own = f"{_array(f'{floor}d' for floor in floors)}[axis]", "PARTITION BY group, axis"
+        in_upper_half = f"2 * sum(count) OVER ({own} ORDER BY value) >= sum(count) OVER ({own})"
+        medians = _array(f"min(value) FILTER (WHERE axis = {i} AND in_upper_half)" for i in axes)
+        balls = (
+            self._points.select("group", F.posexplode("x").alias("axis", "exact"))
+            .groupBy("group", "axis", F.expr(f"rint(exact / {width}) * {width} AS value"))
+            .count()
+            .withColumn("in_upper_half", F.expr(in_upper_half))
+            .groupBy("group")
+            .agg(*start(0, medians, ["0"] * self._size))
         )
-        by_group = self._points.groupBy("group").agg(starts.alias("starts"))
-        return by_group.select("group", F.inline("starts"))
-
-    def _distance(self) -> Column:
-        offset = [F.col("x")[axis] - F.col("centre")[axis] for axis in range(self._size)]
-        terms = (
-            offset[i] * offset[j] * F.col("precision")[i * self._size + j] * (1 if i == j else 2)
+        means, variances = _array(f"avg(x[{i}])" for i in axes), [f"var_pop(x[{i}])" for i in axes]
+        classical = self._points.groupBy("group").agg(*start(1, means, variances))
+        return balls.union(classical).withColumn("log_det", F.lit(math.inf))
+
+    def _distance(self) -> str:
+        return " + ".join(
+            f"{1 if i == j else 2} * precision[{i * self._size + j}]"
+            f" * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}])"
             for i, j in combinations_with_replacement(range(self._size), 2)
         )
-        return reduce(add, terms)
 
-    def _refit(self, models: DataFrame, share: Callable[[], Column], scale: float = 1) -> DataFrame:
+    def _refit(self, models: DataFrame, share: str, scale: float = 1.0) -> DataFrame:
         """New models from the `share` of each bin's points, with their scatter times `scale`."""
-        x, size = F.col("x"), self._size
-        moments = {f"m_{i}": x[i] for i in range(size)} | {
-            f"m_{i}_{j}": x[i] * x[j] for i, j in combinations_with_replacement(range(size), 2)
+        axes = range(self._size)
+        moments = {f"m_{i}": f"x[{i}]" for i in axes} | {
+            f"m_{i}_{j}": f"x[{i}] * x[{j}]" for i, j in combinations_with_replacement(axes, 2)
         }
-        bins = (
-            self._join(self._points, models, "x", "inner")
-            .groupBy(*_MODEL, "log_det", _bin(self._distance()).alias("bin"))
-            .agg(F.count("*").alias("n"), *(F.sum(m).alias(name) for name, m in moments.items()))
-            .withColumn("share", share())
+        sums = (F.expr(f"sum({moment}) AS {name}") for name, moment in moments.items())
+        means = (F.expr(f"sum(share * {name}) / sum(share * n) AS {name}") for name in moments)
+        scatter = _array(
+            f"{scale}d * (m_{min(i, j)}_{max(i, j)} - m_{i} * m_{j})"
+            f" + {self._floors[i] ** 2 if i == j else 0}d"
+            for i, j in product(axes, repeat=2)
         )
-        counted = F.sum(F.col("share") * F.col("n"))
-        means = bins.groupBy(*_MODEL, F.col("log_det").alias("last_log_det")).agg(
-            *((F.sum(F.col("share") * F.col(name)) / counted).alias(name) for name in moments)
+        return (
+            self._join(self._points, models, "x", "inner")
+            .groupBy(*_MODEL, "log_det", F.expr(f"{_bin(self._distance())} AS bin"))
+            .agg(F.count("*").alias("n"), *sums)
+            .withColumn("share", F.expr(share))
+            .groupBy(*_MODEL, "log_det")
+            .agg(*means)
+            .selectExpr(
+                *_MODEL,
+                "log_det AS last_log_det",
+                f"{_array(f'm_{i}' for i in axes)} AS centre",
+                f"inline(array({_INVERTED.format(matrix=scatter, size=self._size)}))",
+            )
         )
-        scatter = [
-            scale * (F.col(f"m_{min(i, j)}_{max(i, j)}") - F.col(f"m_{i}") * F.col(f"m_{j}"))
-            + (self._floors[i] ** 2 if i == j else 0)
-            for i, j in product(range(size), repeat=2)
-        ]
-        centre = F.array(*(f"m_{i}" for i in range(size))).alias("centre")
-        inverted = F.inline(F.array(_inverted(F.array(*scatter), size)))
-        return means.select(*_MODEL, "last_log_det", centre, inverted)
 
     def _consistency(self, level: float) -> float:
         """By how much the innermost `level` of a normal distribution understates its covariance."""
         return level / chi_square_cdf(chi_square_quantile(level, self._size), self._size + 2)
 
 
-def _bin(distance: Column) -> Column:
-    return F.floor(F.log(distance + 1e-3) * _BIN_DENSITY)
-
-
-def _nearest_share() -> Column:
-    """How much of each bin belongs to the nearest points that make up a model's support."""
-    own = Window.partitionBy(*_MODEL)
-    nearer = F.sum("n").over(own.orderBy("bin")) - F.col("n")
-    wanted = _SUPPORT * F.sum("n").over(own) - nearer
-    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), wanted / F.col("n")))
-
-
-def _inverted(matrix: Column, size: int) -> Column:
-    """The `precision` and `log_det` of a positive definite matrix, by Gauss-Jordan elimination."""
-
-    def eliminate(state: Column, k: Column) -> Column:
-        cells = state["precision"]
-        pivot = cells[k * size + k]
-
-        def updated(value: Column, at: Column) -> Column:
-            i, j = (at / size).cast("int"), at % size
-            return (
-                F.when((i == k) & (j == k), 1 / pivot)
-                .when(i == k, value / pivot)
-                .when(j == k, -value / pivot)
-                .otherwise(value - cells[i * size + k] * cells[k * size + j] / pivot)
-            )
+def _bin(distance: str) -> str:
+    return f"floor(ln({distance} + 0.001d) * {_BIN_DENSITY})"
 
-        log_det = state["log_det"] + F.log(pivot)
-        return F.struct(F.transform(cells, updated).alias("precision"), log_det.alias("log_det"))
 
-    first = F.struct(matrix.alias("precision"), F.lit(0.0).alias("log_det"))
-    return F.aggregate(F.lit(list(range(size))), first, eliminate)
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
