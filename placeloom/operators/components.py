@@ -56,7 +56,9 @@ def relabel(rows: DataFrame, column: str, components: DataFrame, *, spread_by: s
 
 
 def _merge_within_shares(links: DataFrame, shares: int, seed: int) -> DataFrame:
-    ranked = links.repartitionByRange(shares, "a", "b").select(
+    # The last pass is only final if all its links, of which there is a bounded number, meet.
+    dealt = links.repartition(1) if shares == 1 else links.repartitionByRange(shares, "a", "b")
+    ranked = dealt.select(
         "a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab")
     )
     node_type = links.schema["a"].dataType.simpleString()
