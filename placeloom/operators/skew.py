@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from placeloom.runtime import tuning
 
-# A key that misses this list has under a thousandth of the rows and takes the ordinary route.
-_MAX_HOT_KEYS = 1_000
-
 # How often a key at the threshold is expected in the sample from which key sizes are estimated.
 _SIGHTINGS = 25
 
@@ -30,8 +27,12 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """The keys with more rows than both `HOT_KEY_ROWS` and an average shuffle task."""
+        """The keys with more rows than both `HOT_KEY_ROWS` and an average shuffle task.
+
+        There are fewer such keys than tasks, which bounds the list without leaving any out.
+        """
         threshold = tuning.HOT_KEY_ROWS.of(rows.sparkSession)
+        tasks = tuning.shuffle_partitions(rows.sparkSession)
         fraction = min(1.0, _SIGHTINGS / threshold)
         largest = dict(
             rows.select(F.xxhash64(*columns).alias("key_hash"))
@@ -40,9 +41,9 @@ class HotKeys:
             .agg((F.count("*") / fraction).alias("row_estimate"))
             .where(F.col("row_estimate") > threshold)
             .orderBy(F.desc("row_estimate"))
-            .take(_MAX_HOT_KEYS + 1)
+            .take(tasks + 1)
         )
-        per_task = largest.pop(None, 0) / tuning.shuffle_partitions(rows.sparkSession)
+        per_task = largest.pop(None, 0) / tasks
         return cls(columns, {key: count for key, count in largest.items() if count > per_task})
 
     def __bool__(self) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from placeloom.operators.components import connected_components
 from placeloom.operators.medians import exact_medians
 from placeloom.operators.sequences import in_order
-from placeloom.operators.skew import lookup_join
+from placeloom.operators.skew import HotKeys, lookup_join
 from placeloom.runtime.session import session_conf
 from tests.builders import frame, groups_in, linked_groups, rows_of
 
@@ -42,6 +42,14 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
         assert largest_task_share(joined) < 0.4
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark, as_if_large):
+    key = F.when(F.col("id") < 36_000, F.col("id") % 1_200).otherwise(F.col("id"))
+    rows = spark.range(40_000).withColumn("key", key)
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        hot = HotKeys.of(rows, ["key"])
+    assert rows.where(hot.is_hot()).count() == 36_000
+
+
 def test_an_ordered_scan_sees_across_slices(spark, skewed, either_size):
     def work(rows, sequences):
         return sequences.scan(rows, previous={"a": "id"}, following={"b": "id"}, number="n")
