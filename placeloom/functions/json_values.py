@@ -154,6 +154,11 @@ def with_items(rows: DataFrame, name: str, source: Column) -> DataFrame:
     return rows.withColumn(name, _once(parsed)).withColumn(name, _once(checked))
 
 
+def as_parsed(item: Column) -> Column:
+    """One of the items of `with_items`, in the form in which `with_parsed` gives a value."""
+    return F.to_variant_object(F.array(item))
+
+
 def outside_strings(text: Column) -> Column:
     """What is left of a line of JSON without its whole strings."""
     return F.regexp_replace(text, rf'\G([^"]*+){_STRING}', "$1")

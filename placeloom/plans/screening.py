@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeloom.functions.text import is_blank
 from placeloom.operators import deliveries
 from placeloom.operators.extract import extract
 from placeloom.operators.skew import lookup_join
@@ -38,6 +39,20 @@ def split_lines(
     return accepted, stored.where(F.col("status") == "quarantined").drop("status")
 
 
+def screen_documents(
+    documents: DataFrame, folder: str, brands: Sequence[str] = BRANDS
+) -> tuple[DataFrame, DataFrame]:
+    """The records of whole JSON documents, and the documents that are neither JSON nor blank.
+
+    Only the latter are stored, in `folder`, which must be new. None of their content is loaded.
+    """
+    text = F.col("file_text")
+    parsed = records.brand_lines(records.parse_documents(documents, brands), brands)
+    broken = parsed.where(F.isnull("items") & ~is_blank(text)).drop("items")
+    quarantined = store_table(broken.withColumn("reason", records.rejection_reason(text)), folder)
+    return records.item_records(parsed.drop("file_text")), quarantined
+
+
 def extract_strictly(lines: DataFrame, folder: str, brands: Sequence[str] = BRANDS) -> DataFrame:
     """Extract only the files whose partners are proper lists; return what became of every file.
 

@@ -30,7 +30,7 @@ from placeloom.settings import (
     RUN_NO,
 )
 from placeloom.sinks.store import PlaceStore
-from placeloom.sources.records import document_lines, records
+from placeloom.sources.records import records
 from placeloom.sources.tables import Tables
 
 
@@ -261,9 +261,8 @@ def extract_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_multiline_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the places in pretty-printed files, and quarantine the files that aren't JSON."""
     tables = Tables(spark, data_dir)
-    lines = document_lines(tables.documents())
-    accepted, _ = screening.split_lines(lines, new_folder(spark, "documents"))
-    places = tables.provinces().attach(with_postal_code(extract(records(accepted))), "postal_code")
+    found, _ = screening.screen_documents(tables.documents(), new_folder(spark, "quarantine"))
+    places = tables.provinces().attach(with_postal_code(extract(found)), "postal_code")
     return places.select(
         "file_name", "record_no", "brand", *_identity(places), "postal_code", "province"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.brands import file_brand, is_brand_file
-from placeloom.functions.json_values import JsonValue, with_items, with_parsed
+from placeloom.functions.json_values import JsonValue, as_parsed, with_items, with_parsed
 from placeloom.functions.text import is_blank
 from placeloom.settings import BRANDS
 
@@ -52,6 +52,12 @@ def records(lines: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
     return parse_lines(lines, brands).where(is_record()).drop("line_text")
 
 
+def parse_documents(documents: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
+    """The brands' documents (`file_name`, `file_text`) with their `items`; null if not JSON."""
+    of_brands = documents.where(is_brand_file(F.col("file_name"), brands))
+    return with_items(of_brands, "items", F.col("file_text"))
+
+
 def document_lines(documents: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
     """Turn whole JSON documents (`file_name`, `file_text`) into lines, numbered by `record_no`.
 
@@ -59,17 +65,28 @@ def document_lines(documents: DataFrame, brands: Sequence[str] = BRANDS) -> Data
     JSON is passed on whole, so that it is quarantined like any bad line; none of it is loaded,
     because a cut-off delivery would otherwise pass for a complete one.
     """
-    of_brands = documents.where(is_brand_file(F.col("file_name"), brands))
-    parsed = with_items(of_brands, "items", F.col("file_text"))
+    parsed = parse_documents(documents, brands)
     return item_lines(parsed, otherwise=F.array("file_text")).drop("file_text")
 
 
 def item_lines(documents: DataFrame, otherwise: Column | None = None) -> DataFrame:
     """A line and its `record_no` for each object among `items`, or `otherwise` for null items."""
-    objects = F.filter("items", lambda value: JsonValue(value).is_object())
-    texts = F.coalesce(F.transform(objects, lambda item: JsonValue(item).text()), F.lit(otherwise))
+    texts = F.transform(_objects(), lambda item: JsonValue(item).text())
+    return _numbered(documents, "line_text", F.coalesce(texts, F.lit(otherwise)))
+
+
+def item_records(documents: DataFrame) -> DataFrame:
+    """A `record` and its `record_no` for each object among `items`, without parsing it again."""
+    return _numbered(documents, "record", F.transform(_objects(), as_parsed))
+
+
+def _objects() -> Column:
+    return F.filter("items", lambda value: JsonValue(value).is_object())
+
+
+def _numbered(documents: DataFrame, name: str, values: Column) -> DataFrame:
     return (
-        documents.select("*", F.posexplode(texts).alias("position", "line_text"))
+        documents.select("*", F.posexplode(values).alias("position", name))
         .withColumn("record_no", F.col("position") + 1)
         .drop("items", "position")
     )

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from placeloom import NothingLoadedError, read_lines, run_extract
-from placeloom.operators.extract import combine
+from placeloom.operators.extract import combine, extract
 from placeloom.plans import screening
 from placeloom.sources.folder import list_files
 from tests.builders import frame, lines, rows_of, write_files
@@ -91,6 +91,26 @@ def test_a_document_loads_whole_or_is_quarantined_whole(spark, tmp_path):
     assert rows_of(quarantined, "file_name", "line_text") == [("clp-cut.json", pretty[:-3])]
 
 
+def test_screening_documents_stores_only_the_broken_ones(spark, tmp_path):
+    files = {
+        "clp-array.json": '[\n{"n": 1}, 7, "{}",\r\n{"n": [2]}\n]',
+        "dats-object.json": '{\n"n": 3.0\n}',
+        "clp-cut.json": '[{"n": 4}, {"n"',
+        "clp-none.json": "[]",
+        "clp-empty.json": "",
+        "stray.json": "{cut",
+    }
+    documents = frame(spark, "file_name string, file_text string", files.items())
+    found, _ = screening.screen_documents(documents, str(tmp_path / "out"))
+    assert rows_of(extract(found), "brand", "record_no", "other_fields.n") == [
+        ("clp", 1, "1"),
+        ("clp", 2, "[2]"),
+        ("dats", 1, "3.0"),
+    ]
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(stored, "file_name", "file_text") == [("clp-cut.json", files["clp-cut.json"])]
+
+
 def test_strict_extract_skips_files_and_brands(spark, tmp_path, caplog):
     files = {
         "clp-good.json": [{"sellingPartners": ["a"]}, {"sellingPartners": None}, "{cut"],
