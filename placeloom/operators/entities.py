@@ -5,8 +5,10 @@ field may be missing, and unrelated places share a town's centre as their positi
 of all fields is added up to a score, and a shop is a chain of pairs that score high enough.
 
 Pairs come from blocks: the listings of one brand, in one postal code or map cell, that agree on two
-of name, street, house and floor area. Each listing is scored against the oldest and the newest of
-each of its blocks. That is all pairs in a block of three, and linear in a block of any size.
+of name, street, house and floor area. The shops are those that all pairs of every block would give.
+Listings with equal evidence are folded into one. In a crowded block each first meets a few others,
+and then those outside its largest shop meet all the rest, in tiles of bounded size. So work is
+linear in the listings of one shop, and quadratic, though spread over tasks, only between shops.
 """
 
 from itertools import combinations, product
@@ -20,7 +22,8 @@ from placeloom.functions.text import tidy, trimmed
 from placeloom.operators.components import connected_components
 from placeloom.operators.geography import with_position
 from placeloom.operators.skew import join_own_group, lookup_join
-from placeloom.runtime.workspace import checkpoint_counted
+from placeloom.runtime import tuning
+from placeloom.runtime.workspace import checkpoint, checkpoint_counted
 
 SAME_SHOP_METRES = 50
 APART_METRES = 500
@@ -45,6 +48,10 @@ _AREAS = ("locality", "cell")
 _BLOCKING_FIELDS = ("name", "street", "house", "floor_m2")
 _CELLS_PER_DEGREE = 256
 
+# A crowded block starts with a tile for every so many listings. This changes no result.
+_LISTINGS_PER_FIRST_TILE = 4
+_TILE = ["block", "tile"]
+
 _ACCENTED, _PLAIN = "àâäáçèéêëìíîïñòóôöùúûüÿ", "aaaaceeeeiiiinoooouuuuy"
 
 
@@ -54,9 +61,9 @@ def resolve(places: DataFrame) -> DataFrame:
     Each value of the merged record comes from the oldest listing that has a usable one. The
     services are those of all the listings.
     """
-    evidence, count = checkpoint_counted(_evidence(places))
-    shops = connected_components(_matches(evidence, count))
-    listings = places.join(shops, F.col("place_id") == F.col("node"), "left").withColumn(
+    evidence, count = checkpoint_counted(_with_originals(_evidence(places)))
+    shops = _shops(evidence, count)
+    listings = places.join(shops, F.col("place_id") == F.col("id"), "left").withColumn(
         "shop", F.coalesce("component", "place_id")
     )
     members = listings.select("shop", "place_id", "brand")
@@ -88,8 +95,41 @@ def _evidence(places: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(evidence: DataFrame) -> DataFrame:
-    """Pairs (`a`, `b`) to score, and whether they met in a block with only `one_address`."""
+def _with_originals(evidence: DataFrame) -> DataFrame:
+    """Each `id` and its `values`, with how many `copies` have them and the oldest as `node`."""
+    rows = evidence.select("id", F.struct(*evidence.drop("id").columns).alias("values"))
+    summary = F.min("id").alias("node"), F.count("*").alias("copies")
+    return join_own_group(rows, "values", *summary, spread_by="id")
+
+
+def _shops(evidence: DataFrame, count: int) -> DataFrame:
+    """The `id` of each listing that could match another, and one that names its `component`."""
+    tile_rows = tuning.MATCH_TILE_ROWS.of(evidence.sparkSession)
+    members = checkpoint(_members(evidence.where(F.col("id") == F.col("node"))))
+    is_crowded = F.col("size") > tile_rows
+
+    # In a crowded block each listing goes to two tiles. That overlap connects a large shop.
+    tiles = F.when(is_crowded, F.ceil(F.col("size") / _LISTINGS_PER_FIRST_TILE)).otherwise(1)
+    two_tiles = F.array_distinct(F.array(_dealt(tiles, 0), _dealt(tiles, 1)))
+    tiled = members.withColumn("tile", F.explode(two_tiles))
+    components = connected_components(_matches(tiled, tiled, F.col("a.node") < F.col("b.node")))
+
+    crowded = members.where(is_crowded)
+    if not crowded.isEmpty():
+        missed = _strays_against_all(checkpoint(_labelled(crowded, components)), tile_rows)
+        components = connected_components(missed.union(components))
+    shops = _labelled(members.select("node").distinct(), components)
+    copies = evidence.select("id", "node")
+    return lookup_join(copies, shops, ["node"], spread_by="id", lookup_rows=count).drop("node")
+
+
+def _members(originals: DataFrame) -> DataFrame:
+    """Each `node` with its `values`, for each `block` (of some `size`) in which it could match.
+
+    A listing without street or house could belong to any of its lookalikes, so it only matches
+    within a block whose listings don't contradict each other. No listing scores more with another
+    than with its own copy, so the members are just those whose copies match.
+    """
 
     def block(area: str, fields: tuple[str, ...]) -> Column:
         is_known = F.isnotnull(area) & F.isnotnull(fields[0]) & F.isnotnull(fields[1])
@@ -98,37 +138,76 @@ def _candidates(evidence: DataFrame) -> DataFrame:
     blocks = [block(*kind) for kind in product(_AREAS, combinations(_BLOCKING_FIELDS, 2))]
     address = [F.when(F.isnotnull(part), F.hash(part)).alias(part) for part in ("street", "house")]
     same_street, same_house = (F.min(part).eqNullSafe(F.max(part)) for part in ("street", "house"))
-    in_blocks = evidence.select("id", *address, F.explode(F.array(*blocks)).alias("block"))
+    in_blocks = originals.select("node", "copies", "values.*").select(
+        "node", "copies", *address, F.explode(F.array(*blocks)).alias("block")
+    )
     members = join_own_group(
         in_blocks.dropna(subset="block"),
         "block",
-        F.min("id").alias("oldest"),
-        F.max("id").alias("newest"),
-        (same_street & same_house).alias("one_address"),
-        spread_by="id",
-        having=F.col("oldest") < F.col("newest"),
+        F.count("*").alias("size"),
+        F.sum("copies").alias("listings"),
+        same_street.alias("one_street"),
+        same_house.alias("one_house"),
+        spread_by="node",
+        # Different houses never score enough, and equal ones also meet in a block of that house.
+        having=(F.col("listings") > 1) & F.col("one_house"),
     )
+    values = F.col("values")
+    telling = originals.where(_score(values, values) >= MATCH_SCORE).select("node", "values")
     return (
-        members.withColumn("other", F.explode(F.array("oldest", "newest")))
-        .where(F.col("id") != F.col("other"))
-        .groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .agg(F.max("one_address").alias("one_address"))
+        members.where(F.col("one_street") | (F.isnotnull("street") & F.isnotnull("house")))
+        .select("node", "block", "size")
+        .join(telling, "node")
     )
 
 
-def _matches(evidence: DataFrame, count: int) -> DataFrame:
-    """Links (`a`, `b`) that connect all matching listings.
+def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the `component` of each `node`. An unlinked node stands for itself."""
+    labelled = nodes.join(components, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
-    A listing without street or house could belong to any of its lookalikes, so it only matches
-    within a block whose listings don't contradict each other.
-    """
-    pairs = _candidates(evidence)
-    for end, other_end, name in (("a", "b", "one"), ("b", "a", "other")):
-        values = evidence.select(F.col("id").alias(end), F.struct("*").alias(name))
-        pairs = lookup_join(pairs, values, [end], spread_by=other_end, lookup_rows=count)
-    has_addresses = F.isnotnull(F.concat("one.street", "one.house", "other.street", "other.house"))
-    scores_enough = _score(F.col("one"), F.col("other")) >= MATCH_SCORE
-    return pairs.where((has_addresses | F.col("one_address")) & scores_enough).select("a", "b")
+
+def _dealt(tiles: Column, seed: int) -> Column:
+    return F.pmod(F.xxhash64("block", "node", F.lit(seed)), tiles)
+
+
+def _strays_against_all(members: DataFrame, tile_rows: int) -> DataFrame:
+    """The links from the listings outside each block's largest component to those of any other."""
+    largest = F.max(F.struct("count", "component"))
+    rows = F.ceil((F.sum("count") - largest["count"]) / tile_rows)
+    grids = (
+        members.groupBy("block", "component")
+        .count()
+        .groupBy("block")
+        .agg(largest["component"].alias("main"), rows.alias("rows"))
+        .where(F.col("rows") > 0)
+    )
+    unsettled = lookup_join(members, grids, ["block"], spread_by="node").withColumns(
+        {
+            "columns": F.ceil(F.col("size") / tile_rows),
+            "is_stray": F.col("component") != F.col("main"),
+        }
+    )
+    tasks = tuning.shuffle_partitions(members.sparkSession)
+
+    def along(axis: str, across: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1))
+        placed = unsettled.withColumn(axis, _dealt(F.col(f"{axis}s"), 0)).withColumn(across, every)
+        # Tiles are small but costly, so Spark mustn't pool them into a few tasks by their bytes.
+        return placed.withColumn("tile", F.struct("row", "column")).repartition(tasks, *_TILE)
+
+    apart = ~F.col("b.is_stray") | (F.col("a.component") < F.col("b.component"))
+    return _matches(along("row", "column").where("is_stray"), along("column", "row"), apart)
+
+
+def _matches(ones: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
+    """Links (`a`, `b`) for the `wanted` pairs of each tile that score enough."""
+    return (
+        ones.alias("a")
+        .join(others.alias("b"), _TILE)
+        .where(wanted & (_score(F.col("a.values"), F.col("b.values")) >= MATCH_SCORE))
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    )
 
 
 def _score(one: Column, other: Column) -> Column:

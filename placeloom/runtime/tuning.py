@@ -28,6 +28,9 @@ BROADCAST_ROWS = Size("spark.placeloom.broadcastRows", 300_000)
 # The number of points that one task aims to hold in a nearest-neighbour search.
 TILE_ROWS = Size("spark.placeloom.tileRows", 100_000)
 
+# The number of listings on each side of a tile in which all pairs are scored.
+MATCH_TILE_ROWS = Size("spark.placeloom.matchTileRows", 200)
+
 # The number of links that one task aims to hold while finding connected components.
 LINKS_PER_TASK = Size("spark.placeloom.linksPerTask", 500_000)
 

@@ -17,6 +17,7 @@ _TINY_LIMITS = {
     tuning.HOT_KEY_ROWS: 20,
     tuning.BROADCAST_ROWS: 1,
     tuning.TILE_ROWS: 40,
+    tuning.MATCH_TILE_ROWS: 10,
     tuning.LINKS_PER_TASK: 40,
     tuning.INLINE_BANDS: 1,
     tuning.SMALL_INPUT_BYTES: 1,

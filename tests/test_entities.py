@@ -5,7 +5,7 @@ import string
 from itertools import combinations
 
 from placeloom.operators.entities import resolve
-from tests.builders import groups_in, place, places, rows_of
+from tests.builders import groups_in, linked_groups, place, places, rows_of
 
 SHOP = {
     "place_name": "Café Aton",
@@ -66,6 +66,50 @@ def test_only_a_lookalike_nearby_makes_a_match_doubtful(spark):
     assert rows_of(resolve(places(spark, rows)), "entity_id") == [1, 1, 3, 4, 5, 6]
 
 
+def test_unrelated_listings_do_not_keep_a_misspelt_pair_apart(spark):
+    sparse = {**SHOP, "floor_m2": None, "lat": None}
+    streets = enumerate(["Oak Street", "Mill Lane", "Mill Lan", "High Street"], 1)
+    rows = [place(n, **{**sparse, "street_name": street}) for n, street in streets]
+    assert rows_of(resolve(places(spark, rows)), "entity_id") == [1, 2, 2, 4]
+
+
+def test_crowded_blocks_give_the_shops_of_all_their_pairs(spark, either_size):
+    draw = random.Random(3)
+    streets = [letter * size for letter in string.ascii_lowercase for size in (6, 7, 8)]
+    # Each field's values, and what it adds to the score if two listings agree or differ.
+    fields = {
+        "place_name": (["nnnnnn"] * 5 + ["nnnnnnn", "oooooo", None], 2, -3),
+        "street_name": (streets + [None] * 8, 3, -8),
+        "house_number": (["1"] * 5 + ["2", None], 3, -8),
+        "floor_m2": ([None] * 12 + list(range(8)), 3, -2),
+    }
+    listings = [{name: draw.choice(own[0]) for name, own in fields.items()} for _ in range(130)]
+    listings += draw.choices(listings, k=30)
+
+    def weight(name, a, b):
+        _, agreeing, differing = fields[name]
+        if a is None or b is None:
+            return 0
+        if name.endswith("_name") and a[0] == b[0] and abs(len(a) - len(b)) == 1:
+            return agreeing - 0.5
+        return agreeing if a == b else differing
+
+    blocks, links, address = {}, [], ("street_name", "house_number")
+    for n, listing in enumerate(listings):
+        for key in combinations([item for item in listing.items() if item[1] is not None], 2):
+            blocks.setdefault(key, {})[n] = listing
+    for block in blocks.values():
+        agrees = all(len({one[part] for one in block.values()} - {None}) < 2 for part in address)
+        for (a, one), (b, other) in combinations(block.items(), 2):
+            score = 1 + sum(weight(name, one[name], other[name]) for name in fields)
+            if score >= 7 and (agrees or all(one[part] and other[part] for part in address)):
+                links.append((a, b))
+
+    rows = [place(n, postal="2000", **listing) for n, listing in enumerate(listings)]
+    found = groups_in(resolve(places(spark, rows)), "place_id", "entity_id")
+    assert found == linked_groups(range(len(rows)), links)
+
+
 def test_precision_and_recall_in_a_crowded_town_with_gaps_and_typos(spark):
     draw = random.Random(2)
     streets = ["".join(draw.choices(string.ascii_lowercase, k=7)) + " road" for _ in range(60)]
