@@ -3,10 +3,11 @@
 A seed is the hash of the words under the ones of a mask; the words under its zeros are ignored.
 The masks are chosen so that, wherever the replaced words of a passage fall, one of them fits
 between. Seeds of the texts are joined to those of the benchmark, and each hit is verified by
-comparing the words around it. The benchmark travels to the texts in blocks of bounded size.
+comparing the words around it. An item that no mask fits has all its words as its one seed. The
+benchmark travels to the texts in blocks of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
@@ -25,6 +26,13 @@ from placeloom.runtime import tuning
 # The bytes of benchmark text that are indexed together. This changes the plan, never a result.
 BENCHMARK_BYTES = tuning.Size("spark.placeloom.llm.benchmarkBytes", 8 * 1024 * 1024)
 
+# A character, with its marks, of a script that puts no spaces between words.
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar"
+    " Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese"
+)
+_UNSPACED = "[" + "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS.split()) + r"]\pM*"
+
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _SLICE_BYTES = 512 * 1024
 _HITS_AT_ONCE = 50_000
@@ -38,11 +46,16 @@ def _ones(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class Seeds:
-    """An overlap is `window` words in a row, of which at most `substitutions` differ."""
+    """An overlap is `window` words in a row, of which at most `substitutions` differ.
+
+    An item shorter than every mask counts if its words, joined by spaces, take `least_bytes` of
+    UTF-8. That keeps an item like "yes" from marking every text with that word; 0 lets all count.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1110111", "110100111")
+    least_bytes: int = 10
 
     def __post_init__(self):
         if self.tolerance(self.window) < self.substitutions:
@@ -61,9 +74,12 @@ class Seeds:
                     return count - 1
         return self.substitutions
 
-    def hashes(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each mask, its length and its seed at every position where it fits."""
-        for number, mask in enumerate(self.masks):
+    def hashes(self, words: np.ndarray, whole: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each mask, its length and its seed at every position where it fits.
+
+        Each of the `whole` lengths adds a mask without zeros.
+        """
+        for number, mask in enumerate([*self.masks, *("1" * length for length in whole)]):
             seeds = np.full(max(len(words) - len(mask) + 1, 0), number, np.uint64)
             for at in _ones(mask):
                 seeds = (seeds + words[at : at + len(seeds)]) * arrays.GOLDEN
@@ -73,9 +89,10 @@ class Seeds:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """Add `overlaps`: each `item_id` that the text overlaps, and with how many of its `n_words`.
 
-    Words are runs of letters and digits in lower case, so punctuation and layout don't matter. An
-    item shorter than the window must occur whole, with as many substitutions as the masks can find
-    in it. One shorter than every mask is no evidence and overlaps nothing, nor does a null text.
+    Words are runs of letters and digits in lower case, so punctuation and layout don't matter. In
+    scripts without spaces, such as Chinese or Thai, each character is a word. An item shorter than
+    the window must occur whole, with as many substitutions as the masks can find in it. One shorter
+    than every mask must occur word for word (see `Seeds`). A null text overlaps nothing.
     Equal benchmark rows count once, and a null `item_id` is reported as it is.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
@@ -117,9 +134,18 @@ def _blocks(items: DataFrame, limit: int) -> Iterator[DataFrame]:
         yield rows.where(F.col("block").between(blocks[start], blocks[end - 1]))
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _normalised(texts: pa.Array) -> pa.Array:
     spaced = pc.replace_substring_regex(texts, r"[^\pL\pM\pN\x00-\x7F]", " ")
-    return arrays.word_hashes(pc.utf8_lower(spaced), _IS_WORD_BYTE)
+    return pc.utf8_lower(pc.replace_substring_regex(spaced, _UNSPACED, r" \0 "))
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return arrays.word_hashes(_normalised(texts), _IS_WORD_BYTE)
+
+
+def _bytes_in_words(texts: pa.Array) -> np.ndarray:
+    data, offsets = arrays.byte_view(_normalised(texts))
+    return arrays.row_sums(_IS_WORD_BYTE.take(data), offsets)
 
 
 class _Index:
@@ -127,12 +153,20 @@ class _Index:
 
     def __init__(self, items: pa.Table, seeds: Seeds):
         self._seeds, self._ids = seeds, items["item_id"].combine_chunks()
-        self._words, self._offsets = _words(items["text"].combine_chunks())
-        self._tolerances = np.array([seeds.tolerance(words) for words in range(seeds.window + 1)])
-        ends = np.repeat(self._offsets[1:], np.diff(self._offsets))
+        texts = items["text"].combine_chunks()
+        self._words, self._offsets = _words(texts)
+        self._tolerances = np.array([max(seeds.tolerance(n), 0) for n in range(seeds.window + 1)])
+        sizes = np.diff(self._offsets)
+        is_whole = (0 < sizes) & (sizes < min(map(len, seeds.masks)))
+        is_whole &= _bytes_in_words(texts) + sizes - 1 >= seeds.least_bytes
+        self._whole = np.unique(sizes[is_whole]).tolist()
+        ends = np.repeat(self._offsets[1:], sizes)
         keys, positions = [], []
-        for length, hashes in seeds.hashes(self._words):
-            inside = np.flatnonzero(np.arange(len(hashes)) + length <= ends[: len(hashes)])
+        for length, hashes in seeds.hashes(self._words, self._whole):
+            if length in self._whole:
+                inside = self._offsets[:-1][is_whole & (sizes == length)]
+            else:
+                inside = np.flatnonzero(np.arange(len(hashes)) + length <= ends[: len(hashes)])
             keys.append(hashes[inside])
             positions.append(inside)
         order = np.argsort(np.concatenate(keys))
@@ -156,7 +190,7 @@ class _Index:
 
     def _hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions in the texts and in the items that have equal seeds, a portion at a time."""
-        for _, hashes in self._seeds.hashes(words):
+        for _, hashes in self._seeds.hashes(words, self._whole):
             here = np.flatnonzero(self._may_hold[hashes >> (64 - _FILTER_BITS)])
             first = self._keys.searchsorted(hashes[here])
             counts = self._keys.searchsorted(hashes[here], "right") - first

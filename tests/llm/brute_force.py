@@ -100,6 +100,8 @@ def overlapping_words(text: str | None, item: str | None, tolerance) -> int:
     ours, theirs = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
     size = min(13, len(theirs))
     allowed, covered = tolerance(size), set()
+    if len(" ".join(theirs).encode()) >= 10:
+        allowed = max(allowed, 0)
     for here in range(len(ours) - size + 1):
         for there in range(len(theirs) - size + 1):
             if sum(ours[here + n] != theirs[there + n] for n in range(size)) <= allowed:

@@ -56,6 +56,31 @@ def test_any_two_replaced_words_are_seen_through_and_no_three(spark):
     assert counted(kept, "doc_id") == {(3,): 286}
 
 
+def overlaps_of(spark, texts, items, **seeds):
+    docs, table = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    marked = find_contamination(docs, table, Seeds(**seeds))
+    return [own for _, own in sorted(counted(marked, "doc_id", "overlaps"))]
+
+
+def test_an_item_shorter_than_every_mask_is_found_word_for_word(spark):
+    # These questions are made up for the test.
+    items = ["Who built Zorbin?", "Name the deepest lake of Quillmark.", "Yes", "?"]
+    texts = ["So WHO built\nZorbin, then", "name the deepest lake of Quillmark", "yes indeed"]
+    texts += ["Name the widest lake of Quillmark.", "who built", "Zorbin?"]
+    assert overlaps_of(spark, texts, items) == [((0, 3),), ((1, 6),), (), (), (), ()]
+    assert overlaps_of(spark, texts[2:], items, least_bytes=0) == [((2, 1),), (), (), ()]
+
+
+def test_scripts_without_spaces_are_compared_by_characters(spark):
+    # These questions are made up for the test.
+    question = "小明有三个苹果，吃了一个，又买五个，送人两个，丢了一个，还剩几个？"
+    items = [question, "ねこはどこですか", "แมวอยู่ที่ไหน"]
+    texts = [f"请问{question}谢谢", question.replace("五", "六"), "あのねこはどこですかと"]
+    texts += ["ถามว่าแมวอยู่ที่ไหนครับ", "小明有三个朋友，他们每天一起上学。"]
+    expected = [((0, 27),), ((0, 27),), ((1, 8),), ((2, 9),), ()]
+    assert overlaps_of(spark, texts, items) == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     pytest.raises(ValueError, Seeds, masks=("111111",))
     assert [Seeds().tolerance(words) for words in (6, 7, 12, 13)] == [-1, 0, 1, 2]
