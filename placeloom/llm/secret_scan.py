@@ -47,10 +47,14 @@ _DIGESTS_AND_IDENTIFIERS = (
 )
 
 # Names and paths are made of words and numbers, so letters change their case or give way to digits
-# only now and then. Random strings do so at every second or third character.
+# only now and then. So do random strings in a single case, so that alone doesn't make a name.
 _SWITCH = r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])|(?<=[A-Z])[A-Z](?=[a-z])"
 _CHARACTERS_PER_SWITCH_IN_NAMES = 7
 
+# Capitals and separators make a name tokenise badly too. Written as lower-case words, it has over
+# this many times the characters per token that count as random, whereas a key gains little.
+_MARGIN_OF_WORDS = 1.25
+
 _SLICE_BYTES = 16 * 1024 * 1024
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
@@ -66,7 +70,9 @@ def scan_secrets(
     Positions count code points from 0, with the end excluded. Each of the `SHAPES` gives its whole
     leftmost matches that don't overlap each other. A `random` span is a run of 20 or more base64
     characters that lies in no such match, is no known digest or identifier, and has at most
-    `max_chars_per_token` under the tiktoken ranks in `ranks_file`. A null text has no findings.
+    `max_chars_per_token` under the tiktoken ranks in `ranks_file`. Such a run is taken for a name
+    only if it seldom switches between cases and digits, and also tokenises well when written as
+    lower-case words. A null text has no findings.
     """
     scanner = _Scanner(Path(ranks_file).read_bytes(), max_chars_per_token)
     fields = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
@@ -101,10 +107,15 @@ class _Scanner:
         return arrays.struct_array(secrets=pa.array(ordered, pa.list_(_SPAN)))
 
     def _is_random(self, run: str) -> bool:
-        is_name = len(re.findall(_SWITCH, run)) * _CHARACTERS_PER_SWITCH_IN_NAMES < len(run)
-        if is_name or self._is_public(run):
+        if self._is_public(run) or len(run) > self._max_chars_per_token * len(self._encode(run)):
+            return False
+        return not self._is_name(run)
+
+    def _is_name(self, run: str) -> bool:
+        if len(re.findall(_SWITCH, run)) * _CHARACTERS_PER_SWITCH_IN_NAMES >= len(run):
             return False
-        return len(run) <= self._max_chars_per_token * len(self._encode(run))
+        words = " ".join(re.findall("[a-z0-9]+", run.lower()))
+        return len(words) >= _MARGIN_OF_WORDS * self._max_chars_per_token * len(self._encode(words))
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, int, Iterator[re.Match]]]:

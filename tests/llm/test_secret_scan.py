@@ -7,6 +7,8 @@ import string
 import uuid
 from collections import Counter
 
+import pytest
+
 from placeloom.llm import queries
 from placeloom.llm.secret_scan import RANDOM, scan_secrets
 from placeloom.llm.vocabulary import tokenizer_file
@@ -48,6 +50,29 @@ def test_random_strings_are_found_by_their_token_efficiency(spark):
     assert hits >= 196
 
 
+@pytest.mark.parametrize(
+    ("letters", "digits", "least_hits"),
+    [
+        (string.ascii_lowercase, 0, 180),
+        (string.ascii_uppercase, 0, 196),
+        (string.ascii_uppercase, 2, 196),
+    ],
+    ids=["lower", "upper", "base32"],
+)
+def test_keys_in_a_single_case_are_found_too(spark, letters, digits, least_hits):
+    # These keys are made up for the test.
+    draw = random.Random(3)
+    alphabets = [letters] * (32 - digits) + ["234567"] * digits
+    keys = ["".join(map(draw.choice, draw.sample(alphabets, 32))) for _ in range(200)]
+    found = scanned(spark, [(1, f"use {key} here") for key in keys])
+    assert sum(spans == ((RANDOM, 4, 36),) for _, spans in found) >= least_hits
+
+
+def test_names_in_capitals_are_left_alone_although_they_tokenise_badly(spark):
+    text = "OPTIMIZED_BYTECODE_SUFFIXES INSTRUMENTED_POP_JUMP_IF_FALSE NOT_STR_OR_LIST_OF_RDD"
+    assert list(scanned(spark, [(1, text)])) == [(text, ())]
+
+
 def test_digests_identifiers_and_words_are_left_alone(spark):
     hashed = hashlib.sha256(b"made up")
     harmless = [
