@@ -10,7 +10,8 @@
    tile, so that no link is missed.
 
 Work is linear for any number of copies or near copies. It is quadratic, though spread over tasks,
-only among texts that all come close to the threshold without reaching it.
+only among texts that all come close to the threshold without reaching it. `count_links` shares
+steps 1 to 3, but has to verify every link, so it is quadratic in near copies as well.
 """
 
 from fractions import Fraction
@@ -84,11 +85,34 @@ def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8
     )
 
 
-def _classes(docs: DataFrame, ngram: int, threshold: float) -> DataFrame:
-    """Each distinct text's `digest`, `rank` and `n_shingles`, with the `leader` of its class."""
+def count_links(docs: DataFrame, ngram: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Add `n_links`: how many other rows the row links with, as in `similarity_classes`.
+
+    Exact copies and repeated rows count. Every pair of different texts is counted in one tile, and
+    only each text's sum leaves it. A text without words has no links.
+    """
+    similarity = _similarity(ngram, threshold)
+    key = digest(whole_text()).alias("digest")
+    copies = docs.groupBy(key).agg(F.count("*").alias("copies"))
+    texts = _sketched_texts(docs, similarity)
+    counted = stored(texts.drop("homes", "text").join(copies, "digest"), "copies")
+    others = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    totals = counted.join(_link_sums(texts, counted, similarity), "address", "left").select(
+        "digest", F.when(F.col("n_shingles") > 0, others).otherwise(0).alias("n_links")
+    )
+    rows = packed(docs, key, without=("n_links",))
+    joined = lookup_join(rows, stored(totals, "link-counts"), ["digest"], spread_by="row.doc_id")
+    return joined.select("row.*", "n_links")
+
+
+def _similarity(ngram: int, threshold: float) -> Similarity:
     if ngram < 1 or not 0 < threshold <= 1:
         raise ValueError("ngram must be positive, and threshold above 0 and at most 1")
-    similarity = Similarity(ngram, Fraction(threshold).limit_denominator(1_000_000))
+    return Similarity(ngram, Fraction(threshold).limit_denominator(1_000_000))
+
+
+def _sketched_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct text with the `homes` of the groups in which it meets others."""
     blocks = Blocks(distinct_texts(docs), BLOCK_BYTES.of(docs.sparkSession))
     texts = blocks.map_with_shared_keys(
         partial(_offered_keys, similarity),
@@ -96,7 +120,13 @@ def _classes(docs: DataFrame, ngram: int, threshold: float) -> DataFrame:
         "address bigint, digest binary, rank bigint, size bigint, n_shingles bigint,"
         " homes array<bigint>, text string",
     )
-    texts = stored(texts, "sketched-texts")
+    return stored(texts, "sketched-texts")
+
+
+def _classes(docs: DataFrame, ngram: int, threshold: float) -> DataFrame:
+    """Each distinct text's `digest`, `rank` and `n_shingles`, with the `leader` of its class."""
+    similarity = _similarity(ngram, threshold)
+    texts = _sketched_texts(docs, similarity)
     components = _components(texts, similarity)
     own = F.struct("rank", "digest")
     linked = texts.select("address", "rank", "digest").join(components, "address")
@@ -137,9 +167,8 @@ def _with_homes(similarity: Similarity, texts: pa.RecordBatch, shared: SharedKey
     return pa.table({**own, "n_shingles": np.concatenate(sizes), "homes": homes, "text": text})
 
 
-def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `address` of each linked text, and one that names its `component`."""
-    tile_bytes = TILE_BYTES.of(texts.sparkSession)
+def _groups(texts: DataFrame, tile_bytes: int) -> DataFrame:
+    """The `address` and `weight` of the texts of each `home`, whose tiles make its `columns`."""
     weight = (F.col("size") + _TEXT_OVERHEAD).alias("weight")
     members = join_own_group(
         texts.select("address", weight, F.explode("homes").alias("home")),
@@ -149,7 +178,13 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
         spread_by="address",
         having=F.col("texts") > 1,
     )
-    members = stored(members, "candidate-groups")
+    return stored(members, "candidate-groups")
+
+
+def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `address` of each linked text, and one that names its `component`."""
+    tile_bytes = TILE_BYTES.of(texts.sparkSession)
+    members = _groups(texts, tile_bytes)
 
     # Each text goes to two tiles of its group. That overlap connects the tiles of a large class.
     two_tiles = F.array_distinct(F.array(_dealt("columns", 0), _dealt("columns", 1)))
@@ -218,3 +253,47 @@ def _search(tiled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         .applyInArrow(searched, "a bigint, b bigint")
     )
     return stored(links, "similarity-links")
+
+
+def _link_sums(texts: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `address` of each linked text, and its `links`: the copies of the texts it links with.
+
+    A group is dealt into parts, and any two parts, or one with itself, make a tile.
+    """
+    part, other = F.col("part"), F.col("other")
+    return (
+        _groups(texts, TILE_BYTES.of(texts.sparkSession))
+        .join(copies.select("address", "copies"), "address")
+        .join(texts.select("address", "homes", "text").dropna(), "address")
+        .withColumn("part", _dealt("columns", 0))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
+        .withColumns({"row": F.least(part, other), "column": F.greatest(part, other)})
+        .groupBy("home", "row", "column")
+        .applyInArrow(lambda tile: _tile_sums(similarity, tile), "address bigint, links bigint")
+        .groupBy("address")
+        .agg(F.sum("links").alias("links"))
+    )
+
+
+def _tile_sums(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """One tile's share of `_link_sums`. A pair that meets in several groups counts in the first."""
+    home, row, column = (tile[name][0].as_py() for name in ("home", "row", "column"))
+    part, copies = tile["part"].to_numpy(), tile["copies"].to_numpy()
+    homes = pc.list_flatten(tile["homes"]).to_numpy()
+    offsets = arrays.offsets_of(pc.list_value_length(tile["homes"]).to_numpy())
+    order = np.argsort(homes)
+    sorted_homes, holders = homes[order], arrays.owners_of(offsets)[order]
+
+    def wanted(one: int) -> np.ndarray:
+        is_wanted = (part != part[one]) | (row == column)
+        is_wanted[: one + 1] = False
+        own = homes[offsets[one] : offsets[one + 1]]
+        first, end = (sorted_homes.searchsorted(own[own < home], at) for at in ("left", "right"))
+        is_wanted[holders[arrays.ranges(first, end - first)]] = False
+        return np.flatnonzero(is_wanted)
+
+    links = np.zeros(len(tile), np.int64)
+    for one, others in similarity.links_between(tile["text"].combine_chunks(), wanted):
+        links[one] += copies[others].sum()
+        links[others] += copies[one]
+    return pa.table({"address": tile["address"], "links": links}).filter(links > 0)

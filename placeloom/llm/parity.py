@@ -6,7 +6,7 @@ most the size of the sets' symmetric difference. Cells of 64 bits rarely agree b
 as join keys. Cells of one bit pack tightly and serve to reject pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -24,6 +24,9 @@ _SLICE_BYTES = 512 * 1024
 # One-bit cells for each difference that a link allows. With this many, few differences cancel.
 _BITS_PER_DIFFERENCE = 16
 
+# From the position of a text to the positions of those that it is to be compared with.
+Wanted = Callable[[int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class JoinKeys:
@@ -114,13 +117,7 @@ class Similarity:
         Pairs that are already connected are skipped, and so are those whose one-bit sketches are
         too far apart. The others are verified on their sets.
         """
-        hashes, offsets = self.shingle_sets(texts)
-        sets, sizes = np.split(hashes, offsets[1:-1]), np.diff(offsets)
-        words = 1 + self.allowed_difference(2 * sizes.max()) * _BITS_PER_DIFFERENCE // 64
-        sketches = np.zeros((len(sizes), words), np.uint64)
-        at = arrays.owners_of(offsets) * words + _cell(hashes, words)
-        np.bitwise_xor.at(sketches.reshape(-1), at, np.uint64(1) << (hashes & 63))
-
+        sets, sizes, sketches = self._sketched(texts)
         classes, waiting, links = classes.copy(), np.ones(len(sizes), bool), []
         for one in np.flatnonzero(probes):
             waiting[one] = False
@@ -135,6 +132,35 @@ class Similarity:
                     links.append((one, other))
         return links
 
+    def links_between(self, texts: pa.Array, wanted: Wanted) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text that links with any of those `wanted` for it, and all of them that it does."""
+        sets, sizes, sketches = self._sketched(texts)
+        offsets = arrays.offsets_of(sizes)
+        shingles, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        is_own = np.zeros(len(shingles), bool)
+        for one in range(len(sizes)):
+            others = wanted(one)
+            allowed = self.allowed_difference(sizes[one] + sizes[others])
+            near = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
+            if not near.any():
+                continue
+            others, own = others[near], numbers[offsets[one] : offsets[one + 1]]
+            is_own[own] = True
+            is_shared = is_own[numbers[arrays.ranges(offsets[others], sizes[others])]]
+            is_own[own] = False
+            shared = arrays.row_sums(is_shared, arrays.offsets_of(sizes[others]))
+            yield one, others[sizes[one] + sizes[others] - 2 * shared <= allowed[near]]
+
+    def _sketched(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Each text's set, the size of that, and its one-bit sketch."""
+        hashes, offsets = self.shingle_sets(texts)
+        sets, sizes = np.split(hashes, offsets[1:-1]), np.diff(offsets)
+        words = 1 + self.allowed_difference(2 * sizes.max()) * _BITS_PER_DIFFERENCE // 64
+        sketches = np.zeros((len(sizes), words), np.uint64)
+        at = arrays.owners_of(offsets) * words + _cell(hashes, words)
+        np.bitwise_xor.at(sketches.reshape(-1), at, np.uint64(1) << (hashes & 63))
+        return sets, sizes, sketches
+
 
 def _band(sizes: np.ndarray) -> np.ndarray:
     """Band b holds the sizes above 2^(b - 1) and up to 2^b."""

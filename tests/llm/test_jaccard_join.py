@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from placeloom.llm import queries, statements
-from placeloom.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from placeloom.llm.jaccard_join import count_links, drop_near_duplicates, similarity_classes
 from placeloom.llm.parity import Similarity
 from tests.comparing import assert_matches_sql
 from tests.llm import brute_force
@@ -44,6 +45,19 @@ def test_classes_are_those_of_all_links(spark, as_if_vast, ngram, threshold):
     assert found == Counter(brute_force.similarity_classes(docs, ngram, threshold))
 
 
+@pytest.mark.parametrize(("ngram", "threshold"), [(4, 0.85), (2, 0.4)])
+def test_link_counts_are_those_of_all_pairs(spark, as_if_vast, ngram, threshold):
+    docs = families()
+    sets = [brute_force.shingles(text, ngram) for _, text in docs]
+    links = Counter()
+    for a, b in combinations(range(len(docs)), 2):
+        if brute_force.are_linked(sets[a], sets[b], threshold):
+            links.update((a, b))
+    table = documents(spark, docs).withColumnRenamed("lang", "n_links")
+    found = counted(count_links(table, ngram, threshold), "doc_id", "n_links")
+    assert found == Counter((doc_id, links[n]) for n, (doc_id, _) in enumerate(docs))
+
+
 def test_one_row_of_each_class_stays_and_all_without_words(spark):
     draw = random.Random(2)
     base, other = prose(draw, 200), prose(draw, 200)
@@ -56,6 +70,7 @@ def test_one_row_of_each_class_stays_and_all_without_words(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
+    assert count_links(documents(spark, [])).count() == 0
     pytest.raises(ValueError, similarity_classes, documents(spark, []), threshold=0)
 
 
