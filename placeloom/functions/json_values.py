@@ -164,6 +164,31 @@ def outside_strings(text: Column) -> Column:
     return F.regexp_replace(text, rf'\G([^"]*+){_STRING}', "$1")
 
 
+def bracket_balance(structure: Column) -> Column:
+    """How many more brackets open than close in what `outside_strings` has left."""
+    opened, closed = (F.regexp_count(structure, F.lit(kind)) for kind in (r"[{\[]", r"[}\]]"))
+    return opened - closed
+
+
+def first_outer_comma(text: Column, depth: Column) -> Column:
+    """Where, from 1, the first comma inside just one bracket is, if `depth` are open before."""
+    stretches = F.regexp_extract_all(text, F.lit(rf'\G(?:{_STRING}|[^",]++)*+,'), 0)
+
+    def state(at: Column, open_brackets: Column) -> Column:
+        return F.struct(at.alias("at"), open_brackets.alias("depth"))
+
+    def is_found(so_far: Column) -> Column:
+        return (so_far["at"] > 0) & (so_far["depth"] == 1)
+
+    def onward(so_far: Column, stretch: Column) -> Column:
+        balance = bracket_balance(outside_strings(stretch))
+        further = state(so_far["at"] + F.length(stretch), so_far["depth"] + balance)
+        return F.when(is_found(so_far), so_far).otherwise(further)
+
+    start = state(F.lit(0), depth)
+    return F.aggregate(stretches, start, onward, lambda end: F.when(is_found(end), end["at"]))
+
+
 def _prepared(rows: DataFrame, source: Column) -> Column:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marked = F.regexp_replace(source, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')

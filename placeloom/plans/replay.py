@@ -12,8 +12,7 @@ from placeloom.runtime.session import write_together
 from placeloom.runtime.workspace import checkpoint, checkpoint_counted
 from placeloom.sinks.brand_dataset import BrandDataset, in_few_files
 from placeloom.sinks.store import PlaceStore
-from placeloom.sources.mixed import joined_documents
-from placeloom.sources.records import item_lines
+from placeloom.sources.mixed import joined_documents, joined_lines
 
 REPAIR = "repair"
 
@@ -45,7 +44,7 @@ def replay_quarantine(store: PlaceStore, options: EtlOptions = DEFAULT_OPTIONS)
             REPAIR: F.lit("shortened"),
         }
     )
-    rejoined = item_lines(documents).withColumn(REPAIR, F.lit("rejoined"))
+    rejoined = joined_lines(documents).withColumn(REPAIR, F.lit("rejoined"))
     recovered = checkpoint(rejoined.unionByName(cut_off)).dropna(subset="line_text")
 
     with prepare(recovered, options.known_brands, options, store) as batch:

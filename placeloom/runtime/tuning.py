@@ -34,6 +34,9 @@ MATCH_TILE_ROWS = Size("spark.placeloom.matchTileRows", 200)
 # The number of links that one task aims to hold while finding connected components.
 LINKS_PER_TASK = Size("spark.placeloom.linksPerTask", 500_000)
 
+# The number of lines of a pretty-printed array that are joined and parsed together.
+SLICE_LINES = Size("spark.placeloom.sliceLines", 2_000)
+
 # The most bands of postal codes that are put into an expression; finer ranges are joined.
 INLINE_BANDS = Size("spark.placeloom.inlineBands", 1_000)
 

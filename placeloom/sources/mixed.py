@@ -1,51 +1,135 @@
-"""Telling JSON Lines files from pretty-printed and unreadable ones by their lines alone."""
+"""Telling JSON Lines files from pretty-printed and unreadable ones by their lines alone.
+
+No task gathers a whole array. A file's lines form slices of bounded size, and a running sum over
+one summary per slice tells how many brackets are open where each begins. Each slice is then cut at
+its first comma between two elements, which turns one long array into many short ones.
+"""
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from placeloom.functions.json_values import outside_strings, with_items
+from placeloom.functions.json_values import (
+    bracket_balance,
+    first_outer_comma,
+    outside_strings,
+    with_items,
+)
 from placeloom.functions.text import is_blank
-from placeloom.operators.skew import lookup_join
+from placeloom.operators.skew import broadcast_if_small, lookup_join
+from placeloom.runtime import tuning
 from placeloom.runtime.workspace import checkpoint, checkpoint_counted
 from placeloom.sources import records
 
 BLANK, DOCUMENT, LINES, UNREADABLE = "blank", "document", "lines", "unreadable"
 
+_SLICE = ["file_name", "slice"]
+
 
 def joined_documents(lines: DataFrame) -> DataFrame:
-    """The files whose lines, in the order of `line_id`, are one JSON object or array.
+    """The files whose lines, in the order of `line_id`, are one JSON object or array, in parts.
 
-    Each has its first `line_id`, its `delivered_at` and the `items` of its document. Lines are only
-    gathered for a file that opens with a bracket and closes all its brackets and strings.
+    Each part has its file's first `line_id` and `delivered_at`, some whole `items` of the document,
+    and the number of `records_before` them. A file counts only if all its parts are valid.
     """
-    text, structure = F.col("line_text"), F.col("structure")
-    opened, closed = (F.regexp_count(structure, F.lit(kind)) for kind in (r"[{\[]", r"[}\]]"))
-    filled_line = F.when(~is_blank(text), F.col("line_id"))
-    is_plausible = (
-        F.min_by(text.rlike(r"^[ \t\r\n]*+[{\[]"), filled_line)
-        & (F.sum(opened - closed) == 0)
-        & ~F.bool_or(structure.contains('"'))
+    parts = checkpoint(with_items(_parts(lines), "items", F.col("text")).drop("text"))
+    file = Window.partitionBy("file_name")
+    # An empty part beside others stands for a comma that has no element on one side.
+    is_sound = F.isnotnull("size") & ((F.col("size") > 0) | (F.count("*").over(file) == 1))
+    earlier_records = F.nvl(F.sum("records").over(_before("part")), F.lit(0))
+    valid = (
+        parts.withColumns({"size": F.array_size("items"), "records": records.item_record_count()})
+        .withColumns({"is_sound": is_sound, "records_before": earlier_records.cast("int")})
+        .withColumn("is_valid", F.bool_and("is_sound").over(file))
+        .where("is_valid")
+        .select("file_name", "part", "records_before")
     )
-    plausible, count = checkpoint_counted(
+    return parts.join(valid, ["file_name", "part"]).drop("part")
+
+
+def joined_lines(documents: DataFrame) -> DataFrame:
+    """A line for each record of `joined_documents`, with its `record_no` in the whole file."""
+    number = F.col("record_no") + F.col("records_before")
+    return records.item_lines(documents).withColumn("record_no", number).drop("records_before")
+
+
+def _before(order: str, within: Sequence[str] = ("file_name",)) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _plausible_slices(lines: DataFrame) -> DataFrame:
+    """The `depth` of open brackets before each slice, and whether its file `is_array`.
+
+    Only of files that open with a bracket, stay inside it, and close all brackets and strings.
+    """
+    text, structure, depth = F.col("line_text"), F.col("structure"), F.col("depth")
+    opening = F.regexp_extract(text, r"^[ \t\r\n]*+([{\[])", 1)
+    is_filled = F.isnotnull("opening")
+    slices = (
         lines.withColumn("structure", outside_strings(text))
-        .groupBy("file_name")
-        .agg(is_plausible.alias("is_plausible"))
-        .where("is_plausible")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
-    files = (
-        lookup_join(lines, plausible, ["file_name"], spread_by="line_id", lookup_rows=count)
-        .groupBy("file_name")
+        .select(
+            *(*_SLICE, "line_id", "delivered_at"),
+            F.when(~is_blank(text), opening).alias("opening"),
+            bracket_balance(structure).alias("balance"),
+            structure.contains('"').alias("is_cut"),
+        )
+        .withColumn("depth", F.nvl(F.sum("balance").over(_before("line_id", _SLICE)), F.lit(0)))
+        .groupBy(*_SLICE)
         .agg(
-            F.min("line_id").alias("line_id"),
-            F.min("delivered_at").alias("delivered_at"),
-            F.array_join(in_order, "\n").alias("file_text"),
+            *(F.min(name).alias(name) for name in ("line_id", "delivered_at")),
+            F.sum("balance").alias("balance"),
+            F.bool_or("is_cut").alias("is_cut"),
+            F.min(F.when(is_filled, F.struct("line_id", "opening"))).alias("first"),
+            F.max(F.when(is_filled, F.struct((-depth).alias("height"), "line_id"))).alias("top"),
         )
+        .withColumn("depth", F.nvl(F.sum("balance").over(_before("slice")), F.lit(0)))
+    )
+    file = Window.partitionBy("file_name")
+    first = F.min("first").over(file)
+    last_outermost = F.max(F.struct(F.col("top.height") - depth, "top.line_id")).over(file)
+    is_plausible = (
+        (first["opening"] != "")
+        & (last_outermost["line_id"] == first["line_id"])
+        & (F.sum("balance").over(file) == 0)
+        & ~F.bool_or("is_cut").over(file)
+    )
+    return slices.select(
+        *(*_SLICE, "depth"),
+        F.min("line_id").over(file).alias("first_line"),
+        F.min("delivered_at").over(file).alias("delivered_at"),
+        (first["opening"] == "[").alias("is_array"),
+        is_plausible.alias("is_plausible"),
+    ).where("is_plausible")
+
+
+def _parts(lines: DataFrame) -> DataFrame:
+    """The `text` of each `part` of the files that may be documents. An object is never cut."""
+    size = tuning.SLICE_LINES.of(lines.sparkSession)
+    lines = lines.withColumn("slice", F.expr(f"line_id div {size}"))
+    plausible, count = checkpoint_counted(_plausible_slices(lines))
+    text, cut, depth = F.col("text"), F.col("cut"), F.col("depth")
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    slices = checkpoint(
+        lines.select(*_SLICE, "line_id", "line_text")
+        .join(broadcast_if_small(plausible, count), _SLICE)
+        .groupBy(*plausible.columns)
+        .agg(F.make_valid_utf8(F.array_join(in_order, "\n")).alias("text"))
+        .withColumn("cut", F.when(F.col("is_array") & (depth > 0), first_outer_comma(text, depth)))
+    )
+    earlier = slices.select(*_SLICE, F.count("cut").over(_before("slice")).alias("cuts_before"))
+    head, tail = F.left(text, cut - 1), F.substr(text, cut + 1)
+    halves = F.array(F.concat(head, F.lit("]")), F.concat(F.lit("["), tail))
+    pieces = F.when(cut.isNull(), F.array(text)).otherwise(halves)
+    pieces_in_order = F.sort_array(F.collect_list(F.struct("slice", "piece")))["piece"]
+    return (
+        slices.join(broadcast_if_small(earlier, count), _SLICE)
+        .select("*", F.posexplode(pieces).alias("half", "piece"))
+        .withColumns({"part": F.col("cuts_before") + F.col("half"), "line_id": F.col("first_line")})
+        .groupBy("file_name", "part", "line_id", "delivered_at")
+        .agg(F.array_join(pieces_in_order, "\n").alias("text"))
     )
-    return with_items(files, "items", F.col("file_text")).dropna(subset="items").drop("file_text")
 
 
 def sort_files(lines: DataFrame, brands: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -78,9 +162,9 @@ def sort_files(lines: DataFrame, brands: Sequence[str]) -> tuple[DataFrame, Data
         .when(F.col("records") > 0, LINES)
         .otherwise(UNREADABLE)
     )
-    judged = counts.join(documents.select("file_name", "line_id"), "file_name", "left")
+    judged = counts.join(documents.select("file_name", "line_id").distinct(), "file_name", "left")
     verdicts = checkpoint(judged.select("file_name", "brand", verdict.alias("verdict")))
     as_they_are = lines_of(verdicts.where(F.col("verdict") == LINES))
-    from_documents = records.item_lines(documents)
+    from_documents = joined_lines(documents)
     to_load = as_they_are.withColumn("record_no", F.lit(1)).unionByName(from_documents)
     return to_load, verdicts

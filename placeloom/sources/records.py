@@ -80,6 +80,11 @@ def item_records(documents: DataFrame) -> DataFrame:
     return _numbered(documents, "record", F.transform(_objects(), as_parsed))
 
 
+def item_record_count() -> Column:
+    """The number of objects among `items`."""
+    return F.array_size(_objects())
+
+
 def _objects() -> Column:
     return F.filter("items", lambda value: JsonValue(value).is_object())
 

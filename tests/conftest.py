@@ -19,6 +19,7 @@ _TINY_LIMITS = {
     tuning.TILE_ROWS: 40,
     tuning.MATCH_TILE_ROWS: 10,
     tuning.LINKS_PER_TASK: 40,
+    tuning.SLICE_LINES: 3,
     tuning.INLINE_BANDS: 1,
     tuning.SMALL_INPUT_BYTES: 1,
     tuning.BUCKET_BYTES: 10_000,
