@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from placeloom.errors import UnfinishedRewriteError
 from placeloom.operators.skew import lookup_join
-from placeloom.runtime.workspace import checkpoint_counted
+from placeloom.runtime.workspace import checkpoint, checkpoint_counted
 from placeloom.sinks.batch_log import BATCH_NO, BatchLog
 from placeloom.sinks.brand_dataset import BrandDataset, folder_columns
+from placeloom.sinks.row_positions import POSITION, position
 from placeloom.sinks.store import PlaceStore
 
 _OUTCOME_SCHEMA = "erasure_id bigint, place_id bigint, requested_at timestamp, outcome string"
@@ -77,8 +78,11 @@ def _against(ids: DataFrame) -> Callable[..., DataFrame]:
 
 
 def _remove(dataset: BrandDataset, stored: DataFrame, against: Callable[..., DataFrame]) -> None:
-    if holders := against(stored, how="semi").select(folder_columns(stored)).distinct().collect():
-        dataset.revise(holders, partial(against, how="anti"), stored.schema)
+    folder = folder_columns(stored)
+    located = stored.withColumn(POSITION, position(folder))
+    requested = checkpoint(against(located, how="semi").select(*folder, POSITION))
+    if holders := requested.select(folder).distinct().collect():
+        dataset.replace_rows(holders, stored.schema, requested.select(POSITION))
     if copies := dataset.leftovers():
         raise UnfinishedRewriteError(f"Erased rows may remain in {dataset.path}: {copies}")
 

@@ -2,18 +2,18 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placeloom.operators import changes
 from placeloom.operators.extract import combine
-from placeloom.operators.skew import broadcast_if_small
 from placeloom.runtime.filesystem import DATA_FILE_PREFIX, Location
 from placeloom.runtime.session import write_together
 from placeloom.runtime.workspace import cached, checkpoint
 from placeloom.settings import ID_FOLDER
-from placeloom.sinks.brand_dataset import FOLDER_COLUMNS, BrandDataset, in_few_files
+from placeloom.sinks.brand_dataset import FOLDER_COLUMNS, BrandDataset, folder_columns, in_few_files
+from placeloom.sinks.row_positions import POSITION, position
 
 
 class Register:
@@ -90,12 +90,12 @@ class Register:
             for column in bucket:
                 wanted = [number for (number,) in incoming.select(column).distinct().collect()]
                 stored = stored.where(F.col(ID_FOLDER).isin(wanted))
-            effective = checkpoint(_newer_than_stored(incoming, stored))
+            stored_at = position(folder_columns(stored)).alias(POSITION)
+            effective = checkpoint(_newer_than_stored(incoming, stored, stored_at))
         touched = effective.select(F.explode(F.array("brand", "stored_brand")), *bucket).dropna()
-        moves = {row[:-1]: row[-1] for row in touched.groupBy(touched.columns).count().collect()}
-        if moves:
-            effective = broadcast_if_small(effective, sum(moves.values()))
-            self.dataset.revise(moves, lambda rows: _applied(rows, effective), stored.schema)
+        if folders := touched.distinct().collect():
+            added = effective.drop("stored_brand", POSITION)
+            self.dataset.replace_rows(folders, stored.schema, effective.select(POSITION), added)
 
     def _stored(self) -> DataFrame:
         schema = None if self.dataset.brands() else self._first_schema
@@ -113,10 +113,13 @@ def _applied(stored: DataFrame, effective: DataFrame) -> DataFrame:
     return combine([kept, effective.drop("stored_brand")])
 
 
-def _newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def _newer_than_stored(incoming: DataFrame, stored: DataFrame, *of_stored: Column) -> DataFrame:
     version = F.struct(*changes.VERSION)
     versions = stored.select(
-        "place_id", F.col("brand").alias("stored_brand"), version.alias("stored_version")
+        "place_id",
+        F.col("brand").alias("stored_brand"),
+        version.alias("stored_version"),
+        *of_stored,
     )
     return (
         incoming.join(versions, "place_id", "left")

@@ -43,6 +43,9 @@ INLINE_BANDS = Size("spark.placeloom.inlineBands", 1_000)
 # Rows from up to this much input are regrouped by brand for writing, so that they make few files.
 SMALL_INPUT_BYTES = Size("spark.placeloom.smallInputBytes", 16 * 1024 * 1024)
 
+# When rows are replaced, files under this size are merged. Larger ones are rewritten unshuffled.
+SMALL_FILE_BYTES = Size("spark.placeloom.smallFileBytes", 4 * 1024 * 1024)
+
 # The size at which a dataset that is revised place by place starts out in each of its id buckets.
 BUCKET_BYTES = Size("spark.placeloom.bucketBytes", 512 * 1024 * 1024)
 

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from placeloom.errors import MixedLayoutError, UnfinishedRewriteError
+from placeloom.operators.extract import combine
 from placeloom.runtime import tuning
 from placeloom.runtime.filesystem import DATA_FILE_PREFIX, Location
 from placeloom.runtime.session import writing
 from placeloom.settings import BRAND_FOLDER, ID_FOLDER, RUN_FOLDER, RUN_NO
+from placeloom.sinks.row_positions import as_bitmaps, without_marked
 
 logger = logging.getLogger(__name__)
 
@@ -149,6 +151,34 @@ class BrandDataset:
         present = [folder for folder in wanted if folder.exists()]
         self._overwrite((arrange or self._arranged)(change(self._read(present, schema))), present)
 
+    def replace_rows(
+        self,
+        folders: Collection[Folder],
+        schema: StructType,
+        removed: DataFrame,
+        added: DataFrame | None = None,
+    ) -> None:
+        """Revise `folders`: drop the rows at the `POSITION`s in `removed`, and store `added`.
+
+        The rows that stay in a large file are written by the task that reads them. Only the added
+        rows and those of small files are regrouped, so that small files don't pile up. If even the
+        positions are too many to broadcast, all rows are joined and regrouped.
+        """
+        bitmaps, stays_put = as_bitmaps(removed), F.lit(False)
+        if bitmaps.count() <= tuning.BROADCAST_ROWS.of(self.spark):
+            bitmaps = F.broadcast(bitmaps)
+            stays_put = F.col("_metadata.file_size") >= tuning.SMALL_FILE_BYTES.of(self.spark)
+
+        def change(stored: DataFrame) -> DataFrame:
+            settled, loose = (
+                without_marked(stored.where(files), folder_columns(stored), bitmaps)
+                for files in (stays_put, ~stays_put)
+            )
+            regrouped = self._arranged(loose if added is None else combine([loose, added]))
+            return combine([settled, regrouped])
+
+        self.revise(folders, change, schema, arrange=lambda same: same)
+
     def put_run(self, rows: DataFrame, run_no: int) -> None:
         """Add `rows` as the subfolders of one run, replacing any earlier attempt at that run."""
         self.prepare_to_write(by_run=True)

@@ -22,6 +22,7 @@ _TINY_LIMITS = {
     tuning.SLICE_LINES: 3,
     tuning.INLINE_BANDS: 1,
     tuning.SMALL_INPUT_BYTES: 1,
+    tuning.SMALL_FILE_BYTES: 1,
     tuning.BUCKET_BYTES: 10_000,
 }
 

@@ -1,11 +1,15 @@
 """Merging updates into the stored register."""
 
+import random
+
 import pytest
 
+from placeloom.plans.erasure import remove_places
 from placeloom.plans.register import Register
 from placeloom.runtime import tuning
 from placeloom.runtime.session import session_conf
 from tests.builders import at, place, places, rows_of, update, updates
+from tests.measuring import shuffled_bytes
 
 
 def loaded_register(spark, folder, **options):
@@ -64,3 +68,35 @@ def test_a_waiting_batch_rewrites_nothing(spark, tmp_path):
     files = register.dataset.read().inputFiles()
     register.merge(updates(spark, [update(1, 1, at(1))]), 1)
     assert register.dataset.read().inputFiles() == files
+
+
+def test_batches_too_large_to_broadcast_do_not_shuffle_the_rows_that_stay(spark, tmp_path):
+    # The remarks are made up for the test, as text that doesn't compress.
+    remarks = {n: random.Random(n).randbytes(500).hex() for n in range(5_000)}
+    rows = (place(n, ("clp", "dats")[n % 2], remarks=text) for n, text in remarks.items())
+    register = Register(spark, str(tmp_path))
+    register.load(places(spark, rows))
+    changed = dict.fromkeys(range(0, 5_100, 7), "new")
+    batch = updates(spark, (update(n, n, at(1), remarks=text) for n, text in changed.items()))
+    erased = spark.range(0, 5_100, 11).toDF("place_id")
+    limits = {tuning.BROADCAST_ROWS.key: "100", tuning.SMALL_FILE_BYTES.key: "100000"}
+
+    with session_conf(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merging = shuffled_bytes(spark, lambda: register.accept(batch, 1))
+        erasing = shuffled_bytes(spark, lambda: remove_places(register.dataset, erased))
+
+    expected = [(n, text) for n, text in (remarks | changed).items() if n % 11]
+    assert sorted(rows_of(register.places(), "place_id", "remarks")) == expected
+    a_tenth = sum(map(len, remarks.values())) / 10
+    assert 0 < merging < a_tenth
+    assert 0 < erasing < a_tenth
+
+
+def test_small_files_do_not_pile_up_beside_a_large_one(spark, tmp_path):
+    register = Register(spark, str(tmp_path))
+    register.load(places(spark, map(place, range(20_000))))
+    with session_conf(spark, {tuning.SMALL_FILE_BYTES.key: "50000"}):
+        for n in (1, 2, 3):
+            register.accept(updates(spark, [update(n, n, at(1))]), n)
+    assert len(register.dataset.read().inputFiles()) == 2
+    assert sorted(rows_of(register.places(), "place_id")) == list(range(20_000))
