@@ -3,11 +3,12 @@
 import math
 from collections.abc import Mapping
 from functools import partial
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeloom.operators.extract import combine
+from placeloom.runtime.session import session_conf
 from placeloom.settings import BRAND_FOLDER, ID_FOLDER, RUN_FOLDER
 from placeloom.sinks.brand_dataset import BrandDataset
 
@@ -34,13 +35,18 @@ def compact(
     needed = {brand: math.ceil(size / target_bytes) for brand, (_, size) in before.items()}
     plan = {brand: files for brand, files in needed.items() if files < before[brand][0]}
     if plan:
-        rows, into_files = dataset.read(plan), partial(_deal_into_files, files_by_brand=plan)
+        rows, into_files = dataset.read(plan), partial(_pack_into_files, files_by_brand=plan)
+        packing = session_conf(dataset.spark, _packing_settings(target_bytes))
         if RUN_FOLDER in rows.columns:
-            dataset.regroup_runs(_pool_settled_runs(rows), list(plan), into_files)
+            pooled = _pool_settled_runs(rows)
+            with packing:
+                dataset.regroup_runs(pooled, list(plan), into_files)
         elif ID_FOLDER in rows.columns:
             dataset.replace(rows)
         else:
-            dataset.revise([(brand,) for brand in plan], lambda same: same, rows.schema, into_files)
+            folders = [(brand,) for brand in plan]
+            with packing:
+                dataset.revise(folders, lambda same: same, rows.schema, into_files)
     after = file_statistics(dataset) if plan else before
     return {brand: (files, after[brand][0]) for brand, (files, _) in before.items()}
 
@@ -52,17 +58,24 @@ def _pool_settled_runs(rows: DataFrame) -> DataFrame:
     return rows.withColumn(RUN_FOLDER, folder)
 
 
-def _deal_into_files(scan: DataFrame, files_by_brand: Mapping[str, int]) -> DataFrame:
-    """One partition per file to write, filled evenly, so a large brand gets many tasks.
+def _packing_settings(target_bytes: int) -> dict[str, str]:
+    """Make a scan fill each task with stored files up to the size of one file to write."""
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+        # Otherwise all the brands that need a single file would share one task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
 
-    A row's file follows from where it is stored. That is the same when a task is retried, and it
-    differs between rows that are equal.
-    """
 
-    def of_brand(numbers: list[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(files_by_brand)), F.lit(numbers))[F.col(BRAND_FOLDER)]
+def _pack_into_files(scan: DataFrame, files_by_brand: Mapping[str, int]) -> DataFrame:
+    """One partition per file to write, so a large brand gets many tasks.
 
-    counts = list(files_by_brand.values())
-    *offsets, total = accumulate(counts, initial=0)
-    ticket = F.hash("_metadata.file_name", "_metadata.row_index")
-    return scan.repartitionById(total, of_brand(offsets) + F.pmod(ticket, of_brand(counts)))
+    A task reads stored files of one brand and writes them as one. A shuffle would make it read
+    several times as much. Where the files don't pack tightly, some tasks take a second pack.
+    """
+    return combine(
+        scan.where(F.col(BRAND_FOLDER) == brand).coalesce(files)
+        for brand, files in files_by_brand.items()
+    )

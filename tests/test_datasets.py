@@ -18,6 +18,7 @@ from placeloom.sinks.batch_log import BatchLog
 from placeloom.sinks.brand_dataset import BrandDataset
 from placeloom.sources.tables import SCHEMAS
 from tests.builders import at, frame, lines, place, places, rows_of
+from tests.measuring import shuffled_bytes
 
 
 @pytest.fixture
@@ -66,6 +67,24 @@ def test_a_large_brand_of_equal_rows_is_compacted_into_even_files(spark, tmp_pat
     assert all(800 < pq.read_metadata(path).num_rows < 1_200 for path in data_files(tmp_path))
 
 
+@pytest.mark.parametrize("appended_files", [8, 24])
+def test_compaction_gives_each_file_its_own_task_and_shuffles_no_rows(
+    spark, tmp_path, as_if_large, appended_files
+):
+    dataset = BrandDataset(spark, str(tmp_path))
+    for brand, files in {"clp": appended_files, "dats": 2, "spar": 2}.items():
+        ids = spark.range(500 * files, numPartitions=files)
+        dataset.append(ids.selectExpr(f"'{brand}' AS brand", "sha2(string(id), 256) AS text"))
+    before, target = rows_of(dataset.read()), 320_000
+
+    assert shuffled_bytes(spark, lambda: compaction.compact(dataset, target)) < target / 10
+    assert rows_of(dataset.read()) == before
+    files = data_files(tmp_path)
+    tasks = {path.name.split("-")[1] for path in files}
+    assert len(files) == len(tasks) == appended_files // 8 + 2
+    assert max(path.stat().st_size for path in files) <= target
+
+
 def stop_while_swapping(dataset):
     """Leave what a killed overwrite leaves: all new folders staged, and an old one already gone."""
     dataset.read().write.partitionBy("brand_data").parquet(f"{dataset.path}/.spark-staging-1")
