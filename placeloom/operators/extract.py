@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions import lists
-from placeloom.functions.json_values import JsonValue
+from placeloom.functions.json_values import JsonValue, as_parsed
 from placeloom.settings import (
     ADDRESS_KEY,
     CLOSURES_KEY,
@@ -31,8 +31,16 @@ TYPED_KEYS = (ADDRESS_KEY, COORDINATES_KEY, SERVICES_KEY, PARTNERS_KEY, CLOSURES
 
 def field_texts(without: Iterable[str] = ()) -> Column:
     """A record's map from key to text."""
-    wanted = F.map_filter(RECORD.members(), lambda key, _: ~key.isin(list(without)))
-    return F.transform_values(wanted, lambda _, value: JsonValue(value).text())
+    return F.transform_values(_members(without), lambda _, value: JsonValue(value).text())
+
+
+def narrowed_record(without: Iterable[str]) -> Column:
+    """`record` without some top-level keys. The values of the others stay as they were parsed."""
+    return as_parsed(F.to_variant_object(_members(without)))
+
+
+def _members(without: Iterable[str]) -> Column:
+    return F.map_filter(RECORD.members(), lambda key, _: ~key.isin(list(without)))
 
 
 def extract(records: DataFrame, unwanted: Iterable[str] = ()) -> DataFrame:

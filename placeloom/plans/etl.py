@@ -21,12 +21,13 @@ from placeloom.functions.fields import RoleWords
 from placeloom.operators import schema_inference
 from placeloom.operators.census import WHOLE_RUN, Counts, count_items, report_metrics
 from placeloom.operators.declared_types import with_declared_types
-from placeloom.operators.extract import TYPED_KEYS, extract, with_extracted
+from placeloom.operators.extract import TYPED_KEYS, extract, narrowed_record, with_extracted
 from placeloom.operators.layout import Layout, given_names, layout_metrics
 from placeloom.operators.notices import NOTICES, with_notices
 from placeloom.operators.provinces import Provinces
 from placeloom.operators.transform import derive
-from placeloom.runtime.session import write_together
+from placeloom.runtime import tuning
+from placeloom.runtime.session import splitting_at, write_together
 from placeloom.runtime.workspace import cached
 from placeloom.settings import BRANDS, OPENING_HOURS_KEY, ROLE_WORDS
 from placeloom.sinks.store import PlaceStore
@@ -35,6 +36,9 @@ from placeloom.sources.folder import numbered, read_lines, unopened_files
 
 logger = logging.getLogger(__name__)
 
+# The keys that are not passed through, and so need no inferred type.
+_KNOWN_KEYS = (*TYPED_KEYS, OPENING_HOURS_KEY)
+
 
 @dataclass(frozen=True)
 class EtlOptions:
@@ -128,7 +132,7 @@ def prepare(
         .withColumn("line_text", F.when(~records.is_record(), F.col("line_text")))
         .transform(with_extracted, unwanted=[OPENING_HOURS_KEY])
         .transform(with_notices, words)
-        .drop(*([] if options.infer_types else ["record"]))
+        .transform(_trim_record, options)
         .transform(derive, options.provinces, words)
     )
     with cached(parsed):
@@ -136,7 +140,9 @@ def prepare(
         if not options.layout:
             of_records |= layout_metrics(parsed, words)
         metrics = {name: F.when(~is_bad, items) for name, items in of_records.items()}
-        counts = count_items(parsed, metrics | {"bad_line": F.when(is_bad, F.array("brand"))})
+        # This first pass fills the cache, and so sets how much each task of all later ones reads.
+        with splitting_at(lines.sparkSession, tuning.PARSE_BYTES.of(lines.sparkSession)):
+            counts = count_items(parsed, metrics | {"bad_line": F.when(is_bad, F.array("brand"))})
         report = RunReport.from_counts(counts)
         report.log()
 
@@ -155,12 +161,19 @@ def prepare(
         yield Batch(with_declared_types(places, options.column_types), rejected, report, layout)
 
 
+def _trim_record(extracted: DataFrame, options: EtlOptions) -> DataFrame:
+    """Keep no more of `record` than the fields whose types are still to be inferred."""
+    if options.infer_types:
+        return extracted.withColumn("record", narrowed_record(without=_KNOWN_KEYS))
+    return extracted.drop("record")
+
+
 def _layout(good: DataFrame, counts: Counts, options: EtlOptions) -> Layout:
     found = Layout.from_counts(counts)
     layout = replace(options.layout or found, any_service=found.any_service)
     if not options.infer_types:
         return layout
-    seen = schema_inference.sightings(good, without=[*TYPED_KEYS, OPENING_HOURS_KEY])
+    seen = schema_inference.sightings(good, without=_KNOWN_KEYS)
     return replace(layout, field_types=schema_inference.widened_type(seen, strict=True).members)
 
 

@@ -54,6 +54,23 @@ def writing(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def splitting_at(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Give a task of the file scans that start in a `with` block no more than `most_bytes`.
+
+    The cost of opening a file shrinks in proportion, so a task takes as many tiny files as ever.
+    """
+    conf = spark._jsparkSession.sessionState().conf()
+    usual, open_cost = conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes()
+    split = min(usual, most_bytes)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.files.openCostInBytes": str(open_cost * split // usual),
+    }
+    with session_conf(spark, settings):
+        yield
+
+
 def write_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
     """Run independent writes side by side, so that no executor idles while one of them commits.
 

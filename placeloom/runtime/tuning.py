@@ -37,6 +37,9 @@ LINKS_PER_TASK = Size("spark.placeloom.linksPerTask", 500_000)
 # The number of lines of a pretty-printed array that are joined and parsed together.
 SLICE_LINES = Size("spark.placeloom.sliceLines", 2_000)
 
+# The most stored input that one task parses and caches. Parsed, it can be ten times as large.
+PARSE_BYTES = Size("spark.placeloom.parseBytes", 16 * 1024 * 1024)
+
 # The most bands of postal codes that are put into an expression; finer ranges are joined.
 INLINE_BANDS = Size("spark.placeloom.inlineBands", 1_000)
 
