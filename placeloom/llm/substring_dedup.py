@@ -133,8 +133,9 @@ class _Dealer:
         first, last = np.repeat(first, parts), np.repeat(last, parts)
         starts = starts[first] + _STRETCH_WINDOWS * arrays.ranges(0, parts)
         sizes = np.minimum(ends[last] - starts, _STRETCH_WINDOWS) + self.length - 1
-        view = memoryview(data)
-        text = [view[at : at + size] for at, size in zip(starts.tolist(), sizes.tolist())]
+        # `pa.array` never releases a memoryview, so views would keep every block in the worker.
+        whole = data.tobytes()
+        text = [whole[at : at + size] for at, size in zip(starts.tolist(), sizes.tolist())]
 
         # A piece is either a whole text or a stretch that was cut from the text at `origin`.
         is_stretch = "origin" in pieces.schema.names

@@ -1,6 +1,8 @@
 """Substring deduplication against a table of all windows, and the merge against a full sort."""
 
+import gc
 import hashlib
+import math
 import os
 import random
 from collections import Counter
@@ -12,8 +14,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from placeloom.llm import arrays, bwt, queries
-from placeloom.llm.substring_dedup import dedup_substrings
+from placeloom.llm import arrays, bwt, queries, sharing
+from placeloom.llm.substring_dedup import _Dealer, dedup_substrings
 from tests.llm import brute_force
 from tests.llm.corpora import counted, documents, odd_documents, prose, with_replaced_words
 
@@ -54,6 +56,29 @@ def test_the_query_on_the_sample_documents(spark, sample_dir, sample_texts):
     assert set(queries.substring_dedup(spark, sample_dir).collect()) == expected
 
 
+@pytest.mark.parametrize("width", [26, 50])
+def test_a_block_is_freed_once_its_stretches_are_cut(width):
+    draw, dealer = random.Random(2), _Dealer(50, width, math.inf)
+    passage = prose(draw, 60)
+    texts = [f"{prose(draw, 100)} {passage}".encode() for _ in range(20)]
+
+    def cut_stretches():
+        addresses = [10_000 * n for n in range(len(texts))]
+        block = pa.record_batch({"text": texts, "rank": addresses, "address": addresses})
+        sent = sharing._by_lane(*dealer.keys(block), block=0, lanes=1)
+        shared = sharing.SharedKeys(sharing._answers(pa.table(sent)))
+        return dealer.stretches(block, shared).to_pylist()
+
+    gc.collect()
+    held = pa.total_allocated_bytes()
+    stretches = cut_stretches()
+    gc.collect()
+    assert pa.total_allocated_bytes() == held
+    assert len({row["origin"] for row in stretches}) == len(texts)
+    for row in stretches:
+        assert row["text"] == texts[row["origin"] // 10_000][row["offset"] :][: row["size"]]
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=1, max_size=80), min_size=1, max_size=5), st.integers(1, 30))
 def test_the_merge_orders_all_rotations_and_finds_their_common_prefixes(shards, depth):
